@@ -1,5 +1,7 @@
 """Unicode-aware trimming, casing and folding."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,12 @@ def title_case(text: Column) -> Column:
     spaced = F.initcap(F.regexp_replace(text, f"{_CASED}++", " $0"))
     general = F.regexp_replace(spaced, rf" (?=ʼ?{_CASED})", "")
     return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(general)
+
+
+def _decompose(texts: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(texts, "NFD")
+
+
+def fold(text: Column) -> Column:
+    """Only the letters and digits of a text, in lower case and without accents."""
+    return F.regexp_replace(F.lower(F.arrow_udf(_decompose, "string")(text)), r"[^\p{L}\p{Nd}]++", "")

@@ -56,5 +56,5 @@ def load_feed(
     """Fetch every request, load the answers, and return the report of ``load_responses``."""
     with Scratch(warehouse.spark) as scratch:
         with step("fetch"):
-            responses = fetch(requests, scratch, transport)
+            responses = scratch.save(fetch(requests, transport)).rows
         return Scratch(warehouse.spark, "load-report").save(load_responses(warehouse, responses, scratch, options)).rows

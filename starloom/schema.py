@@ -242,6 +242,20 @@ QUARANTINE = Table(
     (*STAGING.fields, _column("verdict", "string", "Why the row was set aside.")),
 )
 
+DAILY_SUMMARY = Table(
+    "daily_summary",
+    "Distinct facts per UTC event day, event name and unit.",
+    (
+        _column(EVENT_DATE, "date", "UTC day of the events; null for undated ones."),
+        _column("event_name", "string", "Kind of interaction, such as impression or click."),
+        _column("unit_name", "string", "What total_value counts."),
+        _column("events", "bigint", "Number of distinct facts."),
+        _column("users", "bigint", "Number of distinct users."),
+        _column("total_value", "double", "Sum of the finite amounts."),
+    ),
+    clustering=("event_name", "unit_name"),
+)
+
 USER = Dimension(DIM_USER, ("user_id",), {"user_id": "user_guid"})
 LOCATION = Dimension(DIM_LOCATION, ("ip_address",), {"ip_address": "ip"})
 BANNER = Dimension(DIM_BANNER, ("banner_name", "banner_size"))

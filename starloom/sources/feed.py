@@ -54,12 +54,10 @@ def feed_requests(spark: SparkSession, addresses: Sequence[str], first_id: int =
     return spark.createDataFrame(list(enumerate(addresses, first_id)), "response_id bigint, address string")
 
 
-def fetch(
-    requests: DataFrame, scratch: Scratch, transport: Transport = http_get, timeout: float = TIMEOUT_SECONDS
-) -> DataFrame:
+def fetch(requests: DataFrame, transport: Transport = http_get, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
     """``response_id, fetched_at, http_status, body`` for every request.
 
-    A feed need not give the same answer twice, so the answers are saved before anything reads them.
+    Every action on the result asks again, and a feed need not answer alike twice: save it before use.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +70,12 @@ def fetch(
                 answers, held = [], 0
         yield pa.RecordBatch.from_pylist(answers, _ANSWER)
 
-    return scratch.save(requests.mapInArrow(ask, from_arrow_schema(_ANSWER))).rows
+    return requests.mapInArrow(ask, from_arrow_schema(_ANSWER))
+
+
+def was_answered() -> Column:
+    """Whether a response has a status, and not one that reports an error."""
+    return F.isnotnull("http_status") & ~F.col("http_status").between(400, 599)
 
 
 def with_outcome(responses: DataFrame, read: Callable[[Column], Column] = inspect_document) -> DataFrame:
@@ -80,7 +83,7 @@ def with_outcome(responses: DataFrame, read: Callable[[Column], Column] = inspec
 
     A response with no status or an error status is a ``fetch_error``, and its body is not looked at.
     """
-    answered = ~F.coalesce(F.col("http_status").between(400, 599), F.lit(True))
+    answered = was_answered()
     judged = responses.withColumn("_document", read(F.when(answered, F.col("body"))))
     outcome = F.when(answered, F.col("_document.outcome")).otherwise(FETCH_ERROR)
     return judged.withColumns({"outcome": outcome, "records": F.col("_document.records")}).drop("_document")
@@ -104,7 +107,7 @@ def ingest_feed(
     """
     spark = requests.sparkSession
     with Scratch(spark) as scratch:
-        judged = scratch.save(with_outcome(fetch(requests, scratch, transport, timeout))).rows
+        judged = scratch.save(with_outcome(fetch(requests, transport, timeout))).rows
         good = judged.where(F.col("outcome") == OK)
         write_documents(good.withColumn("file", landed_name(F.col("response_id"))), landing)
         return Scratch(spark, "fetch-report").save(judged.select("response_id", "outcome", "records")).rows

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.times import utc_day
 from starloom.operators.calendar import build_calendar
@@ -20,21 +21,23 @@ def table_path(spark: SparkSession, folder: str, table: Table) -> StoragePath:
     return StoragePath(spark, folder) / f"{table.name}.parquet"
 
 
-def _scan(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` at a path, followed by any partition columns."""
     with default_settings(spark, listing_settings(spark)):
-        return spark.read.schema(table.schema).parquet(table_path(spark, folder, table).uri)
+        return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table's declared columns. The standard calendar stands in for a missing ``dim_time``."""
-    if table is DIM_TIME and not table_path(spark, folder, table).exists():
+    path = table_path(spark, folder, table)
+    if table is DIM_TIME and not path.exists():
         return build_calendar(spark)
-    return _scan(spark, folder, table).select(*table.columns)
+    return read_parquet(spark, path.uri, table.schema).select(*table.columns)
 
 
 def read_by_day(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table of events with ``event_date``. If it is stored by day, filters on that column skip whole days."""
-    rows = _scan(spark, folder, table)
+    rows = read_parquet(spark, table_path(spark, folder, table).uri, table.schema)
     day = F.col(EVENT_DATE).cast("date") if EVENT_DATE in rows.columns else utc_day(F.col("event_timestamp"))
     return rows.withColumn(EVENT_DATE, day)
 
