@@ -30,7 +30,7 @@ from starloom.schema import (
 )
 from starloom.session import side_by_side
 from starloom.sources.tables import read_parquet, read_table
-from starloom.storage import Scratch, StoragePath, new_folder
+from starloom.storage import Scratch, StoragePath, new_folder, save
 from starloom.warehouse.layout import on_days, write_by_day, write_table
 from starloom.warehouse.store import Warehouse
 
@@ -43,10 +43,8 @@ def _publish(annotated: DataFrame, target: str, table: Table) -> DataFrame:
 
 
 def _write_history(spark: SparkSession, folder: str, dimension: Dimension, target: str | None) -> DataFrame:
-    target = target or new_folder(spark, "history")
     history = member_history(clean_events(read_table(spark, folder, RAW_EVENTS)), dimension)
-    history.write.parquet(target)
-    return read_parquet(spark, target, history.schema)
+    return save(history, StoragePath(spark, target or new_folder(spark, "history"))).rows
 
 
 def repair_duplicate_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -73,10 +71,8 @@ def repair_dimensions(spark: SparkSession, folder: str, target: str | None = Non
 def rekey_banners(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write banners and facts with keys that cannot collide, and the mapping, and show what became of each fact."""
     target = target or new_folder(spark, "rekeyed")
-    mapping_path = (StoragePath(spark, target) / "banner_key_mapping.parquet").uri
-    mapping = repairs.banner_key_mapping(read_table(spark, folder, DIM_BANNER))
-    mapping.write.parquet(mapping_path)
-    mapping = read_parquet(spark, mapping_path, mapping.schema)
+    banners = repairs.banner_key_mapping(read_table(spark, folder, DIM_BANNER))
+    mapping = save(banners, StoragePath(spark, target) / "banner_key_mapping.parquet").rows
     write_table(mapping.drop("old_banner_sk").withColumnRenamed("new_banner_sk", "banner_sk").distinct(), target, DIM_BANNER)
     facts = repairs.rekey_facts(read_table(spark, folder, FACTS), mapping)
     write_table(facts, target, FACTS)

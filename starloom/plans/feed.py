@@ -23,6 +23,7 @@ _REPORTED_COUNTS = {
     DIM_CONTENT.name: "new_contents",
     FACTS.name: "new_facts",
 }
+RUN_REPORT = "response_id bigint, status string, " + ", ".join(f"{name} bigint" for name in _REPORTED_COUNTS.values())
 
 
 def load_responses(

@@ -24,22 +24,19 @@ def _documents(reader, folder: StoragePath) -> DataFrame:
     with default_settings(folder.spark, listing_settings(folder.spark)):
         loaded = files.load(folder.uri)
     relative = F.substr("path", F.lit(len(folder.qualified().rstrip("/")) + 2))
-    return loaded.select(relative.alias("file"), F.col("content").alias("body"))
+    return loaded.select(relative.alias("file"), F.col("length").alias("size_bytes"), F.col("content").alias("body"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``file``, relative to the folder, and ``body`` of every file in or below a folder."""
+    """``file``, relative to the folder, ``size_bytes`` and ``body`` of every file in or below a folder."""
     return _documents(spark.read, StoragePath(spark, folder))
 
 
-def stream_documents(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_documents(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The same as ``read_documents``, as files land. A file is picked up however old it is."""
     landing = StoragePath(spark, folder)
     landing.make_folder()
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _documents(reader, landing)
+    return _documents(spark.readStream.options(maxFileAge="36500d", **options), landing)
 
 
 def read_json_batches(spark: SparkSession, folder: str, json_keys: Mapping[str, str] | None = None) -> DataFrame:

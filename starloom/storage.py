@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -45,6 +46,12 @@ class StoragePath:
         system, path = self._resolve()
         system.create(path, True).close()
 
+    def move_to(self, target: StoragePath) -> None:
+        """Rename, which publishes a finished folder in one step on file systems with real folders."""
+        system, path = self._resolve()
+        if target.exists() or not system.rename(path, target._resolve()[1]):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
+
     def matching(self, pattern: str) -> dict[str, float]:
         """The paths below this folder that match a glob, each with its modification time in seconds."""
         system, path = (self / pattern)._resolve()
@@ -92,6 +99,19 @@ class Saved(NamedTuple):
     size: int
 
 
+def save(rows: DataFrame, path: StoragePath) -> Saved:
+    """Write ``rows`` to a new path, and return them as read back, with their number."""
+    observed, observation = counted(rows)
+    observed.write.parquet(path.uri)
+    return Saved(path.spark.read.schema(rows.schema).parquet(path.uri), observation.get["rows"])
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, to stand for a table that is not written yet."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).where(F.lit(False)).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in columns))
+
+
 class Scratch:
     """Intermediate tables in the shared folder. They cut lineage and survive the loss of executors.
 
@@ -110,8 +130,4 @@ class Scratch:
         self.folder.remove()
 
     def save(self, rows: DataFrame) -> Saved:
-        """Compute ``rows`` once, and return them as read back, with their number."""
-        path = self.folder.new_child("table").uri
-        observed, observation = counted(rows)
-        observed.write.parquet(path)
-        return Saved(self.spark.read.schema(rows.schema).parquet(path), observation.get["rows"])
+        return save(rows, self.folder.new_child("table"))

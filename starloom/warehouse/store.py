@@ -14,7 +14,7 @@ from starloom.operators.calendar import FIRST_DAY, LAST_DAY, build_calendar
 from starloom.operators.joins import absent_from
 from starloom.schema import DIM_TIME, EVENT_DATE, FACTS, LOADED_TABLES, QUARANTINE, STAGING, STAR_SCHEMA, Table
 from starloom.sources.tables import read_by_day, read_table, table_path
-from starloom.storage import StoragePath, new_folder
+from starloom.storage import StoragePath, new_folder, no_rows
 from starloom.warehouse.layout import Written, write_table
 from starloom.warehouse.lock import exclusive
 
@@ -66,7 +66,7 @@ class Warehouse:
     def added(self, table: Table) -> DataFrame:
         """The rows stored under ``location`` itself; in a copy, those written since it was made."""
         if not self.path(table).exists():
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in table.fields))
+            return no_rows(self.spark, table.schema)
         return read_table(self.spark, self.location, table)
 
     def facts_by_day(self) -> DataFrame:
