@@ -21,14 +21,13 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         F.count("*").alias("_rows"),
         *(F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns),
     )
-    merged = partial.agg(
-        F.sum("_rows").alias("_rows"),
-        *(F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in columns),
+    merged = (
+        partial.unpivot("_rows", list(columns), "field", "sketch")
+        .groupBy("field")
+        .agg(F.sum("_rows").alias("_rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
     )
     return (
-        merged.where(F.col("_rows") > 0)
-        .unpivot("_rows", list(columns), "field", "sketch")
-        .select("_rows", "field", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)))
+        merged.select("_rows", "field", F.inline(F.call_function("approx_top_k_estimate", "sketch", most)))
         .where(F.col("count") >= F.col("_rows") * share)
         .select("field", F.col("item").alias("value"), F.col("count").alias("estimated_rows"))
     )
