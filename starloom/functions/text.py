@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space and the separators U+001C to U+001F. U+3000 is the last of them.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{Lt}]"
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
 
 
 def strip(text: Column) -> Column:
@@ -18,11 +18,10 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Start every run of cased letters in title case and lower the rest, as in ``Guinea-Bissau``.
 
-    ``initcap`` starts a word only after a space, so text with other separators borrows a space
-    before each run. U+02BC is allowed for because the title case of U+0149 begins with it.
+    ``initcap`` starts a word only after a space, so text with other separators is cased run by run.
     """
-    spaced = F.initcap(F.regexp_replace(text, f"{_CASED}++", " $0"))
-    general = F.regexp_replace(spaced, rf" (?=ʼ?{_CASED})", "")
+    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++[^{_CASED}]*+|[^{_CASED}]++"), 0)
+    general = F.array_join(F.transform(runs, F.initcap), "")
     return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(general)
 
 

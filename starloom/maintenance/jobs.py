@@ -105,8 +105,8 @@ def refresh_daily_summary(spark: SparkSession, folder: str, target: str | None =
 
 
 def export_wide_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Export the facts joined to all five dimensions, stored by day and in time order."""
+    """Export the facts joined to all five dimensions, stored by day."""
     target = target or new_folder(spark, "export")
     wide = wide_events({table: read_table(spark, folder, table) for table in (DIM_TIME, *LOADED_TABLES)})
-    write_by_day(wide, target, ["event_timestamp"])
+    write_by_day(wide, target)
     return read_parquet(spark, target, wide.schema).select(*wide.columns)

@@ -38,9 +38,10 @@ def histories(engaged: DataFrame) -> DataFrame:
 
 def with_taste(users: DataFrame, tastes: int = TASTES) -> DataFrame:
     """Add ``taste`` to histories, by k-means under cosine distance. Rare banners and long histories count for more."""
-    if users.isEmpty():
+    hashed = HashingTF(inputCol="banners", outputCol="hashed", numFeatures=_HASHED_BANNERS, binary=True).transform(users)
+    histories_differ = hashed.agg(F.min(F.xxhash64("hashed")) < F.max(F.xxhash64("hashed"))).first()[0]
+    if not histories_differ:
         return users.withColumn("taste", F.lit(0))
-    hashed = HashingTF(inputCol="banners", outputCol="hashed", numFeatures=_HASHED_BANNERS).transform(users)
     rarity = IDF(inputCol="hashed", outputCol="unused").fit(hashed).idf + _LEAST_RARITY
     weighted = ElementwiseProduct(scalingVec=rarity, inputCol="hashed", outputCol="features").transform(hashed)
     clustering = KMeans(k=tastes, seed=1, distanceMeasure="cosine", weightCol="weight", predictionCol="taste")

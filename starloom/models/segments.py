@@ -31,8 +31,9 @@ def fit(users: DataFrame, segments: int = 4) -> list[list[float]]:
     def start(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, weightCol="count", maxIter=100).fit(weighted)
 
-    if users.isEmpty():
-        return []
+    few = weighted.take(segments + 1)
+    if len(few) <= segments:
+        return sorted(row.features.tolist() for row in few)
     best = min(side_by_side(users.sparkSession, start, _SEEDS), key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -14,12 +14,7 @@ from starloom.schema import CATEGORY_LEVELS, FEED_RECORD, STAGING
 
 def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep``, then exactly those of ``schema``. Missing ones are null; others are dropped."""
-    present = set(rows.columns)
-    declared = (
-        (F.col(column.name) if column.name in present else F.lit(None)).cast(column.dataType).alias(column.name)
-        for column in schema
-    )
-    return rows.select(*keep, *declared)
+    return rows.to(T.StructType([*(rows.schema[name] for name in keep), *schema]).toNullable())
 
 
 def with_units(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from starloom.operators.dimensions import with_dimension_key
 from starloom.operators.joins import absent_from
 from starloom.operators.picking import first_delivery, least_row
 from starloom.operators.sizing import fits_one_task
-from starloom.schema import DIM_TIME, DIMENSIONS, FACTS, Table
+from starloom.schema import BANNER, CONTENT, DIM_TIME, FACTS, LOCATION, USER, Table
 
 
 def fails_strict_load() -> Column:
@@ -56,9 +56,9 @@ def new_facts(
         events = least_row(events, ["id"], label)
     elif batch:
         events = first_delivery(events, ["id"], batch, like=staged)
-    for dimension in DIMENSIONS:
+    renamed = events.withColumnsRenamed({"id": "event_id", "event": "event_name"})
+    events = with_time_key(renamed.withColumn("event_timestamp", parse_event_time(F.col("issue_date"))), tables[DIM_TIME])
+    # Each lookup swaps a text for a number. After the few banners, longer texts go first, to keep shuffles narrow.
+    for dimension in (BANNER, CONTENT, USER, LOCATION):
         events = with_dimension_key(events, tables[dimension.table], dimension, unique_keys=unique_keys, like=staged)
-    events = events.withColumns(
-        {"event_id": F.col("id"), "event_name": F.col("event"), "event_timestamp": parse_event_time(F.col("issue_date"))}
-    )
-    return with_time_key(events, tables[DIM_TIME]).select(*label, *FACTS.columns)
+    return events.select(*label, *FACTS.columns)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import balanced_join, hot_keys, salted_join
+from starloom.session import default_settings
 from starloom.storage import Scratch
 
 _STEPS_PER_PASS = 6
+# The steps of a pass are alike, so their code need only be compiled once.
+_SHARE_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 
 def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -19,16 +23,23 @@ def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: itself or a neighbour, whichever comes first in an order shuffled by ``seed``."""
+    """Each node's ``leader``: itself or a neighbour, whichever comes first in an order shuffled by ``seed``.
+
+    For even seeds, a node with only one neighbour always follows it, which gathers a hub's leaves at once.
+    """
     ends = F.array("source", "target")
     choices = edges.withColumn("node", F.explode(ends)).withColumn("choice", F.explode(ends))
-    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("leader"))
+    leader = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+    if seed % 2 == 0:
+        neighbour = F.nullif("choice", "node")
+        leader = F.when(F.count(neighbour) == 1, F.min(neighbour)).otherwise(leader)
+    return choices.groupBy("node").agg(leader.alias("leader"))
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node, component`` for the nodes that ``source, target`` edges join to another. Labels are arbitrary.
 
-    Every pass merges each node into its leader and keeps the edges between different leaders. A
+    Every pass merges the nodes with the same leader and keeps the edges between different leaders. A
     constant share of the nodes is expected to vanish each time, so even a long chain takes a
     logarithmic number of ever smaller passes (Bögeholz, Brand and Todor, 2020).
     """
@@ -49,6 +60,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return labels.toDF("node", "component")
 
 
+def _step(links: DataFrame, scores: DataFrame, hot: Sequence[int]) -> DataFrame:
+    leaving = salted_join(links, scores.hint("shuffle_hash"), ["node"], "inner", hot)
+    return leaving.groupBy("target").agg(F.expr("1 + sum(score * chance)")).toDF("node", "score")
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
@@ -62,30 +78,28 @@ def page_rank(
     global sum, so several steps run as one query that shuffles the edges once; the scale is
     corrected between passes.
     """
-    links = scratch.save(edges.select(F.col("source").alias("node"), "target", "share")).rows
-    exits = links.groupBy("node").agg(F.lit(damping).alias("followed"))
-    state, size = scratch.save(nodes.join(exits, "node", "left").fillna(0, "followed").withColumn("score", F.lit(1.0)))
+    followed = edges.select(F.col("source").alias("node"), "target", (F.col("share") * damping).alias("chance"))
+    # A link to itself that is never followed keeps a node in the result even if nothing leads to it.
+    links = scratch.save(followed.union(nodes.select("node", "node", F.lit(0.0)))).rows
     hot = hot_keys(links, ["node"])
+    state, size = scratch.save(links.groupBy("node").agg(F.lit(1.0).alias("score"), (1 - F.sum("chance")).alias("jumps")))
     scale = 1.0
     # At worst the error shrinks by the damping factor per step; allow for twice that many steps.
-    passes = 2 * math.ceil(math.log(tolerance) / math.log(damping) / _STEPS_PER_PASS)
-    for _ in range(passes):
-        scores = start = state.withColumn("score", F.col("score") * scale)
-        jumps = state.select("node", F.lit(1.0).alias("score"))
+    for _ in range(2 * math.ceil(math.log(tolerance) / math.log(damping) / _STEPS_PER_PASS)):
+        start = state.withColumn("score", F.col("score") * scale)
+        scores = start.drop("jumps")
         for _ in range(_STEPS_PER_PASS):
-            leaving = salted_join(links, scores.select("node", "score").hint("shuffle_hash"), ["node"], "inner", hot)
-            arriving = leaving.select("target", F.col("score") * F.col("share") * damping)
-            scores = jumps.union(arriving).groupBy("node").agg(F.sum("score").alias("score"))
+            scores = _step(links, scores, hot)
         sums = Observation()
         compared = scores.join(start.withColumnRenamed("score", "before"), "node").observe(
             sums,
             F.sum("score").alias("total"),
-            F.sum(F.col("score") * (1 - F.col("followed"))).alias("jumping"),
+            F.sum(F.col("score") * F.col("jumps")).alias("jumping"),
             F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved"),
         )
-        state = scratch.save(compared.drop("before")).rows
-        total = sums.get["total"]
-        if not size or sums.get["moved"] < tolerance * total:
-            return state.select("node", (F.col("score") / total).alias("score"))
+        with default_settings(scratch.spark, _SHARE_GENERATED_CODE):
+            state = scratch.save(compared.drop("before")).rows
+        if not size or sums.get["moved"] < tolerance * sums.get["total"]:
+            return state.select("node", (F.col("score") / sums.get["total"]).alias("score"))
         scale = size / sums.get["jumping"]
     raise ArithmeticError(f"scores did not settle to within {tolerance}")

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frequent import frequent_values
-from starloom.operators.sizing import fits_broadcast, fits_one_task
+from starloom.operators.sizing import broadcast_bytes, fits_broadcast, fits_one_task
 
 # No key with a smaller share of the rows is hot, so there are about a thousand hot keys at most.
 _LEAST_HOT_SHARE = 0.001
 _SALT = "_salt"
+# Sparing a whole table its shuffle is worth a broadcast of this many times the session's threshold.
+_KEY_BROADCAST_FACTOR = 8
+_BYTES_PER_ENTRY = 16
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -59,13 +62,25 @@ def balanced_join(
     return salted_join(rows, other, keys, how, hot)
 
 
+def _key_bytes(rows: DataFrame, keys: Sequence[str]) -> int:
+    """An upper bound on the size of a set of the rows' keys."""
+    size = sum(F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) for key in keys) + _BYTES_PER_ENTRY
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
     """The rows whose key ``stored`` lacks: what an insert-only merge would insert.
 
-    A large table is first narrowed to the keys of ``rows``. While those are few enough to
-    broadcast, its key columns are scanned but never shuffled.
+    If the keys of ``rows`` are measured to be few, they are broadcast, and so are those found. A
+    large table's key columns are then scanned, but nothing is shuffled except the matches.
+    ``like`` is a cheaper frame to measure, which has every key of ``rows``.
     """
-    known = stored.select(*keys)
-    if not fits_broadcast(stored):
-        known = known.distinct().join(rows.select(*keys).distinct(), list(keys), "left_semi")
-    return balanced_join(rows, known, keys, "left_anti", like=like).select(*rows.columns)
+    keys, known, measured = list(keys), stored.select(*keys), rows if like is None else like
+    if fits_broadcast(stored):
+        absent = rows.join(known, keys, "left_anti")
+    elif _key_bytes(measured, keys) <= _KEY_BROADCAST_FACTOR * broadcast_bytes(rows):
+        found = known.join(F.broadcast(measured.select(*keys).distinct()), keys, "left_semi").distinct()
+        absent = rows.join(F.broadcast(found), keys, "left_anti")
+    else:
+        absent = balanced_join(rows, known.distinct(), keys, "left_anti", like=like)
+    return absent.to(rows.schema)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+_LEAST_BYTES_PER_TASK = 512 << 10
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` reads. A source of unknown size counts as huge."""
@@ -17,11 +19,30 @@ def _byte_setting(rows: DataFrame, key: str) -> int:
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value)
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The session's broadcast threshold; negative if it forbids broadcasts."""
+    return _byte_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def task_bytes(rows: DataFrame) -> int:
+    """How large the session wants one shuffle partition to be."""
+    return _byte_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the input is within the session's broadcast threshold."""
-    return input_bytes(rows) <= _byte_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
+    return input_bytes(rows) <= broadcast_bytes(rows)
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the whole input is no larger than the session wants one shuffle partition to be."""
-    return input_bytes(rows) <= _byte_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return input_bytes(rows) <= task_bytes(rows)
+
+
+def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a small input out to more cores before costly work. Spark would read it in a task or two.
+
+    A large input comes in many tasks anyway, and is not shuffled.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    read_by_all = size >= min(task_bytes(rows), cores * _byte_setting(rows, "spark.sql.files.openCostInBytes"))
+    return rows if read_by_all or tasks < 2 else rows.repartition(tasks, by)

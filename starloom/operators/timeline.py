@@ -16,7 +16,12 @@ SLOT = "_slot"
 
 
 def with_slot(events: DataFrame, length: timedelta) -> DataFrame:
-    return events.withColumn(SLOT, time_slot(F.col("event_timestamp"), length))
+    """Add the slot of each dated event.
+
+    The column is made non-null, or a join on it would add a filter to one side only, and the two
+    sides could no longer share a shuffle.
+    """
+    return events.withColumn(SLOT, F.coalesce(time_slot(F.col("event_timestamp"), length), F.lit(0)))
 
 
 def with_previous(

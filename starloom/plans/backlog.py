@@ -13,13 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.dimensions import new_members
 from starloom.operators.facts import fails_strict_load, new_facts
 from starloom.operators.joins import balanced_join
-from starloom.plans.steps import LENIENT, LoadOptions, quarantine_malformed, step
-from starloom.schema import DIM_TIME, DIMENSIONS, FACTS, QUARANTINE, STAGING, Dimension, Table
-from starloom.session import side_by_side
-from starloom.storage import Saved, Scratch
+from starloom.plans.steps import LENIENT, LoadOptions, append_in_order, plan_members, step
+from starloom.schema import DIM_TIME, DIMENSIONS, FACTS, LOADED_TABLES, STAGING, Table
+from starloom.storage import Saved, Scratch, no_rows
 from starloom.warehouse.store import Warehouse
 
 
@@ -27,8 +25,8 @@ from starloom.warehouse.store import Warehouse
 class BacklogPlan:
     """Everything that a backlog adds to a warehouse, each row labelled with its ``batch``.
 
-    ``refused`` lists the batches that load no facts because of the strict option. The frames can be
-    read for as long as the scratch that they were planned in exists.
+    ``refused`` lists the batches that load no facts because of the strict option. A backlog without
+    records has no ``inserts``. The frames can be read while the scratch that they were planned in exists.
     """
 
     batch: str
@@ -38,16 +36,13 @@ class BacklogPlan:
 
     def summary(self) -> DataFrame:
         """One row per batch: its ``records``, whether it was ``refused``, and a count of inserted rows per table."""
-        counted = {"records": self.staged, **{table.name: saved.rows for table, saved in self.inserts.items()}}
-        labelled = (
-            rows.select(self.batch, F.lit(name).alias("part"))
-            for name, rows in {**counted, "refused": self.refused}.items()
-        )
-        part = F.col("part")
-        return (
-            reduce(DataFrame.unionByName, labelled)
-            .groupBy(self.batch)
-            .agg(F.bool_or(part == "refused").alias("refused"), *(F.count_if(part == n).alias(n) for n in counted))
+        parts = {"records": self.staged, "refused": self.refused}
+        parts |= {table.name: saved.rows for table, saved in self.inserts.items() if table in LOADED_TABLES}
+        labelled = (rows.select(self.batch, F.lit(name).alias("part")) for name, rows in parts.items())
+        part, counted = F.col("part"), ["records", *(table.name for table in LOADED_TABLES)]
+        batches = reduce(DataFrame.unionByName, labelled).groupBy(self.batch)
+        return batches.agg(
+            F.bool_or(part == "refused").alias("refused"), *(F.count_if(part == name).alias(name) for name in counted)
         )
 
 
@@ -64,20 +59,16 @@ def plan_backlog(
     ``batch`` names a column of any orderable type; batches count in its ascending order.
     """
     with step(STAGING.name):
-        staged = scratch.save(options.clean(records, [batch])).rows
-
-    def plan_dimension(dimension: Dimension) -> Saved:
-        with step(dimension.name):
-            stored = warehouse.read(dimension.table)
-            choices = {"unique_keys": options.unique_keys, "delimited_keys": options.delimited_keys}
-            return scratch.save(new_members(staged, stored, dimension, batch=batch, **choices))
-
-    members = side_by_side(warehouse.spark, plan_dimension, DIMENSIONS)
-    inserts = {dimension.table: saved for dimension, saved in zip(DIMENSIONS, members)}
+        staged, size = scratch.save(options.clean(records, [batch]))
+    refused = no_rows(warehouse.spark, staged.select(batch).schema)
+    if not size:
+        return BacklogPlan(batch, staged, refused, {})
+    inserts = plan_members(warehouse, staged, scratch, options, batch)
     with step(FACTS.name):
-        tables = {table: warehouse.read(table).unionByName(saved.rows.drop(batch)) for table, saved in inserts.items()}
-        tables |= {table: warehouse.read(table) for table in (DIM_TIME, FACTS)}
-        accepted, refused = staged, staged.select(batch).limit(0)
+        tables = {table: warehouse.read(table) for table in (DIM_TIME, *LOADED_TABLES)}
+        for table in (dimension.table for dimension in DIMENSIONS):
+            tables[table] = tables[table].unionByName(inserts[table].rows.drop(batch))
+        accepted = staged
         if options.strict:
             refused = scratch.save(staged.where(fails_strict_load()).select(batch).distinct()).rows
             accepted = balanced_join(staged, refused, [batch], "left_anti")
@@ -88,13 +79,10 @@ def plan_backlog(
 def apply_backlog(warehouse: Warehouse, plan: BacklogPlan) -> dict[str, int]:
     """Write a plan, facts last, and count the rows per table. Hold the warehouse's lock from planning on."""
     written = {}
-    with step(STAGING.name, written):
-        written[STAGING.name] = warehouse.replace_staging(latest_batch(plan.staged, plan.batch))
-    with step(QUARANTINE.name, written):
-        written[QUARANTINE.name] = quarantine_malformed(warehouse, plan.staged)
-    for table, saved in plan.inserts.items():
-        with step(table.name, written):
-            written[table.name] = warehouse.append(table, saved.rows).rows if saved.size else 0
+    if plan.inserts:
+        with step(STAGING.name):
+            written[STAGING.name] = warehouse.replace_staging(latest_batch(plan.staged, plan.batch))
+        append_in_order(warehouse, plan.inserts, written)
     return written
 
 

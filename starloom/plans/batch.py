@@ -11,11 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.dimensions import new_members
 from starloom.operators.facts import fails_strict_load, new_facts
-from starloom.plans.steps import LENIENT, LoadOptions, MalformedTime, quarantine_malformed, step
-from starloom.schema import DIM_TIME, DIMENSIONS, FACTS, LOADED_TABLES, QUARANTINE, STAGING, Dimension
+from starloom.plans.steps import LENIENT, LoadOptions, MalformedTime, append_in_order, members_to_add, plan_members, step
+from starloom.schema import DIM_TIME, FACTS, LOADED_TABLES, QUARANTINE, STAGING, Dimension
 from starloom.sources.landing import read_json_batches
+from starloom.storage import Scratch
 from starloom.warehouse.layout import Written
 from starloom.warehouse.store import Warehouse
 
@@ -33,11 +33,7 @@ class LoadReport:
 
 def load_dimension(warehouse: Warehouse, staged: DataFrame, dimension: Dimension, options: LoadOptions = LENIENT) -> int:
     """Append the staged members that a dimension lacks, and count them."""
-    stored = warehouse.read(dimension.table)
-    members = new_members(
-        staged, stored, dimension, unique_keys=options.unique_keys, delimited_keys=options.delimited_keys
-    )
-    return warehouse.append(dimension.table, members).rows
+    return warehouse.append(dimension.table, members_to_add(warehouse, staged, dimension, options)).rows
 
 
 def load_facts(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LENIENT) -> Written:
@@ -45,15 +41,15 @@ def load_facts(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = L
     if options.strict and (offender := staged.where(fails_strict_load()).select("id", "issue_date").first()):
         raise MalformedTime(f"event {offender.id} has the malformed time {offender.issue_date!r}")
     tables = {table: warehouse.read(table) for table in (DIM_TIME, *LOADED_TABLES)}
-    return warehouse.append(FACTS, new_facts(staged, tables, unique_keys=options.unique_keys))
+    # Saved first, because dividing rows by range reads them twice.
+    with Scratch(warehouse.spark) as scratch:
+        facts = scratch.save(new_facts(staged, tables, unique_keys=options.unique_keys))
+        return warehouse.append(FACTS, facts.rows) if facts.size else Written(0)
 
 
 def _load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions, report: LoadReport) -> LoadReport:
-    for dimension in DIMENSIONS:
-        with step(dimension.name, report.written):
-            report.written[dimension.name] = load_dimension(warehouse, staged, dimension, options)
-    with step(QUARANTINE.name, report.written):
-        report.written[QUARANTINE.name] = quarantine_malformed(warehouse, staged)
+    with Scratch(warehouse.spark) as scratch:
+        append_in_order(warehouse, plan_members(warehouse, staged, scratch, options), report.written)
     with step(FACTS.name, report.written):
         report.written[FACTS.name], report.days = load_facts(warehouse, staged, options)
     return report
@@ -65,15 +61,20 @@ def load_staged(warehouse: Warehouse, staged: DataFrame | None = None, options:
         return _load_star(warehouse, warehouse.read(STAGING) if staged is None else staged, options, LoadReport())
 
 
+def stage_batch(warehouse: Warehouse, records: DataFrame, options: LoadOptions = LENIENT) -> int:
+    """Make the cleaned records the whole staging table, and count them. An empty batch leaves it as it is."""
+    with step(STAGING.name):
+        return warehouse.replace_staging(options.clean(records))
+
+
 def load_batch(warehouse: Warehouse, records: DataFrame, options: LoadOptions = LENIENT) -> LoadReport:
-    """Load feed records as one batch. An empty batch changes nothing, not even staging.
+    """Load feed records as one batch. An empty batch changes nothing.
 
     Loads that overlap take turns, from replacing staging to appending the last fact.
     """
     report = LoadReport()
     with warehouse.lock():
-        with step(STAGING.name, report.written):
-            report.read = report.written[STAGING.name] = warehouse.replace_staging(options.clean(records))
+        report.read = report.written[STAGING.name] = stage_batch(warehouse, records, options)
         return _load_star(warehouse, warehouse.read(STAGING), options, report) if report.read else report
 
 

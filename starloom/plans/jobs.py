@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import with_attributes
 from starloom.plans.backlog import latest_batch, load_backlog
-from starloom.plans.batch import load_batch, load_dimension, load_facts, load_json_folder, load_staged
+from starloom.plans.batch import load_batch, load_dimension, load_facts, load_json_folder, load_staged, stage_batch
 from starloom.plans.feed import load_feed
-from starloom.plans.steps import LENIENT, STRICT, LoadError, LoadOptions, MalformedTime, quarantine_malformed
+from starloom.plans.steps import LENIENT, STRICT, LoadError, LoadOptions, MalformedTime, rows_to_quarantine
 from starloom.schema import (
     BANNER,
     CONTENT,
@@ -17,6 +17,7 @@ from starloom.schema import (
     FEED_RESPONSES,
     LOADED_TABLES,
     LOCATION,
+    QUARANTINE,
     RAW_EVENTS,
     STAGING,
     USER,
@@ -137,7 +138,7 @@ def overwrite_staging(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, records = Warehouse.copy_of(spark, folder), read_table(spark, folder, RAW_EVENTS)
     warehouse.append(STAGING, read_table(spark, folder, STAGING))
     for batch in (latest_batch(records, "batch_id"), records.where(F.lit(False))):
-        warehouse.replace_staging(LENIENT.clean(batch))
+        stage_batch(warehouse, batch)
     return warehouse.read(STAGING)
 
 
@@ -164,6 +165,6 @@ def load_dim_content(spark: SparkSession, folder: str) -> DataFrame:
 def load_fact_events(spark: SparkSession, folder: str) -> DataFrame:
     """Append the new staged events without extending the dimensions first, and return the appended facts."""
     warehouse, staged = Warehouse.copy_of(spark, folder), read_table(spark, folder, STAGING)
-    quarantine_malformed(warehouse, staged)
+    warehouse.append(QUARANTINE, rows_to_quarantine(warehouse, staged))
     load_facts(warehouse, staged)
     return warehouse.added(FACTS)

@@ -1,4 +1,4 @@
-"""What all loads share: their options, and how a failed step is reported."""
+"""What all loads share: their options, the steps before the facts, and how a failed step is reported."""
 
 from __future__ import annotations
 
@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.places import CITY_ALIASES, COUNTRY_ALIASES
 from starloom.functions.times import is_malformed_time
-from starloom.operators.cleaning import clean_events
+from starloom.operators.cleaning import clean_events, conform
+from starloom.operators.dimensions import new_members
+from starloom.operators.sizing import spread_if_small
+from starloom.schema import DIMENSIONS, FEED_RECORD, QUARANTINE, Dimension, Table
+from starloom.session import side_by_side
+from starloom.storage import Saved, Scratch
 from starloom.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,7 +46,8 @@ class LoadOptions:
     json_keys: Mapping[str, str] = field(default_factory=dict)
 
     def clean(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        return clean_events(records, keep, countries=self.countries, cities=self.cities)
+        spread = spread_if_small(conform(records, FEED_RECORD, keep), "id")
+        return clean_events(spread, keep, countries=self.countries, cities=self.cities)
 
 
 LENIENT = LoadOptions()
@@ -71,7 +77,37 @@ def step(name: str, written: Mapping[str, int] | None = None) -> Iterator[None]:
         raise LoadError(name, written or {}, cause) from cause
 
 
-def quarantine_malformed(warehouse: Warehouse, staged: DataFrame) -> int:
-    """Set aside the staged rows whose time cannot be read, and count those that are new to the quarantine."""
+def rows_to_quarantine(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The staged rows whose time cannot be read, unless they have been set aside before."""
     malformed = staged.where(is_malformed_time(F.col("issue_date")))
-    return warehouse.quarantine(malformed.withColumn("verdict", F.lit("bad_timestamp")))
+    return warehouse.not_quarantined(malformed.withColumn("verdict", F.lit("bad_timestamp")))
+
+
+def members_to_add(
+    warehouse: Warehouse, staged: DataFrame, dimension: Dimension, options: LoadOptions, batch: str | None = None
+) -> DataFrame:
+    choices = {"unique_keys": options.unique_keys, "delimited_keys": options.delimited_keys, "batch": batch}
+    return new_members(staged, warehouse.read(dimension.table), dimension, **choices)
+
+
+def plan_members(
+    warehouse: Warehouse, staged: DataFrame, scratch: Scratch, options: LoadOptions, batch: str | None = None
+) -> dict[Table, Saved]:
+    """The new rows of the four dimensions and of the quarantine, worked out side by side but not yet appended."""
+    dimensions = {dimension.table: dimension for dimension in DIMENSIONS}
+
+    def plan(table: Table) -> Saved:
+        with step(table.name):
+            if table is QUARANTINE:
+                return scratch.save(rows_to_quarantine(warehouse, staged))
+            return scratch.save(members_to_add(warehouse, staged, dimensions[table], options, batch))
+
+    tables = [*dimensions, QUARANTINE]
+    return dict(zip(tables, side_by_side(warehouse.spark, plan, tables)))
+
+
+def append_in_order(warehouse: Warehouse, inserts: Mapping[Table, Saved], written: dict[str, int]) -> None:
+    """Append table after table, counting in ``written``, and stop at the first that fails."""
+    for table, saved in inserts.items():
+        with step(table.name, written):
+            written[table.name] = warehouse.append(table, saved.rows).rows if saved.size else 0

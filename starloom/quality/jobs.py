@@ -46,7 +46,9 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 def screen_staged_events(spark: SparkSession, folder: str) -> DataFrame:
     """Tell new staged events from stored ones, and quarantine the rows that cannot load."""
     screened = completeness.screen(read_table(spark, folder, STAGING), read_table(spark, folder, FACTS))
-    Warehouse.copy_of(spark, folder).quarantine(screened.where(F.col("verdict").isin(*completeness.UNLOADABLE)))
+    warehouse = Warehouse.copy_of(spark, folder)
+    rejected = screened.where(F.col("verdict").isin(*completeness.UNLOADABLE))
+    warehouse.append(QUARANTINE, warehouse.not_quarantined(rejected))
     return screened.select("id", "event", "issue_date", "verdict", "copies")
 
 

@@ -25,12 +25,14 @@ EVENT_DATE = "event_date"
 class Table:
     """A named, typed and described table.
 
-    A table with ``clustering`` is stored by UTC event day, each day ordered by those columns.
+    ``partition`` is a column that is derived on writing and names the table's folders. A table with
+    ``clustering`` is stored by UTC event day, each day ordered by those columns.
     """
 
     name: str
     description: str
     fields: tuple[T.StructField, ...]
+    partition: T.StructField | None = None
     clustering: tuple[str, ...] = ()
 
     @property
@@ -109,6 +111,7 @@ FEED_FIELDS = (
 )
 FEED_RECORD = T.StructType([T.StructField(name, T.StringType()) for name in FEED_FIELDS])
 
+_DAY = _column(EVENT_DATE, "date", "UTC day of the event; null if it is undated.")
 _FETCHED_AT = _column("fetched_at", "timestamp", "When the feed was asked.")
 _URL = _column("url", "string", "Page that showed the banner, exactly as reported.")
 _ELEMENT = _column("element_id", "string", "Part of the banner that was touched; null for the whole banner.")
@@ -168,6 +171,7 @@ STAGING = Table(
         *_MEASURE,
         *_CATEGORY,
     ),
+    partition=_column("delivery", "string", "Always 'latest': the one partition, which a load swaps as a whole."),
 )
 
 DIM_USER = Table(
@@ -233,6 +237,7 @@ FACTS = Table(
         _ELEMENT,
         *_MEASURE,
     ),
+    partition=_DAY,
     clustering=("user_sk", "content_sk", "banner_sk"),
 )
 
@@ -246,13 +251,14 @@ DAILY_SUMMARY = Table(
     "daily_summary",
     "Distinct facts per UTC event day, event name and unit.",
     (
-        _column(EVENT_DATE, "date", "UTC day of the events; null for undated ones."),
+        _DAY,
         _column("event_name", "string", "Kind of interaction, such as impression or click."),
         _column("unit_name", "string", "What total_value counts."),
         _column("events", "bigint", "Number of distinct facts."),
         _column("users", "bigint", "Number of distinct users."),
         _column("total_value", "double", "Sum of the finite amounts."),
     ),
+    partition=_DAY,
     clustering=("event_name", "unit_name"),
 )
 

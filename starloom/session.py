@@ -13,14 +13,22 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One load generates more classes than the default cache holds, and the next load needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("starloom")
     if master:
         builder = builder.master(master)
-    chosen = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    return builder.config(map=chosen).getOrCreate()
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

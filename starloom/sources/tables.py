@@ -32,7 +32,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     path = table_path(spark, folder, table)
     if table is DIM_TIME and not path.exists():
         return build_calendar(spark)
-    return read_parquet(spark, path.uri, table.schema).select(*table.columns)
+    rows = read_parquet(spark, path.uri, table.schema)
+    return rows if rows.columns == table.columns else rows.select(*table.columns)
 
 
 def read_by_day(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -13,7 +13,7 @@ from starloom.functions.times import micros, micros_between, time_slot
 from starloom.operators.facts import exclude_loaded
 from starloom.reports.journeys import ATTRIBUTION_WINDOW
 from starloom.storage import StoragePath
-from starloom.streaming.runner import start_batches, without_repeats
+from starloom.streaming.runner import start, start_batches, without_repeats
 from starloom.streaming.sinks import BatchLog
 
 _VIEWER = ["user_sk", "banner_sk"]
@@ -36,10 +36,10 @@ def pass_on_new_events(staged: DataFrame, facts: DataFrame, target: str, every:
     return start_batches(without_repeats(events, ["id"]), append, output.folder / "_checkpoint", every)
 
 
-def click_matches(spark: SparkSession, target: str) -> BatchLog:
-    """The output of ``match_clicks``."""
+def click_matches(spark: SparkSession, target: str) -> DataFrame:
+    """The output of ``match_clicks`` so far."""
     sides = (f"{side}_id bigint, {side}_timestamp timestamp" for side in ("click", "impression"))
-    return BatchLog(StoragePath(spark, target), ", ".join(["user_sk bigint, banner_sk bigint", *sides]))
+    return spark.read.schema(", ".join(["user_sk bigint, banner_sk bigint", *sides])).parquet(target)
 
 
 def _sightings(facts: DataFrame, event: str) -> DataFrame:
@@ -55,14 +55,10 @@ def match_clicks(
     The streams are joined on a time slot as well, and a click looks in its own and the one before.
     That spreads a busy user's state over many tasks and keeps a click from reading all their history.
     """
-    output = click_matches(facts.sparkSession, target)
     click_slot = time_slot(F.col("click_timestamp"), window)
     clicks = _sightings(facts, "click").withColumn("slot", F.explode(F.array(click_slot, click_slot - 1)))
     impressions = _sightings(facts, "impression").withColumn("slot", time_slot(F.col("impression_timestamp"), window))
     in_time = micros_between(F.col("impression_timestamp"), F.col("click_timestamp")).between(0, micros(window))
     matches = clicks.join(impressions, [*_VIEWER, "slot"]).where(in_time).drop("slot")
-
-    def append(found: DataFrame, number: int) -> None:
-        output.record(number, lambda: found)
-
-    return start_batches(matches, append, output.folder / "_checkpoint", every)
+    checkpoint = StoragePath(facts.sparkSession, target) / "_checkpoint"
+    return start(matches.writeStream.format("parquet").option("path", target), checkpoint, every)

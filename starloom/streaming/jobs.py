@@ -26,7 +26,7 @@ def stream_click_matches(spark: SparkSession, folder: str, target: str | None =
     """Match arriving clicks with the arriving impressions that could have caused them."""
     target = target or new_folder(spark, "click-matches")
     events.match_clicks(stream_table(spark, folder, FACTS), target).awaitTermination()
-    return events.click_matches(spark, target).read()
+    return events.click_matches(spark, target)
 
 
 def stream_banner_hourly(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Landed files are many and small, so one task should take more of them than Spark gives it by default.
+_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def start(writer: DataStreamWriter, checkpoint: StoragePath, every: str | None) -> StreamingQuery:
@@ -25,7 +27,7 @@ def start(writer: DataStreamWriter, checkpoint: StoragePath, every: str | None)
     spark = checkpoint.spark
     trigger = {"processingTime": every} if every else {"availableNow": True}
     state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | state_partitions | listing_settings(spark)):
+    with default_settings(spark, _STATE_SETTINGS | _SMALL_FILE_SETTINGS | state_partitions | listing_settings(spark)):
         return writer.option("checkpointLocation", (checkpoint / "stream").uri).trigger(**trigger).start()
 
 

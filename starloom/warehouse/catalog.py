@@ -6,8 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from starloom.schema import EVENT_DATE, LOADED_TABLES, STAGING, STAR_SCHEMA, Table
+from starloom.schema import LOADED_TABLES, STAGING, STAR_SCHEMA, Table
 from starloom.session import side_by_side
 from starloom.sources.tables import read_table
 from starloom.warehouse.store import Warehouse
@@ -24,14 +25,14 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _definition(column: StructField) -> str:
+    return f"{_name(column.name)} {column.dataType.simpleString()} COMMENT {_text(column.metadata['comment'])}"
+
+
 def _create_table(name: str, table: Table, location: str) -> str:
-    columns = [
-        f"{_name(column.name)} {column.dataType.simpleString()} COMMENT {_text(column.metadata['comment'])}"
-        for column in table.fields
-    ]
-    partitioning = f"PARTITIONED BY ({EVENT_DATE} date COMMENT 'UTC day of the event.')" if table.clustering else ""
+    partitioning = f"PARTITIONED BY ({_definition(table.partition)})" if table.partition else ""
     return f"""
-        CREATE TABLE IF NOT EXISTS {name} ({", ".join(columns)})
+        CREATE TABLE IF NOT EXISTS {name} ({", ".join(map(_definition, table.fields))})
         USING parquet {partitioning}
         LOCATION {_text(location)}
         COMMENT {_text(table.description)}
@@ -67,14 +68,14 @@ def declare(warehouse: Warehouse, namespace: str) -> None:
     for table in STAR_SCHEMA:
         name = _name(namespace, table.name)
         spark.sql(_create_table(name, table, warehouse.path(table).qualified()))
-        if table.clustering:
+        if table.partition:
             spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
 
 
 def _describe_table(spark: SparkSession, namespace: str, table: Table) -> DataFrame:
     name = _name(namespace, table.name)
-    rows = spark.table(name).drop(EVENT_DATE)
+    rows = spark.table(name).drop(table.partition.name) if table.partition else spark.table(name)
     required = spark.sql(f"SHOW TBLPROPERTIES {name} ({_text(_REQUIRED_PROPERTY)})").first().value.split(",")
     columns = (
         F.struct(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.times import utc_day
+from starloom.operators.cleaning import conform
 from starloom.operators.sizing import fits_one_task
 from starloom.schema import EVENT_DATE, Table
 from starloom.session import default_settings
@@ -31,13 +32,12 @@ class Written(NamedTuple):
 
 def require_keys(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in its order and types. A null in a required column fails the job that reads them."""
-
-    def checked(name: str) -> Column:
-        if name not in table.required:
-            return F.col(name)
-        return F.when(F.isnull(name), F.raise_error(f"{table.name}.{name} must not be null")).otherwise(F.col(name))
-
-    return rows.select(*(checked(column.name).cast(column.dataType).alias(column.name) for column in table.fields))
+    if missing := [name for name in table.columns if name not in rows.columns]:
+        raise ValueError(f"rows for {table.name} lack {', '.join(missing)}")
+    typed = conform(rows, table.schema)
+    for name in table.required:
+        typed = typed.withColumn(name, F.coalesce(name, F.raise_error(f"{table.name}.{name} must not be null")))
+    return typed
 
 
 def on_days(days: Collection[date | None]) -> Column:
@@ -46,37 +46,56 @@ def on_days(days: Collection[date | None]) -> Column:
     return dated | F.isnull(EVENT_DATE) if None in days else dated & F.isnotnull(EVENT_DATE)
 
 
-def write_by_day(rows: DataFrame, path: str, clustering: Sequence[str], mode: str = "error") -> Written:
+def _write(rows: DataFrame, path: str, mode: str, *partition: str) -> None:
+    with default_settings(rows.sparkSession, _PARQUET_SETTINGS):
+        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
+
+
+def _divide(rows: DataFrame, clustering: Sequence[str]) -> DataFrame:
+    """Give a busy day many tasks and a quiet day one.
+
+    With ``clustering``, a day's tasks get disjoint ranges of keys. The last range key is the
+    partition a row comes from, which splits even identical rows.
+    """
+    small = fits_one_task(rows)
+    if not clustering:
+        return rows.repartition(_WRITERS_FOR_SMALL_INPUT, EVENT_DATE) if small else rows.hint("rebalance", EVENT_DATE)
+    writers = [_WRITERS_FOR_SMALL_INPUT] if small else []
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    return traced.repartitionByRange(*writers, EVENT_DATE, *clustering, "_origin").drop("_origin")
+
+
+def write_by_day(rows: DataFrame, path: str, clustering: Sequence[str] = (), mode: str = "error") -> Written:
     """Write one folder per ``event_date``, by default the UTC day of ``event_timestamp``, ordered by ``clustering``.
 
-    Rows are divided by range, so a busy day gets many files with disjoint keys and a quiet day gets
-    one. The last range key is the partition a row comes from, which splits even identical rows.
     The mode ``overwrite`` replaces only the days that ``rows`` has.
     """
     if EVENT_DATE not in rows.columns:
         rows = rows.withColumn(EVENT_DATE, utc_day(F.col("event_timestamp")))
-    order = [EVENT_DATE, *clustering]
-    writers = [_WRITERS_FOR_SMALL_INPUT] if fits_one_task(rows) else []
     seen = Observation()
     laid_out = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*writers, *order, "_origin")
-        .drop("_origin")
+        _divide(rows, clustering)
         .observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(EVENT_DATE)).alias("days"))
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(EVENT_DATE, *clustering)
     )
-    with default_settings(rows.sparkSession, _PARQUET_SETTINGS):
-        laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DATE).parquet(path)
+    _write(laid_out, path, mode, EVENT_DATE)
     return Written(seen.get["rows"], frozenset(day for (day,) in seen.get["days"]))
 
 
 def write_table(rows: DataFrame, folder: str, table: Table, mode: str = "error") -> Written:
-    """Write a table into a folder of tables, in its declared layout. A failed write leaves no rows behind."""
+    """Write a table into a folder of tables, in its declared layout. A failed write changes nothing.
+
+    The mode ``overwrite`` swaps in the partitions that ``rows`` has, once they are completely written.
+    """
+    if mode == "overwrite" and not table.partition:
+        raise ValueError(f"{table.name} can only be appended to")
     path = table_path(rows.sparkSession, folder, table).uri
     checked = require_keys(rows, table)
     if table.clustering:
         return write_by_day(checked, path, table.clustering, mode)
     observed, observation = counted(checked)
-    with default_settings(rows.sparkSession, _PARQUET_SETTINGS):
-        observed.write.mode(mode).parquet(path)
+    if table.partition:
+        _write(observed.withColumn(table.partition.name, F.lit("latest")), path, mode, table.partition.name)
+    else:
+        _write(observed, path, mode)
     return Written(observation.get["rows"])

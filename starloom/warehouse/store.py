@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.calendar import FIRST_DAY, LAST_DAY, build_calendar
+from starloom.operators.cleaning import conform
 from starloom.operators.joins import absent_from
 from starloom.schema import DIM_TIME, EVENT_DATE, FACTS, LOADED_TABLES, QUARANTINE, STAGING, STAR_SCHEMA, Table
 from starloom.sources.tables import read_by_day, read_table, table_path
@@ -85,15 +86,13 @@ class Warehouse:
         return write_table(rows, self.location, table, "append")
 
     def replace_staging(self, staged: DataFrame) -> int:
-        """Make ``staged`` the whole staging table and count it. An empty batch leaves the table as it is."""
-        return 0 if staged.isEmpty() else write_table(staged, self.location, STAGING, "overwrite").rows
-
-    def quarantine(self, rejected: DataFrame) -> int:
-        """Keep staged rows with their ``verdict`` for inspection. Offering the same rows again adds none."""
-        rows = rejected.select(*QUARANTINE.columns)
-        if self.path(QUARANTINE).exists():
-            rows = rows.exceptAll(self.read(QUARANTINE))
-        return self.append(QUARANTINE, rows).rows
+        """Make ``staged`` the whole staging table, and count it. If it is empty or fails, the table stays as it is."""
+        return write_table(staged, self.location, STAGING, "overwrite").rows
+
+    def not_quarantined(self, rejected: DataFrame) -> DataFrame:
+        """Those of some staged rows with a ``verdict`` that the quarantine lacks, so that a replay adds none."""
+        rows = conform(rejected, QUARANTINE.schema)
+        return rows.exceptAll(self.read(QUARANTINE)) if self.path(QUARANTINE).exists() else rows
 
     def extend_calendar(self, first: date = FIRST_DAY, last: date = LAST_DAY) -> int:
         """Add the days from ``first`` to ``last`` that the calendar lacks, and count them."""
