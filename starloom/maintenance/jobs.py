@@ -65,7 +65,8 @@ def repair_dimensions(spark: SparkSession, folder: str, target: str | None = Non
 
     locations, pages = side_by_side(spark, repair, (LOCATION, CONTENT))
     both = locations.unionByName(pages, allowMissingColumns=True)
-    return both.select("dimension", "natural_key", "surrogate_key", *LOCATION.attributes, *CONTENT.attributes, "removed_rows")
+    attributes = [*LOCATION.attributes, *CONTENT.attributes]
+    return both.select("dimension", "natural_key", "surrogate_key", *attributes, "removed_rows")
 
 
 def rekey_banners(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -73,7 +74,8 @@ def rekey_banners(spark: SparkSession, folder: str, target: str | None = None) -
     target = target or new_folder(spark, "rekeyed")
     banners = repairs.banner_key_mapping(read_table(spark, folder, DIM_BANNER))
     mapping = save(banners, StoragePath(spark, target) / "banner_key_mapping.parquet").rows
-    write_table(mapping.drop("old_banner_sk").withColumnRenamed("new_banner_sk", "banner_sk").distinct(), target, DIM_BANNER)
+    rekeyed = mapping.select(F.col("new_banner_sk").alias("banner_sk"), "banner_name", "banner_size").distinct()
+    write_table(rekeyed, target, DIM_BANNER)
     facts = repairs.rekey_facts(read_table(spark, folder, FACTS), mapping)
     write_table(facts, target, FACTS)
     return facts.select("event_id", "old_banner_sk", "state", "banner_name", "banner_size", "new_banner_sk")

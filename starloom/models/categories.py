@@ -30,7 +30,8 @@ def fit(training: DataFrame) -> DataFrame:
     pages = training.select("entities", F.col("known_category").alias("category"))
     mentions = pages.select(F.explode("entities").alias("entity"), "category").groupBy("entity", "category").count()
     overall = mentions.groupBy("entity").agg((F.sum("count") + _PRIOR_MENTIONS).alias("overall"))
-    votes = mentions.join(overall, "entity").select("entity", "category", (F.col("count") / F.col("overall")).alias("weight"))
+    weight = F.col("count") / F.col("overall")
+    votes = mentions.join(overall, "entity").select("entity", "category", weight.alias("weight"))
     commonest = pages.groupBy("category").count().orderBy(F.desc("count"), "category").limit(1).select("category")
     return votes.unionByName(commonest, allowMissingColumns=True)
 
@@ -39,7 +40,9 @@ def predict(model: DataFrame, pages: DataFrame) -> DataFrame:
     """``content_sk, known_category, predicted_category``: the category with the most votes, or else the fallback."""
     page = ["content_sk", "known_category"]
     mentions = pages.select(*page, F.explode_outer("entities").alias("entity"))
-    votes = balanced_join(mentions, model, ["entity"], "left").groupBy(*page, "category").agg(F.sum("weight").alias("votes"))
+    cast = balanced_join(mentions, model, ["entity"], "left")
+    votes = cast.groupBy(*page, "category").agg(F.sum("weight").alias("votes"))
+    # Sums are cut to nine places, so that the order of adding cannot decide a tie.
     winner = F.max(F.struct(F.round("votes", 9), "category"))["category"]
     fallback = model.where(F.isnull("entity")).agg(F.min("category")).scalar()
     voted = votes.groupBy(*page).agg(winner.alias("winner"))
@@ -49,4 +52,5 @@ def predict(model: DataFrame, pages: DataFrame) -> DataFrame:
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the number of predicted ``pages`` whose category is known, and the ``accuracy`` on them."""
     right = (F.col("predicted_category").eqNullSafe(F.col("known_category"))).cast("double")
-    return predictions.where(F.isnotnull("known_category")).agg(F.count("*").alias("pages"), F.avg(right).alias("accuracy"))
+    checkable = predictions.where(F.isnotnull("known_category"))
+    return checkable.agg(F.count("*").alias("pages"), F.avg(right).alias("accuracy"))

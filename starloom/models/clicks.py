@@ -66,7 +66,8 @@ def fit(training: DataFrame, path: str) -> None:
     finite model even before the first click.
     """
     smoothing = training.sparkSession.range(0, 2, numPartitions=1).select((F.col("id") == 1).alias("clicked"))
-    labelled = training.unionByName(smoothing, allowMissingColumns=True).withColumn("label", F.col("clicked").cast("double"))
+    smoothed = training.unionByName(smoothing, allowMissingColumns=True)
+    labelled = smoothed.withColumn("label", F.col("clicked").cast("double"))
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     penalty = 1 / (_PRIOR_VARIANCE * labelled.count())
     regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4, probabilityCol="outcomes")
@@ -74,7 +75,7 @@ def fit(training: DataFrame, path: str) -> None:
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
-    """Exposures with their click ``probability`` under the model saved at ``path``. It lies strictly between 0 and 1."""
+    """Exposures with their click ``probability``, strictly between 0 and 1, under the model saved at ``path``."""
     estimate = vector_to_array("outcomes")[1]
     bounded = F.greatest(F.least(estimate, F.lit(1 - _LEAST_PROBABILITY)), F.lit(_LEAST_PROBABILITY))
     return PipelineModel.load(path).transform(rows).select(*EXPOSURE, "clicked", bounded.alias("probability"))
@@ -83,7 +84,8 @@ def score(rows: DataFrame, path: str) -> DataFrame:
 def quality(scored: DataFrame, training: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve, the log loss, and that of always predicting the training click rate."""
     labelled = scored.withColumn("label", F.col("clicked").cast("double"))
-    area = None if scored.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = None if scored.isEmpty() else evaluator.evaluate(labelled)
     base_rate = training.agg(F.avg(F.col("clicked").cast("double"))).first()[0]
     losses = {"log_loss": F.col("probability"), "baseline_log_loss": F.lit(base_rate).cast("double")}
     return scored.agg(

@@ -38,7 +38,8 @@ def histories(engaged: DataFrame) -> DataFrame:
 
 def with_taste(users: DataFrame, tastes: int = TASTES) -> DataFrame:
     """Add ``taste`` to histories, by k-means under cosine distance. Rare banners and long histories count for more."""
-    hashed = HashingTF(inputCol="banners", outputCol="hashed", numFeatures=_HASHED_BANNERS, binary=True).transform(users)
+    hasher = HashingTF(inputCol="banners", outputCol="hashed", numFeatures=_HASHED_BANNERS, binary=True)
+    hashed = hasher.transform(users)
     histories_differ = hashed.agg(F.min(F.xxhash64("hashed")) < F.max(F.xxhash64("hashed"))).first()[0]
     if not histories_differ:
         return users.withColumn("taste", F.lit(0))
@@ -50,7 +51,7 @@ def with_taste(users: DataFrame, tastes: int = TASTES) -> DataFrame:
 
 
 def rankings(users: DataFrame) -> DataFrame:
-    """``taste, rank, banner_sk, score``: every banner by the smoothed share of the group's users who engaged with it."""
+    """``banner_sk, taste, score, rank``: every banner by the smoothed share of a group's users who engaged with it."""
     sizes = dict(users.groupBy("taste").count().collect()) or {0: 1}
     members = (F.count_if(F.col("taste") == taste) for taste in sizes)
     prior = F.count("*") * (_PRIOR_USERS / sum(sizes.values()))
@@ -60,13 +61,15 @@ def rankings(users: DataFrame) -> DataFrame:
     )
     banners = users.select("taste", F.explode("banners").alias("banner_sk")).groupBy("banner_sk")
     scored = banners.agg(F.array(*scores).alias("scores")).select("banner_sk", F.inline("scores"))
-    return scored.withColumn("rank", F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "banner_sk")))
+    best_first = Window.partitionBy("taste").orderBy(F.desc("score"), "banner_sk")
+    return scored.withColumn("rank", F.row_number().over(best_first))
 
 
 def recommend(users: DataFrame, ranked: DataFrame, places: int = PLACES) -> DataFrame:
     """``user_sk, place, banner_sk, score``: the best banners of each user's taste that they have not engaged with."""
     engaged = users.select("user_sk", "taste", F.explode("banners").alias("banner_sk"))
-    used = balanced_join(engaged, ranked, ["taste", "banner_sk"]).groupBy("user_sk", "taste").agg(F.collect_list("rank").alias("used"))
+    known = balanced_join(engaged, ranked, ["taste", "banner_sk"])
+    used = known.groupBy("user_sk", "taste").agg(F.collect_list("rank").alias("used"))
     free = F.slice(F.array_except(F.sequence(F.lit(1), F.size("used") + places), "used"), 1, places)
     picks = used.select("user_sk", "taste", F.posexplode(free).alias("position", "rank"))
     chosen = balanced_join(picks, ranked, ["taste", "rank"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import ENGAGEMENTS, events, is_event
@@ -40,7 +40,11 @@ def fit(users: DataFrame, segments: int = 4) -> list[list[float]]:
 
 def assign(users: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add ``segment``: the position of the centre nearest to each profile."""
-    distances = F.array(*(sum((F.col(name) - value) ** 2 for name, value in zip(_SHARES, centre)) for centre in centres))
+
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(_SHARES, centre))
+
+    distances = F.array(*map(squared_distance, centres))
     measured = users.withColumn("_distances", distances.cast("array<double>"))
     nearest = F.array_position("_distances", F.array_min("_distances")) - 1
     return measured.withColumn("segment", nearest.cast("int")).drop("_distances")

@@ -47,4 +47,5 @@ def with_time_key(events: DataFrame, calendar: DataFrame) -> DataFrame:
     A calendar has one row per day however many events there are, so it is always broadcast.
     """
     days = F.broadcast(calendar.select(F.col("time_sk").alias("_day"), "time_sk"))
-    return events.withColumn("_day", date_key(utc_day(F.col("event_timestamp")))).join(days, "_day", "left").drop("_day")
+    dated = events.withColumn("_day", date_key(utc_day(F.col("event_timestamp"))))
+    return dated.join(days, "_day", "left").drop("_day")

@@ -57,7 +57,8 @@ def new_facts(
     elif batch:
         events = first_delivery(events, ["id"], batch, like=staged)
     renamed = events.withColumnsRenamed({"id": "event_id", "event": "event_name"})
-    events = with_time_key(renamed.withColumn("event_timestamp", parse_event_time(F.col("issue_date"))), tables[DIM_TIME])
+    timed = renamed.withColumn("event_timestamp", parse_event_time(F.col("issue_date")))
+    events = with_time_key(timed, tables[DIM_TIME])
     # Each lookup swaps a text for a number. After the few banners, longer texts go first, to keep shuffles narrow.
     for dimension in (BANNER, CONTENT, USER, LOCATION):
         events = with_dimension_key(events, tables[dimension.table], dimension, unique_keys=unique_keys, like=staged)

@@ -82,7 +82,8 @@ def page_rank(
     # A link to itself that is never followed keeps a node in the result even if nothing leads to it.
     links = scratch.save(followed.union(nodes.select("node", "node", F.lit(0.0)))).rows
     hot = hot_keys(links, ["node"])
-    state, size = scratch.save(links.groupBy("node").agg(F.lit(1.0).alias("score"), (1 - F.sum("chance")).alias("jumps")))
+    even = links.groupBy("node").agg(F.lit(1.0).alias("score"), (1 - F.sum("chance")).alias("jumps"))
+    state, size = scratch.save(even)
     scale = 1.0
     # At worst the error shrinks by the damping factor per step; allow for twice that many steps.
     for _ in range(2 * math.ceil(math.log(tolerance) / math.log(damping) / _STEPS_PER_PASS)):

@@ -105,7 +105,8 @@ def periods(states: DataFrame, key: str, state: str, slot: timedelta = timedelta
         F.max("_place").alias("_changes"),
     )
     forwards, backwards = (Window.partitionBy(key).orderBy(order) for order in (F.asc(SLOT), F.desc(SLOT)))
-    carries_on = (F.row_number().over(forwards) > 1) & F.lag("_last_state").over(forwards).eqNullSafe(F.col("_first_state"))
+    left_in = F.lag("_last_state").over(forwards)
+    carries_on = (F.row_number().over(forwards) > 1) & left_in.eqNullSafe(F.col("_first_state"))
     first_start = F.when(F.col("_opens"), F.col("_first_seen")).otherwise(F.col("_first_change"))
     context = summaries.withColumn("_opens", ~carries_on).select(
         key,

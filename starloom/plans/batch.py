@@ -12,7 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starloom.operators.facts import fails_strict_load, new_facts
-from starloom.plans.steps import LENIENT, LoadOptions, MalformedTime, append_in_order, members_to_add, plan_members, step
+from starloom.plans.steps import (
+    LENIENT,
+    LoadOptions,
+    MalformedTime,
+    append_in_order,
+    members_to_add,
+    plan_members,
+    step,
+)
 from starloom.schema import DIM_TIME, FACTS, LOADED_TABLES, QUARANTINE, STAGING, Dimension
 from starloom.sources.landing import read_json_batches
 from starloom.storage import Scratch
@@ -31,7 +39,9 @@ class LoadReport:
     days: frozenset[date | None] = frozenset()
 
 
-def load_dimension(warehouse: Warehouse, staged: DataFrame, dimension: Dimension, options: LoadOptions = LENIENT) -> int:
+def load_dimension(
+    warehouse: Warehouse, staged: DataFrame, dimension: Dimension, options: LoadOptions = LENIENT
+) -> int:
     """Append the staged members that a dimension lacks, and count them."""
     return warehouse.append(dimension.table, members_to_add(warehouse, staged, dimension, options)).rows
 

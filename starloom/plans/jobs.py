@@ -108,7 +108,8 @@ def resume_failed_load(spark: SparkSession, folder: str) -> DataFrame:
             written, failed_step = failure.written, failure.step
         for name, total in _table_sizes(warehouse, LOADED_TABLES).items():
             report.append((attempt, name, "failed" if name == failed_step else "ok", written[name], total))
-    return spark.createDataFrame(report, "attempt int, table_name string, status string, inserted long, total_rows long")
+    schema = "attempt int, table_name string, status string, inserted bigint, total_rows bigint"
+    return spark.createDataFrame(report, schema)
 
 
 def replay_loaded_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,9 @@ def foreign_keys(facts: DataFrame, targets: Mapping[str, DataFrame]) -> DataFram
     )
     listed = spark.range(1).select(F.explode(F.lit(list(targets))).alias("foreign_key"))
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), [used, *held, listed])
-    keys = stacked.groupBy("foreign_key", "key").agg(F.count("fact_rows").alias("rows"), (F.count("held") > 0).alias("held"))
+    keys = stacked.groupBy("foreign_key", "key").agg(
+        F.count("fact_rows").alias("rows"), (F.count("held") > 0).alias("held")
+    )
     rows, is_null = F.col("rows"), F.isnull("key")
     resolved, orphan = ~is_null & F.col("held"), ~is_null & ~F.col("held")
     return keys.groupBy("foreign_key").agg(
@@ -50,7 +52,10 @@ def shared_keys(members: DataFrame, facts: DataFrame, dimension: Dimension) -> D
     key = dimension.surrogate_key
     shared = (
         members.groupBy(key)
-        .agg(F.count("*").alias("dimension_rows"), F.count_distinct(*key_parts(dimension.natural_key)).alias("natural_keys"))
+        .agg(
+            F.count("*").alias("dimension_rows"),
+            F.count_distinct(*key_parts(dimension.natural_key)).alias("natural_keys"),
+        )
         .where(F.col("dimension_rows") > 1)
     )
     affected = balanced_join(facts, shared, [key], "left_semi").groupBy(key)
@@ -101,7 +106,8 @@ def attribute_drift(staged: DataFrame, members: DataFrame, dimension: Dimension)
         .groupBy(key, "attribute", "value")
         .agg(F.sum("rows").alias("rows"), F.bool_or("stored").alias("stored"))
     )
-    attributes = values.groupBy(F.lit(dimension.name).alias("dimension"), F.col(key).alias("natural_key"), "attribute").agg(
+    member = F.lit(dimension.name).alias("dimension"), F.col(key).alias("natural_key")
+    attributes = values.groupBy(*member, "attribute").agg(
         F.sum("rows").alias("staged_rows"),
         F.sum(F.when(~F.col("stored"), F.col("rows"))).alias("differing_rows"),
         F.count_if(~F.col("stored")).alias("new_values"),
@@ -111,7 +117,7 @@ def attribute_drift(staged: DataFrame, members: DataFrame, dimension: Dimension)
 
 
 def spelling_variants(locations: DataFrame) -> DataFrame:
-    """Country and city spellings that differ only in accents, punctuation or case, with the commonest as ``suggested``."""
+    """Place names that differ only in accents, punctuation or case, each with the commonest as ``suggested``."""
     spellings = (
         locations.unpivot("ip_address", LOCATION.attributes, "field", "spelling")
         .where(F.isnotnull("spelling"))

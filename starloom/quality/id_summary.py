@@ -20,7 +20,8 @@ def _block(blocks: int) -> Column:
 
 def _mask(position: int) -> Column:
     source = F.xxhash64(F.lit("bits"), "event_id")
-    first, second = (F.shiftrightunsigned(source, 12 * position + offset).bitwiseAND(63).cast("int") for offset in (0, 6))
+    offsets = (12 * position, 12 * position + 6)
+    first, second = (F.shiftrightunsigned(source, offset).bitwiseAND(63).cast("int") for offset in offsets)
     one = F.lit(1).cast("bigint")
     return F.call_function("shiftleft", one, first).bitwiseOR(F.call_function("shiftleft", one, second))
 
@@ -39,5 +40,6 @@ def check_ids(ids: DataFrame, path: str) -> DataFrame:
     summary = ids.sparkSession.read.schema(_SCHEMA).parquet(path)
     (blocks,) = summary.select("blocks").first() or (1,)
     probes = ids.select("event_id").dropna().distinct().select("event_id", _block(blocks))
-    covered = (F.col(name).bitwiseAND(_mask(position)).eqNullSafe(_mask(position)) for position, name in enumerate(_WORDS))
+    masks = {name: _mask(position) for position, name in enumerate(_WORDS)}
+    covered = (F.col(name).bitwiseAND(mask).eqNullSafe(mask) for name, mask in masks.items())
     return probes.join(summary, "block", "left").select("event_id", F.least(*covered).alias("maybe_loaded"))

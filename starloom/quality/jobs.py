@@ -15,6 +15,7 @@ from starloom.schema import (
     FACTS,
     FEED_RESPONSES,
     LOCATION,
+    QUARANTINE,
     RAW_EVENTS,
     STAGING,
 )
@@ -80,7 +81,10 @@ def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 def audit_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the surrogate keys that several dimension rows hold, and say why they do."""
     facts = read_table(spark, folder, FACTS)
-    found = (audits.shared_keys(read_table(spark, folder, each.table), facts, each) for each in (LOCATION, BANNER, CONTENT))
+    found = (
+        audits.shared_keys(read_table(spark, folder, dimension.table), facts, dimension)
+        for dimension in (LOCATION, BANNER, CONTENT)
+    )
     return reduce(DataFrame.unionByName, found)
 
 
@@ -92,7 +96,10 @@ def audit_duplicate_facts(spark: SparkSession, folder: str) -> DataFrame:
 def audit_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Find stored addresses and pages whose staged attributes differ from the stored ones."""
     staged = read_table(spark, folder, STAGING)
-    found = (audits.attribute_drift(staged, read_table(spark, folder, each.table), each) for each in (LOCATION, CONTENT))
+    found = (
+        audits.attribute_drift(staged, read_table(spark, folder, dimension.table), dimension)
+        for dimension in (LOCATION, CONTENT)
+    )
     return reduce(DataFrame.unionByName, found)
 
 

@@ -22,9 +22,12 @@ _WEEK, _FOUR_WEEKS = 7, 28
 
 
 def frequencies(facts: DataFrame) -> DataFrame:
-    """Per banner and number of impressions: the users shown it that often, those who clicked, and those shown it at least so."""
+    """Per banner and ``frequency``: the users shown it that often, those of them who clicked, and a running total.
+
+    The window sees a banner's distinct frequencies, which number about the square root of its impressions at most.
+    """
     relevant = facts.where(is_event("impression", "click") & F.isnotnull("user_sk") & F.isnotnull("banner_sk"))
-    viewers = relevant.distinct().groupBy("banner_sk", "user_sk").agg(F.count_if(is_event("impression")).alias("frequency"), clicks())
+    viewers = relevant.distinct().groupBy("banner_sk", "user_sk").agg(impressions().alias("frequency"), clicks())
     most_first = Window.partitionBy("banner_sk").orderBy(F.desc("frequency"))
     return (
         viewers.where(F.col("frequency") > 0)
@@ -69,7 +72,8 @@ def overlaps(facts: DataFrame, banners: DataFrame) -> DataFrame:
         pairs.where(~alone)
         .join(sizes.toDF("name_a", "users_a"), "name_a")
         .join(sizes.toDF("name_b", "users_b"), "name_b")
-        .select("name_a", "name_b", "users_a", "users_b", "shared_users", (F.col("shared_users") / either).alias("jaccard"))
+        .select("name_a", "name_b", "users_a", "users_b", "shared_users")
+        .withColumn("jaccard", F.col("shared_users") / either)
     )
 
 
@@ -137,7 +141,8 @@ def address_clusters(facts: DataFrame) -> DataFrame:
         links = balanced_join(uses.dropna(), anchors, ["location_sk"]).withColumnRenamed("user_sk", "source")
         components = connected_components(links, scratch).toDF("user_sk", "component")
         anchored = anchors.groupBy(F.col("target").alias("user_sk")).agg(F.count("*").alias("addresses"))
-        everyone = uses.select("user_sk").distinct().join(anchored, "user_sk", "left").join(components, "user_sk", "left")
+        everyone = uses.select("user_sk").distinct()
+        everyone = everyone.join(anchored, "user_sk", "left").join(components, "user_sk", "left")
         members = scratch.save(everyone.withColumn("component", F.coalesce("component", "user_sk"))).rows
         clusters = members.groupBy("component").agg(
             F.min("user_sk").alias("cluster_id"),

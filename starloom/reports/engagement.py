@@ -67,7 +67,10 @@ def weekdays(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("calendar_days"), *totals("events", "impressions", "clicks"))
         .withColumn("month_events", F.sum("events").over(Window.partitionBy("year", "month")))
     )
-    rates = {"events_per_day": F.col("events") / F.col("calendar_days"), "click_rate": F.try_divide("clicks", "impressions")}
+    rates = {
+        "events_per_day": F.col("events") / F.col("calendar_days"),
+        "click_rate": F.try_divide("clicks", "impressions"),
+    }
     return grouped.where(F.col("month_events") > 0).drop("month_events").withColumns(rates)
 
 

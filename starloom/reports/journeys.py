@@ -56,7 +56,9 @@ def funnel(facts: DataFrame) -> DataFrame:
     )
     stages = viewers.join(engaged, _VIEWER, "left").groupBy("banner_sk")
     counts = stages.agg(
-        F.count("*").alias("saw_users"), F.count("engaged").alias("engaged_users"), F.count_if("clicked").alias("clicked_users")
+        F.count("*").alias("saw_users"),
+        F.count("engaged").alias("engaged_users"),
+        F.count_if("clicked").alias("clicked_users"),
     )
     return counts.withColumn("completion_rate", F.col("clicked_users") / F.col("saw_users"))
 
@@ -67,7 +69,9 @@ def attribute_clicks(facts: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -
     relevant = facts.where(is_event("impression", "click"))
     moments = relevant.select("event_id", "event_timestamp", *_VIEWER, is_event("click").alias("is_click"))
     can_match = F.isnotnull("user_sk") & F.isnotnull("banner_sk") & F.isnotnull("event_timestamp")
-    marked = moments.where(can_match).distinct().withColumn("shown", F.when(~is_click, F.struct("event_timestamp", "event_id")))
+    shown = F.when(~is_click, F.struct("event_timestamp", "event_id"))
+    marked = moments.where(can_match).distinct().withColumn("shown", shown)
+    waited = micros_between(F.col("previous.event_timestamp"), F.col("event_timestamp")) / 1e6
     matched = with_previous(marked, _VIEWER, "shown", window, ties=["is_click", "event_id"])
     return (
         matched.unionByName(moments.where(~can_match).distinct(), allowMissingColumns=True)
@@ -78,7 +82,7 @@ def attribute_clicks(facts: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -
             *_VIEWER,
             F.col("previous.event_id").alias("impression_id"),
             F.col("previous.event_timestamp").alias("impression_timestamp"),
-            (micros_between(F.col("previous.event_timestamp"), F.col("event_timestamp")) / 1e6).alias("seconds_to_click"),
+            waited.alias("seconds_to_click"),
         )
     )
 
@@ -124,10 +128,12 @@ def central_pages(facts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     with Scratch(spark) as scratch:
         arrivals = scratch.save(page_moves(facts, gap)).rows
         moves = arrivals.where(F.isnotnull("source"))
-        incoming = arrivals.select(F.col("target").alias("node"), F.when(F.isnotnull("source"), F.col("moves")).alias("moves_in"))
+        moves_in = F.when(F.isnotnull("source"), F.col("moves"))
+        incoming = arrivals.select(F.col("target").alias("node"), moves_in.alias("moves_in"))
         outgoing = moves.select(F.col("source").alias("node"), F.col("moves").alias("moves_out"))
         both = incoming.unionByName(outgoing, allowMissingColumns=True)
         pages = scratch.save(both.groupBy("node").agg(*totals("moves_in", "moves_out"))).rows
         edges = balanced_join(moves, pages.select(F.col("node").alias("source"), "moves_out"), ["source"])
-        scores = page_rank(pages.select("node"), edges.withColumn("share", F.col("moves") / F.col("moves_out")), scratch)
-        return Scratch(spark, "page-ranks").save(pages.join(scores, "node").withColumnRenamed("node", "content_sk")).rows
+        weighted = edges.withColumn("share", F.col("moves") / F.col("moves_out"))
+        ranked = pages.join(page_rank(pages.select("node"), weighted, scratch), "node")
+        return Scratch(spark, "page-ranks").save(ranked.withColumnRenamed("node", "content_sk")).rows

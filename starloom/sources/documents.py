@@ -31,7 +31,14 @@ class _Number(str):
     """A JSON number, as it was written."""
 
 
-_JSON_TYPES = {"str": "string", "_Number": "number", "bool": "boolean", "NoneType": "null", "list": "array", "dict": "object"}
+_JSON_TYPES = {
+    str: "string",
+    _Number: "number",
+    bool: "boolean",
+    type(None): "null",
+    list: "array",
+    dict: "object",
+}
 
 
 def _struct(**fields: T.DataType) -> T.StructType:
@@ -127,7 +134,7 @@ def key_types(body: Column, expected: Sequence[str] = FEED_FIELDS) -> Column:
         shapes = Counter((tuple(record), tuple(map(type, record.values()))) for record in _decode(document)[1])
         counts = Counter()
         for (keys, kinds), records in shapes.items():
-            sent = {key: _JSON_TYPES[kind.__name__] for key, kind in zip(keys, kinds)}
+            sent = {key: _JSON_TYPES[kind] for key, kind in zip(keys, kinds)}
             for key, json_type in (dict.fromkeys(expected, "absent") | sent).items():
                 counts[_LONE_SURROGATE.sub("�", key), json_type] += records
         return pa.array([[(*usage, records) for usage, records in counts.items()]], arrow_type)

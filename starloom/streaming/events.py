@@ -50,7 +50,7 @@ def _sightings(facts: DataFrame, event: str) -> DataFrame:
 def match_clicks(
     facts: DataFrame, target: str, window: timedelta = ATTRIBUTION_WINDOW, every: str | None = None
 ) -> StreamingQuery:
-    """Append each click with every impression of that user and banner within ``window`` before it, whichever came first.
+    """Append each click with every impression of its user and banner within ``window`` before it, in any arrival order.
 
     The streams are joined on a time slot as well, and a click looks in its own and the one before.
     That spreads a busy user's state over many tasks and keeps a click from reading all their history.

@@ -28,7 +28,8 @@ _RECORDS = "file string, " + ", ".join(f"{name} string" for name in FEED_RECORD.
 
 def _parsed_files(spark: SparkSession, landing: str, json_keys: Mapping[str, str] | None, **options) -> DataFrame:
     documents = stream_documents(spark, landing, **options)
-    return documents.select("file", parse_document(F.col("body"), json_keys).alias("document")).select("file", "document.*")
+    parsed = documents.select("file", parse_document(F.col("body"), json_keys).alias("document"))
+    return parsed.select("file", "document.*")
 
 
 def load_journal(spark: SparkSession, checkpoint: str) -> BatchLog:

@@ -34,7 +34,8 @@ def _net(changes: DataFrame) -> DataFrame:
 
 
 def _changes(arrived: DataFrame, logged: DataFrame, gap: timedelta) -> DataFrame:
-    reach = arrived.groupBy("user_sk").agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
+    moment = F.col("event_timestamp")
+    reach = arrived.groupBy("user_sk").agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
     distance = F.greatest(
         micros_between(F.col("session_end"), F.col("first")), micros_between(F.col("last"), F.col("session_start"))
     )
@@ -56,7 +57,9 @@ def current_sessions(spark: SparkSession, target: str) -> DataFrame:
     return _net(_change_log(spark, target).read()).select(*_SESSION)
 
 
-def track_sessions(facts: DataFrame, target: str, gap: timedelta = SESSION_GAP, every: str | None = None) -> StreamingQuery:
+def track_sessions(
+    facts: DataFrame, target: str, gap: timedelta = SESSION_GAP, every: str | None = None
+) -> StreamingQuery:
     """Keep the sessions under ``target`` current. Identical facts count once, and a late one may join two sessions."""
     log = _change_log(facts.sparkSession, target)
     dated = without_repeats(facts.where(F.isnotnull("user_sk") & F.isnotnull("event_timestamp")))

@@ -29,7 +29,8 @@ CITIES = [None, "", "N Y C", "New-York", "New York", "são paulo", "Sao Paulo",
 ENTITIES = [None, "", ",", "Ada", "ada, Bo ,,ADA", '"Cy,Di"', "Éva,\tBo"]
 LEVELS = [None, "", "News", "news", "Sport"]
 SENTIMENTS = [None, -0.5, 0.0, -0.0, 0.25, INFINITY, NAN]
-BANNERS = [("a", "1x1"), ("a", "2x2"), ("a", None), ("a", ""), ("", "1x1"), ("ad1", "20x6"), ("ad", "120x6"), ("b", None)]
+BANNERS = [("a", "1x1"), ("a", "2x2"), ("a", None), ("a", ""), ("", "1x1"), ("ad1", "20x6"), ("ad", "120x6")]
+BANNERS += [("b", None)]
 
 
 def _skewed(rng, values):
@@ -77,7 +78,8 @@ def _staged_row(rng):
 
 def fact(rng):
     """Times lie on a grid of half hours, or a moment off it, so that gaps and windows often end exactly on an event."""
-    near = at(30 * rng.randrange(6), days=rng.choice([0, 0, 0, 6, 7, 13, 27, 28]), microseconds=rng.choice([0, 0, 1, -1]))
+    days = [0, 0, 0, 6, 7, 13, 27, 28]
+    near = at(30 * rng.randrange(6), days=rng.choice(days), microseconds=rng.choice([0, 0, 1, -1]))
     far = rng.choice([None, datetime(1969, 12, 31, 23, 59, tzinfo=timezone.utc), at(days=30_000)])
     return {
         "event_id": rng.choice([LEAST, GREATEST, -1, 0, 65_535, 65_536, 1 << 40, *range(1, 400)]),
@@ -118,7 +120,8 @@ def _responses(rng):
 
 def tables(seed=1):
     rng = random.Random(seed)
-    raw = [{"batch_id": batch, "fetched_at": at(days=batch), **feed_record(rng)} for batch in (-1, 2, 10) for _ in range(40)]
+    batches = [-1] * 40 + [2] * 40 + [10] * 40
+    raw = [{"batch_id": batch, "fetched_at": at(days=batch), **feed_record(rng)} for batch in batches]
     pages = [
         {
             "content_sk": rng.randrange(-7, 10),
@@ -145,7 +148,7 @@ def tables(seed=1):
         STAGING: _with_repeats(rng, [_staged_row(rng) for _ in range(100)]),
         DIM_USER: [{"user_sk": key, "user_id": user} for key, user in enumerate(["", "u1", "u2", "u2", "gone"])],
         DIM_LOCATION: _without_repeats(places),
-        DIM_BANNER: [{"banner_sk": k, "banner_name": name, "banner_size": size} for k, (name, size) in zip(banner_keys, BANNERS)],
+        DIM_BANNER: [dict(zip(DIM_BANNER.columns, (key, *banner))) for key, banner in zip(banner_keys, BANNERS)],
         DIM_CONTENT: _without_repeats(pages),
         FACTS: _with_repeats(rng, [fact(rng) for _ in range(600)]),
     }

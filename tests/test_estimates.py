@@ -40,7 +40,8 @@ def test_reach_is_close_to_the_number_of_users(spark, folder):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
     groups = defaultdict(list)
     for row in {repr(row): row for row in read_rows(folder, FACTS)}.values():
-        if row["unit_name"] in ("seconds", "pixels") and row["unit_value"] is not None and math.isfinite(row["unit_value"]):
+        is_finite = row["unit_value"] is not None and math.isfinite(row["unit_value"])
+        if is_finite and row["unit_name"] in ("seconds", "pixels"):
             bisect.insort(groups[row["banner_sk"], row["unit_name"]], row["unit_value"])
     estimates = tuples(approx_measure_quantiles(spark, folder))
     assert len(estimates) == len(groups)
@@ -48,7 +49,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
         values = groups[banner, unit]
         assert measures == len(values) and quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            first, last, slack = bisect.bisect_left(values, value) + 1, bisect.bisect_right(values, value), 0.005 * measures + 1
+            first, last = bisect.bisect_left(values, value) + 1, bisect.bisect_right(values, value)
+            slack = 0.005 * measures + 1
             assert first <= last and first - slack <= share * measures <= last + slack
 
 

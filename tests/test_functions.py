@@ -17,6 +17,7 @@ from tests import support
 
 INFINITY = float("inf")
 NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
+NUMBER_LIKE = r" ?[+-]?[019]{0,21}\.?[05]{0,21}(e-?[0-9]{0,2})?"
 
 few_large_examples = settings(
     max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -43,7 +44,7 @@ def any_ansi_mode(spark, request):
 
 
 def test_unit_names_match_events_exactly(spark):
-    cases = {"dwell": "seconds", "scroll": "pixels", "click": "count", "Dwell": "count", "scroll ": "count", None: "count"}
+    cases = {"dwell": "seconds", "scroll": "pixels", **dict.fromkeys(["click", "Dwell", "scroll ", None], "count")}
     check(spark, fields.unit_name, cases)
 
 
@@ -157,7 +158,7 @@ def test_measures_are_decimal_numbers_or_infinities(spark, any_ansi_mode):
 
 
 @few_large_examples
-@given(samples=st.lists(st.from_regex(r" ?[+-]?[019]{0,21}\.?[0005]{0,21}(e-?[0-9]{0,2})?", fullmatch=True), min_size=60))
+@given(samples=st.lists(st.from_regex(NUMBER_LIKE, fullmatch=True), min_size=60))
 def test_numbers_agree_with_exact_arithmetic(spark, samples):
     exact = {sample: Decimal(sample) if NUMBER.fullmatch(sample) else None for sample in samples}
     whole = {s: int(v) for s, v in exact.items() if v is not None and v == int(v) and -(2**63) <= v < 2**63}

@@ -1,3 +1,5 @@
+"""Loads from end to end. The records, broken files and failures here are made up for the tests."""
+
 import json
 from contextlib import suppress
 from datetime import date
@@ -121,13 +123,15 @@ def test_missing_fields_are_null_and_unknown_ones_dropped(spark, warehouse):
     load_batch(warehouse, spark.createDataFrame([(12, 1.5, "x")], "id bigint, amount double, surplus string"))
     staged = warehouse.read(STAGING).first().asDict()
     assert list(staged) == STAGING.columns
-    assert {name: value for name, value in staged.items() if value} == {"id": 12, "unit_name": "count", "unit_value": 1.5}
+    filled = {name: value for name, value in staged.items() if value is not None}
+    assert filled == {"id": 12, "unit_name": "count", "unit_value": 1.5}
 
 
 @pytest.mark.parametrize("options", [LENIENT, STRICT, UNIQUE], ids=["lenient", "strict", "unique"])
 def test_a_backlog_equals_its_batches_loaded_one_by_one(spark, tmp_path, options):
     tables = awkward.tables(seed=2)
-    sound = [row for row in tables[RAW_EVENTS] if row["batch_id"] == 2 or row["issue_date"] not in awkward.MALFORMED_TIMES]
+    malformed = awkward.MALFORMED_TIMES
+    sound = [row for row in tables[RAW_EVENTS] if row["batch_id"] == 2 or row["issue_date"] not in malformed]
     folder = write_tables(tmp_path, tables | {RAW_EVENTS: sound})
     raw = read_table(spark, folder, RAW_EVENTS)
     one_by_one, at_once = Warehouse.copy_of(spark, folder), Warehouse.copy_of(spark, folder)

@@ -31,7 +31,8 @@ def test_a_repair_refuses_to_write_over_existing_tables(spark, folder):
 
 def test_merging_the_same_batch_again_changes_nothing(spark, folder, tmp_path):
     first = jobs.upsert_content_attributes(spark, folder, str(tmp_path))
-    again = repairs.upsert_members(read_table(spark, folder, STAGING), read_table(spark, str(tmp_path), DIM_CONTENT), CONTENT)
+    merged = read_table(spark, str(tmp_path), DIM_CONTENT)
+    again = repairs.upsert_members(read_table(spark, folder, STAGING), merged, CONTENT)
     assert_same_rows(again, first.withColumn("action", F.lit("unchanged")))
 
 
@@ -41,7 +42,8 @@ def test_rekeyed_facts_resolve_and_later_loads_make_the_same_keys(spark, folder,
     assert banners.select("banner_sk").distinct().count() == banners.count()
     assert_same_rows(rekeyed.drop("banner_sk"), read_table(spark, folder, FACTS).drop("banner_sk"))
     assert rekeyed.join(banners, "banner_sk").count() == outcome.where("state = 'moved'").count()
-    reloaded = new_members(banners.withColumn("id", F.lit(1)), frame(spark, DIM_BANNER, []), BANNER, delimited_keys=True)
+    staged = banners.withColumn("id", F.lit(1))
+    reloaded = new_members(staged, frame(spark, DIM_BANNER, []), BANNER, delimited_keys=True)
     assert_same_rows(reloaded, banners)
 
 

@@ -29,7 +29,8 @@ def reported(target, name="quality"):
 def exposures(folder):
     seen = defaultdict(set)
     for row in read_rows(folder, FACTS):
-        key = (row["event_timestamp"] and row["event_timestamp"].date(), row["user_sk"], row["content_sk"], row["banner_sk"])
+        day = row["event_timestamp"] and row["event_timestamp"].date()
+        key = (day, row["user_sk"], row["content_sk"], row["banner_sk"])
         if None not in key:
             seen[key].add(row["event_name"])
     return [(*key, "click" in names) for key, names in seen.items() if "impression" in names]
@@ -49,7 +50,8 @@ def test_click_predictions_beat_the_training_click_rate(spark, data_dir, tmp_pat
     baseline = log_loss(clicked, np.mean([row[4] for row in exposures(folder) if row[0] < HELD_OUT_FROM]))
     assert area >= 0.6 and log_loss(clicked, probability) < baseline
     (quality,) = reported(tmp_path)
-    assert list(quality.values()) == pytest.approx([len(scored), area, log_loss(clicked, probability), baseline], rel=0.01)
+    expected = [len(scored), area, log_loss(clicked, probability), baseline]
+    assert list(quality.values()) == pytest.approx(expected, rel=0.01)
 
 
 def test_every_later_exposure_is_scored_and_later_clicks_change_no_score(spark, awkward_folder, tmp_path):
@@ -58,7 +60,11 @@ def test_every_later_exposure_is_scored_and_later_clicks_change_no_score(spark,
     assert all(0 < row["probability"] < 1 for row in dicts(scored))
 
     tables = awkward.tables()
-    kept = [r for r in tables[FACTS] if r["event_name"] == "impression" or (r["event_timestamp"] or at()).date() < HELD_OUT_FROM]
+    kept = [
+        row
+        for row in tables[FACTS]
+        if row["event_name"] == "impression" or (row["event_timestamp"] or at()).date() < HELD_OUT_FROM
+    ]
     blind = jobs.predict_clicks(spark, write_tables(tmp_path, tables | {FACTS: kept}))
     assert_same_rows(blind.drop("clicked"), scored.drop("clicked"))
 
@@ -110,7 +116,13 @@ def test_categories_are_learnt_only_from_the_least_row_of_training_pages(spark,
     content = [{"content_sk": key, "url": "/", "entities": names, "category_l1": label} for key, names, label in pages]
     assert_same_rows(
         jobs.predict_page_category(spark, write_tables(tmp_path, {DIM_CONTENT: content})),
-        [(-5, "Secret", "Sport"), (10, "Secret", "News"), (15, "Secret", "News"), (4, None, "Sport"), (6, None, "News")],
+        [
+            (-5, "Secret", "Sport"),
+            (10, "Secret", "News"),
+            (15, "Secret", "News"),
+            (4, None, "Sport"),
+            (6, None, "News"),
+        ],
     )
 
 
@@ -143,7 +155,8 @@ def test_recommendations_beat_the_most_popular_banners(spark, data_dir, tmp_path
     by_popularity = sorted(fans, key=lambda banner: (-fans[banner], banner))
     judged = [user for user in past if later[user] & set(fans) - past[user]]
     hits = sum(bool(recommended[user] & later[user]) for user in judged)
-    popular_hits = sum(bool(later[user] & set([b for b in by_popularity if b not in past[user]][:5])) for user in judged)
+    popular = {user: [banner for banner in by_popularity if banner not in past[user]][:5] for user in judged}
+    popular_hits = sum(bool(later[user].intersection(popular[user])) for user in judged)
     assert hits > 1.1 * popular_hits
     assert reported(tmp_path) == [{"judged_users": len(judged), "hits": hits}]
 

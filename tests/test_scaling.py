@@ -56,7 +56,8 @@ def test_top_pages_are_cut_before_the_shuffle(spark, folder):
 
 
 def test_a_small_batch_searches_a_long_history_by_id_range_and_broadcast(spark, data_dir):
-    facts, staged = read_table(spark, str(data_dir / "sf0.1"), FACTS), read_table(spark, str(data_dir / "sf0.01"), STAGING)
+    facts = read_table(spark, str(data_dir / "sf0.1"), FACTS)
+    staged = read_table(spark, str(data_dir / "sf0.01"), STAGING)
     limits = {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
     with settings(spark, limits):
         new = exclude_loaded(staged, facts)
@@ -76,5 +77,6 @@ def test_salting_spreads_hot_keys_and_changes_no_row(spark, skewed, as_if_large,
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         plain, balanced = skewed.join(other, ["key"], how), balanced_join(skewed, other, ["key"], how)
         assert_same_rows(balanced, plain)
-        largest = [rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] for rows in (plain, balanced)]
+        per_task = (rows.groupBy(F.spark_partition_id()).count() for rows in (plain, balanced))
+        largest = [counts.agg(F.max("count")).first()[0] for counts in per_task]
     assert largest[0] >= 10_000 and largest[1] < largest[0] / 4

@@ -25,7 +25,8 @@ def filled(record):
 def test_only_whole_standard_arrays_of_objects_are_ok(spark):
     good = ["[{}]", ' [{"id":1} , {"id":1}]\n']
     empty = ["[]", " [\n] ", "{ }", "null"]
-    bad = [None, "", " ", "0", "false", '""', '{"id":1}', "[1]", "[{},null]", "[[{}]]", '[{"id":1},', "[{}] x", "[{}][{}]"]
+    bad = [None, "", " ", "0", "false", '""', '{"id":1}', "[1]", "[{},null]", "[[{}]]"]
+    bad += ['[{"id":1},', "[{}] x", "[{}][{}]"]
     bad += ["[{},]", "[{'id':1}]", '[{"id":NaN}]', '[{"id":01}]', '[{"id":"\t"}]', "﻿[{}]", b'[{"id":"\xff"}]']
     bad += ["[" * 200_000]
     expected = [("ok", 1), ("ok", 2)] + [("empty", 0)] * len(empty) + [("bad_payload", 0)] * len(bad)
@@ -124,7 +125,8 @@ def test_good_answers_are_landed_and_the_others_reported(spark, tmp_path):
     requests = feed.feed_requests(spark, [(tmp_path / name).as_uri() for name in (*bodies, "missing")])
     report = feed.ingest_feed(requests, str(tmp_path / "landing"))
     assert tuples(report) == [(1, "ok", 2), (2, "empty", 0), (3, "bad_payload", 0), (4, "fetch_error", 0)]
-    assert {path.name: path.read_text() for path in (tmp_path / "landing").iterdir()} == {"response_1.json": bodies["good"]}
+    landed = {path.name: path.read_text() for path in (tmp_path / "landing").iterdir()}
+    assert landed == {"response_1.json": bodies["good"]}
 
 
 def test_reading_the_report_does_not_ask_again(spark, tmp_path):

@@ -1,8 +1,10 @@
-"""Streams, fed in several portions, stopped in between and made to run batches again."""
+"""Streams, fed in several portions, stopped in between and made to run batches again.
+
+The broken files and failures here are made up for the tests.
+"""
 
 import json
 import time
-from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,7 +59,8 @@ def land(folder, name, *ids, **fields):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.stream_banner_hourly, jobs.stream_category_activity, jobs.stream_user_sessions, jobs.stream_click_matches]
+    "job",
+    [jobs.stream_banner_hourly, jobs.stream_category_activity, jobs.stream_user_sessions, jobs.stream_click_matches],
 )
 def test_portions_lateness_and_restarts_do_not_change_the_result(spark, tmp_path, job):
     tables = awkward.tables(seed=3)
@@ -89,7 +92,7 @@ def test_a_day_table_rewrites_only_changed_days_and_recovers_one_that_a_crash_em
         return sinks.DayTable(StoragePath(spark, str(tmp_path)), "moment timestamp, total bigint", ["moment"])
 
     def counts(*days):
-        return spark.createDataFrame([(at() + timedelta(days=day), 1) for day in days], "moment timestamp, total bigint")
+        return spark.createDataFrame([(at(days=day), 1) for day in days], "moment timestamp, total bigint")
 
     table().add(counts(0, 1), 0)
     untouched = set((tmp_path / "event_date=2025-07-01").iterdir())
@@ -128,7 +131,8 @@ def test_a_landing_stream_that_is_stopped_anywhere_loses_and_doubles_nothing(spa
 
 def test_archiving_finishes_pending_moves_after_a_restart(spark, tmp_path, monkeypatch):
     folder, target = tmp_path / "landing", tmp_path / "target"
-    bodies = {"a.json": '[{"id": 1}, {"id": 1}]', "twin.json": '[{"id": 1}, {"id": 1}]', "none.json": "{}", "cut.json": "[{"}
+    repeated = '[{"id": 1}, {"id": 1}]'
+    bodies = {"a.json": repeated, "twin.json": repeated, "none.json": "{}", "cut.json": "[{"}
     folder.mkdir()
     for name, body in bodies.items():
         (folder / name).write_text(body)

@@ -49,7 +49,8 @@ def test_the_files_of_a_day_are_sorted_and_do_not_overlap(spark, warehouse, data
     rows = read_table(spark, str(data_dir / "sf0.01"), FACTS).dropna(subset=list(FACTS.clustering))
     warehouse.append(FACTS, rows.withColumn("event_timestamp", F.lit(at())))
     paths = (tmp_path / "warehouse" / "fact_events.parquet" / "event_date=2025-07-01").glob("*.parquet")
-    files = sorted([tuple(row.values()) for row in pq.read_table(p, columns=list(FACTS.clustering)).to_pylist()] for p in paths)
+    stored = (pq.read_table(path, columns=list(FACTS.clustering)).to_pylist() for path in paths)
+    files = sorted([tuple(row.values()) for row in rows] for rows in stored)
     assert len(files) > 1
     assert all(keys == sorted(keys) for keys in files)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
@@ -58,7 +59,8 @@ def test_the_files_of_a_day_are_sorted_and_do_not_overlap(spark, warehouse, data
 def test_identical_facts_are_spread_over_several_files(spark, warehouse, tmp_path):
     copies = spark.range(0, 8000, numPartitions=8).select(F.lit(1).alias("event_id")).to(FACTS.schema)
     warehouse.append(FACTS, copies)
-    sizes = [pq.read_metadata(path).num_rows for path in (tmp_path / "warehouse").glob("fact_events.parquet/*/*.parquet")]
+    paths = (tmp_path / "warehouse").glob("fact_events.parquet/*/*.parquet")
+    sizes = [pq.read_metadata(path).num_rows for path in paths]
     assert sum(sizes) == 8000 and max(sizes) <= 2000
 
 
@@ -80,7 +82,7 @@ def test_a_time_range_is_half_open_and_reads_only_its_days(spark, warehouse, tmp
     warehouse.append(FACTS, facts(spark, *({"event_timestamp": moment} for moment in moments)))
     for day in ("2025-06-30", "2025-07-02", "__HIVE_DEFAULT_PARTITION__"):
         # Corrupt on purpose: opening one of these days would fail the scan.
-        (tmp_path / "warehouse" / "fact_events.parquet" / f"event_date={day}" / "trap.parquet").write_text("not Parquet")
+        (tmp_path / "warehouse" / "fact_events.parquet" / f"event_date={day}" / "trap.parquet").write_text("junk")
     assert tuples(warehouse.facts_between(at(), at(days=1)).select("event_id")) == [(2,), (3,)]
     with pytest.raises(ValueError, match="time zone"):
         warehouse.facts_between(datetime(2025, 7, 1), at(days=1))
