@@ -17,7 +17,8 @@ def member_history(staged: DataFrame, dimension: Dimension) -> DataFrame:
     rows are left out. Of several sets of attributes at one instant, the least counts.
     """
     (key,) = dimension.natural_key
-    dated = staged.withColumn("event_timestamp", parse_event_time(F.col("issue_date"))).dropna(subset="event_timestamp")
-    instants = least_row(staged_members(dated, dimension, ["event_timestamp"]), [key, "event_timestamp"])
+    timed = staged.withColumn("event_timestamp", parse_event_time(F.col("issue_date")))
+    sightings = staged_members(timed.where(F.isnotnull("event_timestamp")), dimension, ["event_timestamp"])
+    instants = least_row(sightings, [key, "event_timestamp"])
     states = instants.select(key, "event_timestamp", F.struct(*dimension.attributes).alias("state"))
-    return periods(states, key, "state").select(key, "version", "state.*", "valid_from", "valid_to")
+    return periods(states, key, "state", like=sightings).select(key, "version", "state.*", "valid_from", "valid_to")

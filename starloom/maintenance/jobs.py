@@ -12,6 +12,7 @@ from starloom.maintenance import repairs
 from starloom.maintenance.export import wide_events
 from starloom.maintenance.history import member_history
 from starloom.maintenance.summary import refresh_summary
+from starloom.operators.calendar import with_time_key
 from starloom.operators.cleaning import clean_events
 from starloom.plans.batch import load_staged
 from starloom.schema import (
@@ -69,6 +70,20 @@ def repair_dimensions(spark: SparkSession, folder: str, target: str | None = Non
     return both.select("dimension", "natural_key", "surrogate_key", *attributes, "removed_rows")
 
 
+def backfill_time_keys(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write a calendar that covers every fact, and facts that all point into it. Returns each day and what it gained.
+
+    Facts keep a null ``time_sk`` for good if the calendar lacked their day when they were loaded.
+    """
+    target, facts = target or new_folder(spark, "backfilled"), read_table(spark, folder, FACTS)
+    write_table(repairs.complete_calendar(read_table(spark, folder, DIM_TIME), facts), target, DIM_TIME)
+    calendar = read_table(spark, target, DIM_TIME)
+    keyed = with_time_key(facts.withColumnRenamed("time_sk", "old_time_sk"), calendar)
+    write_table(keyed, target, FACTS)
+    gains = keyed.where(~F.equal_null("time_sk", "old_time_sk")).groupBy("time_sk").count()
+    return calendar.join(gains, "time_sk", "left").fillna(0, "count").withColumnRenamed("count", "backfilled_rows")
+
+
 def rekey_banners(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write banners and facts with keys that cannot collide, and the mapping, and show what became of each fact."""
     target = target or new_folder(spark, "rekeyed")

@@ -1,4 +1,4 @@
-"""Corrections for what insert-only loading accumulates: repeated keys, colliding keys and stale attributes.
+"""Corrections for what insert-only loading accumulates: repeated, missing and colliding keys, and stale attributes.
 
 Each function returns the corrected rows with a note of what changed. Nothing is altered in place:
 write the result to a new folder with ``write_table``, check it, and then point readers at it.
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.times import utc_day
+from starloom.operators.calendar import describe_days
 from starloom.operators.dimensions import staged_members
 from starloom.operators.joins import balanced_join
 from starloom.operators.keys import key_parts, surrogate_key
@@ -26,6 +28,13 @@ def deduplicate_members(members: DataFrame, dimension: Dimension) -> DataFrame:
     return least_row(members, dimension.natural_key, others_as="removed_rows")
 
 
+def complete_calendar(calendar: DataFrame, facts: DataFrame) -> DataFrame:
+    """A calendar with every whole month that has facts added to it, so that monthly reports count all its days."""
+    months = facts.select(F.trunc(utc_day(F.col("event_timestamp")), "month").alias("first")).dropna().distinct()
+    days = describe_days(months.select(F.explode(F.sequence("first", F.last_day("first"))).alias("date")))
+    return calendar.unionByName(days.join(calendar, "time_sk", "left_anti"))
+
+
 def banner_key_mapping(banners: DataFrame) -> DataFrame:
     """``old_banner_sk``, name, size and ``new_banner_sk`` of every banner.
 

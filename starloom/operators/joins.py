@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frequent import frequent_values
@@ -35,6 +35,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.value for row in frequent_values(hashes, ["key"], share).collect()]
 
 
+def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    return F.xxhash64(*keys).isin(list(hot))
+
+
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
     """Join on ``keys``, spreading the rows of ``hot`` keys over all tasks and repeating their matches.
 
@@ -43,10 +47,9 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     """
     if not hot:
         return rows.join(other, list(keys), how)
-    salts = _shuffle_partitions(rows)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = F.when(is_hot(keys, hot), _shuffle_partitions(rows)).otherwise(1)
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 

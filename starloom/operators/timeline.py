@@ -1,18 +1,25 @@
 """Operators on each key's events in time order.
 
 One key may hold a large part of all events, so no window spans a key's events. Time is cut into
-slots: a window sees either the events of one slot, or one summary row per slot.
+slots: a window sees either the events of one slot, or one summary row per slot. A slot that is
+still crowded, by a bot or a stuck clock, is cut further into pieces of equal size.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.times import micros, micros_between, time_slot
+from starloom.operators.joins import hot_keys, is_hot
+from starloom.storage import Scratch, no_rows
 
 SLOT = "_slot"
+_PIECE = "_piece"
+_PERIOD_SLOT = timedelta(hours=1)
 
 
 def with_slot(events: DataFrame, length: timedelta) -> DataFrame:
@@ -24,20 +31,40 @@ def with_slot(events: DataFrame, length: timedelta) -> DataFrame:
     return events.withColumn(SLOT, F.coalesce(time_slot(F.col("event_timestamp"), length), F.lit(0)))
 
 
+def _cut_crowded(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], like: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups, as piece 0, and those of hot groups, in pieces numbered along ``order``.
+
+    The pieces are saved, because their bounds come from a sample and must not change between readers.
+    """
+    whole = rows.withColumn(_PIECE, F.lit(0))
+    if not (hot := hot_keys(like, group)):
+        return whole, no_rows(rows.sparkSession, whole.schema)
+    ranges = rows.where(is_hot(group, hot)).repartitionByRange(*group, *order)
+    pieces = Scratch(rows.sparkSession, "pieces").save(ranges.withColumn(_PIECE, F.spark_partition_id())).rows
+    return whole.where(~is_hot(group, hot)), pieces
+
+
 def with_previous(
-    events: DataFrame, keys: Sequence[str], marker: str, horizon: timedelta, ties: Sequence[str]
+    events: DataFrame, keys: Sequence[str], marker: Column, horizon: timedelta, ties: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous``: the nearest earlier ``marker`` of the same key, if it is at most ``horizon`` old.
+    """The distinct events with ``previous``: the nearest earlier ``marker`` of their key, if at most ``horizon`` old.
 
-    This is an as-of join within one frame. ``marker`` names a struct that starts with
-    ``event_timestamp`` and sorts as its rows do; rows where it is null only look. Rows of one
-    instant are ordered by ``ties``. Each slot is handed the last marker of the slot before.
+    This is an as-of join within one frame. ``marker`` is a struct that starts with ``event_timestamp``
+    and sorts as its rows do; rows where it is null only look. Rows of one instant are ordered by
+    ``ties``. Each slot and piece is handed the last marker before it, as a row without a time.
     """
-    slotted = with_slot(events, horizon)
-    handed_on = slotted.where(F.isnotnull(marker)).groupBy(*keys, (F.col(SLOT) + 1).alias(SLOT))
-    timeline = slotted.unionByName(handed_on.agg(F.max(marker).alias(marker)), allowMissingColumns=True)
-    in_order = Window.partitionBy(*keys, SLOT).orderBy(F.asc_nulls_first("event_timestamp"), *ties)
-    latest = F.last(marker, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    group, order, last = [*keys, SLOT], ["event_timestamp", *ties], F.max("_marker")
+    slotted = with_slot(events.distinct(), horizon).withColumn("_marker", marker)
+    next_slots = slotted.where(F.isnotnull("_marker")).groupBy(*keys, (F.col(SLOT) + 1).alias(SLOT))
+    with_slot_starts = slotted.unionByName(next_slots.agg(last.alias("_marker")), allowMissingColumns=True)
+    calm, pieces = _cut_crowded(with_slot_starts, group, order, like=with_slot(events, horizon))
+    earlier_pieces = Window.partitionBy(*group).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    piece_starts = pieces.groupBy(*group, _PIECE).agg(F.max(last).over(earlier_pieces).alias("_marker"))
+    timeline = calm.unionByName(pieces).unionByName(piece_starts, allowMissingColumns=True)
+    in_order = Window.partitionBy(*group, _PIECE).orderBy(*order)
+    latest = F.last("_marker", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     recent = micros_between(F.col("previous.event_timestamp"), F.col("event_timestamp")) <= micros(horizon)
     return (
         timeline.withColumn("previous", latest)
@@ -84,15 +111,19 @@ def trailing_counts(events: DataFrame, key: str, span: timedelta) -> DataFrame:
     return counted.where(F.col("_lent") == 0).select(key, "event_timestamp", "events")
 
 
-def periods(states: DataFrame, key: str, state: str, slot: timedelta = timedelta(hours=1)) -> DataFrame:
+def periods(states: DataFrame, key: str, state: str, *, like: DataFrame | None = None) -> DataFrame:
     """Turn one ``state`` per key and instant into runs of equal state: ``version, valid_from, valid_to``.
 
     Changes are found within each slot. A window over slot summaries then tells every slot whether
-    its first row is a change, how many came before it and when the next one comes.
+    its first row is a change, how many came before it and when the next one comes. ``like`` is a
+    cheaper frame in which to look for crowded slots.
     """
+    measured = with_slot(states if like is None else like, _PERIOD_SLOT)
+    calm, pieces = _cut_crowded(with_slot(states, _PERIOD_SLOT), [key, SLOT], ["event_timestamp"], measured)
     within = Window.partitionBy(key, SLOT).orderBy("event_timestamp")
     changes = (
-        with_slot(states, slot)
+        calm.unionByName(pieces)
+        .withColumn(SLOT, F.struct(SLOT, _PIECE))
         .withColumn("_same", (F.row_number().over(within) > 1) & F.lag(state).over(within).eqNullSafe(F.col(state)))
         .where(~F.col("_same"))
         .withColumns({"_place": F.row_number().over(within) - 1, "_until": F.lead("event_timestamp").over(within)})

@@ -1,7 +1,9 @@
 """Loads as jobs over a folder of tables. Each works on its own copy of the warehouse in that folder."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,14 +125,19 @@ def replay_loaded_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Trigger two loads at once, of the latest raw batch and of all earlier ones, and return the appended facts.
+    """Trigger a load of the latest raw batch while the earlier ones are still loading, and return the appended facts.
 
-    They share one staging table and many events. The result is that of one running before the
-    other; which goes first is up to the race for the warehouse's lock.
+    The two loads share one staging table and many events. The warehouse's lock makes the second
+    wait, so neither sees the other's staging and no event is stored by both.
     """
     warehouse, records = Warehouse.copy_of(spark, folder), read_table(spark, folder, RAW_EVENTS)
     is_latest = F.col("batch_id") == records.agg(F.max("batch_id")).scalar()
-    side_by_side(spark, lambda chosen: load_batch(warehouse, records.where(chosen)), [~is_latest, is_latest])
+    with ThreadPoolExecutor(max_workers=1) as background:
+        earlier = background.submit(inheritable_thread_target(spark)(load_batch), warehouse, records.where(~is_latest))
+        while not (earlier.done() or warehouse.path(STAGING).exists()):
+            wait([earlier], timeout=0.05)
+        load_batch(warehouse, records.where(is_latest))
+        earlier.result()
     return warehouse.added(FACTS)
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import clicks, is_event
+from starloom.functions.measures import clicks, impressions, is_event
 from starloom.functions.times import utc_day
 from starloom.operators.calendar import FIRST_DAY, LAST_DAY
 from starloom.operators.graph import connected_components

@@ -70,9 +70,8 @@ def attribute_clicks(facts: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -
     moments = relevant.select("event_id", "event_timestamp", *_VIEWER, is_event("click").alias("is_click"))
     can_match = F.isnotnull("user_sk") & F.isnotnull("banner_sk") & F.isnotnull("event_timestamp")
     shown = F.when(~is_click, F.struct("event_timestamp", "event_id"))
-    marked = moments.where(can_match).distinct().withColumn("shown", shown)
     waited = micros_between(F.col("previous.event_timestamp"), F.col("event_timestamp")) / 1e6
-    matched = with_previous(marked, _VIEWER, "shown", window, ties=["is_click", "event_id"])
+    matched = with_previous(moments.where(can_match), _VIEWER, shown, window, ties=["is_click", "event_id"])
     return (
         matched.unionByName(moments.where(~can_match).distinct(), allowMissingColumns=True)
         .where(is_click)
@@ -113,10 +112,10 @@ def page_moves(facts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     Every visited page also appears as a target with a null source, for the events that were not moves.
     """
     order = ["event_timestamp", "event_id", "content_sk"]
-    steps = facts.select("user_sk", *order).dropna().distinct().withColumn("step", F.struct(*order))
+    steps = facts.select("user_sk", *order).dropna()
     came_from = F.nullif(F.col("previous.content_sk"), F.col("content_sk"))
     return (
-        with_previous(steps, ["user_sk"], "step", gap, ties=order[1:])
+        with_previous(steps, ["user_sk"], F.struct(*order), gap, ties=order[1:])
         .groupBy(came_from.alias("source"), F.col("content_sk").alias("target"))
         .agg(F.count("*").alias("moves"))
     )

@@ -74,7 +74,7 @@ def _records_as_written(text: str) -> list[dict]:
         start = _COLON.match(text, position).end()
         value, position = decoder.raw_decode(text, start)
         if value is not None:
-            value = _LONE_SURROGATE.sub("�", value) if isinstance(value, str) else text[start:position]
+            value = _LONE_SURROGATE.sub("\ufffd", value) if isinstance(value, str) else text[start:position]
         records[-1][key] = value
     return records
 
@@ -136,7 +136,7 @@ def key_types(body: Column, expected: Sequence[str] = FEED_FIELDS) -> Column:
         for (keys, kinds), records in shapes.items():
             sent = {key: _JSON_TYPES[kind] for key, kind in zip(keys, kinds)}
             for key, json_type in (dict.fromkeys(expected, "absent") | sent).items():
-                counts[_LONE_SURROGATE.sub("�", key), json_type] += records
+                counts[_LONE_SURROGATE.sub("\ufffd", key), json_type] += records
         return pa.array([[(*usage, records) for usage, records in counts.items()]], arrow_type)
 
     usage = _struct(field=T.StringType(), json_type=T.StringType(), records=T.LongType())

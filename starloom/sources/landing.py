@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.sizing import input_bytes, task_bytes
 from starloom.session import default_settings, listing_settings
 from starloom.sources.documents import BAD_PAYLOAD, parse_document
+from starloom.sources.tables import ANY_FILE_AGE
 from starloom.storage import StoragePath
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,7 +40,7 @@ def stream_documents(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The same as ``read_documents``, as files land. A file is picked up however old it is."""
     landing = StoragePath(spark, folder)
     landing.make_folder()
-    return _documents(spark.readStream.options(maxFileAge="36500d", **options), landing)
+    return _documents(spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options), landing)
 
 
 def read_json_batches(spark: SparkSession, folder: str, json_keys: Mapping[str, str] | None = None) -> DataFrame:

@@ -16,6 +16,9 @@ from starloom.schema import DIM_TIME, EVENT_DATE, Table
 from starloom.session import default_settings, listing_settings
 from starloom.storage import StoragePath
 
+# By default a stream passes over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(spark: SparkSession, folder: str, table: Table) -> StoragePath:
     return StoragePath(spark, folder) / f"{table.name}.parquet"
@@ -48,5 +51,5 @@ def stream_table(spark: SparkSession, folder: str, table: Table, max_bytes_per_t
     limit = max_bytes_per_trigger or spark.sparkContext.defaultParallelism << 30
     # A stream accepts a table that is a single file only if its path is written as a glob.
     pattern = StoragePath(spark, folder) / f"{{{table.name}.parquet}}"
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", limit)
-    return reader.option("recursiveFileLookup", True).parquet(pattern.uri)
+    reader = spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+    return reader.schema(table.schema).parquet(pattern.uri)

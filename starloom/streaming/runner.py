@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.session import default_settings, listing_settings
@@ -43,7 +44,7 @@ def start_batches(
     The batch is saved first. So ``handle`` may read it often or not at all, while the stream's
     sources are read and its state is updated exactly once.
     """
-    spark: SparkSession = stream.sparkSession
+    spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
@@ -66,4 +67,6 @@ def without_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> Dat
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    # State keys are compared as bytes, so -0.0 is turned into 0.0 as a batch query would.
+    zeros_alike = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double" and name in keys}
+    return stream.mapInArrow(thin, stream.schema).withColumns(zeros_alike).dropDuplicates(keys)

@@ -8,12 +8,15 @@ the ones that those supersede.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.times import micros, micros_between
+from starloom.functions.times import micros, micros_between, time_slot
 from starloom.operators.timeline import number_sessions, slot_spans
 from starloom.reports.journeys import SESSION_GAP
 from starloom.storage import StoragePath
@@ -21,6 +24,9 @@ from starloom.streaming.runner import start_batches, without_repeats
 from starloom.streaming.sinks import BatchLog
 
 _SESSION = ["user_sk", "session_start", "session_end", "events"]
+_DAY = timedelta(days=1)
+# Arrivals that are scattered over more runs of days than this are covered by one range instead.
+_MOST_RANGES = 64
 
 
 def _change_log(spark: SparkSession, target: str) -> BatchLog:
@@ -33,6 +39,18 @@ def _net(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*_SESSION).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
+def _around_days_of(arrived: DataFrame, gap: timedelta) -> Column:
+    """Whether a session comes within ``gap`` of a day with arrivals. Parquet statistics skip the rest of the log."""
+    days = arrived.agg(F.sort_array(F.collect_set(time_slot(F.col("event_timestamp"), _DAY)))).first()[0]
+    runs = [[day for _, day in run] for _, run in groupby(enumerate(days), key=lambda pair: pair[1] - pair[0])]
+    overlaps = (
+        (F.col("session_end") >= F.timestamp_micros(F.lit(run[0] * micros(_DAY) - micros(gap))))
+        & (F.col("session_start") < F.timestamp_micros(F.lit((run[-1] + 1) * micros(_DAY) + micros(gap))))
+        for run in (runs if len(runs) <= _MOST_RANGES else [days])
+    )
+    return reduce(or_, overlaps, F.lit(False))
+
+
 def _changes(arrived: DataFrame, logged: DataFrame, gap: timedelta) -> DataFrame:
     moment = F.col("event_timestamp")
     reach = arrived.groupBy("user_sk").agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
@@ -65,6 +83,7 @@ def track_sessions(
     dated = without_repeats(facts.where(F.isnotnull("user_sk") & F.isnotnull("event_timestamp")))
 
     def update(arrived: DataFrame, number: int) -> None:
-        log.record(number, lambda: _changes(arrived, log.read(), gap))
+        logged = log.read().where(_around_days_of(arrived, gap))
+        log.record(number, lambda: _changes(arrived, logged, gap).sortWithinPartitions("session_start"))
 
     return start_batches(dated.select("user_sk", "event_timestamp"), update, log.folder / "_checkpoint", every)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import utc_day
 from starloom.schema import EVENT_DATE
-from starloom.session import default_settings, listing_settings
+from starloom.session import PARQUET_SETTINGS, default_settings, listing_settings
 from starloom.storage import OwnPath, StoragePath, no_rows
 from starloom.warehouse.layout import on_days, write_by_day
 
@@ -32,7 +32,8 @@ class BatchLog:
         if self._entries(number):
             return None
         entry = self.folder.new_child(f"batch-{number}")
-        rows().write.parquet(entry.uri)
+        with default_settings(self.folder.spark, PARQUET_SETTINGS):
+            rows().write.parquet(entry.uri)
         return entry
 
     def read(self, number: int | None = None) -> DataFrame:

@@ -13,12 +13,10 @@ from starloom.functions.times import utc_day
 from starloom.operators.cleaning import conform
 from starloom.operators.sizing import fits_one_task
 from starloom.schema import EVENT_DATE, Table
-from starloom.session import default_settings
+from starloom.session import PARQUET_SETTINGS, default_settings
 from starloom.sources.tables import table_path
 from starloom.storage import counted
 
-# Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
-_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Even a small batch touches many days, and opening their files is what takes the time.
 _WRITERS_FOR_SMALL_INPUT = 8
 
@@ -47,7 +45,7 @@ def on_days(days: Collection[date | None]) -> Column:
 
 
 def _write(rows: DataFrame, path: str, mode: str, *partition: str) -> None:
-    with default_settings(rows.sparkSession, _PARQUET_SETTINGS):
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
         rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
 
 

@@ -92,7 +92,12 @@ class Warehouse:
     def not_quarantined(self, rejected: DataFrame) -> DataFrame:
         """Those of some staged rows with a ``verdict`` that the quarantine lacks, so that a replay adds none."""
         rows = conform(rejected, QUARANTINE.schema)
-        return rows.exceptAll(self.read(QUARANTINE)) if self.path(QUARANTINE).exists() else rows
+        if not self.path(QUARANTINE).exists():
+            return rows
+        # Only stored rows that might be the same take part in the comparison.
+        hint = F.xxhash64("id", "issue_date")
+        hints = rows.select(hint.alias("_hint")).distinct()
+        return rows.exceptAll(self.read(QUARANTINE).join(hints, hint == hints["_hint"], "left_semi"))
 
     def extend_calendar(self, first: date = FIRST_DAY, last: date = LAST_DAY) -> int:
         """Add the days from ``first`` to ``last`` that the calendar lacks, and count them."""

@@ -121,7 +121,7 @@ def test_title_case_agrees_with_python_on_every_long_established_letter(spark):
 
 
 @few_large_examples
-@given(samples=st.lists(st.text("aZ ßǆÉİŉﬁʼ'-1\t서́"), min_size=100))
+@given(samples=st.lists(st.text("aZ ßǆÉİŉﬁ\u02bc'-1\t서\u0301"), min_size=100))
 def test_title_case_agrees_with_python_on_mixtures(spark, samples):
     check(spark, text.title_case, {sample: sample.title() for sample in samples})
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.operators.facts import exclude_loaded
 from starloom.operators.joins import balanced_join, hot_keys
+from starloom.portable_sql import statement
 from starloom.registry import all_jobs
-from starloom.schema import FACTS, STAGING
+from starloom.schema import FACTS, RAW_EVENTS, STAGING
 from starloom.sources.tables import read_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, at, settings, write_tables
 
 JOBS = all_jobs()
 ITERATIVE = ("rank_pages_by_journeys", "link_users_by_address")
@@ -80,3 +81,26 @@ def test_salting_spreads_hot_keys_and_changes_no_row(spark, skewed, as_if_large,
         per_task = (rows.groupBy(F.spark_partition_id()).count() for rows in (plain, balanced))
         largest = [counts.agg(F.max("count")).first()[0] for counts in per_task]
     assert largest[0] >= 10_000 and largest[1] < largest[0] / 4
+
+
+def test_the_clicks_of_one_user_at_one_instant_are_attributed_by_many_tasks(spark, tmp_path, as_if_large):
+    stuck = {"user_sk": 1, "banner_sk": 1, "event_timestamp": at()}
+    rows = [stuck | {"event_id": number, "event_name": "click"} for number in range(2000)]
+    rows += [stuck | {"event_id": -1, "event_name": "impression", "event_timestamp": at(-30)}]
+    folder = write_tables(tmp_path, {FACTS: rows})
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        attributed = JOBS["click_attribution"](spark, folder)
+        assert_matches_sql(spark, folder, attributed, statement("click_attribution"))
+        per_task = attributed.groupBy(F.spark_partition_id()).agg(F.count("impression_id").alias("clicks"))
+        assert per_task.agg(F.max("clicks")).first()[0] < 500
+
+
+def test_the_history_of_a_flapping_address_is_numbered_across_pieces(spark, tmp_path, as_if_large):
+    cities = [("a", "a", "b", None, None)[number * number % 7 % 5] if number < 300 else "c" for number in range(600)]
+    rows = [
+        {"batch_id": 1, "ip": "192.0.2.1", "city": city, "issue_date": f"2025-07-01 10:00:00.{number:06}"}
+        for number, city in enumerate([*cities, "a"])
+    ]
+    folder = write_tables(tmp_path, {RAW_EVENTS: rows})
+    history = JOBS["track_location_history"](spark, folder)
+    assert_matches_sql(spark, folder, history, statement("track_location_history"))

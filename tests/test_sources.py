@@ -27,7 +27,7 @@ def test_only_whole_standard_arrays_of_objects_are_ok(spark):
     empty = ["[]", " [\n] ", "{ }", "null"]
     bad = [None, "", " ", "0", "false", '""', '{"id":1}', "[1]", "[{},null]", "[[{}]]"]
     bad += ['[{"id":1},', "[{}] x", "[{}][{}]"]
-    bad += ["[{},]", "[{'id':1}]", '[{"id":NaN}]', '[{"id":01}]', '[{"id":"\t"}]', "﻿[{}]", b'[{"id":"\xff"}]']
+    bad += ["[{},]", "[{'id':1}]", '[{"id":NaN}]', '[{"id":01}]', '[{"id":"\t"}]', "\ufeff[{}]", b'[{"id":"\xff"}]']
     bad += ["[" * 200_000]
     expected = [("ok", 1), ("ok", 2)] + [("empty", 0)] * len(empty) + [("bad_payload", 0)] * len(bad)
     assert [tuple(found.values()) for found in decode(spark, inspect_document, *good, *empty, *bad)] == expected
@@ -44,7 +44,7 @@ def test_values_keep_the_text_they_were_written_in(spark):
     assert list(map(filled, second["records"])) == [
         {"id": "1e1", "city": r'{"a" : [1, "}\"{"]}', "event": "true"},
         {},
-        {"url": "�"},
+        {"url": "\ufffd"},
     ]
 
 
