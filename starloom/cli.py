@@ -155,6 +155,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         return args.action(SparkSession.getActiveSession() or build_session(), args) or 0
-    except LoadError as failure:
+    except (LoadError, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -20,7 +20,7 @@ def to_long(text: Column) -> Column:
     """The exact value of a number such as ``12``, ``12.0`` or ``1.2e1``, if it is whole and fits 64 bits.
 
     Such a number has at most 19 significant digits. Checking that and its magnitude first means
-    that the decimal cast neither rounds nor meets an absurd exponent.
+    that the decimal cast neither loses digits nor meets an absurd exponent.
     """
     exact = text.try_cast("decimal(38,19)")
     representable = text.rlike(_UP_TO_19_SIGNIFICANT_DIGITS) & F.abs(to_double(text)).between(1.0, 2.0**63)

@@ -1,6 +1,6 @@
 """Strict reading of feed documents, each of which should be one JSON array of event objects.
 
-Spark's JSON parsers cannot judge them: they accept text after the array, and ``from_json`` rewrites
+Spark's JSON parsers cannot check them: they accept text after the array, and ``from_json`` rewrites
 numbers. So documents are decoded by Python's JSON scanner, one Arrow batch at a time, and their
 records are unnested in the JVM.
 """

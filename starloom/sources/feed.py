@@ -39,7 +39,7 @@ def http_get(request: dict, timeout: float) -> dict:
             status, body = response.status or http.HTTPStatus.OK, response.read()
     except urllib.error.HTTPError as refusal:
         status = refusal.code
-    except (OSError, http.client.HTTPException):
+    except (OSError, ValueError, http.client.HTTPException):
         pass
     return {"fetched_at": asked_at, "http_status": status, "body": body}
 

@@ -80,6 +80,7 @@ def archive_files(
 
     Both folders are under ``target``, on the landing folder's file system. Files keep their names,
     which must not be used twice. Moves that a failure cut short are finished on the next start.
+    Spark does not see files of zero bytes, so those stay where they are.
     """
     folder = StoragePath(spark, target)
     for name in (_ARCHIVE, _REJECTED):

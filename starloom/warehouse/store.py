@@ -53,7 +53,9 @@ class Warehouse:
         return table_path(self.spark, self.location, table)
 
     def lock(self, patience: float = float("inf")) -> AbstractContextManager[None]:
-        """Keep other loads out, in this process and in any other."""
+        """Keep other loads out, in this process and in any other. The warehouse must have been set up."""
+        if not (self.base or self.path(DIM_TIME).exists()):
+            raise FileNotFoundError(f"no warehouse has been created at {self.location}")
         return exclusive(StoragePath(self.spark, self.location) / "_lock", patience)
 
     def _folders(self, table: Table) -> list[str]:

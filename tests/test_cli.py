@@ -22,6 +22,11 @@ def test_an_unknown_field_is_refused(capsys):
     assert "expected FIELD=KEY" in capsys.readouterr().err
 
 
+def test_a_mistyped_location_is_not_taken_for_a_new_warehouse(spark, tmp_path, capsys):
+    assert main(["load", str(tmp_path / "typo"), str(tmp_path)]) == 1
+    assert "no warehouse" in capsys.readouterr().err and not (tmp_path / "typo").exists()
+
+
 def test_from_an_empty_folder_to_a_report(spark, tmp_path, capsys):
     location, files = str(tmp_path / "warehouse"), tmp_path / "files"
     files.mkdir()

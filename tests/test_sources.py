@@ -101,6 +101,7 @@ def test_moves_can_be_repeated_but_never_replace_a_file(spark, tmp_path):
     ("failure", "status"),
     [
         (TimeoutError(), None),
+        (ValueError("unknown url type"), None),
         (urllib.error.URLError("no such host"), None),
         (urllib.error.HTTPError("https://feed.example", 503, "busy", {}, io.BytesIO()), 503),
     ],
