@@ -47,9 +47,11 @@ def new_members(
     match = _match_names(dimension.natural_key)
     seen = _with_match(staged_members(staged, dimension, [*label, "id"]), dimension.natural_key)
     candidates = least_row(seen, match, [*label, "id"]) if unique_keys else seen.drop("id").distinct()
-    members = absent_from(candidates, _with_match(stored, dimension.natural_key), match, like=seen)
+    known = _with_match(stored, dimension.natural_key)
     if batch and not unique_keys:
-        members = first_delivery(members, match, batch, like=seen)
+        members = first_delivery(candidates, known, match, batch, like=seen)
+    else:
+        members = absent_from(candidates, known, match, like=seen)
     key = surrogate_key(dimension.natural_key, delimited=delimited_keys)
     return members.select(*label, key.alias(dimension.surrogate_key), *dimension.member_columns)
 

@@ -40,22 +40,31 @@ def exclude_loaded(staged: DataFrame, facts: DataFrame) -> DataFrame:
     return absent_from(staged.where(F.col("id").isNotNull()), stored_ids(facts, staged), ["id"])
 
 
+def loadable_events(
+    staged: DataFrame, facts: DataFrame, *, unique_keys: bool = False, batch: str | None = None
+) -> DataFrame:
+    """The staged rows that become facts: all, repeats too, but those with no id, a stored id or a malformed time.
+
+    With ``unique_keys`` only an id's least row does. With ``batch``, the name of a column that
+    orders several deliveries, an id loads only from the first that can load it.
+    """
+    readable = ~is_malformed_time(F.col("issue_date"))
+    if batch and not unique_keys:
+        return first_delivery(staged.where(readable), stored_ids(facts, staged), ["id"], batch, like=staged)
+    events = exclude_loaded(staged, facts).where(readable)
+    return least_row(events, ["id"], [batch] if batch else []) if unique_keys else events
+
+
 def new_facts(
     staged: DataFrame, tables: Mapping[Table, DataFrame], *, unique_keys: bool = False, batch: str | None = None
 ) -> DataFrame:
     """The rows that loading ``staged`` adds to the fact table, given that table and the five dimensions.
 
-    Rows without an id, with a stored id or with a malformed time yield nothing. All others load,
-    repeats too, once for each combination of matching dimension rows. With ``unique_keys`` an id
-    yields one fact, from its least row. With ``batch``, the name of a column that orders several
-    deliveries, an id loads only from the first that can load it, and the result keeps that column.
+    Each of the ``loadable_events`` yields one fact per combination of matching dimension rows, or
+    just one with ``unique_keys``. The result keeps the ``batch`` column.
     """
     label = [batch] if batch else []
-    events = exclude_loaded(staged, tables[FACTS]).where(~is_malformed_time(F.col("issue_date")))
-    if unique_keys:
-        events = least_row(events, ["id"], label)
-    elif batch:
-        events = first_delivery(events, ["id"], batch, like=staged)
+    events = loadable_events(staged, tables[FACTS], unique_keys=unique_keys, batch=batch)
     renamed = events.withColumnsRenamed({"id": "event_id", "event": "event_name"})
     timed = renamed.withColumn("event_timestamp", parse_event_time(F.col("issue_date")))
     events = with_time_key(timed, tables[DIM_TIME])

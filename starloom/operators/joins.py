@@ -20,6 +20,8 @@ _SALT = "_salt"
 # Sparing a whole table its shuffle is worth a broadcast of this many times the session's threshold.
 _KEY_BROADCAST_FACTOR = 8
 _BYTES_PER_ENTRY = 16
+# Keys are taken to be at least this share of an input's stored size, so a huge input is not even measured.
+_LEAST_KEY_SHARE = 0.05
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -65,10 +67,13 @@ def balanced_join(
     return salted_join(rows, other, keys, how, hot)
 
 
-def _key_bytes(rows: DataFrame, keys: Sequence[str]) -> int:
-    """An upper bound on the size of a set of the rows' keys."""
+def _has_few_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a set of the rows' keys is measured to be small enough to broadcast."""
+    limit = _KEY_BROADCAST_FACTOR * broadcast_bytes(rows)
+    if input_bytes(rows) * _LEAST_KEY_SHARE > limit:
+        return False
     size = sum(F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) for key in keys) + _BYTES_PER_ENTRY
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
@@ -81,7 +86,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, like
     keys, known, measured = list(keys), stored.select(*keys), rows if like is None else like
     if fits_broadcast(stored):
         absent = rows.join(known, keys, "left_anti")
-    elif _key_bytes(measured, keys) <= _KEY_BROADCAST_FACTOR * broadcast_bytes(rows):
+    elif _has_few_keys(measured, keys):
         found = known.join(F.broadcast(measured.select(*keys).distinct()), keys, "left_semi").distinct()
         absent = rows.join(F.broadcast(found), keys, "left_anti")
     else:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import balanced_join
+from starloom.operators.joins import absent_from, balanced_join
 
 
 def least_row(
@@ -26,7 +26,10 @@ def least_row(
     return least.select(*kept, *([F.col("_others").alias(others_as)] if others_as else []))
 
 
-def first_delivery(rows: DataFrame, keys: Sequence[str], batch: str, *, like: DataFrame | None = None) -> DataFrame:
-    """For each key, all its rows in the earliest batch that has any."""
-    earliest = rows.groupBy(*keys).agg(F.min(batch).alias(batch))
-    return balanced_join(rows, earliest, [*keys, batch], "left_semi", like=like).select(*rows.columns)
+def first_delivery(rows: DataFrame, stored: DataFrame, keys: Sequence[str], batch: str, like: DataFrame) -> DataFrame:
+    """For each key that ``stored`` lacks, all its rows in the earliest batch that has any.
+
+    That is what inserting batch after batch would insert. ``like`` is as in ``absent_from``.
+    """
+    earliest = absent_from(rows.groupBy(*keys).agg(F.min(batch).alias(batch)), stored, keys, like=like)
+    return balanced_join(rows, earliest, [*keys, batch], "left_semi", like=like)

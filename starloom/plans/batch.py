@@ -6,6 +6,7 @@ them. So a load that stopped anywhere is finished by running it again, and a rep
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -27,6 +28,8 @@ from starloom.storage import Scratch
 from starloom.warehouse.layout import Written
 from starloom.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class LoadReport:
@@ -62,6 +65,7 @@ def _load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions, re
         append_in_order(warehouse, plan_members(warehouse, staged, scratch, options), report.written)
     with step(FACTS.name, report.written):
         report.written[FACTS.name], report.days = load_facts(warehouse, staged, options)
+    log.info("loaded %s: %s", warehouse.location, report.written)
     return report
 
 

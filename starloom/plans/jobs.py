@@ -7,7 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.dimensions import with_attributes
+from starloom.operators.facts import loadable_events
+from starloom.operators.joins import balanced_join
 from starloom.plans.backlog import latest_batch, load_backlog
 from starloom.plans.batch import load_batch, load_dimension, load_facts, load_json_folder, load_staged, stage_batch
 from starloom.plans.feed import load_feed
@@ -89,12 +90,16 @@ def transform_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_with_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staged batch without multiplying anything. Returns its facts, with what it stored about new members."""
-    warehouse = Warehouse.copy_of(spark, folder)
-    load_staged(warehouse, read_table(spark, folder, STAGING), LoadOptions(unique_keys=True))
-    facts = warehouse.added(FACTS)
-    placed = with_attributes(facts, warehouse.added(LOCATION.table), LOCATION, ["country", "city"])
-    rated = with_attributes(placed, warehouse.added(CONTENT.table), CONTENT, ["sentiment"], like=facts)
-    return rated.select(*FACTS.columns, "country", "city", "sentiment")
+    warehouse, staged = Warehouse.copy_of(spark, folder), read_table(spark, folder, STAGING)
+    load_staged(warehouse, staged, LoadOptions(unique_keys=True))
+    # Members are found through the staged rows, because a stored member may hold a new one's surrogate key.
+    loaded = loadable_events(staged, read_table(spark, folder, FACTS), unique_keys=True)
+    origins = loaded.select(F.col("id").alias("event_id"), "ip", "url")
+    places = warehouse.added(LOCATION.table).select(F.col("ip_address").alias("ip"), "country", "city")
+    pages = warehouse.added(CONTENT.table).select("url", "sentiment")
+    for members, key in ((pages, "url"), (places, "ip")):
+        origins = balanced_join(origins, members, [key], "left", like=staged)
+    return warehouse.added(FACTS).join(origins, "event_id").select(*FACTS.columns, "country", "city", "sentiment")
 
 
 def resume_failed_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,13 +89,19 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     _on_executors(files, partial(_write_files, landing.qualified()))
 
 
+def _content(system: fs.FileSystem, path: str) -> bytes:
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
 def _move_files(source: str, target: str, files: Iterator[dict]) -> None:
     (system, old_root), (_, new_root) = _open_folder(source), _open_folder(target)
     for row in files:
         old, new = system.get_file_info([posixpath.join(root, row["file"]) for root in (old_root, new_root)])
         if not old.is_file:
             continue
-        if new.is_file:
+        # On an object store a move is a copy and a deletion, so an interrupted one leaves two equal files.
+        if new.is_file and _content(system, new.path) != _content(system, old.path):
             raise FileExistsError(f"moving {old.path} would replace {new.path}")
         system.create_dir(posixpath.dirname(new.path))
         system.move(old.path, new.path)

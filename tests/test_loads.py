@@ -119,6 +119,15 @@ def test_banners_that_run_together_share_a_key_unless_keys_are_delimited(spark,
     assert warehouse.read(FACTS).select("banner_sk").distinct().count() == keys
 
 
+def test_a_stored_member_is_not_mistaken_for_a_new_one_with_the_same_key(spark, tmp_path):
+    staged = [{"id": host, "ip": f"192.0.2.{host}", "city": "Leeds", "unit_name": "count"} for host in (1, 2)]
+    key_of_the_new_address = 7075471987626091704
+    stored = [{"location_sk": key_of_the_new_address, "ip_address": "192.0.2.2"}]
+    loaded = jobs.load_with_unique_keys(spark, write_tables(tmp_path, {STAGING: staged, DIM_LOCATION: stored}))
+    assert tuples(loaded.select("location_sk").distinct()) == [(key_of_the_new_address,)]
+    assert tuples(loaded.select("event_id", "city")) == [(1, "Leeds"), (2, None)]
+
+
 def test_missing_fields_are_null_and_unknown_ones_dropped(spark, warehouse):
     load_batch(warehouse, spark.createDataFrame([(12, 1.5, "x")], "id bigint, amount double, surplus string"))
     staged = warehouse.read(STAGING).first().asDict()
@@ -149,15 +158,12 @@ def test_a_backlog_equals_its_batches_loaded_one_by_one(spark, tmp_path, options
         assert_same_rows(at_once.read(table), one_by_one.read(table))
 
 
-def test_overlapping_loads_end_as_if_one_had_waited_for_the_other(spark, tmp_path):
+def test_overlapping_loads_end_as_if_the_second_had_come_after_the_first(spark, tmp_path):
     folder = write_tables(tmp_path, awkward.tables())
-    raw = read_table(spark, folder, RAW_EVENTS)
-    outcomes = []
-    for goes_second in (F.col("batch_id") == 10, F.col("batch_id") != 10):
-        with Scratch(spark) as scratch:
-            plan = load_backlog(Warehouse.copy_of(spark, folder), raw.withColumn("turn", goes_second), "turn", scratch)
-            outcomes.append(tuples(plan.inserts[FACTS].rows.drop("turn")))
-    assert tuples(jobs.run_overlapping_loads(spark, folder)) in outcomes
+    in_turns = read_table(spark, folder, RAW_EVENTS).withColumn("turn", F.col("batch_id") == 10)
+    with Scratch(spark) as scratch:
+        plan = load_backlog(Warehouse.copy_of(spark, folder), in_turns, "turn", scratch)
+        assert_same_rows(jobs.run_overlapping_loads(spark, folder), plan.inserts[FACTS].rows.drop("turn"))
 
 
 def test_each_feed_answer_is_a_run_with_a_status_of_its_own(spark, warehouse, tmp_path):
