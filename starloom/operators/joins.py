@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frequent import frequent_values
-from starloom.operators.sizing import broadcast_bytes, fits_broadcast, fits_one_task
+from starloom.operators.sizing import broadcast_bytes, fits_broadcast, fits_one_task, input_bytes
 
 # No key with a smaller share of the rows is hot, so there are about a thousand hot keys at most.
 _LEAST_HOT_SHARE = 0.001
