@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.cleaning import conform
 from starloom.operators.facts import fails_strict_load, new_facts
 from starloom.operators.joins import balanced_join
 from starloom.plans.steps import LENIENT, LoadOptions, append_in_order, plan_members, step
 from starloom.schema import DIM_TIME, DIMENSIONS, FACTS, LOADED_TABLES, STAGING, Table
-from starloom.storage import Saved, Scratch, no_rows
+from starloom.storage import Saved, Scratch
 from starloom.warehouse.store import Warehouse
 
 
@@ -25,25 +26,23 @@ from starloom.warehouse.store import Warehouse
 class BacklogPlan:
     """Everything that a backlog adds to a warehouse, each row labelled with its ``batch``.
 
-    ``refused`` lists the batches that load no facts because of the strict option. A backlog without
-    records has no ``inserts``. The frames can be read while the scratch that they were planned in exists.
+    ``refused`` lists the batches that load no facts because of the strict option. The rows can be
+    read for as long as the scratch that they were planned in exists.
     """
 
     batch: str
-    staged: DataFrame
+    staged: Saved
     refused: DataFrame
     inserts: dict[Table, Saved]
 
     def summary(self) -> DataFrame:
-        """One row per batch: its ``records``, whether it was ``refused``, and a count of inserted rows per table."""
-        parts = {"records": self.staged, "refused": self.refused}
-        parts |= {table.name: saved.rows for table, saved in self.inserts.items() if table in LOADED_TABLES}
+        """One row per batch: whether it was ``refused``, its ``records``, and a count of inserted rows per table."""
+        counted = {"records": self.staged.rows} | {table.name: self.inserts[table].rows for table in LOADED_TABLES}
+        parts = counted | {"refused": self.refused}
         labelled = (rows.select(self.batch, F.lit(name).alias("part")) for name, rows in parts.items())
-        part, counted = F.col("part"), ["records", *(table.name for table in LOADED_TABLES)]
+        counts = (F.count_if(F.col("part") == name).alias(name) for name in counted)
         batches = reduce(DataFrame.unionByName, labelled).groupBy(self.batch)
-        return batches.agg(
-            F.bool_or(part == "refused").alias("refused"), *(F.count_if(part == name).alias(name) for name in counted)
-        )
+        return batches.agg(F.bool_or(F.col("part") == "refused").alias("refused"), *counts)
 
 
 def latest_batch(rows: DataFrame, batch: str) -> DataFrame:
@@ -51,38 +50,42 @@ def latest_batch(rows: DataFrame, batch: str) -> DataFrame:
     return rows.where(F.col(batch) == rows.agg(F.max(batch)).scalar())
 
 
+def _tables_after(warehouse: Warehouse, members: dict[Table, Saved]) -> dict[Table, DataFrame]:
+    """The warehouse's tables as they will be once the planned members are appended."""
+    tables = {table: warehouse.read(table) for table in (DIM_TIME, *LOADED_TABLES)}
+    for table in (dimension.table for dimension in DIMENSIONS):
+        tables[table] = tables[table].unionByName(conform(members[table].rows, table.schema))
+    return tables
+
+
 def plan_backlog(
     warehouse: Warehouse, records: DataFrame, batch: str, scratch: Scratch, options: LoadOptions = LENIENT
 ) -> BacklogPlan:
     """Work out what feed records add to a warehouse, without changing it.
 
-    ``batch`` names a column of any orderable type; batches count in its ascending order.
+    ``batch`` names a column of any orderable type, without nulls; batches count in its ascending order.
     """
     with step(STAGING.name):
-        staged, size = scratch.save(options.clean(records, [batch]))
-    refused = no_rows(warehouse.spark, staged.select(batch).schema)
-    if not size:
-        return BacklogPlan(batch, staged, refused, {})
-    inserts = plan_members(warehouse, staged, scratch, options, batch)
+        staged = scratch.save(options.clean(records, [batch]))
+    accepted, refused = staged.rows, staged.rows.select(batch).where(F.lit(False))
+    if not staged.size:
+        nothing = {table: Saved(conform(staged.rows, table.schema, [batch]), 0) for table in LOADED_TABLES}
+        return BacklogPlan(batch, staged, refused, nothing)
+
+    members = plan_members(warehouse, staged.rows, scratch, options, batch)
     with step(FACTS.name):
-        tables = {table: warehouse.read(table) for table in (DIM_TIME, *LOADED_TABLES)}
-        for table in (dimension.table for dimension in DIMENSIONS):
-            tables[table] = tables[table].unionByName(inserts[table].rows.drop(batch))
-        accepted = staged
         if options.strict:
-            refused = scratch.save(staged.where(fails_strict_load()).select(batch).distinct()).rows
-            accepted = balanced_join(staged, refused, [batch], "left_anti")
-        inserts[FACTS] = scratch.save(new_facts(accepted, tables, unique_keys=options.unique_keys, batch=batch))
-    return BacklogPlan(batch, staged, refused, inserts)
+            refused = scratch.save(staged.rows.where(fails_strict_load()).select(batch).distinct()).rows
+            accepted = balanced_join(staged.rows, refused, [batch], "left_anti")
+        facts = new_facts(accepted, _tables_after(warehouse, members), unique_keys=options.unique_keys, batch=batch)
+        return BacklogPlan(batch, staged, refused, members | {FACTS: scratch.save(facts)})
 
 
 def apply_backlog(warehouse: Warehouse, plan: BacklogPlan) -> dict[str, int]:
     """Write a plan, facts last, and count the rows per table. Hold the warehouse's lock from planning on."""
-    written = {}
-    if plan.inserts:
-        with step(STAGING.name):
-            written[STAGING.name] = warehouse.replace_staging(latest_batch(plan.staged, plan.batch))
-        append_in_order(warehouse, plan.inserts, written)
+    with step(STAGING.name):
+        written = {STAGING.name: warehouse.replace_staging(latest_batch(plan.staged.rows, plan.batch))}
+    append_in_order(warehouse, plan.inserts, written)
     return written
 
 
