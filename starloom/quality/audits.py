@@ -71,22 +71,25 @@ def shared_keys(members: DataFrame, facts: DataFrame, dimension: Dimension) -> D
 
 
 def duplicate_facts(facts: DataFrame) -> DataFrame:
-    """The event ids that are stored more than once, with the number of different versions and their times."""
-    versions = facts.groupBy(*FACTS.columns).count()
+    """The event ids that are stored more than once, with the number of different versions and their times.
+
+    Ids alone show which events are repeated, so whole rows are compared only for those.
+    """
+    repeated = facts.groupBy("event_id").count().where(F.col("count") > 1)
+    versions = balanced_join(facts, repeated, ["event_id"], "left_semi").groupBy(*FACTS.columns).count()
     days = versions.groupBy("event_id", utc_day(F.col("event_timestamp")).alias("day")).agg(
         F.sum("count").alias("stored_rows"),
         F.count("*").alias("versions"),
         F.min("event_timestamp").alias("first_timestamp"),
         F.max("event_timestamp").alias("last_timestamp"),
     )
-    events = days.groupBy("event_id").agg(
+    return days.groupBy("event_id").agg(
         F.sum("stored_rows").alias("stored_rows"),
         F.sum("versions").alias("versions"),
         F.count("day").alias("event_days"),
         F.min("first_timestamp").alias("first_timestamp"),
         F.max("last_timestamp").alias("last_timestamp"),
     )
-    return events.where(F.col("stored_rows") > 1)
 
 
 def attribute_drift(staged: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:

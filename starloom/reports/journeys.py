@@ -39,26 +39,20 @@ def funnel(facts: DataFrame) -> DataFrame:
     """Per banner, the users who saw it, then hovered, scrolled or dwelt on it, and then clicked it."""
     moment = F.col("event_timestamp")
     known = facts.dropna(subset=[*_VIEWER, "event_timestamp"])
+    saw = known.where(is_event("impression")).groupBy(*_VIEWER).agg(F.min(moment).alias("saw_at"))
     viewers = (
-        known.where(is_event("impression", "click"))
+        balanced_join(known, saw, _VIEWER)
+        .where(moment >= F.col("saw_at"))
         .groupBy(*_VIEWER)
         .agg(
-            F.min(F.when(is_event("impression"), moment)).alias("saw_at"),
+            F.min(F.when(is_event(*ENGAGEMENTS), moment)).alias("engaged_at"),
             F.max(F.when(is_event("click"), moment)).alias("last_click_at"),
         )
-        .where(F.isnotnull("saw_at"))
-    )
-    engaged = (
-        balanced_join(known.where(is_event(*ENGAGEMENTS)), viewers, _VIEWER)
-        .where(moment >= F.col("saw_at"))
-        .groupBy(*_VIEWER)
-        .agg((F.min(moment) <= F.max("last_click_at")).alias("clicked"), F.lit(True).alias("engaged"))
     )
-    stages = viewers.join(engaged, _VIEWER, "left").groupBy("banner_sk")
-    counts = stages.agg(
+    counts = viewers.groupBy("banner_sk").agg(
         F.count("*").alias("saw_users"),
-        F.count("engaged").alias("engaged_users"),
-        F.count_if("clicked").alias("clicked_users"),
+        F.count("engaged_at").alias("engaged_users"),
+        F.count_if(F.col("last_click_at") >= F.col("engaged_at")).alias("clicked_users"),
     )
     return counts.withColumn("completion_rate", F.col("clicked_users") / F.col("saw_users"))
 
