@@ -8,6 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ from starloom.warehouse import catalog
 from starloom.warehouse.store import Warehouse
 
 _SHOWN_ROWS = 50
+_JOB_PARAMETERS = {
+    "target": (str, "where a repair, model or stream keeps what it writes"),
+    "held_out_from": (date.fromisoformat, "the first day that a model does not learn from"),
+    "start": (datetime.fromisoformat, "start of a time range, such as 2025-07-07T12:00+00:00"),
+    "end": (datetime.fromisoformat, "end of a time range, not included"),
+}
 
 
 def _options(args: argparse.Namespace) -> LoadOptions:
@@ -78,9 +85,10 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a warehouse or another folder of tables."""
     job = all_jobs()[args.job]
-    if args.target and "target" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} takes no --target")
-    result = job(spark, args.folder, **({"target": args.target} if args.target else {}))
+    given = {name: value for name in _JOB_PARAMETERS if (value := getattr(args, name))}
+    if unwanted := [name for name in given if name not in inspect.signature(job).parameters]:
+        raise SystemExit(f"{args.job} takes no {', '.join(unwanted)}")
+    result = job(spark, args.folder, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -141,7 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("folder")
     run.add_argument("--output", metavar="PATH", help="write the result as Parquet instead of showing its start")
-    run.add_argument("--target", metavar="PATH", help="where a repair, model or stream keeps what it writes")
+    for name, (parse, purpose) in _JOB_PARAMETERS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=parse, help=purpose)
     return parser
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from starloom.session import build_session
 from starloom.warehouse.store import Warehouse
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -32,9 +32,7 @@ def data_dir():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make every input count as large, so that the plans meant for scale run on small rows."""
-    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}
-    with settings(spark, limits):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starloom.schema import FACTS, FEED_RESPONSES, LOADED_TABLES, RAW_EVENTS, STAGING
 
 INPUT_TABLES = (RAW_EVENTS, FEED_RESPONSES, STAGING, *LOADED_TABLES)
+# Every input counts as large, so that the plans meant for scale run on small rows.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}
 START = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
@@ -116,9 +118,10 @@ def run_sql(spark, folder, statement):
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(spark, folder, actual: DataFrame, statement):
+def assert_matches_sql(spark, folder, actual, statement):
     """Compare names, types and rows with what DuckDB makes of a statement."""
-    actual, expected = actual.toArrow(), run_sql(spark, folder, statement)
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = run_sql(spark, folder, statement)
     kinds = [[(column.name, column.type.id) for column in table.schema] for table in (actual, expected)]
     assert kinds[0] == kinds[1]
     assert_same_rows(actual, expected)

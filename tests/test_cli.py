@@ -7,7 +7,7 @@ from starloom.cli import main
 from starloom.registry import all_jobs
 from starloom.schema import DIM_USER, FACTS
 from starloom.warehouse.store import Warehouse
-from tests.support import tuples
+from tests.support import at, facts, tuples
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -48,3 +48,12 @@ def test_fetch_loads_what_it_can_and_reports_failure_in_its_exit_code(warehouse,
     (tmp_path / "feed").write_text('[{"id": 1}]')
     assert main(["fetch", warehouse.location, (tmp_path / "feed").as_uri(), (tmp_path / "gone").as_uri()]) == 1
     assert warehouse.read(FACTS).count() == 1
+
+
+def test_a_job_takes_its_parameters_and_no_others(spark, warehouse, tmp_path):
+    warehouse.append(FACTS, facts(spark, {"event_timestamp": at()}, {"event_timestamp": at(60)}))
+    first_hour = ["--start", at().isoformat(), "--end", at(60).isoformat()]
+    assert main(["run", "scan_fact_range", warehouse.location, *first_hour, "--output", str(tmp_path / "range")]) == 0
+    assert pq.read_table(tmp_path / "range")["event_id"].to_pylist() == [1]
+    with pytest.raises(SystemExit, match="takes no start, end"):
+        main(["run", "banner_funnel", warehouse.location, *first_hour])

@@ -1,41 +1,60 @@
-"""Every job that SQL can state, compared with DuckDB's answer."""
+"""Every job that SQL can state, compared with DuckDB's answer.
+
+On small tables a job mostly waits for Spark to schedule it, so the jobs of a test run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starloom.portable_sql import has_statement, statement
 from starloom.registry import all_jobs
 from tests import awkward
-from tests.support import assert_matches_sql, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings, write_tables
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if has_statement(name)]
 
 
+def run_selected_jobs(request, spark, folder):
+    """The folder, and the outcome of each job that a selected test asks this fixture for."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, data_dir):
+    return run_selected_jobs(request, spark, str(data_dir / "sf0.01"))
+
+
 @pytest.fixture(scope="module")
-def awkward_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
+def awkward_runs(request, spark, tmp_path_factory):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()))
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def empty_runs(request, spark, tmp_path_factory):
+    return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(spark, folder, JOBS[name](spark, folder), statement(name))
+def test_on_sample_tables(spark, sample_runs, name):
+    folder, outcomes = sample_runs
+    assert_matches_sql(spark, folder, outcomes[name].result(), statement(name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_the_plans_for_large_input(spark, awkward_folder, as_if_large, name):
-    assert_matches_sql(spark, awkward_folder, JOBS[name](spark, awkward_folder), statement(name))
+def test_on_awkward_tables_with_the_plans_for_large_input(spark, awkward_runs, name):
+    folder, outcomes = awkward_runs
+    assert_matches_sql(spark, folder, outcomes[name].result(), statement(name))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_folder, name):
-    result = JOBS[name](spark, empty_folder)
+def test_on_empty_tables(spark, empty_runs, name):
+    folder, outcomes = empty_runs
     if name in STATED:
-        assert_matches_sql(spark, empty_folder, result, statement(name))
+        assert_matches_sql(spark, folder, outcomes[name].result(), statement(name))
     else:
-        assert result.isEmpty()
+        assert outcomes[name].result().num_rows == 0
