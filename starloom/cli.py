@@ -13,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from starloom.maintenance.recovery import recover_quarantined
 from starloom.plans.batch import load_json_folder, load_staged
 from starloom.plans.feed import load_feed
 from starloom.plans.steps import LoadError, LoadOptions
@@ -57,6 +58,11 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(load_staged(Warehouse(spark, args.warehouse), options=_options(args)).written))
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the quarantined events whose time is in ISO 8601 form."""
+    print(json.dumps(recover_quarantined(Warehouse(spark, args.warehouse), _options(args)).written))
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Ask feed addresses once and load the answers. Exits with 1 if any run failed."""
     report = load_feed(Warehouse(spark, args.warehouse), feed_requests(spark, args.addresses), _options(args))
@@ -121,7 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     load, resume = command(_load, "warehouse", "folder"), command(_resume, "warehouse")
     fetch, poll = command(_fetch, "warehouse"), command(_poll, "warehouse", "checkpoint")
     watch, archive = command(_watch, "warehouse", "landing", "checkpoint"), command(_archive, "landing", "target")
-    for each in (load, resume, fetch, poll, watch):
+    loads = (load, resume, command(_recover, "warehouse"), fetch, poll, watch)
+    for each in loads:
         each.add_argument(
             "--strict",
             action=argparse.BooleanOptionalAction,
@@ -130,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         each.add_argument("--unique-keys", action="store_true", help="add one row per new member and event")
         each.add_argument("--delimited-keys", action="store_true", help="give new banners keys that cannot collide")
-    for each in (load, resume, fetch, poll, watch, archive):
+    for each in (*loads, archive):
         each.add_argument(
             "--json-key",
             type=_json_key,

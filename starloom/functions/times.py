@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # The feed's time format. A plain cast would also take bare dates, a T and zones.
 _EVENT_TIME = r"\A *+(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?(?:\.\d{1,9})? *+\z"
+_ISO_TIME = r"\A *+(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?(Z|[+-]\d\d:\d\d)? *+\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -14,6 +15,18 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(_EVENT_TIME), F.concat(F.trim(text), F.lit("Z")).try_cast("timestamp"))
 
 
+def parse_iso_time(text: Column) -> Column:
+    """Read ``2025-08-03T14:05:09+02:00``, as UTC if it has no zone. Text that would need a guess gives null."""
+    zoned = F.when(F.regexp_extract(text, _ISO_TIME, 1) == "", F.concat(F.trim(text), F.lit("Z"))).otherwise(text)
+    return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
+
+
+def format_event_time(moment: Column) -> Column:
+    """The text that ``parse_event_time`` reads as this moment."""
+    since_1970 = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(moment)
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).cast("string")
+
+
 def is_malformed_time(text: Column) -> Column:
     """Whether a time is given but unreadable. A missing time is not malformed."""
     return text.isNotNull() & parse_event_time(text).isNull()

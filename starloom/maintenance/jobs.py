@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from starloom.maintenance import repairs
 from starloom.maintenance.export import wide_events
 from starloom.maintenance.history import member_history
+from starloom.maintenance.recovery import recover_quarantined
 from starloom.maintenance.summary import refresh_summary
 from starloom.operators.calendar import with_time_key
 from starloom.operators.cleaning import clean_events
+from starloom.operators.joins import absent_from
 from starloom.plans.batch import load_staged
 from starloom.schema import (
     CONTENT,
@@ -112,6 +114,15 @@ def track_content_history(spark: SparkSession, folder: str, target: str | None =
     return _write_history(spark, folder, CONTENT, target)
 
 
+def recover_quarantined_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the staged batch, then the quarantined events whose time can be mended, and return the latter's facts."""
+    warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"), base=folder)
+    load_staged(warehouse, read_table(spark, folder, STAGING))
+    loaded_at_once = warehouse.added(FACTS)
+    recover_quarantined(warehouse)
+    return absent_from(warehouse.added(FACTS), loaded_at_once, ["event_id"])
+
+
 def refresh_daily_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Summarise the facts by day, load the staged batch, and refresh only the days that it touched."""
     warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"), base=folder)

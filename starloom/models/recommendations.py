@@ -52,6 +52,7 @@ def with_taste(users: DataFrame, tastes: int = TASTES) -> DataFrame:
 
 def rankings(users: DataFrame) -> DataFrame:
     """``banner_sk, taste, score, rank``: every banner by the smoothed share of a group's users who engaged with it."""
+    # One number per taste.
     sizes = dict(users.groupBy("taste").count().collect()) or {0: 1}
     members = (F.count_if(F.col("taste") == taste) for taste in sizes)
     prior = F.count("*") * (_PRIOR_USERS / sum(sizes.values()))

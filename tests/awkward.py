@@ -20,7 +20,7 @@ TIMES = [
     "2031-01-01 00:00:00",
     None,
 ]
-MALFORMED_TIMES = ["", "2025-02-30 00:00:00", "2025-07-01T10:00:00", "2025-07-01 24:00:00"]
+MALFORMED_TIMES = ["", "2025-02-30 0:0:0", "2025-07-01T10:00:00", "2025-07-01 24:00:00", "2025-07-01 01:00:00+02:00"]
 URLS = [None, "", "/a", "/A", "/a/", "/b", "/c", "/d", "/ü", "/" + "long" * 40]
 USERS = [None, "", "u1", "U1", "u2", "u3", "u4", "u5"]
 ADDRESSES = [None, "", *(f"192.0.2.{host}" for host in range(6))]

@@ -181,6 +181,16 @@ def test_event_times_are_read_strictly_and_in_utc(spark, any_ansi_mode):
     check(spark, times.is_malformed_time, dict.fromkeys(valid, False) | dict.fromkeys(malformed, True))
 
 
+def test_iso_times_are_rewritten_in_utc_and_nothing_is_guessed(spark):
+    cases = {
+        " 2025-08-01T10:00:00 ": "2025-08-01 10:00:00",
+        "2025-08-01 01:00:00.25+03:00": "2025-07-31 22:00:00.25",
+        "1969-12-31T23:59:59.9999999Z": "1969-12-31 23:59:59.999999",
+        **dict.fromkeys(["2025-08-01", "01/08/2025 10:00", "2025-02-30T00:00:00", "", None]),
+    }
+    check(spark, lambda value: times.format_event_time(times.parse_iso_time(value)), cases)
+
+
 def test_days_change_at_utc_midnight_also_before_1970(spark):
     cases = {"1969-12-31 23:59:59.999999": date(1969, 12, 31), "9999-12-31 23:59:59.999999": date(9999, 12, 31)}
     check(spark, lambda value: times.utc_day(times.parse_event_time(value)), cases)
