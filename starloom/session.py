@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# A cluster that allocates executors on demand starts with hardly any.
+_LEAST_CLUSTER_CORES = 200
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -47,10 +50,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks to plan for at once."""
+    present = spark.sparkContext.defaultParallelism
+    return present if is_local(spark) else max(present, _LEAST_CLUSTER_CORES)
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that list files with one task per core, where Spark would start one per path."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

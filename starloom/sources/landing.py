@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.sizing import input_bytes, task_bytes
-from starloom.session import default_settings, listing_settings
+from starloom.session import cores, default_settings, listing_settings
 from starloom.sources.documents import BAD_PAYLOAD, parse_document
 from starloom.sources.tables import ANY_FILE_AGE
 from starloom.storage import StoragePath
@@ -33,7 +33,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``file``, relative to the folder, ``size_bytes`` and ``body`` of every file in or below a folder."""
     documents = _documents(spark.read, StoragePath(spark, folder))
     # Spark gives a task only a few dozen files, however small, and each task has to start Python.
-    return documents.coalesce(spark.sparkContext.defaultParallelism + input_bytes(documents) // task_bytes(documents))
+    return documents.coalesce(cores(spark) + input_bytes(documents) // task_bytes(documents))
 
 
 def stream_documents(spark: SparkSession, folder: str, **options) -> DataFrame:

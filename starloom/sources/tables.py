@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.times import utc_day
 from starloom.operators.calendar import build_calendar
 from starloom.schema import DIM_TIME, EVENT_DATE, Table
-from starloom.session import default_settings, listing_settings
+from starloom.session import cores, default_settings, listing_settings
 from starloom.storage import StoragePath
 
 # By default a stream passes over files that are a week older than the newest it has seen.
@@ -48,7 +48,7 @@ def read_by_day(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, table: Table, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The rows of an append-only table as they arrive, by default up to 1 GiB per core at a time."""
-    limit = max_bytes_per_trigger or spark.sparkContext.defaultParallelism << 30
+    limit = max_bytes_per_trigger or cores(spark) << 30
     # A stream accepts a table that is a single file only if its path is written as a glob.
     pattern = StoragePath(spark, folder) / f"{{{table.name}.parquet}}"
     reader = spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.session import is_local
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -76,7 +78,7 @@ def shared_folder(spark: SparkSession) -> StoragePath:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
         folder = context.getCheckpointDir()

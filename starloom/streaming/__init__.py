@@ -1,6 +1,6 @@
 """Structured Streaming jobs. None has a watermark: however late a row comes, it counts.
 
 Each function starts a query and returns it. With ``every``, such as ``"1 minute"``, the query runs
-until it is stopped; without, it ends once it has caught up. Starting it again with the same
-folders carries on where it left off.
+in the background until it is stopped; without, the call returns once the query has caught up.
+Starting it again with the same folders carries on where it left off.
 """

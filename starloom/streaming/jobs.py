@@ -18,21 +18,21 @@ def stream_new_events(spark: SparkSession, folder: str, target: str | None = Non
     """Pass on each staged event exactly once, leaving out those that are stored already."""
     target = target or new_folder(spark, "new-events")
     staged, facts = stream_table(spark, folder, STAGING), read_table(spark, folder, FACTS)
-    events.pass_on_new_events(staged, facts, target).awaitTermination()
+    events.pass_on_new_events(staged, facts, target)
     return events.new_events(spark, target).read()
 
 
 def stream_click_matches(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Match arriving clicks with the arriving impressions that could have caused them."""
     target = target or new_folder(spark, "click-matches")
-    events.match_clicks(stream_table(spark, folder, FACTS), target).awaitTermination()
+    events.match_clicks(stream_table(spark, folder, FACTS), target)
     return events.click_matches(spark, target)
 
 
 def stream_banner_hourly(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep hourly impression, click and dwell totals per banner up to date as facts are appended."""
     target = target or new_folder(spark, "banner-hours")
-    activity.track_banner_hours(stream_table(spark, folder, FACTS), target).awaitTermination()
+    activity.track_banner_hours(stream_table(spark, folder, FACTS), target)
     return activity.banner_hours(spark, target).read()
 
 
@@ -40,12 +40,12 @@ def stream_category_activity(spark: SparkSession, folder: str, target: str | Non
     """Follow activity per top category in sliding windows."""
     target = target or new_folder(spark, "category-windows")
     facts, pages = stream_table(spark, folder, FACTS), read_table(spark, folder, DIM_CONTENT)
-    activity.track_categories(facts, pages, target).awaitTermination()
+    activity.track_categories(facts, pages, target)
     return activity.category_windows(spark, target).read()
 
 
 def stream_user_sessions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep user sessions current as facts arrive, joining those that a late event bridges."""
     target = target or new_folder(spark, "sessions")
-    sessions.track_sessions(stream_table(spark, folder, FACTS), target).awaitTermination()
+    sessions.track_sessions(stream_table(spark, folder, FACTS), target)
     return sessions.current_sessions(spark, target)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starloom.session import default_settings, listing_settings
+from starloom.session import cores, default_settings, listing_settings
 from starloom.storage import Scratch, StoragePath
 
 # State is never evicted, so it is kept on disk instead of the heap, and only its changes are uploaded.
@@ -24,12 +24,17 @@ _SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def start(writer: DataStreamWriter, checkpoint: StoragePath, every: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress and state under ``checkpoint``."""
+    """Start a stream that keeps its progress and state under ``checkpoint``; without ``every``, run it to its end."""
     spark = checkpoint.spark
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    writer = writer.option("checkpointLocation", (checkpoint / "stream").uri)
+    state_partitions = {"spark.sql.shuffle.partitions": str(cores(spark))}
     with default_settings(spark, _STATE_SETTINGS | _SMALL_FILE_SETTINGS | state_partitions | listing_settings(spark)):
-        return writer.option("checkpointLocation", (checkpoint / "stream").uri).trigger(**trigger).start()
+        if every:
+            return writer.trigger(processingTime=every).start()
+        query = writer.trigger(availableNow=True).start()
+        # File sources read the settings at each batch, so they stay in force while a backlog is worked off.
+        query.awaitTermination()
+        return query
 
 
 def start_batches(

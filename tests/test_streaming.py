@@ -111,12 +111,12 @@ def test_a_landing_stream_that_is_stopped_anywhere_loses_and_doubles_nothing(spa
     land(folder, "01/b.json", 2)
     land(folder, "01/c.json", 9, issue_date="soon")
     with pytest.raises(StreamingQueryException, match="power cut"):
-        landing.load_landed_batches(stopping_at(warehouse, stop), str(folder), checkpoint).awaitTermination()
+        landing.load_landed_batches(stopping_at(warehouse, stop), str(folder), checkpoint)
 
     land(folder, "02.json", 2, 3)
     land(folder, "03.json", 3, 4)
     (folder / "04.json").write_text("[{")
-    landing.load_landed_batches(warehouse, str(folder), checkpoint).awaitTermination()
+    landing.load_landed_batches(warehouse, str(folder), checkpoint)
     assert tuples(warehouse.read(FACTS).select("event_id")) == [(1,), (2,), (2,), (3,), (4,)]
     assert tuples(warehouse.read(STAGING).select("id")) == [(3,), (4,)]
     assert tuples(warehouse.read(QUARANTINE).select("id")) == [(9,)]
@@ -145,10 +145,10 @@ def test_archiving_finishes_pending_moves_after_a_restart(spark, tmp_path, monke
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
         patched.setattr(landing, "move_documents", move_only_to_the_archive)
-        landing.archive_files(spark, str(folder), str(target)).awaitTermination()
+        landing.archive_files(spark, str(folder), str(target))
     assert [path.name for path in folder.iterdir()] == ["cut.json"]
 
-    landing.archive_files(spark, str(folder), str(target)).awaitTermination()
+    landing.archive_files(spark, str(folder), str(target))
     assert not list(folder.iterdir())
     assert {path.name: path.read_text() for path in target.glob("*/*.json")} == bodies
     assert tuples(landing.archive_inventory(spark, str(target))) == [
@@ -163,11 +163,11 @@ def test_an_interrupted_poll_resumes_from_its_logged_answers(spark, warehouse, t
     checkpoint, requests = str(tmp_path / "checkpoint"), polling.same_addresses(spark, [(tmp_path / "feed").as_uri()])
     land(tmp_path, "feed", 1, 2)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        polling.poll_feed(stopping_at(warehouse, FACTS), requests, checkpoint, every=None).awaitTermination()
+        polling.poll_feed(stopping_at(warehouse, FACTS), requests, checkpoint, every=None)
 
     land(tmp_path, "feed", 2, 3)
     for _ in range(2):
-        polling.poll_feed(warehouse, requests, checkpoint, every=None).awaitTermination()
+        polling.poll_feed(warehouse, requests, checkpoint, every=None)
     assert tuples(warehouse.read(FACTS).select("event_id")) == [(1,), (2,), (3,)]
     reports = polling.poll_reports(spark, checkpoint).read()
     assert tuples(reports.select("response_id", "new_facts"))[:2] == [(1, 2), (2, 1)]

@@ -3,6 +3,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -147,3 +148,9 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert scratch.folder.uri.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert not scratch.folder.exists() and shared_folder(spark).exists()
     assert kept.rows.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
