@@ -12,9 +12,12 @@ from starloom.operators.calendar import with_time_key
 from starloom.operators.dimensions import with_dimension_key
 from starloom.operators.joins import absent_from
 from starloom.operators.picking import first_delivery, least_row
-from starloom.operators.sizing import fits_one_task
+from starloom.operators.sizing import broadcast_bytes, fits_one_task
 from starloom.schema import BANNER, CONTENT, DIM_TIME, FACTS, LOCATION, USER, Table
 
+_ID_BLOCK_BITS = 16
+_BYTES_PER_BLOCK = 16
+
 
 def fails_strict_load() -> Column:
     """Whether a staged row has an id but an unreadable time."""
@@ -24,15 +27,21 @@ def fails_strict_load() -> Column:
 def stored_ids(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """The ``id`` of every stored fact that ``staged`` could be repeating.
 
-    Every day is searched, because an id may come back with another time. A long history is limited
-    to the staged range of ids instead. The source counts upwards, so Parquet statistics then rule
-    out most files.
+    Every day is searched, because an id may come back with another time. But the source counts
+    upwards, so a long history is narrowed by id: to the staged range, which lets Parquet statistics
+    rule out files, and to the staged blocks of ids, which a few stray ids do not spoil. Even a huge
+    batch has few blocks, so little of the history is left to shuffle.
     """
     ids = facts.select(F.col("event_id").alias("id"))
     if fits_one_task(facts):
         return ids
-    lowest, highest = staged.agg(F.min("id"), F.max("id")).first()
-    return ids.where(F.col("id").between(F.lit(lowest), F.lit(highest)))
+    block = F.shiftright("id", _ID_BLOCK_BITS)
+    blocks = staged.groupBy(block.alias("_block")).agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
+    lowest, highest, count = blocks.agg(F.min("lowest"), F.max("highest"), F.count("*")).first()
+    ids = ids.where(F.col("id").between(F.lit(lowest), F.lit(highest)))
+    if count * _BYTES_PER_BLOCK > broadcast_bytes(staged):
+        return ids
+    return ids.join(F.broadcast(blocks), block == blocks["_block"], "left_semi")
 
 
 def exclude_loaded(staged: DataFrame, facts: DataFrame) -> DataFrame:

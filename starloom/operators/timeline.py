@@ -19,7 +19,7 @@ from starloom.storage import Scratch, no_rows
 
 SLOT = "_slot"
 _PIECE = "_piece"
-_PERIOD_SLOT = timedelta(hours=1)
+_HOUR = timedelta(hours=1)
 
 
 def with_slot(events: DataFrame, length: timedelta) -> DataFrame:
@@ -98,17 +98,23 @@ def number_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
 def trailing_counts(events: DataFrame, key: str, span: timedelta) -> DataFrame:
     """For each key and ``event_timestamp``, the ``events`` of that key from ``span`` before it up to itself.
 
-    Every instant is counted in its own slot and lent to the next. The count is a difference of two
-    running sums, because Spark would add a sliding frame up afresh for each row.
+    An event adds 1 when it happens and takes it back when it is too old, so the count is a running
+    sum. Each slot and piece is handed the sum before it, as a row without a time.
     """
-    instants = events.groupBy(key, "event_timestamp").agg(F.count("*").alias("_events"))
-    doubled = with_slot(instants, span).withColumn("_lent", F.explode(F.array(F.lit(0), F.lit(1))))
-    placed = doubled.withColumns({SLOT: F.col(SLOT) + F.col("_lent"), "_micros": F.unix_micros("event_timestamp")})
-    in_order = Window.partitionBy(key, SLOT).orderBy("_micros")
-    so_far = F.sum("_events").over(in_order)
-    too_old = F.sum("_events").over(in_order.rangeBetween(Window.unboundedPreceding, -micros(span) - 1))
-    counted = placed.withColumn("events", so_far - F.coalesce(too_old, F.lit(0)))
-    return counted.where(F.col("_lent") == 0).select(key, "event_timestamp", "events")
+    moment, change = F.col("event_timestamp"), F.sum("_change")
+    expiry = F.timestamp_micros(F.unix_micros(moment) + micros(span) + 1)
+    steps = F.stack(F.lit(2), moment, F.lit(1), expiry, F.lit(-1)).alias("event_timestamp", "_change")
+    occupied = (F.max("_change") > 0).alias("_occupied")
+    changes = events.select(key, steps)
+    instants = changes.groupBy(key, moment).agg(change.alias("_change"), occupied)
+    slotted = with_slot(instants, _HOUR)
+    calm, pieces = _cut_crowded(slotted, [key, SLOT], ["event_timestamp"], like=with_slot(changes, _HOUR))
+    parts = calm.unionByName(pieces)
+    earlier_parts = Window.partitionBy(key).orderBy(SLOT, _PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy(key, SLOT, _PIECE).agg(F.sum(change).over(earlier_parts).alias("_change"))
+    so_far = change.over(Window.partitionBy(key, SLOT, _PIECE).orderBy(moment))
+    counted = parts.unionByName(starts, allowMissingColumns=True).withColumn("events", so_far)
+    return counted.where(F.col("_occupied")).select(key, "event_timestamp", "events")
 
 
 def periods(states: DataFrame, key: str, state: str, *, like: DataFrame | None = None) -> DataFrame:
@@ -118,8 +124,8 @@ def periods(states: DataFrame, key: str, state: str, *, like: DataFrame | None =
     its first row is a change, how many came before it and when the next one comes. ``like`` is a
     cheaper frame in which to look for crowded slots.
     """
-    measured = with_slot(states if like is None else like, _PERIOD_SLOT)
-    calm, pieces = _cut_crowded(with_slot(states, _PERIOD_SLOT), [key, SLOT], ["event_timestamp"], measured)
+    measured = with_slot(states if like is None else like, _HOUR)
+    calm, pieces = _cut_crowded(with_slot(states, _HOUR), [key, SLOT], ["event_timestamp"], measured)
     within = Window.partitionBy(key, SLOT).orderBy("event_timestamp")
     changes = (
         calm.unionByName(pieces)

@@ -34,6 +34,14 @@ def awkward_runs(request, spark, tmp_path_factory):
         return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()))
 
 
+@pytest.fixture(scope="module")
+def small_batch_runs(request, spark, data_dir):
+    """Stored tables are too large to broadcast, but the keys of a batch are not."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "16k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    with settings(spark, limits):
+        return run_selected_jobs(request, spark, str(data_dir / "sf0.01"))
+
+
 @pytest.fixture(scope="module")
 def empty_runs(request, spark, tmp_path_factory):
     return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
@@ -51,6 +59,12 @@ def test_on_awkward_tables_with_the_plans_for_large_input(spark, awkward_runs, n
     assert_matches_sql(spark, folder, outcomes[name].result(), statement(name))
 
 
+@pytest.mark.parametrize("name", ["transform_star_schema", "load_with_unique_keys", "run_feed_loads"])
+def test_with_the_plans_for_a_small_batch_and_a_large_warehouse(spark, small_batch_runs, name):
+    folder, outcomes = small_batch_runs
+    assert_matches_sql(spark, folder, outcomes[name].result(), statement(name))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_runs, name):
     folder, outcomes = empty_runs

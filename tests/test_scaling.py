@@ -1,12 +1,14 @@
 """The shapes of plans, and that hot keys are really divided."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.facts import exclude_loaded
+from starloom.operators.facts import exclude_loaded, stored_ids
 from starloom.operators.joins import balanced_join, hot_keys
+from starloom.operators.timeline import trailing_counts
 from starloom.portable_sql import statement
 from starloom.registry import all_jobs
 from starloom.schema import FACTS, RAW_EVENTS, STAGING
@@ -68,6 +70,13 @@ def test_a_small_batch_searches_a_long_history_by_id_range_and_broadcast(spark,
     assert_same_rows(new, exclude_loaded(staged, facts))
 
 
+def test_stray_ids_do_not_drag_the_whole_history_into_the_search(spark):
+    history = spark.range(10_000_000).toDF("event_id")
+    staged = spark.range(9_999_990, 10_000_100).union(spark.createDataFrame([(12,), (None,), (2**62,)], "id bigint"))
+    assert stored_ids(history, staged).count() < 200_000
+    assert exclude_loaded(staged, history).count() == 101
+
+
 def test_small_inputs_are_not_searched_for_hot_keys(skewed):
     assert hot_keys(skewed, ["key"]) == []
 
@@ -104,3 +113,10 @@ def test_the_history_of_a_flapping_address_is_numbered_across_pieces(spark, tmp_
     folder = write_tables(tmp_path, {RAW_EVENTS: rows})
     history = JOBS["track_location_history"](spark, folder)
     assert_matches_sql(spark, folder, history, statement("track_location_history"))
+
+
+def test_trailing_counts_carry_over_slots_and_pieces(spark, as_if_large):
+    seconds = [number * number % 400 - 200 for number in range(900)] + [3599, 3659, 3660, 9000]
+    clicks = spark.createDataFrame([(1, at(seconds=each)) for each in seconds], "key int, event_timestamp timestamp")
+    expected = [(1, at(seconds=now), sum(now - 60 <= then <= now for then in seconds)) for now in set(seconds)]
+    assert_same_rows(trailing_counts(clicks, "key", timedelta(seconds=60)), expected)
