@@ -40,9 +40,10 @@ def fits_one_task(rows: DataFrame) -> bool:
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Deal a small input out to more cores before costly work. Spark would read it in a task or two.
 
-    A large input comes in many tasks anyway, and is not shuffled.
+    An input that is large or in many files comes in many tasks anyway, and is not shuffled.
     """
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size >= min(task_bytes(rows), cores * _byte_setting(rows, "spark.sql.files.openCostInBytes")):
+        return rows
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    read_by_all = size >= min(task_bytes(rows), cores * _byte_setting(rows, "spark.sql.files.openCostInBytes"))
-    return rows if read_by_all or tasks < 2 else rows.repartition(tasks, by)
+    return rows.repartition(tasks, by) if tasks > 1 and tasks > len(rows._jdf.inputFiles()) else rows
