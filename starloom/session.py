@@ -24,7 +24,7 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # One load generates more classes than the default cache holds, and the next load needs them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    # Recording the Python line of every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

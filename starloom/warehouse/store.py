@@ -35,6 +35,10 @@ class Warehouse:
     location: str
     base: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.base and len({StoragePath(self.spark, each).qualified() for each in (self.base, self.location)}) == 1:
+            raise ValueError("a copy needs a location other than its base")
+
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> Warehouse:
         """Set up the seven tables and fill the calendar. What exists already is left as it is."""

@@ -95,6 +95,8 @@ def test_a_copy_starts_from_its_base_and_never_changes_it(spark, warehouse):
     copy.append(FACTS, facts(spark, {"event_id": 2, "event_timestamp": at()}))
     views = (warehouse.read(FACTS), copy.added(FACTS), copy.read(FACTS), copy.facts_between(at(), at(1)))
     assert [tuples(view.select("event_id")) for view in views] == [[(1,)], [(2,)], [(1,), (2,)], [(1,), (2,)]]
+    with pytest.raises(ValueError, match="other than its base"):
+        Warehouse(spark, f"{warehouse.location}/", base=warehouse.location)
 
 
 def test_declared_tables_are_described_and_setup_can_be_repeated(spark, warehouse, tmp_path):
