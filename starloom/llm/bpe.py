@@ -168,7 +168,9 @@ def with_encoder(
         yield batch, encoder
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 << 16, decode: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 << 16, decode: bool = False
+) -> DataFrame:
     """``doc_id, ids`` for every text, and with ``decode`` the text that they decode to, as ``decoded``.
 
     A text of up to ``leaf_chars`` characters is encoded where it is read. The leaves of a longer one are dealt

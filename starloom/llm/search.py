@@ -133,7 +133,8 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         answered = block.select(["query_id", "query_hash"]).take(np.nonzero(real)[0])
         return answered.append_column("vec_id", [ids[found[real]]]).append_column("score", [best[real]])
 
-    tiles = asked.groupBy("block", "shard").cogroup(sharded.withColumn("block", each_of(blocks)).groupBy("block", "shard"))
+    offered = sharded.withColumn("block", each_of(blocks))
+    tiles = asked.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
     hits = tiles.applyInArrow(search, "query_id long, query_hash long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

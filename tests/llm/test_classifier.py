@@ -62,6 +62,7 @@ def test_without_labels_every_text_scores_a_half(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    judged = quality_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    known = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = quality_scores(spark, folder).where("held_out").join(known, "doc_id")
     right = dict(judged.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect())
     assert right[1] > 0.98 and right[0] > 0.75

@@ -30,7 +30,8 @@ def context_tree_model(texts, depth):
     @cache
     def log_weighted(prefix, node, context=None, bit=None):
         zeros, ones = (count + (bit == value) for value, count in enumerate(counts[prefix, node]))
-        estimated = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        estimated = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1)
+        estimated -= math.log(math.pi)
         if len(node) == depth:
             return estimated
         path = context and context[: len(node) + 1]
@@ -38,7 +39,10 @@ def context_tree_model(texts, depth):
         split += log_weighted(prefix, path, context, bit) if path else 0
         return max(estimated, split) + math.log((1 + math.exp(-abs(estimated - split))) / 2)
 
-    return lambda prefix, context, bit: (log_weighted(prefix, b"", context, bit) - log_weighted(prefix, b"")) / math.log(10)
+    def log10_probability(prefix, context, bit):
+        return (log_weighted(prefix, b"", context, bit) - log_weighted(prefix, b"")) / math.log(10)
+
+    return log10_probability
 
 
 @pytest.mark.parametrize("depth", [2, 4])

@@ -32,7 +32,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_tables_without_any_word_give_whole_rows(spark, tmp_path, name):
     rows = [(doc_id, text, None) for doc_id, text in odd_rows() if not (text or "").strip()]
-    folder = write_corpus(tmp_path, rows, [(1, 0), (2, 1), (3, 1), (None, None)], [(n, []) for n in range(len(rows) + 1)])
+    vectors = [(n, []) for n in range(len(rows) + 1)]
+    folder = write_corpus(tmp_path, rows, [(1, 0), (2, 1), (3, 1), (None, None)], vectors)
     result = JOBS[name](spark, folder).toArrow()
     assert len(result) == len(rows)
     assert {column for column in result.schema.names if result[column].null_count} <= MAY_BE_NULL

@@ -34,7 +34,8 @@ NOTICES = {
 
 def test_only_exact_mandatory_wording_is_accepted(spark):
     rows = [(n, f"{prose(n, 30)}\n{notice}\n{prose(-n, 5)}") for n, notice in enumerate(NOTICES)]
-    found = {row["doc_id"]: row["matches"] for row in dicts(scan_licenses(with_clashing_columns(documents(spark, rows))))}
+    scanned = scan_licenses(with_clashing_columns(documents(spark, rows)))
+    found = {row["doc_id"]: row["matches"] for row in dicts(scanned)}
     assert [[match["label"] for match in found[n]] for n in range(len(rows))] == list(NOTICES.values())
     assert (found[0][0]["start"], found[0][0]["end"], found[6][0]["start"]) == (30, 35, 30)
     assert 1 >= found[6][0]["score"] > found[7][0]["score"] > 0
@@ -66,13 +67,15 @@ def test_faulty_markup_is_refused(markup):
 
 
 def test_phrases_equal_brute_force(spark, tmp_path):
-    rows = [*odd_rows(), (20, "CC-BY cc_by, ALL\nrights [reserved] écc by"), (21, "a general public"), (22, "license cc by")]
+    rows = [*odd_rows(), (20, "CC-BY cc_by, ALL\nrights [reserved] écc by")]
+    rows += [(21, "a general public"), (22, "license cc by")]
 
     def expected(doc_id, text):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
         phrases = [(label, phrase.split()) for label, phrase in PHRASES]
         places = {i: label for i in range(len(words)) for label, own in phrases if words[i : i + len(own)] == own}
         labels = ",".join(sorted(set(places.values())))
-        return doc_id, len(words), len(places), min(places, default=None), max(places, default=None), labels, labels, 0.0
+        ends = min(places, default=None), max(places, default=None)
+        return doc_id, len(words), len(places), *ends, labels, labels, 0.0
 
     assert_same_rows(license_findings(spark, write_corpus(tmp_path, rows)), [expected(*row) for row in rows])

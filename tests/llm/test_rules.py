@@ -58,7 +58,8 @@ def kneser_ney(counts, outcomes):
 
 def test_signals_equal_brute_force(spark):
     half = prose("half", 25)
-    rows = [*odd_rows(), *((20 + n, junk(n)) for n in range(3)), (30, f"{half} {prose(1, 50)} {half}"), (31, "a\na \na")]
+    rows = [*odd_rows(), *((20 + n, junk(n)) for n in range(3))]
+    rows += [(30, f"{half} {prose(1, 50)} {half}"), (31, "a\na \na")]
     result = judge_quality(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(result.select(*SIGNALS), [signals(*row) for row in rows])
     assert result.where("kept IS NULL OR (kept AND base_failed) OR NOT perplexity >= 1").isEmpty()
@@ -68,7 +69,8 @@ def test_signals_equal_brute_force(spark):
 def test_perplexity_equals_the_textbook_also_beyond_the_broadcast(spark, order):
     choice, vocabulary = random.Random(2), [f"w{n}" for n in range(60)]
     weights = [1 / rank**1.3 for rank in range(1, 61)]
-    rows = [(0, " ".join(vocabulary)), (1, None), *((n, " ".join(choice.choices(vocabulary, weights, k=60))) for n in range(2, 50))]
+    rows = [(0, " ".join(vocabulary)), (1, None)]
+    rows += [(n, " ".join(choice.choices(vocabulary, weights, k=60))) for n in range(2, 50)]
     model = NgramModel(order, vocabulary_size=100, broadcast_entries=20)
     result = judge_quality(documents(spark, rows), model=model, learn_from=F.col("doc_id") < 40)
     probability = kneser_ney(Counter(g for _, text in rows[:40] for g in grams(text, order)), 60 + SHAPES_AND_END)
