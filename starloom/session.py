@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +31,10 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks rely on each default, by session and setting.
+_default_users: Counter[tuple[str, str]] = Counter()
+_default_turn = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. Without ``master``, spark-submit decides where it runs."""
@@ -39,15 +46,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the session sets itself."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings for the length of a block, except those that the session sets itself.
+
+    Blocks may overlap across threads. A setting stays until the last block that needs it ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _default_turn:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                _default_users.setdefault((session, key), 0)
+        relied_on = [(session, key) for key in settings if (session, key) in _default_users]
+        _default_users.update(relied_on)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        with _default_turn:
+            _default_users.subtract(relied_on)
+            for unused in (each for each in relied_on if not _default_users[each]):
+                del _default_users[unused]
+                spark.conf.unset(unused[1])
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -68,5 +86,5 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run a few independent Spark actions at once, so that short ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [running.result() for running in started]

@@ -6,14 +6,18 @@ once would both append the same event, or read each other's staging.
 
 from __future__ import annotations
 
+import logging
 import random
 import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from starloom.storage import OwnPath, StoragePath
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 120.0
 _LONGEST_PAUSE_SECONDS = 0.5
 
@@ -22,6 +26,43 @@ class WarehouseBusy(TimeoutError):
     """Another load kept the warehouse for longer than this one would wait."""
 
 
+class LockLost(RuntimeError):
+    """A load could not renew its lock in time, so another may hold it now."""
+
+
+class _Lease:
+    """A ticket's renewals. It counts as lapsed a little before others may take it so, and then for good."""
+
+    def __init__(self, ticket: OwnPath, seconds: float, stamped: float):
+        self.ticket = ticket
+        self._trusted = 0.75 * seconds
+        self._stamped = stamped
+
+    def lapsed(self) -> bool:
+        return time.monotonic() - self._stamped > self._trusted
+
+    def renew_until(self, finished: threading.Event) -> None:
+        while not (finished.wait(self._trusted / 8) or self.lapsed()):
+            attempt = time.monotonic()
+            try:
+                self.ticket.touch()
+            except Exception as failure:
+                log.warning("could not renew %s: %s", self.ticket.uri, failure)
+            else:
+                if not self.lapsed():
+                    self._stamped = attempt
+
+
+_held: ContextVar[tuple[_Lease, ...]] = ContextVar("held", default=())
+
+
+def check_held() -> None:
+    """Stop the caller if a lock that it works under has lapsed."""
+    for lease in _held.get():
+        if lease.lapsed():
+            raise LockLost(f"{lease.ticket.uri} was not renewed in time")
+
+
 def _claim(folder: StoragePath, ticket: OwnPath, lease: float) -> bool:
     """Put down a ticket and keep it if no other is live. Of two claims at once, at least one sees the other."""
     ticket.touch()
@@ -38,26 +79,26 @@ def exclusive(folder: StoragePath, patience: float = float("inf"), lease: float
     """Hold the lock that lives in ``folder``, waiting up to ``patience`` seconds for it.
 
     The holder renews its ticket while it works, so the ticket of a process that died lapses after
-    ``lease`` seconds. Only the storage's clock is used, and no atomic rename is needed.
+    ``lease`` seconds. A failed renewal is tried again; if none succeeds, ``check_held`` stops the holder.
+    Tickets are compared by the storage's clock alone, and no atomic rename is needed.
     """
     ticket = folder.new_child("ticket")
-    deadline = time.monotonic() + patience
+    stamped = time.monotonic()
+    deadline = stamped + patience
     while not _claim(folder, ticket, lease):
         if time.monotonic() >= deadline:
             raise WarehouseBusy(f"another load holds {folder.uri}")
         time.sleep(random.uniform(0, _LONGEST_PAUSE_SECONDS))
+        stamped = time.monotonic()
 
-    finished = threading.Event()
-
-    def renew() -> None:
-        while not finished.wait(lease / 4):
-            ticket.touch()
-
-    renewal = threading.Thread(target=renew, daemon=True)
+    own, finished = _Lease(ticket, lease, stamped), threading.Event()
+    renewal = threading.Thread(target=own.renew_until, args=(finished,), daemon=True)
     renewal.start()
+    outer = _held.set((*_held.get(), own))
     try:
         yield
     finally:
+        _held.reset(outer)
         finished.set()
         renewal.join()
         ticket.remove()
