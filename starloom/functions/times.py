@@ -36,6 +36,10 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def shifted(moment: Column, length: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(moment) + micros(length))
+
+
 def time_slot(moment: Column, length: timedelta) -> Column:
     """The number of the slot that holds a moment, when time is cut into equal slots from 1970 on and back."""
     elapsed, width = F.unix_micros(moment), F.lit(micros(length))

@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import with_attributes
+from starloom.operators.sizing import broadcast_if_tiny
 from starloom.schema import BANNER, CATEGORY_LEVELS, CONTENT, DIM_TIME, FACTS, LOCATION, USER, Table
 
 _FACT_COLUMNS = ["event_id", "event_timestamp", "event_name", "element_id", "unit_name", "unit_value"]
@@ -25,6 +25,6 @@ def wide_events(tables: Mapping[Table, DataFrame]) -> DataFrame:
     # Pages have the longest attributes, so theirs is the last of the joins that need a shuffle.
     for dimension in (USER, LOCATION, CONTENT, BANNER):
         wide = with_attributes(wide, tables[dimension.table], dimension, _DIMENSION_COLUMNS[dimension], like=facts)
-    days = F.broadcast(tables[DIM_TIME].select("time_sk", *_CALENDAR_COLUMNS))
+    days = broadcast_if_tiny(tables[DIM_TIME].select("time_sk", *_CALENDAR_COLUMNS))
     attributes = [name for columns in _DIMENSION_COLUMNS.values() for name in columns]
     return wide.join(days, "time_sk", "left").select(*_FACT_COLUMNS, *attributes, *_CALENDAR_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import date_key, utc_day
 from starloom.operators.cleaning import conform
+from starloom.operators.sizing import broadcast_if_tiny
 from starloom.schema import DIM_TIME
 
 FIRST_DAY = date(2020, 1, 1)
@@ -42,10 +43,7 @@ def build_calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LA
 
 
 def with_time_key(events: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the ``time_sk`` of ``event_timestamp``; it is null for a day that the calendar lacks.
-
-    A calendar has one row per day however many events there are, so it is always broadcast.
-    """
-    days = F.broadcast(calendar.select(F.col("time_sk").alias("_day"), "time_sk"))
+    """Add the ``time_sk`` of ``event_timestamp``; it is null for a day that the calendar lacks."""
+    days = broadcast_if_tiny(calendar.select(F.col("time_sk").alias("_day"), "time_sk"))
     dated = events.withColumn("_day", date_key(utc_day(F.col("event_timestamp"))))
     return dated.join(days, "_day", "left").drop("_day")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import absent_from, balanced_join
+from starloom.operators.joins import Like, absent_from, balanced_join
 from starloom.operators.keys import key_parts, surrogate_key
 from starloom.operators.picking import first_delivery, least_row
+from starloom.operators.skew import KeyProfile
 from starloom.schema import Dimension
 
 
@@ -17,9 +18,13 @@ def _match_names(natural_key: Sequence[str]) -> list[str]:
     return [f"_match_{position}" for position in range(len(natural_key))]
 
 
+def match_columns(natural_key: Sequence[str]) -> dict[str, Column]:
+    """A natural key in comparable form, under names that are the same for staging and a dimension."""
+    return dict(zip(_match_names(natural_key), key_parts(natural_key)))
+
+
 def _with_match(rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
-    """Add the natural key in comparable form, under names that are the same for staging and a dimension."""
-    return rows.withColumns(dict(zip(_match_names(natural_key), key_parts(natural_key))))
+    return rows.withColumns(match_columns(natural_key))
 
 
 def staged_members(staged: DataFrame, dimension: Dimension, keep: Sequence[str] = ()) -> DataFrame:
@@ -36,6 +41,7 @@ def new_members(
     unique_keys: bool = False,
     delimited_keys: bool = False,
     batch: str | None = None,
+    like: KeyProfile | None = None,
 ) -> DataFrame:
     """The keyed rows that loading ``staged`` adds to a dimension. Stored members never change.
 
@@ -49,9 +55,9 @@ def new_members(
     candidates = least_row(seen, match, [*label, "id"]) if unique_keys else seen.drop("id").distinct()
     known = _with_match(stored, dimension.natural_key)
     if batch and not unique_keys:
-        members = first_delivery(candidates, known, match, batch, like=seen)
+        members = first_delivery(candidates, known, match, batch, like=like or seen)
     else:
-        members = absent_from(candidates, known, match, like=seen)
+        members = absent_from(candidates, known, match, like=like or seen)
     key = surrogate_key(dimension.natural_key, delimited=delimited_keys)
     return members.select(*label, key.alias(dimension.surrogate_key), *dimension.member_columns)
 
@@ -62,7 +68,7 @@ def with_dimension_key(
     dimension: Dimension,
     *,
     unique_keys: bool = False,
-    like: DataFrame | None = None,
+    like: Like = None,
 ) -> DataFrame:
     """Add a dimension's surrogate key to staged rows; it is null for a null or unknown natural key.
 
@@ -73,7 +79,7 @@ def with_dimension_key(
     keys = _with_match(members, dimension.natural_key).select(*match, key)
     if unique_keys:
         keys = keys.groupBy(*match).agg(F.min(key).alias(key))
-    if like is not None:
+    if isinstance(like, DataFrame):
         like = _with_match(like, dimension.staged_key)
     return balanced_join(_with_match(staged, dimension.staged_key), keys, match, "left", like=like).drop(*match)
 

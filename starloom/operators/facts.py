@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import is_malformed_time, parse_event_time
 from starloom.operators.calendar import with_time_key
-from starloom.operators.dimensions import with_dimension_key
-from starloom.operators.joins import absent_from
+from starloom.operators.dimensions import match_columns, with_dimension_key
+from starloom.operators.joins import absent_from, possibly_among
 from starloom.operators.picking import first_delivery, least_row
-from starloom.operators.sizing import broadcast_bytes, fits_one_task
-from starloom.schema import BANNER, CONTENT, DIM_TIME, FACTS, LOCATION, USER, Table
+from starloom.operators.sizing import fits_one_task
+from starloom.operators.skew import KeyProfile, profile_keys, profile_of
+from starloom.schema import BANNER, CONTENT, DIM_TIME, DIMENSIONS, FACTS, LOCATION, USER, Table
 
-_ID_BLOCK_BITS = 16
-_BYTES_PER_BLOCK = 16
+
+class BatchProfile:
+    """All the keys that a load joins a staged batch on. They are measured together, once, and only if need be."""
+
+    def __init__(self, staged: DataFrame, batch: str | None = None):
+        labels = {batch: F.col(batch)} if batch else {"batch": F.lit(0)}
+        keys = [{"id": F.col("id")}, labels, *(match_columns(dimension.staged_key) for dimension in DIMENSIONS)]
+        self.ids, self.batches, *members = profile_keys(staged, keys)
+        self.members = dict(zip(DIMENSIONS, members))
 
 
 def fails_strict_load() -> Column:
@@ -24,60 +32,70 @@ def fails_strict_load() -> Column:
     return F.col("id").isNotNull() & is_malformed_time(F.col("issue_date"))
 
 
-def stored_ids(facts: DataFrame, staged: DataFrame) -> DataFrame:
-    """The ``id`` of every stored fact that ``staged`` could be repeating.
+def _ids_in_range(facts: DataFrame, staged: KeyProfile) -> DataFrame:
+    """The ``id`` of every stored fact in the range of the staged ids, which lets Parquet statistics rule out files.
 
-    Every day is searched, because an id may come back with another time. But the source counts
-    upwards, so a long history is narrowed by id: to the staged range, which lets Parquet statistics
-    rule out files, and to the staged blocks of ids, which a few stray ids do not spoil. Even a huge
-    batch has few blocks, so little of the history is left to shuffle.
+    Every day is searched, because an id may come back with another time.
     """
     ids = facts.select(F.col("event_id").alias("id"))
     if fits_one_task(facts):
         return ids
-    block = F.shiftright("id", _ID_BLOCK_BITS)
-    blocks = staged.groupBy(block.alias("_block")).agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
-    lowest, highest, count = blocks.agg(F.min("lowest"), F.max("highest"), F.count("*")).first()
-    ids = ids.where(F.col("id").between(F.lit(lowest), F.lit(highest)))
-    if count * _BYTES_PER_BLOCK > broadcast_bytes(staged):
-        return ids
-    return ids.join(F.broadcast(blocks), block == blocks["_block"], "left_semi")
+    return ids.where(F.col("id").between(F.lit(staged.measures().lowest), F.lit(staged.measures().highest)))
+
+
+def stored_ids(facts: DataFrame, staged: DataFrame) -> DataFrame:
+    """The ``id`` of every stored fact that ``staged`` repeats and, from a long history, of hardly any other."""
+    ids = profile_of(staged, ["id"])
+    in_range = _ids_in_range(facts, ids)
+    return in_range if fits_one_task(facts) else possibly_among(in_range, ids)
 
 
-def exclude_loaded(staged: DataFrame, facts: DataFrame) -> DataFrame:
+def exclude_loaded(staged: DataFrame, facts: DataFrame, like: KeyProfile | None = None) -> DataFrame:
     """The staged rows that have an id which no stored fact has."""
-    return absent_from(staged.where(F.col("id").isNotNull()), stored_ids(facts, staged), ["id"])
+    ids = like or profile_of(staged, ["id"])
+    return absent_from(staged.where(F.col("id").isNotNull()), _ids_in_range(facts, ids), ["id"], like=ids)
 
 
 def loadable_events(
-    staged: DataFrame, facts: DataFrame, *, unique_keys: bool = False, batch: str | None = None
+    staged: DataFrame,
+    facts: DataFrame,
+    *,
+    unique_keys: bool = False,
+    batch: str | None = None,
+    like: KeyProfile | None = None,
 ) -> DataFrame:
     """The staged rows that become facts: all, repeats too, but those with no id, a stored id or a malformed time.
 
     With ``unique_keys`` only an id's least row does. With ``batch``, the name of a column that
     orders several deliveries, an id loads only from the first that can load it.
     """
-    readable = ~is_malformed_time(F.col("issue_date"))
+    readable, ids = ~is_malformed_time(F.col("issue_date")), like or profile_of(staged, ["id"])
     if batch and not unique_keys:
-        return first_delivery(staged.where(readable), stored_ids(facts, staged), ["id"], batch, like=staged)
-    events = exclude_loaded(staged, facts).where(readable)
+        return first_delivery(staged.where(readable), _ids_in_range(facts, ids), ["id"], batch, like=ids)
+    events = exclude_loaded(staged, facts, ids).where(readable)
     return least_row(events, ["id"], [batch] if batch else []) if unique_keys else events
 
 
 def new_facts(
-    staged: DataFrame, tables: Mapping[Table, DataFrame], *, unique_keys: bool = False, batch: str | None = None
+    staged: DataFrame,
+    tables: Mapping[Table, DataFrame],
+    *,
+    unique_keys: bool = False,
+    batch: str | None = None,
+    profile: BatchProfile | None = None,
 ) -> DataFrame:
     """The rows that loading ``staged`` adds to the fact table, given that table and the five dimensions.
 
     Each of the ``loadable_events`` yields one fact per combination of matching dimension rows, or
     just one with ``unique_keys``. The result keeps the ``batch`` column.
     """
-    label = [batch] if batch else []
-    events = loadable_events(staged, tables[FACTS], unique_keys=unique_keys, batch=batch)
+    label, profile = [batch] if batch else [], profile or BatchProfile(staged)
+    events = loadable_events(staged, tables[FACTS], unique_keys=unique_keys, batch=batch, like=profile.ids)
     renamed = events.withColumnsRenamed({"id": "event_id", "event": "event_name"})
     timed = renamed.withColumn("event_timestamp", parse_event_time(F.col("issue_date")))
     events = with_time_key(timed, tables[DIM_TIME])
     # Each lookup swaps a text for a number. After the few banners, longer texts go first, to keep shuffles narrow.
     for dimension in (BANNER, CONTENT, USER, LOCATION):
-        events = with_dimension_key(events, tables[dimension.table], dimension, unique_keys=unique_keys, like=staged)
+        members, like = tables[dimension.table], profile.members[dimension]
+        events = with_dimension_key(events, members, dimension, unique_keys=unique_keys, like=like)
     return events.select(*label, *FACTS.columns)

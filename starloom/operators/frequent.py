@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A frequent-items sketch of this size miscounts by less than 0.025% of all rows.
 _TRACKED_VALUES = 10_000
 # The sketches of all input tasks meet in this many groups before the final merge.
-_MERGE_GROUPS = 256
+MERGE_GROUPS = 256
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -17,7 +17,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     The columns must be of one type. Null counts as a value.
     """
     tracked, most = F.lit(_TRACKED_VALUES), F.lit(min(int(2 / share), _TRACKED_VALUES))
-    partial = rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("_group")).agg(
+    partial = rows.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("_group")).agg(
         F.count("*").alias("_rows"),
         *(F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns),
     )

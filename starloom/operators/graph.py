@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import balanced_join, hot_keys, salted_join
+from starloom.operators.joins import balanced_join, salted_join
+from starloom.operators.skew import KeyProfile, profile_keys, profile_of
 from starloom.session import default_settings
 from starloom.storage import Scratch
 
@@ -49,8 +49,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         leaders = _leaders(remaining.rows, len(levels))
         levels.append(leaders)
         moved = remaining.rows
-        for end in ("source", "target"):
-            moved = balanced_join(moved, leaders.toDF(end, f"{end}_leader"), [end], like=remaining.rows)
+        for end, profile in zip(moved.columns, profile_keys(moved, [{end: F.col(end)} for end in moved.columns])):
+            moved = balanced_join(moved, leaders.toDF(end, f"{end}_leader"), [end], like=profile)
         remaining = scratch.save(_undirected(moved, "source_leader", "target_leader"))
 
     labels = levels.pop() if levels else remaining.rows
@@ -60,8 +60,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _step(links: DataFrame, scores: DataFrame, hot: Sequence[int]) -> DataFrame:
-    leaving = salted_join(links, scores.hint("shuffle_hash"), ["node"], "inner", hot)
+def _step(links: DataFrame, scores: DataFrame, profile: KeyProfile) -> DataFrame:
+    leaving = salted_join(links, scores.hint("shuffle_hash"), ["node"], "inner", profile)
     return leaving.groupBy("target").agg(F.expr("1 + sum(score * chance)")).toDF("node", "score")
 
 
@@ -81,7 +81,7 @@ def page_rank(
     followed = edges.select(F.col("source").alias("node"), "target", (F.col("share") * damping).alias("chance"))
     # A link to itself that is never followed keeps a node in the result even if nothing leads to it.
     links = scratch.save(followed.union(nodes.select("node", "node", F.lit(0.0)))).rows
-    hot = hot_keys(links, ["node"])
+    profile = profile_of(links, ["node"])
     even = links.groupBy("node").agg(F.lit(1.0).alias("score"), (1 - F.sum("chance")).alias("jumps"))
     state, size = scratch.save(even)
     scale = 1.0
@@ -90,7 +90,7 @@ def page_rank(
         start = state.withColumn("score", F.col("score") * scale)
         scores = start.drop("jumps")
         for _ in range(_STEPS_PER_PASS):
-            scores = _step(links, scores, hot)
+            scores = _step(links, scores, profile)
         sums = Observation()
         compared = scores.join(start.withColumnRenamed("score", "before"), "node").observe(
             sums,

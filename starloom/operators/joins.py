@@ -2,6 +2,9 @@
 
 Adaptive execution splits a skewed join only when both sides come straight out of a shuffle, which
 is not so when a side has just been grouped by the join key. So large joins salt their hot keys.
+
+Where a function takes ``like``, that is what it measures in place of its rows: a cheaper frame that has
+all their keys, or the profile of one, which may also be for only some of the key columns.
 """
 
 from __future__ import annotations
@@ -11,84 +14,106 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frequent import frequent_values
-from starloom.operators.sizing import broadcast_bytes, fits_broadcast, fits_one_task, input_bytes
+from starloom.operators.sizing import broadcast_bytes, fits_broadcast, input_bytes
+from starloom.operators.skew import KeyProfile, profile_of
+
+Like = DataFrame | KeyProfile | None
 
-# No key with a smaller share of the rows is hot, so there are about a thousand hot keys at most.
-_LEAST_HOT_SHARE = 0.001
 _SALT = "_salt"
 # Sparing a whole table its shuffle is worth a broadcast of this many times the session's threshold.
 _KEY_BROADCAST_FACTOR = 8
-_BYTES_PER_ENTRY = 16
 # Keys are taken to be at least this share of an input's stored size, so a huge input is not even measured.
 _LEAST_KEY_SHARE = 0.05
 
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# A Bloom filter has rows of 64 words. Each key sets a few bits of one word, and a word takes four keys, which
+# lets about one stranger in two hundred through. From 128 MiB on it only gets fuller, until it is of no use.
+_FILTER_WORDS, _FILTER_BITS = 64, 5
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 24
+_MOST_FILTER_ROWS = 1 << 18
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that would each fill half a shuffle partition or more."""
-    if fits_one_task(rows):
-        return []
-    share = max(0.5 / _shuffle_partitions(rows), _LEAST_HOT_SHARE)
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    return [row.value for row in frequent_values(hashes, ["key"], share).collect()]
+    """Hashes of the keys, null included, that are each too large for one task."""
+    return list(profile_of(rows, keys).hot())
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
     return F.xxhash64(*keys).isin(list(hot))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
-    """Join on ``keys``, spreading the rows of ``hot`` keys over all tasks and repeating their matches.
+def with_salt(
+    rows: DataFrame, other: DataFrame, profile: KeyProfile, name: str, spread_by: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a further join column, which divides the ``rows`` of a hot key and repeats their matches."""
+    salts = profile.salt_count()
+    repeated = other.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn(name, F.pmod(spread_by, salts).cast("int")), repeated
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, profile: KeyProfile) -> DataFrame:
+    """Join on ``keys``, giving each hot key tasks in proportion to its size.
 
     ``how`` is inner, left, left_semi or left_anti. The salt is the number of the partition a row
     comes from, which also splits identical rows and stays the same when a lost task runs again.
     """
-    if not hot:
+    if not profile.hot():
         return rows.join(other, list(keys), how)
-    salts = F.when(is_hot(keys, hot), _shuffle_partitions(rows)).otherwise(1)
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread, repeated = with_salt(rows, other, profile, _SALT, F.spark_partition_id())
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def balanced_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, like: Like = None
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to ``other``.
-
-    A small ``other`` is left for Spark to broadcast. Otherwise one pass over the key columns finds
-    the hot keys to salt. That pass reads ``like`` if given: a cheaper frame with much the same keys.
-    """
-    hot = [] if fits_broadcast(other) else hot_keys(rows if like is None else like, keys)
-    return salted_join(rows, other, keys, how, hot)
-
+    """Join ``rows``, whose keys may be skewed, to ``other``. A small ``other`` is left for Spark to broadcast."""
+    if fits_broadcast(other):
+        return rows.join(other, list(keys), how)
+    return salted_join(rows, other, keys, how, profile_of(rows if like is None else like, keys))
 
-def _has_few_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a set of the rows' keys is measured to be small enough to broadcast."""
-    limit = _KEY_BROADCAST_FACTOR * broadcast_bytes(rows)
-    if input_bytes(rows) * _LEAST_KEY_SHARE > limit:
-        return False
-    size = sum(F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) for key in keys) + _BYTES_PER_ENTRY
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
 
+def possibly_among(stored: DataFrame, profile: KeyProfile) -> DataFrame:
+    """The ``stored`` rows whose key is among the profiled ones, and a few more, found without shuffling them.
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
+    The profiled keys are broadcast as a Bloom filter of bounded size. If they are too many for it, all rows pass.
+    """
+    words_needed = profile.measures().rows / _FILTER_WORDS
+    if words_needed > _MOST_FILTER_ROWS * _MOST_KEYS_PER_WORD:
+        return stored
+    size = min(int(words_needed / _KEYS_PER_WORD) + 1, _MOST_FILTER_ROWS)
+    key_hash = F.xxhash64(*profile.keys.columns)
+    word, *bits = (F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(_FILTER_BITS + 1))
+    row = F.shiftrightunsigned(key_hash, 6 * (_FILTER_BITS + 1)) % size
+    mask = F.lit(0)
+    for bit in bits:
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+
+    words = profile.keys.groupBy(row.alias("_row"), word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    sparse = words.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(_FILTER_WORDS - 1)), lambda n: F.try_element_at("_words", n))
+    bloom = F.broadcast(sparse.select("_row", dense.alias("_words")))
+    return stored.join(bloom, (row == F.col("_row")) & (F.get("_words", word).bitwiseAND(mask) == mask), "left_semi")
+
+
+def _has_few_keys(profile: KeyProfile) -> bool:
+    """Whether a set of the keys is measured to be small enough to broadcast."""
+    limit = _KEY_BROADCAST_FACTOR * broadcast_bytes(profile.keys)
+    return input_bytes(profile.keys) * _LEAST_KEY_SHARE <= limit and profile.measures().key_bytes <= limit
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, like: Like = None) -> DataFrame:
     """The rows whose key ``stored`` lacks: what an insert-only merge would insert.
 
-    If the keys of ``rows`` are measured to be few, they are broadcast, and so are those found. A
-    large table's key columns are then scanned, but nothing is shuffled except the matches.
-    ``like`` is a cheaper frame to measure, which has every key of ``rows``.
+    A large ``stored`` has its key columns scanned, but only its matches are shuffled, so the cost of that follows
+    ``rows``. Their keys are broadcast to the scan: as they are if measured to be few, or else as a Bloom filter.
     """
-    keys, known, measured = list(keys), stored.select(*keys), rows if like is None else like
+    keys, known = list(keys), stored.select(*keys)
     if fits_broadcast(stored):
-        absent = rows.join(known, keys, "left_anti")
-    elif _has_few_keys(measured, keys):
-        found = known.join(F.broadcast(measured.select(*keys).distinct()), keys, "left_semi").distinct()
-        absent = rows.join(F.broadcast(found), keys, "left_anti")
-    else:
-        absent = balanced_join(rows, known.distinct(), keys, "left_anti", like=like)
-    return absent.to(rows.schema)
+        return rows.join(known, keys, "left_anti").to(rows.schema)
+    profile = profile_of(rows if like is None else like, keys)
+    if _has_few_keys(profile):
+        found = known.join(F.broadcast(profile.keys.distinct()), profile.keys.columns, "left_semi").distinct()
+        return rows.join(F.broadcast(found), keys, "left_anti").to(rows.schema)
+    # Hashes are equal only for equal types.
+    if set(profile.keys.dtypes) <= set(known.dtypes):
+        known = possibly_among(known, profile)
+    return salted_join(rows, known.distinct(), keys, "left_anti", profile).to(rows.schema)

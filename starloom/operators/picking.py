@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import absent_from, balanced_join
+from starloom.operators.joins import Like, absent_from, balanced_join
+
+_COPIES_PER_TASK = 1 << 16
 
 
 def least_row(
@@ -26,10 +28,19 @@ def least_row(
     return least.select(*kept, *([F.col("_others").alias(others_as)] if others_as else []))
 
 
-def first_delivery(rows: DataFrame, stored: DataFrame, keys: Sequence[str], batch: str, like: DataFrame) -> DataFrame:
+def first_delivery(rows: DataFrame, stored: DataFrame, keys: Sequence[str], batch: str, like: Like) -> DataFrame:
     """For each key that ``stored`` lacks, all its rows in the earliest batch that has any.
 
     That is what inserting batch after batch would insert. ``like`` is as in ``absent_from``.
     """
     earliest = absent_from(rows.groupBy(*keys).agg(F.min(batch).alias(batch)), stored, keys, like=like)
     return balanced_join(rows, earliest, [*keys, batch], "left_semi", like=like)
+
+
+def numbered_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, numbered from 0 in ``copy``. Many tasks make many copies."""
+    firsts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_TASK))
+    portions = rows.where(F.col(count) > 0).withColumn("copy", F.explode(firsts))
+    spread = portions.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *portions.columns)
+    last = F.least(F.col("copy") + _COPIES_PER_TASK, count) - 1
+    return spread.withColumn("copy", F.explode(F.sequence("copy", last)))

@@ -1,8 +1,10 @@
 """Size checks that let an operator choose a plan before anything runs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _LEAST_BYTES_PER_TASK = 512 << 10
+_ALWAYS_SMALL_BYTES = 1 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -33,6 +35,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= broadcast_bytes(rows)
 
 
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """Ask for a broadcast, whatever the session's threshold, of rows that are measured to be very few."""
+    return F.broadcast(rows) if input_bytes(rows) <= _ALWAYS_SMALL_BYTES else rows
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) <= task_bytes(rows)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,3 +164,16 @@ def periods(states: DataFrame, key: str, state: str, *, like: DataFrame | None =
             F.coalesce("_until", "_next_start").alias("valid_to"),
         )
     )
+
+
+def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name: str, scratch: Scratch) -> DataFrame:
+    """Add the sum of an integer column up to and including each row, over all rows in an ``order`` without ties.
+
+    Rows are cut into ranges, and only the total of each range passes through the driver. The ranges are saved,
+    because their bounds come from a sample.
+    """
+    ranged = scratch.save(rows.repartitionByRange(*order).withColumn(_PIECE, F.spark_partition_id())).rows
+    totals = dict(ranged.groupBy(_PIECE).sum(value).collect())
+    earlier = np.cumsum([0, *(totals.get(piece, 0) for piece in range(max(totals, default=0)))])
+    within = F.sum(value).over(Window.partitionBy(_PIECE).orderBy(*order))
+    return ranged.withColumn(name, F.get(F.lit(earlier), _PIECE) + within).drop(_PIECE)

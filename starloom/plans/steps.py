@@ -14,8 +14,11 @@ from starloom.functions.places import CITY_ALIASES, COUNTRY_ALIASES
 from starloom.functions.times import is_malformed_time
 from starloom.operators.cleaning import clean_events, conform
 from starloom.operators.dimensions import new_members
+from starloom.operators.facts import BatchProfile
+from starloom.operators.picking import numbered_copies
 from starloom.operators.sizing import spread_if_small
-from starloom.schema import DIMENSIONS, FEED_RECORD, QUARANTINE, Dimension, Table
+from starloom.operators.skew import KeyProfile
+from starloom.schema import DIMENSIONS, FEED_RECORD, QUARANTINE, STAGING, Dimension, Table
 from starloom.session import side_by_side
 from starloom.storage import Saved, Scratch
 from starloom.warehouse.store import Warehouse
@@ -77,21 +80,34 @@ def step(name: str, written: Mapping[str, int] | None = None) -> Iterator[None]:
         raise LoadError(name, written or {}, cause) from cause
 
 
-def rows_to_quarantine(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The staged rows whose time cannot be read, unless they have been set aside before."""
+def rows_to_quarantine(warehouse: Warehouse, staged: DataFrame, batch: str | None = None) -> DataFrame:
+    """The staged rows whose time cannot be read, unless an earlier load or ``batch`` has set them aside."""
     malformed = staged.where(is_malformed_time(F.col("issue_date")))
+    if batch:
+        per_batch = malformed.groupBy(batch, *STAGING.columns).count()
+        malformed = numbered_copies(per_batch.groupBy(*STAGING.columns).agg(F.max("count").alias("most")), "most")
     return warehouse.not_quarantined(malformed.withColumn("verdict", F.lit("bad_timestamp")))
 
 
 def members_to_add(
-    warehouse: Warehouse, staged: DataFrame, dimension: Dimension, options: LoadOptions, batch: str | None = None
+    warehouse: Warehouse,
+    staged: DataFrame,
+    dimension: Dimension,
+    options: LoadOptions,
+    batch: str | None = None,
+    like: KeyProfile | None = None,
 ) -> DataFrame:
     choices = {"unique_keys": options.unique_keys, "delimited_keys": options.delimited_keys, "batch": batch}
-    return new_members(staged, warehouse.read(dimension.table), dimension, **choices)
+    return new_members(staged, warehouse.read(dimension.table), dimension, like=like, **choices)
 
 
 def plan_members(
-    warehouse: Warehouse, staged: DataFrame, scratch: Scratch, options: LoadOptions, batch: str | None = None
+    warehouse: Warehouse,
+    staged: DataFrame,
+    profile: BatchProfile,
+    scratch: Scratch,
+    options: LoadOptions,
+    batch: str | None = None,
 ) -> dict[Table, Saved]:
     """The new rows of the four dimensions and of the quarantine, worked out side by side but not yet appended."""
     dimensions = {dimension.table: dimension for dimension in DIMENSIONS}
@@ -99,8 +115,9 @@ def plan_members(
     def plan(table: Table) -> Saved:
         with step(table.name):
             if table is QUARANTINE:
-                return scratch.save(rows_to_quarantine(warehouse, staged))
-            return scratch.save(members_to_add(warehouse, staged, dimensions[table], options, batch))
+                return scratch.save(rows_to_quarantine(warehouse, staged, batch))
+            like = profile.members[dimensions[table]]
+            return scratch.save(members_to_add(warehouse, staged, dimensions[table], options, batch, like))
 
     tables = [*dimensions, QUARANTINE]
     return dict(zip(tables, side_by_side(warehouse.spark, plan, tables)))
