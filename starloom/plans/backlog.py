@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import conform
-from starloom.operators.facts import fails_strict_load, new_facts
+from starloom.operators.facts import BatchProfile, fails_strict_load, new_facts
 from starloom.operators.joins import balanced_join
 from starloom.plans.steps import LENIENT, LoadOptions, append_in_order, plan_members, step
-from starloom.schema import DIM_TIME, DIMENSIONS, FACTS, LOADED_TABLES, STAGING, Table
+from starloom.schema import DIMENSIONS, FACTS, LOADED_TABLES, STAGING, Table
 from starloom.storage import Saved, Scratch
 from starloom.warehouse.store import Warehouse
 
@@ -52,7 +52,7 @@ def latest_batch(rows: DataFrame, batch: str) -> DataFrame:
 
 def _tables_after(warehouse: Warehouse, members: dict[Table, Saved]) -> dict[Table, DataFrame]:
     """The warehouse's tables as they will be once the planned members are appended."""
-    tables = {table: warehouse.read(table) for table in (DIM_TIME, *LOADED_TABLES)}
+    tables = warehouse.lookup_tables()
     for table in (dimension.table for dimension in DIMENSIONS):
         tables[table] = tables[table].unionByName(conform(members[table].rows, table.schema))
     return tables
@@ -72,12 +72,14 @@ def plan_backlog(
         nothing = {table: Saved(conform(staged.rows, table.schema, [batch]), 0) for table in LOADED_TABLES}
         return BacklogPlan(batch, staged, refused, nothing)
 
-    members = plan_members(warehouse, staged.rows, scratch, options, batch)
+    profile = BatchProfile(staged.rows, batch)
+    members = plan_members(warehouse, staged.rows, profile, scratch, options, batch)
     with step(FACTS.name):
         if options.strict:
             refused = scratch.save(staged.rows.where(fails_strict_load()).select(batch).distinct()).rows
-            accepted = balanced_join(staged.rows, refused, [batch], "left_anti")
-        facts = new_facts(accepted, _tables_after(warehouse, members), unique_keys=options.unique_keys, batch=batch)
+            accepted = balanced_join(staged.rows, refused, [batch], "left_anti", like=profile.batches)
+        tables = _tables_after(warehouse, members)
+        facts = new_facts(accepted, tables, unique_keys=options.unique_keys, batch=batch, profile=profile)
         return BacklogPlan(batch, staged, refused, members | {FACTS: scratch.save(facts)})
 
 

@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.facts import fails_strict_load, new_facts
+from starloom.operators.facts import BatchProfile, fails_strict_load, new_facts
 from starloom.plans.steps import (
     LENIENT,
     LoadOptions,
@@ -22,7 +22,7 @@ from starloom.plans.steps import (
     plan_members,
     step,
 )
-from starloom.schema import DIM_TIME, FACTS, LOADED_TABLES, QUARANTINE, STAGING, Dimension
+from starloom.schema import FACTS, LOADED_TABLES, QUARANTINE, STAGING, Dimension
 from starloom.sources.landing import read_json_batches
 from starloom.storage import Scratch
 from starloom.warehouse.layout import Written
@@ -49,22 +49,25 @@ def load_dimension(
     return warehouse.append(dimension.table, members_to_add(warehouse, staged, dimension, options)).rows
 
 
-def load_facts(warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LENIENT) -> Written:
+def load_facts(
+    warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LENIENT, profile: BatchProfile | None = None
+) -> Written:
     """Append the staged events that the fact table lacks, with keys from the dimensions as they are."""
     if options.strict and (offender := staged.where(fails_strict_load()).select("id", "issue_date").first()):
         raise MalformedTime(f"event {offender.id} has the malformed time {offender.issue_date!r}")
-    tables = {table: warehouse.read(table) for table in (DIM_TIME, *LOADED_TABLES)}
+    tables = warehouse.lookup_tables()
     # Saved first, because dividing rows by range reads them twice.
     with Scratch(warehouse.spark) as scratch:
-        facts = scratch.save(new_facts(staged, tables, unique_keys=options.unique_keys))
+        facts = scratch.save(new_facts(staged, tables, unique_keys=options.unique_keys, profile=profile))
         return warehouse.append(FACTS, facts.rows) if facts.size else Written(0)
 
 
 def _load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions, report: LoadReport) -> LoadReport:
+    profile = BatchProfile(staged)
     with Scratch(warehouse.spark) as scratch:
-        append_in_order(warehouse, plan_members(warehouse, staged, scratch, options), report.written)
+        append_in_order(warehouse, plan_members(warehouse, staged, profile, scratch, options), report.written)
     with step(FACTS.name, report.written):
-        report.written[FACTS.name], report.days = load_facts(warehouse, staged, options)
+        report.written[FACTS.name], report.days = load_facts(warehouse, staged, options, profile)
     log.info("loaded %s: %s", warehouse.location, report.written)
     return report
 

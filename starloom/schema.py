@@ -15,6 +15,8 @@ _TYPES = {
     "boolean": T.BooleanType(),
     "date": T.DateType(),
     "timestamp": T.TimestampType(),
+    "binary": T.BinaryType(),
+    "array<bigint>": T.ArrayType(T.LongType()),
 }
 
 # The partition column of every table that is stored by day.
@@ -247,6 +249,27 @@ QUARANTINE = Table(
     (*STAGING.fields, _column("verdict", "string", "Why the row was set aside.")),
 )
 
+EXPIRED_EVENTS = Table(
+    "expired_events",
+    "Events whose facts were removed for their age. Loads count them as stored.",
+    (_key("event_id", "Event number given by the source."),),
+)
+
+FAILED_RUNS = Table(
+    "failed_runs",
+    "Every answer of the feed that could not be loaded, as it came.",
+    (
+        *FEED_RESPONSES.fields[:-1],
+        _column("body", "binary", "Bytes of the answer."),
+        _column("status", "string", "How the run ended: fetch_error, bad_payload or transform_error."),
+        _column("stage", "string", "What the run was doing when it failed."),
+        _column("cause", "string", "Kind of failure, such as timeout, unknown_host or invalid_json."),
+        _column("error", "string", "What went wrong, in words."),
+        _column("bad_value", "string", "The first malformed time of an event, if that was the cause."),
+        _column("event_ids", "array<bigint>", "The distinct ids in a batch that was refused."),
+    ),
+)
+
 DAILY_SUMMARY = Table(
     "daily_summary",
     "Distinct facts per UTC event day, event name and unit.",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.commits import Commits
 from starloom.functions.times import utc_day
 from starloom.operators.calendar import build_calendar
 from starloom.schema import DIM_TIME, EVENT_DATE, Table
@@ -30,18 +31,23 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
         return spark.read.schema(schema).parquet(path)
 
 
+def read_committed(path: StoragePath, schema: StructType) -> DataFrame:
+    """The same, with all or nothing of a change that is under way or was cut short."""
+    return Commits(path).read(lambda: read_parquet(path.spark, path.uri, schema))
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table's declared columns. The standard calendar stands in for a missing ``dim_time``."""
     path = table_path(spark, folder, table)
     if table is DIM_TIME and not path.exists():
         return build_calendar(spark)
-    rows = read_parquet(spark, path.uri, table.schema)
+    rows = read_committed(path, table.schema)
     return rows if rows.columns == table.columns else rows.select(*table.columns)
 
 
 def read_by_day(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table of events with ``event_date``. If it is stored by day, filters on that column skip whole days."""
-    rows = read_parquet(spark, table_path(spark, folder, table).uri, table.schema)
+    rows = read_committed(table_path(spark, folder, table), table.schema)
     day = F.col(EVENT_DATE).cast("date") if EVENT_DATE in rows.columns else utc_day(F.col("event_timestamp"))
     return rows.withColumn(EVENT_DATE, day)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,10 +25,14 @@ class StoragePath:
     uri: str
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.uri.rstrip('/')}/{name}")
+        return type(self)(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> str:
@@ -45,8 +50,22 @@ class StoragePath:
 
     def touch(self) -> None:
         """Write an empty file, which gives it the storage's current time."""
+        self.write_text("")
+
+    def write_text(self, text: str) -> None:
+        system, path = self._resolve()
+        with closing(system.create(path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
         system, path = self._resolve()
-        system.create(path, True).close()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def size(self) -> int:
+        """The bytes in or below this path; 0 if it does not exist."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
     def move_to(self, target: StoragePath) -> None:
         """Rename, which publishes a finished folder in one step on file systems with real folders."""
@@ -60,13 +79,18 @@ class StoragePath:
         found = system.globStatus(path) or []
         return {status.getPath().toString(): status.getModificationTime() / 1000 for status in found}
 
+    def children(self, pattern: str = "*") -> list[StoragePath]:
+        """What lies directly in this folder and matches a glob, in order of name."""
+        system, path = (self / pattern)._resolve()
+        return [self / name for name in sorted(status.getPath().getName() for status in system.globStatus(path) or [])]
+
     def new_child(self, label: str) -> OwnPath:
         """A path in this folder that nothing else uses."""
         return OwnPath(self.spark, (self / f"{label}-{uuid.uuid4().hex}").uri)
 
 
 class OwnPath(StoragePath):
-    """A path that this run invented for itself, and so the only kind that it may remove."""
+    """A path that this run invented for itself, or one below it, and so the only kind that it may remove."""
 
     def remove(self) -> None:
         system, path = self._resolve()

@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from starloom.schema import LOADED_TABLES, STAGING, STAR_SCHEMA, Table
+from starloom.schema import EVENT_DATE, FACTS, LOADED_TABLES, STAGING, STAR_SCHEMA, Table
 from starloom.session import side_by_side
 from starloom.sources.tables import read_table
+from starloom.warehouse.namespaces import quoted_name, quoted_text, remember
 from starloom.warehouse.store import Warehouse
 
 # Parquet tables forget NOT NULL, so the catalog keeps the required columns as a table property.
 _REQUIRED_PROPERTY = "starloom.required"
 
 
-def _name(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _definition(column: StructField) -> str:
-    return f"{_name(column.name)} {column.dataType.simpleString()} COMMENT {_text(column.metadata['comment'])}"
+    comment = quoted_text(column.metadata["comment"])
+    return f"{quoted_name(column.name)} {column.dataType.simpleString()} COMMENT {comment}"
 
 
 def _create_table(name: str, table: Table, location: str) -> str:
@@ -34,13 +29,15 @@ def _create_table(name: str, table: Table, location: str) -> str:
     return f"""
         CREATE TABLE IF NOT EXISTS {name} ({", ".join(map(_definition, table.fields))})
         USING parquet {partitioning}
-        LOCATION {_text(location)}
-        COMMENT {_text(table.description)}
-        TBLPROPERTIES ({_text(_REQUIRED_PROPERTY)} = {_text(",".join(table.required))})
+        LOCATION {quoted_text(location)}
+        COMMENT {quoted_text(table.description)}
+        TBLPROPERTIES ({quoted_text(_REQUIRED_PROPERTY)} = {quoted_text(",".join(table.required))})
     """
 
 
-def import_tables(warehouse: Warehouse, source: str) -> dict[str, int]:
+def import_tables(
+    warehouse: Warehouse, source: str, tables: Sequence[Table] = (STAGING, *LOADED_TABLES)
+) -> dict[str, int]:
     """Copy staging, dimensions and facts from a folder of tables into those that are still empty.
 
     Returns the rows copied per table. Importing into a new warehouse also compacts small files.
@@ -51,22 +48,22 @@ def import_tables(warehouse: Warehouse, source: str) -> dict[str, int]:
             return 0
         return warehouse.append(table, read_table(warehouse.spark, source, table)).rows
 
-    tables = (STAGING, *LOADED_TABLES)
     with warehouse.lock():
         return dict(zip((table.name for table in tables), side_by_side(warehouse.spark, fill, tables)))
 
 
 def declare(warehouse: Warehouse, namespace: str) -> None:
-    """Enter the seven tables in the catalog unless they are there, and make newly loaded days visible."""
+    """Enter the seven tables in the catalog unless they are there. From then on, every write keeps them current."""
     if warehouse.base:
         raise ValueError("a shallow copy cannot be declared, because its tables lie in two places")
     spark = warehouse.spark
     spark.sql(
-        f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} "
-        f"COMMENT 'Star schema of interactions with ad banners.' LOCATION {_text(warehouse.location)}"
+        f"CREATE NAMESPACE IF NOT EXISTS {quoted_name(namespace)} "
+        f"COMMENT 'Star schema of interactions with ad banners.' LOCATION {quoted_text(warehouse.location)}"
     )
+    remember(warehouse.folder, namespace)
     for table in STAR_SCHEMA:
-        name = _name(namespace, table.name)
+        name = quoted_name(namespace, table.name)
         spark.sql(_create_table(name, table, warehouse.path(table).qualified()))
         if table.partition:
             spark.catalog.recoverPartitions(name)
@@ -74,9 +71,9 @@ def declare(warehouse: Warehouse, namespace: str) -> None:
 
 
 def _describe_table(spark: SparkSession, namespace: str, table: Table) -> DataFrame:
-    name = _name(namespace, table.name)
+    name = quoted_name(namespace, table.name)
     rows = spark.table(name).drop(table.partition.name) if table.partition else spark.table(name)
-    required = spark.sql(f"SHOW TBLPROPERTIES {name} ({_text(_REQUIRED_PROPERTY)})").first().value.split(",")
+    required = spark.sql(f"SHOW TBLPROPERTIES {name} ({quoted_text(_REQUIRED_PROPERTY)})").first().value.split(",")
     columns = (
         F.struct(
             F.lit(table.name).alias("table_name"),
@@ -94,3 +91,16 @@ def _describe_table(spark: SparkSession, namespace: str, table: Table) -> DataFr
 def describe(spark: SparkSession, namespace: str) -> DataFrame:
     """Every column that the catalog holds for the seven tables, with the number of rows that fill it."""
     return reduce(DataFrame.unionByName, (_describe_table(spark, namespace, table) for table in STAR_SCHEMA))
+
+
+def visible_rows(spark: SparkSession, namespace: str) -> DataFrame:
+    """What SQL finds under the seven names: rows and distinct keys per table, and for the facts per day."""
+
+    def count(table: Table) -> DataFrame:
+        groups = spark.table(quoted_name(namespace, table.name)).groupBy(*([EVENT_DATE] if table is FACTS else []))
+        keys = F.count_distinct(table.columns[0])
+        counts = groups.agg(F.count("*").alias("visible_rows"), keys.alias("distinct_keys"))
+        return counts.withColumn("table_name", F.lit(table.name))
+
+    counted = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), map(count, STAR_SCHEMA))
+    return counted.select("table_name", EVENT_DATE, "visible_rows", "distinct_keys")

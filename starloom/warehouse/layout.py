@@ -15,8 +15,10 @@ from starloom.operators.sizing import fits_one_task
 from starloom.schema import EVENT_DATE, Table
 from starloom.session import PARQUET_SETTINGS, default_settings
 from starloom.sources.tables import table_path
-from starloom.storage import counted
+from starloom.storage import StoragePath, counted
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LATEST_DELIVERY = "latest"
 # Even a small batch touches many days, and opening their files is what takes the time.
 _WRITERS_FOR_SMALL_INPUT = 8
 
@@ -44,12 +46,26 @@ def on_days(days: Collection[date | None]) -> Column:
     return dated | F.isnull(EVENT_DATE) if None in days else dated & F.isnotnull(EVENT_DATE)
 
 
+def distinct_days(rows: DataFrame) -> frozenset[date | None]:
+    return frozenset(day for (day,) in rows.select(EVENT_DATE).distinct().collect())
+
+
+def day_folder(day: date | None) -> str:
+    return f"{EVENT_DATE}={day or NULL_PARTITION}"
+
+
+def stored_days(table: StoragePath) -> list[date | None]:
+    """The days that have a folder in a table."""
+    values = (folder.name.partition("=")[2] for folder in table.children(f"{EVENT_DATE}=*"))
+    return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
+
+
 def _write(rows: DataFrame, path: str, mode: str, *partition: str) -> None:
     with default_settings(rows.sparkSession, PARQUET_SETTINGS):
         rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
 
 
-def _divide(rows: DataFrame, clustering: Sequence[str]) -> DataFrame:
+def _divide(rows: DataFrame, clustering: Sequence[str], writers: int | None) -> DataFrame:
     """Give a busy day many tasks and a quiet day one.
 
     With ``clustering``, a day's tasks get disjoint ranges of keys. The last range key is the
@@ -58,25 +74,33 @@ def _divide(rows: DataFrame, clustering: Sequence[str]) -> DataFrame:
     small = fits_one_task(rows)
     if not clustering:
         return rows.repartition(_WRITERS_FOR_SMALL_INPUT, EVENT_DATE) if small else rows.hint("rebalance", EVENT_DATE)
-    writers = [_WRITERS_FOR_SMALL_INPUT] if small else []
+    tasks = [writers or _WRITERS_FOR_SMALL_INPUT] if writers or small else []
     traced = rows.withColumn("_origin", F.spark_partition_id())
-    return traced.repartitionByRange(*writers, EVENT_DATE, *clustering, "_origin").drop("_origin")
+    return traced.repartitionByRange(*tasks, EVENT_DATE, *clustering, "_origin").drop("_origin")
 
 
-def write_by_day(rows: DataFrame, path: str, clustering: Sequence[str] = (), mode: str = "error") -> Written:
+def write_by_day(
+    rows: DataFrame,
+    path: str,
+    clustering: Sequence[str] = (),
+    mode: str = "error",
+    writers: int | None = None,
+    within: Sequence[str] = (),
+) -> Written:
     """Write one folder per ``event_date``, by default the UTC day of ``event_timestamp``, ordered by ``clustering``.
 
-    The mode ``overwrite`` replaces only the days that ``rows`` has.
+    The mode ``overwrite`` replaces only the folders that ``rows`` has. ``writers`` fixes the number of key ranges,
+    and the columns ``within`` divide each day's folder further.
     """
     if EVENT_DATE not in rows.columns:
         rows = rows.withColumn(EVENT_DATE, utc_day(F.col("event_timestamp")))
     seen = Observation()
     laid_out = (
-        _divide(rows, clustering)
+        _divide(rows, clustering, writers)
         .observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(EVENT_DATE)).alias("days"))
         .sortWithinPartitions(EVENT_DATE, *clustering)
     )
-    _write(laid_out, path, mode, EVENT_DATE)
+    _write(laid_out, path, mode, EVENT_DATE, *within)
     return Written(seen.get["rows"], frozenset(day for (day,) in seen.get["days"]))
 
 
@@ -87,13 +111,17 @@ def write_table(rows: DataFrame, folder: str, table: Table, mode: str = "error")
     """
     if mode == "overwrite" and not table.partition:
         raise ValueError(f"{table.name} can only be appended to")
-    path = table_path(rows.sparkSession, folder, table).uri
+    return write_rows(rows, table_path(rows.sparkSession, folder, table).uri, table, mode)
+
+
+def write_rows(rows: DataFrame, path: str, table: Table, mode: str = "error", writers: int | None = None) -> Written:
+    """Write rows to any path, in a table's layout."""
     checked = require_keys(rows, table)
     if table.clustering:
-        return write_by_day(checked, path, table.clustering, mode)
+        return write_by_day(checked, path, table.clustering, mode, writers)
     observed, observation = counted(checked)
     if table.partition:
-        _write(observed.withColumn(table.partition.name, F.lit("latest")), path, mode, table.partition.name)
+        _write(observed.withColumn(table.partition.name, F.lit(LATEST_DELIVERY)), path, mode, table.partition.name)
     else:
         _write(observed, path, mode)
     return Written(observation.get["rows"])

@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.commits import WHOLE_TABLE, Commits
 from starloom.operators.calendar import FIRST_DAY, LAST_DAY, build_calendar
 from starloom.operators.cleaning import conform
 from starloom.operators.joins import absent_from
-from starloom.schema import DIM_TIME, EVENT_DATE, FACTS, LOADED_TABLES, QUARANTINE, STAGING, STAR_SCHEMA, Table
+from starloom.schema import (
+    DIM_TIME,
+    DIMENSIONS,
+    EVENT_DATE,
+    EXPIRED_EVENTS,
+    FACTS,
+    FAILED_RUNS,
+    LOADED_TABLES,
+    QUARANTINE,
+    STAGING,
+    STAR_SCHEMA,
+    Table,
+)
 from starloom.sources.tables import read_by_day, read_table, table_path
-from starloom.storage import StoragePath, new_folder, no_rows
-from starloom.warehouse.layout import Written, write_table
-from starloom.warehouse.lock import exclusive
+from starloom.storage import OwnPath, StoragePath, no_rows, shared_folder
+from starloom.warehouse.layout import LATEST_DELIVERY, Written, day_folder, write_rows, write_table
+from starloom.warehouse.lock import check_held, exclusive
+from starloom.warehouse.namespaces import publish
 
 _INHERITED = (DIM_TIME, *LOADED_TABLES)
 
@@ -34,6 +49,7 @@ class Warehouse:
     spark: SparkSession
     location: str
     base: str | None = None
+    _own_folder: OwnPath | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         if self.base and len({StoragePath(self.spark, each).qualified() for each in (self.base, self.location)}) == 1:
@@ -48,19 +64,39 @@ class Warehouse:
         warehouse.extend_calendar()
         return warehouse
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, base: str | None = None) -> Warehouse:
+        """A warehouse at a new path in the shared folder. Only from such a one are replaced files removed."""
+        folder = shared_folder(spark).new_child("warehouse")
+        return cls(spark, folder.uri, base, folder)
+
     @classmethod
     def copy_of(cls, spark: SparkSession, base: str) -> Warehouse:
         """A shallow copy of ``base`` in the shared folder, for a job that must leave ``base`` unchanged."""
-        return cls(spark, new_folder(spark, "warehouse"), base)
+        return cls.temporary(spark, base)
+
+    @property
+    def folder(self) -> StoragePath:
+        return self._own_folder or StoragePath(self.spark, self.location)
 
     def path(self, table: Table) -> StoragePath:
-        return table_path(self.spark, self.location, table)
+        return self.folder / f"{table.name}.parquet"
+
+    def commits(self, table: Table) -> Commits:
+        return Commits(self.path(table), partial(publish, self.folder, table))
 
-    def lock(self, patience: float = float("inf")) -> AbstractContextManager[None]:
-        """Keep other loads out, in this process and in any other. The warehouse must have been set up."""
+    @contextmanager
+    def lock(self, patience: float = float("inf")) -> Iterator[None]:
+        """Keep other writers out, in this process and in any other, and finish any change that a crash left open.
+
+        The warehouse must have been set up.
+        """
         if not (self.base or self.path(DIM_TIME).exists()):
             raise FileNotFoundError(f"no warehouse has been created at {self.location}")
-        return exclusive(StoragePath(self.spark, self.location) / "_lock", patience)
+        with exclusive(self.folder / "_lock", patience):
+            for table in (*STAR_SCHEMA, QUARANTINE, EXPIRED_EVENTS, FAILED_RUNS):
+                self.commits(table).finish()
+            yield
 
     def _folders(self, table: Table) -> list[str]:
         inherited = [self.base] if self.base and table in _INHERITED else []
@@ -88,12 +124,52 @@ class Warehouse:
         days = self.facts_by_day().where(F.col(EVENT_DATE).between(first, last)).drop(EVENT_DATE)
         return days.where((F.col("event_timestamp") >= start) & (F.col("event_timestamp") < end))
 
+    def loaded_ids(self) -> DataFrame:
+        """The ``event_id`` of every fact that is stored or has expired."""
+        ids = self.read(FACTS).select("event_id")
+        for folder in filter(None, (self.base, self.location)):
+            if table_path(self.spark, folder, EXPIRED_EVENTS).exists():
+                ids = ids.union(read_table(self.spark, folder, EXPIRED_EVENTS))
+        return ids
+
+    def lookup_tables(self) -> dict[Table, DataFrame]:
+        """What new facts are made with: the five dimensions, and for the fact table the loaded ids."""
+        dimensions = (DIM_TIME, *(dimension.table for dimension in DIMENSIONS))
+        return {table: self.read(table) for table in dimensions} | {FACTS: self.loaded_ids()}
+
+    def sizes(self) -> DataFrame:
+        """``table_name, total_rows`` of the dimensions that loads extend and of the fact table, as they are now."""
+        counts = (self.read(table).agg(F.lit(table.name), F.count("*")) for table in LOADED_TABLES)
+        return reduce(DataFrame.union, counts).toDF("table_name", "total_rows")
+
+    def _commit(self, table: Table, rows: DataFrame, replaced: Collection[str], writers: int | None) -> Written:
+        def write(path: str) -> Written:
+            written = write_rows(rows, path, table, writers=writers)
+            check_held()
+            return written
+
+        check_held()
+        return self.commits(table).commit(write, replaced)
+
     def append(self, table: Table, rows: DataFrame) -> Written:
-        return write_table(rows, self.location, table, "append")
+        """Add rows to a table. They become visible together or not at all."""
+        return self._commit(table, rows, (), None)
+
+    def replace(
+        self, table: Table, rows: DataFrame, days: Collection[date | None] = (), writers: int | None = None
+    ) -> Written:
+        """Put ``rows`` in place of a whole dimension, or of some ``days`` of the fact table, in one step."""
+        if self.base:
+            raise ValueError("a shallow copy can only grow, because its first rows belong to its base")
+        return self._commit(table, rows, list(map(day_folder, days)) if table.partition else [WHOLE_TABLE], writers)
 
     def replace_staging(self, staged: DataFrame) -> int:
         """Make ``staged`` the whole staging table, and count it. If it is empty or fails, the table stays as it is."""
-        return write_table(staged, self.location, STAGING, "overwrite").rows
+        check_held()
+        size = write_table(staged, self.location, STAGING, "overwrite").rows
+        if size:
+            publish(self.folder, STAGING, [f"{STAGING.partition.name}={LATEST_DELIVERY}"])
+        return size
 
     def not_quarantined(self, rejected: DataFrame) -> DataFrame:
         """Those of some staged rows with a ``verdict`` that the quarantine lacks, so that a replay adds none."""

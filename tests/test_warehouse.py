@@ -1,4 +1,5 @@
 import os
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -9,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.schema import DIM_TIME, DIM_USER, FACTS, LOADED_TABLES, STAR_SCHEMA
+from starloom.plans.batch import load_batch
+from starloom.schema import DIM_TIME, DIM_USER, FACTS, LOADED_TABLES, RAW_EVENTS, STAR_SCHEMA
+from starloom.session import default_settings
 from starloom.sources.tables import read_table
 from starloom.storage import Scratch, StoragePath, shared_folder
 from starloom.warehouse import catalog
 from starloom.warehouse.layout import on_days
-from starloom.warehouse.lock import WarehouseBusy, exclusive
+from starloom.warehouse.lock import LockLost, WarehouseBusy, exclusive
 from starloom.warehouse.store import Warehouse
 from tests import awkward
 from tests.support import assert_same_rows, at, facts, frame, tuples, write_tables
@@ -117,6 +120,38 @@ def test_declared_tables_are_described_and_setup_can_be_repeated(spark, warehous
     assert spark.sql("SELECT * FROM events.fact_events WHERE event_date = '2026-07-01'").count() == 1
 
 
+def test_a_load_shows_under_the_table_names_at_once(spark, warehouse):
+    catalog.declare(warehouse, "live")
+    for number, moment in enumerate(["2025-08-01 10:00:00", "2025-08-01 11:00:00", "1970-01-01 00:00:00", None], 1):
+        record = {"id": str(number), "user_guid": f"u{number}", "issue_date": moment}
+        load_batch(Warehouse(spark, warehouse.location), frame(spark, RAW_EVENTS, [record]))
+        assert [spark.table(f"live.{name}").count() for name in ("fact_events", "dim_user")] == [number, number]
+        assert tuples(spark.table("live.staging_raw_events").select("id")) == [(number,)]
+
+
+def test_a_default_setting_stays_until_its_last_user_is_done(spark):
+    key, entered, left = "spark.sql.parquet.outputTimestampType", threading.Event(), threading.Event()
+
+    def outlast():
+        with default_settings(spark, {key: "TIMESTAMP_MICROS"}):
+            entered.set()
+            left.wait()
+            return spark.conf.get(key, None)
+
+    with ThreadPoolExecutor(1) as pool:
+        with default_settings(spark, {key: "TIMESTAMP_MICROS"}):
+            later = pool.submit(outlast)
+            entered.wait()
+        left.set()
+    assert (later.result(), spark.conf.get(key, None)) == ("TIMESTAMP_MICROS", None)
+
+
+def test_imported_facts_have_timestamps_with_statistics(warehouse, data_dir, tmp_path):
+    catalog.import_tables(warehouse, str(data_dir / "sf0.01"))
+    paths = (tmp_path / "warehouse").glob("fact_events.parquet/*/*.parquet")
+    assert {pq.read_metadata(path).schema.column(1).physical_type for path in paths} == {"INT64"}
+
+
 def test_the_lock_admits_one_holder_at_a_time(spark, tmp_path):
     inside, most = [], []
 
@@ -143,6 +178,36 @@ def test_a_working_holder_outlasts_its_lease_but_a_dead_one_does_not(spark, tmp_
         assert abandoned.exists()
 
 
+def fail_renewals(monkeypatch, times):
+    touch, failures = StoragePath.touch, iter(range(times))
+
+    def unreliable(self):
+        if threading.current_thread().daemon and next(failures, None) is not None:
+            raise OSError("storage is unreachable")
+        touch(self)
+
+    monkeypatch.setattr(StoragePath, "touch", unreliable)
+
+
+def test_a_holder_keeps_the_lock_through_a_failed_renewal(spark, tmp_path, monkeypatch):
+    folder = StoragePath(spark, str(tmp_path))
+    fail_renewals(monkeypatch, 1)
+    with exclusive(folder, lease=2), pytest.raises(WarehouseBusy), exclusive(folder, patience=4, lease=2):
+        pass
+
+
+def test_a_holder_whose_lease_lapsed_writes_nothing_and_does_not_revive_it(spark, warehouse, monkeypatch):
+    fail_renewals(monkeypatch, 1000)
+    with exclusive(warehouse.folder / "_lock", lease=0.5):
+        time.sleep(0.6)
+        monkeypatch.undo()
+        time.sleep(0.3)
+        with pytest.raises(LockLost):
+            warehouse.append(FACTS, facts(spark, {}))
+        with exclusive(warehouse.folder / "_lock", patience=0, lease=0.5):
+            assert warehouse.read(FACTS).isEmpty()
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     kept = Scratch(spark).save(spark.range(3))
     with Scratch(spark) as scratch:
