@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.plans.backlog import load_backlog
+from starloom.plans.backlog import BacklogPlan, apply_backlog, plan_backlog
+from starloom.plans.failures import TRANSFORM_ERROR, log_failures
 from starloom.plans.steps import STRICT, LoadOptions, step
-from starloom.schema import DIM_BANNER, DIM_CONTENT, DIM_LOCATION, DIM_USER, FACTS
+from starloom.schema import DIM_BANNER, DIM_CONTENT, DIM_LOCATION, DIM_USER, FACTS, FAILED_RUNS
 from starloom.sources.documents import OK, parse_document
 from starloom.sources.feed import Transport, fetch, http_get, with_outcome
 from starloom.storage import Scratch
 from starloom.warehouse.store import Warehouse
 
 _REPORTED_COUNTS = {
-    "records": "fetched",
+    "staged": "fetched",
     DIM_USER.name: "new_users",
     DIM_LOCATION.name: "new_locations",
     DIM_BANNER.name: "new_banners",
@@ -26,36 +28,49 @@ _REPORTED_COUNTS = {
 RUN_REPORT = "response_id bigint, status string, " + ", ".join(f"{name} bigint" for name in _REPORTED_COUNTS.values())
 
 
-def load_responses(
-    warehouse: Warehouse, responses: DataFrame, scratch: Scratch, options: LoadOptions = STRICT
-) -> DataFrame:
-    """Load answers of the feed as successive runs, in order of ``fetched_at`` and then ``response_id``.
+@dataclass(frozen=True)
+class PlannedRuns:
+    """What answers of the feed will do to a warehouse, readable while the scratch that they were planned in exists."""
+
+    runs: DataFrame
+    backlog: BacklogPlan
+
+    def _with_status(self, verdicts: DataFrame) -> DataFrame:
+        status = F.when(F.col("outcome") != OK, F.col("outcome")).when(F.col("refused"), TRANSFORM_ERROR)
+        return self.runs.join(verdicts, "run", "left").withColumn("status", status.otherwise("loaded"))
+
+    def report(self) -> DataFrame:
+        """One row per response: when it was fetched, its ``status``, the records ``fetched``, and the rows it adds.
+
+        The status is ``loaded``, or names what ended the run: ``fetch_error``, ``bad_payload`` and ``empty`` change
+        nothing, and ``transform_error``, a malformed time under the strict option, adds members but no facts.
+        """
+        counts = (F.coalesce(count, F.lit(0)).alias(name) for count, name in _REPORTED_COUNTS.items())
+        summary = self.backlog.summary().withColumnRenamed("records", "staged")
+        return self._with_status(summary).select("response_id", "fetched_at", "status", *counts)
+
+    def apply(self, warehouse: Warehouse) -> None:
+        """Log the runs that failed and load the others. Hold the warehouse's lock from planning on."""
+        with step(FAILED_RUNS.name):
+            log_failures(warehouse, self._with_status(self.backlog.refused.withColumn("refused", F.lit(True))))
+        apply_backlog(warehouse, self.backlog)
+
 
-    Returns one row per response, readable while ``scratch`` exists: its ``status``, the records
-    ``fetched``, and the rows that it added to each table. The status is ``loaded``, or names what
-    ended the run: ``fetch_error``, ``bad_payload`` and ``empty`` change nothing, and
-    ``transform_error``, a malformed time under the strict option, adds members but no facts.
-    """
+def plan_runs(warehouse: Warehouse, responses: DataFrame, scratch: Scratch, options: LoadOptions) -> PlannedRuns:
+    """Plan answers of the feed as successive runs, in order of ``fetched_at`` and then ``response_id``."""
     parsed = with_outcome(responses, partial(parse_document, json_keys=options.json_keys))
-    runs = scratch.save(parsed.select(F.struct("fetched_at", "response_id").alias("run"), "outcome", "records")).rows
-    plan = load_backlog(warehouse, runs.select("run", F.inline("records")), "run", scratch, options)
-    status = F.when(F.col("outcome") != OK, F.col("outcome")).when(F.col("refused"), "transform_error")
-    return (
-        runs.drop("records")
-        .join(plan.summary(), "run", "left")
-        .select(
-            "run.response_id",
-            status.otherwise("loaded").alias("status"),
-            *(F.coalesce(count, F.lit(0)).alias(name) for count, name in _REPORTED_COUNTS.items()),
-        )
-    )
+    runs = scratch.save(parsed.withColumn("run", F.struct("fetched_at", "response_id"))).rows
+    return PlannedRuns(runs, plan_backlog(warehouse, runs.select("run", F.inline("records")), "run", scratch, options))
 
 
 def load_feed(
     warehouse: Warehouse, requests: DataFrame, options: LoadOptions = STRICT, transport: Transport = http_get
 ) -> DataFrame:
-    """Fetch every request, load the answers, and return the report of ``load_responses``."""
+    """Fetch every request, load the answers, log those that fail, and return the report of each run."""
     with Scratch(warehouse.spark) as scratch:
         with step("fetch"):
             responses = scratch.save(fetch(requests, transport)).rows
-        return Scratch(warehouse.spark, "load-report").save(load_responses(warehouse, responses, scratch, options)).rows
+        with warehouse.lock():
+            planned = plan_runs(warehouse, responses, scratch, options)
+            planned.apply(warehouse)
+        return Scratch(warehouse.spark, "load-report").save(planned.report().drop("fetched_at")).rows

@@ -1,5 +1,6 @@
 """Loads as jobs over a folder of tables. Each works on its own copy of the warehouse in that folder."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from starloom.operators.facts import loadable_events
 from starloom.operators.joins import balanced_join
 from starloom.plans.backlog import latest_batch, load_backlog
-from starloom.plans.batch import load_batch, load_dimension, load_facts, load_json_folder, load_staged, stage_batch
+from starloom.plans.batch import load_batch, load_dimension, load_facts, load_staged, stage_batch
+from starloom.plans.failures import failed_runs
 from starloom.plans.feed import load_feed
 from starloom.plans.steps import LENIENT, STRICT, LoadError, LoadOptions, MalformedTime, rows_to_quarantine
 from starloom.schema import (
@@ -29,8 +31,10 @@ from starloom.schema import (
 )
 from starloom.session import side_by_side
 from starloom.sources.feed import ingest_feed, replay
+from starloom.sources.landing import read_checked_batches
 from starloom.sources.tables import read_table
-from starloom.storage import Scratch, new_folder
+from starloom.storage import Scratch, StoragePath, new_folder
+from starloom.warehouse import catalog
 from starloom.warehouse.store import Warehouse
 
 
@@ -52,6 +56,14 @@ def run_feed_loads(spark: SparkSession, folder: str) -> DataFrame:
     return load_feed(Warehouse.copy_of(spark, folder), read_table(spark, folder, FEED_RESPONSES), transport=replay)
 
 
+def log_failed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the feed load for every recorded response, and list the failed runs with their causes and lost events."""
+    warehouse = Warehouse.copy_of(spark, folder)
+    load_feed(warehouse, read_table(spark, folder, FEED_RESPONSES), transport=replay)
+    details = ("status", "cause", "bad_value", "lost_events")
+    return failed_runs(warehouse).select("response_id", "fetched_at", "http_status", *details)
+
+
 def load_event_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Load all raw records as one batch, and return the facts that it appended."""
     warehouse = Warehouse.copy_of(spark, folder)
@@ -70,15 +82,31 @@ def initial_load_from_json(spark: SparkSession, folder: str) -> DataFrame:
     landing = new_folder(spark, "landing")
     ingest_feed(read_table(spark, folder, FEED_RESPONSES), landing, replay)
     warehouse = Warehouse.create(spark, new_folder(spark, "warehouse"))
-    load_json_folder(warehouse, landing)
+    load_batch(warehouse, read_checked_batches(spark, landing))
     return warehouse.read(FACTS)
 
 
 def load_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """Catch up on all raw batches, and return the appended facts, each with the batch that loaded it."""
     records = read_table(spark, folder, RAW_EVENTS)
-    plan = load_backlog(Warehouse.copy_of(spark, folder), records, "batch_id", Scratch(spark, "backlog"))
-    return plan.inserts[FACTS].rows
+    with Scratch(spark) as scratch:
+        plan = load_backlog(Warehouse.copy_of(spark, folder), records, "batch_id", scratch)
+        return Scratch(spark, "appended").save(plan.inserts[FACTS].rows).rows
+
+
+def publish_loads_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare a warehouse once, load the raw batches in turn, and report what SQL finds after each of them."""
+    namespace, reports = f"starloom_{uuid.uuid4().hex}", new_folder(spark, "visible")
+    warehouse, records = Warehouse.create(spark, new_folder(spark, "warehouse")), read_table(spark, folder, RAW_EVENTS)
+    catalog.import_tables(warehouse, folder)
+    catalog.declare(warehouse, namespace)
+    StoragePath(spark, reports).make_folder()
+    for (batch,) in records.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
+        load_batch(warehouse, records.where(F.col("batch_id") == batch))
+        seen = catalog.visible_rows(spark, namespace).withColumn("batch_id", F.lit(batch).cast("bigint"))
+        seen.write.mode("append").parquet(reports)
+    schema = "batch_id bigint, table_name string, event_date date, visible_rows bigint, distinct_keys bigint"
+    return spark.read.schema(schema).parquet(reports)
 
 
 def transform_star_schema(spark: SparkSession, folder: str) -> DataFrame:

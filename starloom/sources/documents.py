@@ -1,8 +1,8 @@
 """Strict reading of feed documents, each of which should be one JSON array of event objects.
 
 Spark's JSON parsers cannot check them: they accept text after the array, and ``from_json`` rewrites
-numbers. So documents are decoded by Python's JSON scanner, one Arrow batch at a time, and their
-records are unnested in the JVM.
+numbers. So unchecked documents are decoded by Python's JSON scanner, one Arrow batch at a time, and their
+records are unnested in the JVM. A document that has been checked once and found regular needs no Python again.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import json
 import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,6 +27,21 @@ OK, EMPTY, BAD_PAYLOAD = "ok", "empty", "bad_payload"
 _OBJECT_OR_KEY = re.compile(r'[{"]')
 _COLON = re.compile(r"\s*:\s*")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[\[\]{}]', re.DOTALL)
+_SURROGATE_ESCAPE = re.compile(r"\\(?:\\|ud[89ab]..\\ud[c-f]|(ud[89a-f]))", re.IGNORECASE)
+# In a valid document: everything up to the next number that is not in a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
+# Well within the limits of Spark's JSON parser on nesting, on the length of a key and on that of a string.
+_REGULAR_DEPTH, _REGULAR_KEY, _REGULAR_LENGTH = 500, 10_000, 16 << 20
+
+
+class _Document(NamedTuple):
+    """A decoded body. ``cause`` and ``error`` say why it is a bad payload."""
+
+    outcome: str
+    records: list[dict]
+    cause: str | None = None
+    error: str | None = None
 
 
 class _Number(str):
@@ -49,21 +66,70 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _decode(body: bytes | None) -> tuple[str, list[dict]]:
+_loads = partial(json.loads, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+
+
+def _hollowed(text: str) -> str:
+    """The text with spaces inside the arrays and objects that are values of records, which are checked on the way.
+
+    Each is decoded with its own children emptied, so no depth of nesting needs recursion.
+    """
+    pieces, starts, position = [[]], [], 0
+    for mark in _STRING_OR_BRACKET.finditer(text):
+        if mark[0] in ("[", "{"):
+            pieces[-1].append(text[position : mark.start()])
+            pieces.append([])
+            starts.append(position := mark.start())
+        elif mark[0] in ("]", "}") and starts:
+            value, start = "".join(pieces.pop()) + text[position : mark.end()], starts.pop()
+            position = mark.end()
+            if len(starts) >= 2:
+                _loads(value)
+                value = value[0] + " " * (position - start - 2 if len(starts) == 2 else 0) + value[-1]
+            pieces[-1].append(value)
+    if starts:
+        raise ValueError(f"the bracket at character {starts[-1]} is not closed")
+    return "".join(pieces[0]) + text[position:]
+
+
+def _decode(body: bytes | None) -> _Document:
+    if not (body or b"").strip(b" \t\n\r"):
+        return _Document(BAD_PAYLOAD, [], "no_body", "the answer is blank")
     try:
-        value = json.loads((body or b"").decode(), parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return BAD_PAYLOAD, []
+        try:
+            value = _loads(body.decode())
+        except RecursionError:
+            value = _loads(_hollowed(body.decode()))
+    except ValueError as failure:
+        return _Document(BAD_PAYLOAD, [], "invalid_json", str(failure))
     if value in (None, [], {}):
-        return EMPTY, []
+        return _Document(EMPTY, [])
     if isinstance(value, list) and all(isinstance(element, dict) for element in value):
-        return OK, value
-    return BAD_PAYLOAD, []
-
-
-def _records_as_written(text: str) -> list[dict]:
+        return _Document(OK, value)
+    return _Document(BAD_PAYLOAD, [], "wrong_shape", "the answer is not an array of objects")
+
+
+def _is_regular(text: str, records: list[dict]) -> bool:
+    """Whether Spark reads a valid document as we do: no lone surrogate, no nested field and nothing outsized."""
+    if len(text) > _REGULAR_LENGTH or any(_SURROGATE_ESCAPE.findall(text)):
+        return False
+    nests = text.count("{") + text.count("[") > len(records) + 1
+    if nests and any(isinstance(record.get(name), (list, dict)) for record in records for name in FEED_FIELDS):
+        return False
+    level = records
+    for _ in range(_REGULAR_DEPTH):
+        keys = set().union(*(each for each in level if isinstance(each, dict)))
+        if max(map(len, keys), default=0) > _REGULAR_KEY:
+            return False
+        values = (value for each in level for value in (each.values() if isinstance(each, dict) else each))
+        if not nests or not (level := [value for value in values if isinstance(value, (list, dict))]):
+            return True
+    return False
+
+
+def _records_as_written(source: str) -> list[dict]:
     """The records of a valid document, with booleans, arrays and objects as their source text."""
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+    decoder, text = json.JSONDecoder(parse_int=str, parse_float=str), _hollowed(source)
     records, position = [], 0
     while mark := _OBJECT_OR_KEY.search(text, position):
         if mark[0] == "{":
@@ -74,7 +140,7 @@ def _records_as_written(text: str) -> list[dict]:
         start = _COLON.match(text, position).end()
         value, position = decoder.raw_decode(text, start)
         if value is not None:
-            value = _LONE_SURROGATE.sub("\ufffd", value) if isinstance(value, str) else text[start:position]
+            value = _LONE_SURROGATE.sub("\ufffd", value) if isinstance(value, str) else source[start:position]
         records[-1][key] = value
     return records
 
@@ -91,34 +157,42 @@ def _each_document(body: Column, kind: T.DataType, convert: Callable[[bytes, pa.
 
 
 def inspect_document(body: Column) -> Column:
-    """``outcome`` and the number of ``records`` of a document.
+    """``outcome``, the number of ``records``, and whether a document is ``regular`` enough for ``regular_records``.
 
     The outcome is ``ok`` for a whole, valid array of one or more objects, ``empty`` for ``[]``, ``{}``
     and ``null``, and otherwise ``bad_payload``. Only an ``ok`` document has records.
     """
 
     def convert(document: bytes, arrow_type: pa.DataType) -> pa.Array:
-        outcome, records = _decode(document)
-        return pa.array([(outcome, len(records))], arrow_type)
+        outcome, records, *_ = _decode(document)
+        regular = outcome == OK and _is_regular(document.decode(), records)
+        return pa.array([(outcome, len(records), regular)], arrow_type)
+
+    return _each_document(body, _struct(outcome=T.StringType(), records=T.LongType(), regular=T.BooleanType()), convert)
+
 
-    return _each_document(body, _struct(outcome=T.StringType(), records=T.LongType()), convert)
+def regular_records(body: Column) -> Column:
+    """The records of a regular document, read in the JVM. Numbers are put in quotes first, to keep their text."""
+    quoted = F.regexp_replace(body.cast("string"), _NEXT_NUMBER, '$1"$2"')
+    return F.from_json(quoted, T.ArrayType(FEED_RECORD), {"mode": "FAILFAST"})
 
 
 def parse_document(body: Column, json_keys: Mapping[str, str] | None = None) -> Column:
     """``outcome``, as in ``inspect_document``, and the array of ``records``, each with the feed's fields as text.
 
     Strings are unescaped; other values keep their JSON text. An absent key is null and unknown keys
-    are dropped. ``json_keys`` gives the key of any field that the feed names differently.
+    are dropped. ``json_keys`` gives the key of any field that the feed names differently. A bad payload has
+    a ``cause``, which is ``no_body``, ``invalid_json`` or ``wrong_shape``, and an ``error`` in words.
     """
 
     def convert(document: bytes, arrow_type: pa.DataType) -> pa.Array:
         try:
             return pa.array([_decode(document)], arrow_type)
         except (pa.ArrowTypeError, UnicodeError):
-            return pa.array([(OK, _records_as_written(document.decode()))], arrow_type)
+            return pa.array([_Document(OK, _records_as_written(document.decode()))], arrow_type)
 
     def with_fields(record: T.StructType) -> T.StructType:
-        return _struct(outcome=T.StringType(), records=T.ArrayType(record))
+        return _struct(outcome=T.StringType(), records=T.ArrayType(record), cause=T.StringType(), error=T.StringType())
 
     as_sent = _struct(**{(json_keys or {}).get(name, name): T.StringType() for name in FEED_FIELDS})
     return _each_document(body, with_fields(as_sent), convert).cast(with_fields(FEED_RECORD))
@@ -131,7 +205,7 @@ def key_types(body: Column, expected: Sequence[str] = FEED_FIELDS) -> Column:
     """
 
     def convert(document: bytes, arrow_type: pa.DataType) -> pa.Array:
-        shapes = Counter((tuple(record), tuple(map(type, record.values()))) for record in _decode(document)[1])
+        shapes = Counter((tuple(record), tuple(map(type, record.values()))) for record in _decode(document).records)
         counts = Counter()
         for (keys, kinds), records in shapes.items():
             sent = {key: _JSON_TYPES[kind] for key, kind in zip(keys, kinds)}

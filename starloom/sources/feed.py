@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import http.client
+import socket
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -14,34 +16,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.sources.documents import OK, inspect_document
-from starloom.sources.landing import write_documents
+from starloom.sources.landing import IRREGULAR, write_documents
 from starloom.storage import Scratch
 
 TIMEOUT_SECONDS = 45
 FETCH_ERROR = "fetch_error"
 
 _ANSWER = pa.schema(
-    {"response_id": pa.int64(), "fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "body": pa.binary()}
+    {
+        "response_id": pa.int64(),
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "http_status": pa.int32(),
+        "body": pa.binary(),
+        "cause": pa.string(),
+        "error": pa.string(),
+    }
+)
+RESPONSE = from_arrow_schema(_ANSWER)
+# Why no answer came, by the first kind of exception that fits.
+_CAUSES = (
+    (TimeoutError, "timeout"),
+    (socket.gaierror, "unknown_host"),
+    (OSError, "connection_failed"),
+    ((ValueError, http.client.InvalidURL, str), "invalid_address"),
+    (http.client.HTTPException, "broken_answer"),
 )
 # A task hands its answers on once it holds this much.
 _BUFFER_BYTES = 32 << 20
 
-# Takes a request row and a timeout in seconds; gives ``fetched_at``, ``http_status`` and ``body``.
+# Takes a request row and a timeout in seconds; gives ``fetched_at``, ``http_status`` and ``body``,
+# and after a failure perhaps its ``cause`` and ``error``.
 Transport = Callable[[dict, float], dict]
 
 
+def _ask(address: str, timeout: float) -> dict:
+    try:
+        with urllib.request.urlopen(address, timeout=timeout) as response:
+            return {"http_status": response.status or http.HTTPStatus.OK, "body": response.read()}
+    except urllib.error.HTTPError as refusal:
+        answer = {"http_status": refusal.code, "error": str(refusal)}
+        with refusal, suppress(OSError, http.client.HTTPException):
+            answer["body"] = refusal.read()
+        return answer
+
+
 def http_get(request: dict, timeout: float) -> dict:
     """Ask the request's ``address`` once, with no retry. If no answer comes, status and body are null."""
-    status = body = None
-    asked_at = datetime.now(timezone.utc)
+    unanswered = {"fetched_at": datetime.now(timezone.utc), "http_status": None, "body": None}
     try:
-        with urllib.request.urlopen(request["address"], timeout=timeout) as response:
-            status, body = response.status or http.HTTPStatus.OK, response.read()
-    except urllib.error.HTTPError as refusal:
-        status = refusal.code
-    except (OSError, ValueError, http.client.HTTPException):
-        pass
-    return {"fetched_at": asked_at, "http_status": status, "body": body}
+        return unanswered | _ask(request["address"], timeout)
+    except (OSError, ValueError, http.client.HTTPException) as failure:
+        # A URLError wraps the real exception, or a complaint about the address in words.
+        reason = failure.reason if isinstance(failure, urllib.error.URLError) else failure
+        cause = next(cause for kind, cause in _CAUSES if isinstance(reason, kind))
+        return unanswered | {"cause": cause, "error": repr(reason)}
 
 
 def replay(request: dict, timeout: float) -> dict:
@@ -55,7 +83,7 @@ def feed_requests(spark: SparkSession, addresses: Sequence[str], first_id: int =
 
 
 def fetch(requests: DataFrame, transport: Transport = http_get, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
-    """``response_id, fetched_at, http_status, body`` for every request.
+    """``response_id, fetched_at, http_status, body, cause, error`` for every request.
 
     Every action on the result asks again, and a feed need not answer alike twice: save it before use.
     """
@@ -70,7 +98,7 @@ def fetch(requests: DataFrame, transport: Transport = http_get, timeout: float =
                 answers, held = [], 0
         yield pa.RecordBatch.from_pylist(answers, _ANSWER)
 
-    return requests.mapInArrow(ask, from_arrow_schema(_ANSWER))
+    return requests.mapInArrow(ask, RESPONSE)
 
 
 def was_answered() -> Column:
@@ -79,14 +107,21 @@ def was_answered() -> Column:
 
 
 def with_outcome(responses: DataFrame, read: Callable[[Column], Column] = inspect_document) -> DataFrame:
-    """Add ``outcome`` and ``records`` as ``read`` finds them in each body.
+    """Add ``outcome`` and whatever else ``read`` finds in each body.
 
-    A response with no status or an error status is a ``fetch_error``, and its body is not looked at.
+    A response with no status or an error status is a ``fetch_error`` with a ``cause``, and its body is not looked at.
     """
-    answered = was_answered()
+    answered, status = was_answered(), F.col("http_status")
+    by_status = F.when(status >= 500, "server_error").when(status >= 400, "client_error").otherwise("timeout")
+    unanswered = {
+        "outcome": F.lit(FETCH_ERROR),
+        "cause": F.coalesce("cause", by_status),
+        "error": F.coalesce("error", F.concat(F.lit("HTTP status "), status), F.lit("no answer came")),
+    }
     judged = responses.withColumn("_document", read(F.when(answered, F.col("body"))))
-    outcome = F.when(answered, F.col("_document.outcome")).otherwise(FETCH_ERROR)
-    return judged.withColumns({"outcome": outcome, "records": F.col("_document.records")}).drop("_document")
+    found = {name: F.col("_document")[name] for name in judged.schema["_document"].dataType.names}
+    found |= {name: F.when(~answered, value).otherwise(found.get(name)) for name, value in unanswered.items()}
+    return judged.withColumns(found).drop("_document")
 
 
 def landed_name(response_id: Column) -> Column:
@@ -109,5 +144,6 @@ def ingest_feed(
     with Scratch(spark) as scratch:
         judged = scratch.save(with_outcome(fetch(requests, transport, timeout))).rows
         good = judged.where(F.col("outcome") == OK)
-        write_documents(good.withColumn("file", landed_name(F.col("response_id"))), landing)
+        file = F.concat_ws("/", F.when(~F.col("regular"), IRREGULAR), landed_name(F.col("response_id")))
+        write_documents(good.withColumn("file", file), landing)
         return Scratch(spark, "fetch-report").save(judged.select("response_id", "outcome", "records")).rows

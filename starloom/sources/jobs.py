@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.schema import FEED_FIELDS, FEED_RESPONSES
 from starloom.sources.documents import BAD_PAYLOAD
 from starloom.sources.feed import ingest_feed, landed_response_id, replay
-from starloom.sources.landing import read_json_batches
+from starloom.sources.landing import read_checked_batches
 from starloom.sources.tables import read_table
 from starloom.storage import new_folder
 
@@ -26,5 +26,5 @@ def ingest_json_batches(spark: SparkSession, folder: str) -> DataFrame:
     report = ingest_feed(read_table(spark, folder, FEED_RESPONSES), landing, replay)
     if refused := report.where(F.col("outcome") == BAD_PAYLOAD).count():
         log.warning("refused %d malformed documents", refused)
-    records = read_json_batches(spark, landing)
+    records = read_checked_batches(spark, landing)
     return records.select(landed_response_id(F.col("file")).alias("response_id"), *FEED_FIELDS)

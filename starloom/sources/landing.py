@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from starloom.operators.sizing import input_bytes, task_bytes
 from starloom.session import cores, default_settings, listing_settings
-from starloom.sources.documents import BAD_PAYLOAD, parse_document
+from starloom.sources.documents import BAD_PAYLOAD, parse_document, regular_records
 from starloom.sources.tables import ANY_FILE_AGE
 from starloom.storage import StoragePath
 
+# Where checked documents land that only Python reads exactly.
+IRREGULAR = "irregular"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -51,6 +53,15 @@ def read_json_batches(spark: SparkSession, folder: str, json_keys: Mapping[str,
     return parsed.select("file", F.inline(records))
 
 
+def read_checked_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for a folder that ``ingest_feed`` has filled. Its regular files, nearly all, are read in the JVM."""
+    regular = read_documents(spark, folder).where(~F.col("file").startswith(f"{IRREGULAR}/"))
+    # Keeping empty arrays, of which there are none, stops the optimizer from parsing twice to filter them out.
+    records = regular.select("file", F.inline_outer(regular_records(F.col("body"))))
+    others = StoragePath(spark, folder) / IRREGULAR
+    return records.union(read_json_batches(spark, others.uri)) if others.exists() else records
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":

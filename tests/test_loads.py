@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.plans import jobs
 from starloom.plans.backlog import load_backlog
 from starloom.plans.batch import load_batch, load_json_folder, load_staged
+from starloom.plans.failures import failed_runs
 from starloom.plans.feed import load_feed
 from starloom.plans.steps import LENIENT, STRICT, LoadError, LoadOptions
 from starloom.schema import (
@@ -17,17 +18,18 @@ from starloom.schema import (
     DIM_CONTENT,
     DIM_LOCATION,
     FACTS,
+    FEED_RESPONSES,
     LOADED_TABLES,
     QUARANTINE,
     RAW_EVENTS,
     STAGING,
 )
-from starloom.sources.feed import feed_requests
+from starloom.sources.feed import feed_requests, replay
 from starloom.sources.tables import read_table
-from starloom.storage import Scratch
+from starloom.storage import Scratch, shared_folder
 from starloom.warehouse.store import Warehouse
 from tests import awkward
-from tests.support import assert_same_rows, frame, tuples, write_tables
+from tests.support import assert_same_rows, at, frame, tuples, write_tables
 
 UNIQUE = LoadOptions(unique_keys=True)
 FIELDS = ("id", "event", "banner_id", "user_guid", "ip", "city", "url", "sentiment", "issue_date")
@@ -141,7 +143,8 @@ def test_a_backlog_equals_its_batches_loaded_one_by_one(spark, tmp_path, options
     tables = awkward.tables(seed=2)
     malformed = awkward.MALFORMED_TIMES
     sound = [row for row in tables[RAW_EVENTS] if row["batch_id"] == 2 or row["issue_date"] not in malformed]
-    folder = write_tables(tmp_path, tables | {RAW_EVENTS: sound})
+    served_again = [{"batch_id": batch, "user_guid": "u9", "issue_date": "noon"} for batch in (-1, 2, 2, 10)]
+    folder = write_tables(tmp_path, tables | {RAW_EVENTS: sound + served_again})
     raw = read_table(spark, folder, RAW_EVENTS)
     one_by_one, at_once = Warehouse.copy_of(spark, folder), Warehouse.copy_of(spark, folder)
     expected = []
@@ -154,7 +157,7 @@ def test_a_backlog_equals_its_batches_loaded_one_by_one(spark, tmp_path, options
 
     with Scratch(spark) as scratch:
         assert_same_rows(load_backlog(at_once, raw, "batch_id", scratch, options).summary(), expected)
-    for table in (STAGING, *LOADED_TABLES):
+    for table in (STAGING, *LOADED_TABLES, QUARANTINE):
         assert_same_rows(at_once.read(table), one_by_one.read(table))
 
 
@@ -185,6 +188,34 @@ def test_each_feed_answer_is_a_run_with_a_status_of_its_own(spark, warehouse, tm
     assert sizes(warehouse) == [2, 5, 3, 4, 2, 10]
 
 
+def test_failed_runs_are_logged_once_with_their_answers_and_what_they_lost(spark, warehouse):
+    malformed = [{"issue_date": "never"}, {"id": 1, "issue_date": " noon"}]
+    refused = json.dumps([*malformed, {"id": "2.0"}, {"id": 2}, {"id": 3}])
+    answers = [(None, None), (503, "[]"), (200, " \n"), (200, "[1]"), (200, "[{"), (200, refused), (200, '[{"id": 3}]')]
+    rows = [dict(zip(FEED_RESPONSES.columns, (n, at(n), *answer))) for n, answer in enumerate(answers)]
+    for _ in range(2):
+        load_feed(warehouse, frame(spark, FEED_RESPONSES, rows), transport=replay)
+    logged = failed_runs(warehouse)
+    assert tuples(logged.select("response_id", "stage", "cause", "body", "bad_value", "lost_events")) == [
+        (0, "fetch", "timeout", None, None, None),
+        (1, "fetch", "server_error", b"[]", None, None),
+        (2, "parse", "no_body", b" \n", None, None),
+        (3, "parse", "wrong_shape", b"[1]", None, None),
+        (4, "parse", "invalid_json", b"[{", None, None),
+        (5, "load facts", "bad_timestamp", refused.encode(), " noon", 2),
+    ]
+    assert logged.where("error IS NULL").isEmpty()
+
+
+def test_a_backlog_job_keeps_only_the_table_that_its_result_reads(spark, tmp_path):
+    def tables():
+        return set(shared_folder(spark).matching("*/table-*"))
+
+    before = tables()
+    jobs.load_batches_in_order(spark, write_tables(tmp_path, awkward.tables()))
+    assert len(tables() - before) == 1
+
+
 def test_a_malformed_file_fails_its_batch_and_changes_nothing(spark, warehouse, tmp_path):
     load_batch(warehouse, records(spark, SECOND))
     before = sizes(warehouse)

@@ -1,6 +1,8 @@
 """Documents, landing folders and the feed. The broken JSON here is made up for the tests."""
 
 import io
+import json
+import socket
 import urllib.error
 import urllib.request
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.schema import FEED_FIELDS
 from starloom.sources import feed, landing
 from starloom.sources.documents import inspect_document, key_types, parse_document
-from tests.support import dicts, tuples
+from tests.support import assert_same_rows, dicts, tuples
 
 
 def decode(spark, function, *bodies):
@@ -30,7 +32,8 @@ def test_only_whole_standard_arrays_of_objects_are_ok(spark):
     bad += ["[{},]", "[{'id':1}]", '[{"id":NaN}]', '[{"id":01}]', '[{"id":"\t"}]', "\ufeff[{}]", b'[{"id":"\xff"}]']
     bad += ["[" * 200_000]
     expected = [("ok", 1), ("ok", 2)] + [("empty", 0)] * len(empty) + [("bad_payload", 0)] * len(bad)
-    assert [tuple(found.values()) for found in decode(spark, inspect_document, *good, *empty, *bad)] == expected
+    inspected = decode(spark, inspect_document, *good, *empty, *bad)
+    assert [(found["outcome"], found["records"]) for found in inspected] == expected
     parsed = decode(spark, parse_document, *good, *empty, *bad)
     assert [(found["outcome"], len(found["records"])) for found in parsed] == expected
 
@@ -48,6 +51,32 @@ def test_values_keep_the_text_they_were_written_in(spark):
     ]
 
 
+def test_no_depth_of_nesting_spoils_a_document_or_hides_a_fault(spark):
+    deep = '[{"k": ' * 30_000 + '"]}"' + "}]" * 30_000
+    valid = f'[{{"id": 1, "x": {deep}}}, {{"city": {deep}}}]'
+    broken = valid.replace('"]}"', "01")
+    parsed, refused = decode(spark, parse_document, valid, broken)
+    assert list(map(filled, parsed["records"])) == [{"id": "1"}, {"city": deep}]
+    assert (refused["outcome"], refused["cause"]) == ("bad_payload", "invalid_json")
+    assert decode(spark, inspect_document, valid) == [{"outcome": "ok", "records": 2, "regular": False}]
+
+
+def test_checked_files_read_the_same_in_the_jvm_as_in_python(spark, tmp_path):
+    regular = [
+        r'[{"id": 1.50, "amount": -0, "sentiment": -1E+3, "url": "\"7\\", "event": false, "ip": "x", "ip": null}, {}]',
+        r'[{"\u0069d": 12, "ID": 1, "x": {"id": [1, 2e2]}, "city": "\ud83d\ude00 é \u0000", "url": "\\ud800"}]',
+        json.dumps([{"id": 10**2000, "entities": "\n" * 50_000}, *[{"url": "a"}] * 20_000], indent=1),
+    ]
+    irregular = [r'[{"city": {"a" : 1.0}}]', r'[{"url": "\\ud83d\ude00"}]', f'[{{"x": {"[" * 1500}{"]" * 1500}}}]']
+    irregular += [json.dumps([{"k" * 60_000: 1}])]
+    rows = [(number, 200, body) for number, body in enumerate(regular + irregular)]
+    responses = spark.createDataFrame(rows, "response_id long, http_status int, body string")
+    feed.ingest_feed(responses, str(tmp_path), feed.replay)
+    assert len(list(tmp_path.glob("*.json"))) == len(regular)
+    checked, strict = (read(spark, str(tmp_path)) for read in (landing.read_checked_batches, landing.read_json_batches))
+    assert_same_rows(checked.drop("file"), strict.drop("file"))
+
+
 def test_a_field_can_come_from_a_key_of_another_name(spark):
     body = '[{"visitor": "u1", "user_guid": "ignored", "id": 7}]'
     (parsed,) = decode(spark, lambda column: parse_document(column, {"user_guid": "visitor"}), body)
@@ -98,15 +127,18 @@ def test_moves_can_be_repeated_but_never_replace_a_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("failure", "status"),
+    ("failure", "status", "body", "cause"),
     [
-        (TimeoutError(), None),
-        (ValueError("unknown url type"), None),
-        (urllib.error.URLError("no such host"), None),
-        (urllib.error.HTTPError("https://feed.example", 503, "busy", {}, io.BytesIO()), 503),
+        (TimeoutError(), None, None, "timeout"),
+        (urllib.error.URLError(TimeoutError()), None, None, "timeout"),
+        (ValueError("unknown url type"), None, None, "invalid_address"),
+        (urllib.error.URLError("no host given"), None, None, "invalid_address"),
+        (urllib.error.URLError(socket.gaierror(-2, "no such host")), None, None, "unknown_host"),
+        (ConnectionResetError(), None, None, "connection_failed"),
+        (urllib.error.HTTPError("https://feed.example", 503, "busy", {}, io.BytesIO(b"later")), 503, b"later", None),
     ],
 )
-def test_an_address_is_asked_once_with_the_timeout(monkeypatch, failure, status):
+def test_an_address_is_asked_once_with_the_timeout(monkeypatch, failure, status, body, cause):
     calls = []
 
     def refuse(address, timeout):
@@ -115,7 +147,7 @@ def test_an_address_is_asked_once_with_the_timeout(monkeypatch, failure, status)
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     answer = feed.http_get({"address": "https://feed.example"}, feed.TIMEOUT_SECONDS)
-    assert (answer["http_status"], answer["body"]) == (status, None)
+    assert (answer["http_status"], answer["body"], answer.get("cause")) == (status, body, cause) and answer["error"]
     assert calls == [("https://feed.example", 45)]
 
 
