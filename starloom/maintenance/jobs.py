@@ -1,28 +1,37 @@
 """Repairs and derived tables as jobs over a folder of tables.
 
 Each leaves that folder as it is and writes to ``target``, by default a new path in the shared folder.
+Those without a target rehearse, on a copy, what the command line does to a warehouse in place.
 """
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.maintenance import repairs
+from starloom.maintenance.compaction import compact_days, day_files
+from starloom.maintenance.corrections import correct_facts, with_actions
 from starloom.maintenance.export import wide_events
 from starloom.maintenance.history import member_history
 from starloom.maintenance.recovery import recover_quarantined
+from starloom.maintenance.retention import PERSONAL_DIMENSIONS, expire_before
 from starloom.maintenance.summary import refresh_summary
-from starloom.operators.calendar import with_time_key
 from starloom.operators.cleaning import clean_events
 from starloom.operators.joins import absent_from
+from starloom.plans.backlog import plan_backlog
 from starloom.plans.batch import load_staged
+from starloom.plans.steps import LENIENT
 from starloom.schema import (
     CONTENT,
     DAILY_SUMMARY,
     DIM_BANNER,
     DIM_CONTENT,
     DIM_TIME,
+    EVENT_DATE,
     FACTS,
     LOADED_TABLES,
     LOCATION,
@@ -34,9 +43,22 @@ from starloom.schema import (
 from starloom.session import side_by_side
 from starloom.sources.tables import read_parquet, read_table
 from starloom.storage import Scratch, StoragePath, new_folder, save
+from starloom.warehouse.catalog import import_tables
 from starloom.warehouse.layout import on_days, write_by_day, write_table
 from starloom.warehouse.store import Warehouse
 
+FIRST_DAY_KEPT = date(2025, 6, 1)
+
+
+def _full_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
+    """A new warehouse with its own copy of some tables, for a job that rewrites them."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.append(DIM_TIME, read_table(spark, folder, DIM_TIME))
+    for table in tables:
+        warehouse.path(table).make_folder()
+    import_tables(warehouse, folder, tables)
+    return warehouse
+
 
 def _publish(annotated: DataFrame, target: str, table: Table) -> DataFrame:
     """Write a table from rows that also note what changed, and return those rows without computing them again."""
@@ -52,8 +74,10 @@ def _write_history(spark: SparkSession, folder: str, dimension: Dimension, targe
 
 def repair_duplicate_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write a fact table with one row per event."""
-    repaired = repairs.deduplicate_facts(read_table(spark, folder, FACTS))
-    return _publish(repaired, target or new_folder(spark, "repaired"), FACTS)
+    target, facts = target or new_folder(spark, "repaired"), read_table(spark, folder, FACTS)
+    repeated = Scratch(spark, "repeated").save(repairs.repeated_events(facts)).rows
+    write_table(repairs.deduplicate_facts(facts, repeated), target, FACTS)
+    return read_table(spark, target, FACTS).join(repeated, "event_id", "left").fillna(0, "removed_rows")
 
 
 def repair_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -73,16 +97,16 @@ def repair_dimensions(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def backfill_time_keys(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write a calendar that covers every fact, and facts that all point into it. Returns each day and what it gained.
+    """Write a calendar that covers every fact, and facts with their missing keys. Returns each day and what it gained.
 
     Facts keep a null ``time_sk`` for good if the calendar lacked their day when they were loaded.
     """
     target, facts = target or new_folder(spark, "backfilled"), read_table(spark, folder, FACTS)
     write_table(repairs.complete_calendar(read_table(spark, folder, DIM_TIME), facts), target, DIM_TIME)
     calendar = read_table(spark, target, DIM_TIME)
-    keyed = with_time_key(facts.withColumnRenamed("time_sk", "old_time_sk"), calendar)
+    keyed = repairs.fill_time_keys(facts, calendar)
     write_table(keyed, target, FACTS)
-    gains = keyed.where(~F.equal_null("time_sk", "old_time_sk")).groupBy("time_sk").count()
+    gains = keyed.where("backfilled").groupBy("time_sk").count()
     return calendar.join(gains, "time_sk", "left").fillna(0, "count").withColumnRenamed("count", "backfilled_rows")
 
 
@@ -138,3 +162,47 @@ def export_wide_events(spark: SparkSession, folder: str, target: str | None = No
     wide = wide_events({table: read_table(spark, folder, table) for table in (DIM_TIME, *LOADED_TABLES)})
     write_by_day(wide, target)
     return read_parquet(spark, target, wide.schema).select(*wide.columns)
+
+
+def compact_fact_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the facts, append each raw batch's, compact the days with several writes, and describe every day."""
+    warehouse = _full_copy(spark, folder, FACTS)
+    with Scratch(spark) as scratch:
+        records = read_table(spark, folder, RAW_EVENTS)
+        backlog = plan_backlog(Warehouse.copy_of(spark, folder), records, "batch_id", scratch)
+        appended = backlog.inserts[FACTS].rows
+        for (batch,) in appended.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
+            warehouse.append(FACTS, appended.where(F.col("batch_id") == batch))
+    before = Scratch(spark, "days").save(day_files(warehouse).withColumnRenamed("files", "files_before")).rows
+    compacted = on_days(compact_days(warehouse)).alias("compacted")
+
+    after = day_files(warehouse).select(EVENT_DATE, F.col("files").alias("files_after"))
+    counts = F.count("*").alias("fact_rows"), F.count_distinct("event_id").alias("events")
+    parts = (before, after, warehouse.facts_by_day().groupBy(EVENT_DATE).agg(*counts))
+    # Structs are equal even where their fields are null, as the day of undated facts is.
+    keyed = (part.withColumn("day", F.struct(EVENT_DATE)).drop(EVENT_DATE) for part in parts)
+    days = reduce(lambda one, other: one.join(other, "day"), keyed).select("day.*", "*")
+    return days.select(EVENT_DATE, "writes", compacted, "fact_rows", "events", "files_before", "files_after")
+
+
+def apply_event_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the facts, correct them by the raw records, and return them with what happened to each."""
+    warehouse = _full_copy(spark, folder, FACTS)
+    changed = correct_facts(warehouse, LENIENT.clean(read_table(spark, folder, RAW_EVENTS), ["batch_id"]), "batch_id")
+    return with_actions(warehouse.read(FACTS), changed)
+
+
+def expire_old_events(spark: SparkSession, folder: str, first_day: date = FIRST_DAY_KEPT) -> DataFrame:
+    """Expire the facts before a day, and the users and addresses left without any. Counts each key's rows."""
+    tables = (FACTS, *(dimension.table for dimension in PERSONAL_DIMENSIONS))
+    warehouse = _full_copy(spark, folder, *tables)
+    expire_before(warehouse, first_day)
+
+    def compare(table: Table) -> DataFrame:
+        labels = F.lit(table.name).alias("table_name"), F.col(table.columns[0]).alias("key_value")
+        given = read_table(spark, folder, table).select(*labels, F.lit(False).alias("kept"))
+        both, kept = given.union(warehouse.read(table).select(*labels, F.lit(True))), F.count_if("kept")
+        removed = F.count_if(~F.col("kept")) - kept
+        return both.groupBy("table_name", "key_value").agg(removed.alias("removed_rows"), kept.alias("kept_rows"))
+
+    return reduce(DataFrame.union, map(compare, tables))

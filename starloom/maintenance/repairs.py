@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import utc_day
-from starloom.operators.calendar import describe_days
+from starloom.operators.calendar import describe_days, with_time_key
 from starloom.operators.dimensions import staged_members
 from starloom.operators.joins import balanced_join
 from starloom.operators.keys import key_parts, surrogate_key
@@ -18,9 +18,16 @@ from starloom.operators.picking import least_row
 from starloom.schema import BANNER, Dimension
 
 
-def deduplicate_facts(facts: DataFrame) -> DataFrame:
-    """One row per event id, its earliest, with the number of ``removed_rows``."""
-    return least_row(facts, ["event_id"], ["event_timestamp"], others_as="removed_rows")
+def repeated_events(facts: DataFrame) -> DataFrame:
+    """``event_id, removed_rows``: the ids that have several rows, and how many too many."""
+    return facts.groupBy("event_id").agg((F.count("*") - 1).alias("removed_rows")).where("removed_rows > 0")
+
+
+def deduplicate_facts(facts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row per event id, its earliest. Only the few rows of the ``repeated_events`` are ranked."""
+    marked = balanced_join(facts, repeated, ["event_id"], "left")
+    single, several = (marked.where(test("removed_rows")).drop("removed_rows") for test in (F.isnull, F.isnotnull))
+    return single.unionByName(least_row(several, ["event_id"], ["event_timestamp"]))
 
 
 def deduplicate_members(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -35,6 +42,13 @@ def complete_calendar(calendar: DataFrame, facts: DataFrame) -> DataFrame:
     return calendar.unionByName(days.join(calendar, "time_sk", "left_anti"))
 
 
+def fill_time_keys(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Give a ``time_sk`` to the dated facts that lack one, marking them as ``backfilled``. Stored keys never change."""
+    keyed = with_time_key(facts.withColumnRenamed("time_sk", "stored"), calendar)
+    filled = {"backfilled": F.isnull("stored") & F.isnotnull("time_sk"), "time_sk": F.coalesce("stored", "time_sk")}
+    return keyed.withColumns(filled).drop("stored")
+
+
 def banner_key_mapping(banners: DataFrame) -> DataFrame:
     """``old_banner_sk``, name, size and ``new_banner_sk`` of every banner.
 

@@ -1,15 +1,25 @@
 """What repairs write, and that a second repair finds nothing to do."""
 
+from datetime import date
+from itertools import pairwise
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.maintenance import jobs, repairs
+from starloom.maintenance.compaction import compact_days
+from starloom.maintenance.corrections import correct_facts
+from starloom.maintenance.retention import expire_before
 from starloom.maintenance.summary import refresh_summary, summarize
 from starloom.operators.dimensions import new_members
-from starloom.schema import BANNER, CONTENT, DAILY_SUMMARY, DIM_BANNER, DIM_CONTENT, FACTS, STAGING
+from starloom.plans.batch import load_staged
+from starloom.portable_sql import statement
+from starloom.schema import BANNER, CONTENT, DAILY_SUMMARY, DIM_BANNER, DIM_CONTENT, DIM_USER, FACTS, STAGING
 from starloom.sources.tables import read_table
+from starloom.warehouse import catalog
 from tests import awkward
-from tests.support import assert_same_rows, at, facts, frame, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, facts, frame, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +69,66 @@ def test_a_refresh_replaces_only_the_days_that_got_facts(spark, warehouse, tmp_p
     refresh_summary(warehouse, late.days)
     assert [day for day, names in files().items() if names == before[day]] == ["2025-07-02"]
     assert tuples(warehouse.read(DAILY_SUMMARY)) == tuples(summarize(warehouse.facts_by_day()))
+
+
+def fact_files(tmp_path):
+    days = (tmp_path / "warehouse" / "fact_events.parquet").glob("event_date=*")
+    return {day.name.split("=")[1]: set(day.glob("*.parquet")) for day in days}
+
+
+def test_a_backfill_changes_no_stored_key(spark, tmp_path):
+    stored = [(at(), 20240229), (None, 20250701), (None, None), (at(days=3650), None)]
+    rows = [{"event_id": n, "event_timestamp": moment, "time_sk": key} for n, (moment, key) in enumerate(stored)]
+    days = jobs.backfill_time_keys(spark, write_tables(tmp_path / "given", {FACTS: rows}), str(tmp_path / "filled"))
+    written = read_table(spark, str(tmp_path / "filled"), FACTS).select("event_id", "time_sk")
+    assert tuples(written) == [(0, 20240229), (1, 20250701), (2, None), (3, 20350629)]
+    assert tuples(days.where("backfilled_rows > 0").select("time_sk", "backfilled_rows")) == [(20350629, 1)]
+
+
+def test_compaction_clusters_the_days_with_several_writes_and_touches_no_other(spark, warehouse, tmp_path):
+    for start in range(3):
+        rows = ({"event_timestamp": at() if n % 2 else None, "user_sk": n} for n in range(start, 900, 3))
+        warehouse.append(FACTS, facts(spark, *rows))
+    warehouse.append(FACTS, facts(spark, {"event_timestamp": at(days=1)}))
+    stored, before = tuples(warehouse.read(FACTS)), fact_files(tmp_path)
+
+    size = sum(path.stat().st_size for paths in before.values() for path in paths)
+    assert compact_days(warehouse, file_bytes=size // 4) == {date(2025, 7, 1), None}
+    after = fact_files(tmp_path)
+    assert tuples(warehouse.read(FACTS)) == stored and after["2025-07-02"] == before["2025-07-02"]
+    files = sorted(pq.read_table(path, columns=["user_sk"])["user_sk"].to_pylist() for path in after["2025-07-01"])
+    assert 1 < len(files) < len(before["2025-07-01"])
+    assert all(earlier <= later for earlier, later in pairwise(sum(files, [])))
+    assert compact_days(warehouse) == set() and fact_files(tmp_path) == after
+
+
+def test_the_compaction_report_matches_its_sql(spark, folder, as_if_large):
+    report = jobs.compact_fact_days(spark, folder)
+    assert_matches_sql(spark, folder, report.drop("files_before", "files_after"), statement("writes_per_fact_day"))
+    assert report.where("files_after <> if(compacted, 1, files_before)").isEmpty()
+
+
+def test_a_correction_rewrites_only_the_days_that_a_row_leaves_or_reaches(spark, warehouse, tmp_path):
+    catalog.declare(warehouse, "corrected")
+    warehouse.append(FACTS, facts(spark, {"event_timestamp": at(), "user_sk": 5}, {"event_timestamp": at(days=1)}))
+    before = fact_files(tmp_path)
+    times = {1: "2025-07-09 00:00:00", 2: "malformed", 3: None}
+    staged = frame(spark, STAGING, [{"id": number, "issue_date": time} for number, time in times.items()])
+    assert tuples(correct_facts(warehouse, staged).select("event_id", "action")) == [(1, "moved")]
+    after = fact_files(tmp_path)
+    assert set(after) == {"2025-07-02", "2025-07-09"} and after["2025-07-02"] == before["2025-07-02"]
+    visible = spark.table("corrected.fact_events").select("event_id", "time_sk", "user_sk")
+    assert tuples(visible) == [(1, 20250709, 5), (2, None, None)]
+    assert correct_facts(warehouse, staged).isEmpty() and fact_files(tmp_path) == after
+
+
+def test_expired_events_leave_the_table_and_never_come_back(spark, warehouse, tmp_path):
+    times = ["2025-05-31 23:59:59", "2025-06-01 00:00:00", None]
+    rows = [{"id": n, "user_guid": f"u{n}", "issue_date": time} for n, time in enumerate(times)]
+    staged = frame(spark, STAGING, rows)
+    load_staged(warehouse, staged)
+    expected = {day: files for day, files in fact_files(tmp_path).items() if day != "2025-05-31"}
+    assert [expire_before(warehouse, date(2025, 6, 1)) for _ in range(2)] == [[date(2025, 5, 31)], []]
+    assert fact_files(tmp_path) == expected
+    assert tuples(warehouse.read(DIM_USER).select("user_id")) == [("u1",), ("u2",)]
+    assert load_staged(warehouse, staged).written["fact_events"] == 0
