@@ -13,8 +13,8 @@ from starloom.functions.times import slot_start, time_slot
 from starloom.operators.dimensions import with_attributes
 from starloom.schema import CONTENT
 from starloom.storage import StoragePath
-from starloom.streaming.runner import start, start_batches, without_repeats
-from starloom.streaming.sinks import DayTable
+from starloom.streaming.runner import start, start_batches
+from starloom.streaming.sinks import DayTable, SeenRows
 
 _HOUR = timedelta(hours=1)
 _QUARTER_HOUR = timedelta(minutes=15)
@@ -30,12 +30,13 @@ def track_banner_hours(facts: DataFrame, target: str, every: str | None = None)
     """Keep totals per UTC hour and banner. Identical facts count once, and a late one corrects its own hour."""
     table = banner_hours(facts.sparkSession, target)
     hour_start = slot_start(time_slot(F.col("event_timestamp"), _HOUR), _HOUR).alias("hour_start")
-    hours = (
-        without_repeats(facts.where(F.isnotnull("event_timestamp")))
-        .groupBy(hour_start, "banner_sk")
-        .agg(events(), impressions(), clicks(), dwell_seconds())
-    )
-    return start_batches(hours, table.upsert, table.folder / "_checkpoint", every, "update")
+    seen = SeenRows(table.folder / "_seen", facts.schema)
+
+    def count(arrived: DataFrame, number: int) -> None:
+        hours = seen.add(arrived, number).groupBy(hour_start, "banner_sk")
+        table.add(hours.agg(events(), impressions(), clicks(), dwell_seconds()), number)
+
+    return start_batches(facts.where(F.isnotnull("event_timestamp")), count, table.folder / "_checkpoint", every)
 
 
 def category_windows(spark: SparkSession, target: str) -> DayTable:

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.measures import is_event
-from starloom.functions.times import micros, micros_between, time_slot
+from starloom.functions.times import micros, micros_between, shifted, time_slot, utc_day
 from starloom.operators.facts import exclude_loaded
+from starloom.operators.joins import with_salt
+from starloom.operators.skew import profile_of
 from starloom.reports.journeys import ATTRIBUTION_WINDOW
+from starloom.schema import EVENT_DATE
 from starloom.storage import StoragePath
-from starloom.streaming.runner import start, start_batches, without_repeats
-from starloom.streaming.sinks import BatchLog
+from starloom.streaming.runner import start_batches, without_repeats
+from starloom.streaming.sinks import FIRST_SEEN, BatchLog, SeenRows
+from starloom.warehouse.layout import distinct_days
 
 _VIEWER = ["user_sk", "banner_sk"]
 
@@ -36,29 +40,54 @@ def pass_on_new_events(staged: DataFrame, facts: DataFrame, target: str, every:
     return start_batches(without_repeats(events, ["id"]), append, output.folder / "_checkpoint", every)
 
 
-def click_matches(spark: SparkSession, target: str) -> DataFrame:
-    """The output of ``match_clicks`` so far."""
+def click_matches(spark: SparkSession, target: str) -> BatchLog:
+    """The output of ``match_clicks``."""
     sides = (f"{side}_id bigint, {side}_timestamp timestamp" for side in ("click", "impression"))
-    return spark.read.schema(", ".join(["user_sk bigint, banner_sk bigint", *sides])).parquet(target)
+    return BatchLog(StoragePath(spark, target), ", ".join(["user_sk bigint, banner_sk bigint", *sides]))
 
 
-def _sightings(facts: DataFrame, event: str) -> DataFrame:
+def _side(sightings: DataFrame, event: str) -> DataFrame:
     names = {"event_id": f"{event}_id", "event_timestamp": f"{event}_timestamp"}
-    return without_repeats(facts.where(is_event(event)).select(*_VIEWER, *names).dropna()).withColumnsRenamed(names)
+    return sightings.where(is_event(event)).select(*_VIEWER, *names).withColumnsRenamed(names)
+
+
+def matching_pairs(with_clicks: DataFrame, with_impressions: DataFrame, window: timedelta) -> DataFrame:
+    """Each click in one set of facts with the impressions of its user and banner in another, up to ``window`` before.
+
+    The join is on a time slot as well, and a click looks in its own and the one before. Where one slot is still
+    crowded with clicks, they are divided by id and the impressions repeated; and the same the other way round.
+    """
+    keys, click_slot = [*_VIEWER, "slot"], time_slot(F.col("click_timestamp"), window)
+    clicks = _side(with_clicks, "click").withColumn("slot", F.explode(F.array(click_slot, click_slot - 1)))
+    shown = _side(with_impressions, "impression").withColumn("slot", time_slot(F.col("impression_timestamp"), window))
+    crowded_clicks, crowded_shown = profile_of(clicks, keys), profile_of(shown, keys)
+    clicks, shown = with_salt(clicks, shown, crowded_clicks, "click_salt", F.xxhash64(*clicks.columns))
+    shown, clicks = with_salt(shown, clicks, crowded_shown, "shown_salt", F.xxhash64(*shown.columns))
+    in_time = micros_between(F.col("impression_timestamp"), F.col("click_timestamp")).between(0, micros(window))
+    salts = ["click_salt", "shown_salt"]
+    return clicks.join(shown, [*keys, *salts]).where(in_time).drop("slot", *salts)
 
 
 def match_clicks(
     facts: DataFrame, target: str, window: timedelta = ATTRIBUTION_WINDOW, every: str | None = None
 ) -> StreamingQuery:
-    """Append each click with every impression of its user and banner within ``window`` before it, in any arrival order.
+    """Append each of the ``matching_pairs`` once, when its second half arrives, however late that is.
 
-    The streams are joined on a time slot as well, and a click looks in its own and the one before.
-    That spreads a busy user's state over many tasks and keeps a click from reading all their history.
+    A micro-batch reads only the days that lie within ``window`` of its arrivals.
     """
-    click_slot = time_slot(F.col("click_timestamp"), window)
-    clicks = _sightings(facts, "click").withColumn("slot", F.explode(F.array(click_slot, click_slot - 1)))
-    impressions = _sightings(facts, "impression").withColumn("slot", time_slot(F.col("impression_timestamp"), window))
-    in_time = micros_between(F.col("impression_timestamp"), F.col("click_timestamp")).between(0, micros(window))
-    matches = clicks.join(impressions, [*_VIEWER, "slot"]).where(in_time).drop("slot")
-    checkpoint = StoragePath(facts.sparkSession, target) / "_checkpoint"
-    return start(matches.writeStream.format("parquet").option("path", target), checkpoint, every)
+    output = click_matches(facts.sparkSession, target)
+    columns = [*_VIEWER, "event_name", "event_id", "event_timestamp"]
+    sightings = facts.where(is_event("click", "impression")).select(*columns)
+    seen = SeenRows(output.folder / "_seen", sightings.schema)
+    reach = F.sequence(*(utc_day(shifted(F.col("event_timestamp"), length)) for length in (-window, window)))
+
+    def new_pairs(arrived: DataFrame, number: int) -> DataFrame:
+        new = seen.add(arrived, number)
+        nearby = seen.read(distinct_days(new.select(F.explode(reach).alias(EVENT_DATE))))
+        earlier = nearby.where(F.col(FIRST_SEEN) < number)
+        return matching_pairs(new, nearby, window).union(matching_pairs(earlier, new, window))
+
+    def append(arrived: DataFrame, number: int) -> None:
+        output.record(number, lambda: new_pairs(arrived, number))
+
+    return start_batches(sightings.dropna(), append, output.folder / "_checkpoint", every)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.backlog import apply_backlog, plan_backlog
 from starloom.plans.steps import LENIENT, LoadOptions
-from starloom.schema import FEED_RECORD, LOADED_TABLES
+from starloom.schema import DIMENSIONS, FACTS, FEED_RECORD, LOADED_TABLES
 from starloom.sources.documents import BAD_PAYLOAD, parse_document
 from starloom.sources.landing import move_documents, read_documents, stream_documents
 from starloom.storage import Scratch, StoragePath
@@ -42,30 +42,90 @@ def unreadable_files(spark: SparkSession, checkpoint: str) -> BatchLog:
     return BatchLog(StoragePath(spark, checkpoint) / "unreadable", "file string")
 
 
+def table_sizes(spark: SparkSession, checkpoint: str, moment: str) -> BatchLog:
+    """The ``total_rows`` counted in each table ``before`` or ``after`` a load, with the load's last ``batch``."""
+    schema = "table_name string, total_rows bigint, batch string"
+    return BatchLog(StoragePath(spark, checkpoint) / f"sizes-{moment}", schema)
+
+
+def _put_away(files: DataFrame, landing: str, archive: str, rejected: str) -> None:
+    unreadable = F.col("outcome") == BAD_PAYLOAD
+    move_documents(files.where(~unreadable), landing, archive)
+    move_documents(files.where(unreadable), landing, rejected)
+
+
 def load_landed_batches(
-    warehouse: Warehouse, landing: str, checkpoint: str, options: LoadOptions = LENIENT, every: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    checkpoint: str,
+    options: LoadOptions = LENIENT,
+    every: str | None = None,
+    archive: str | None = None,
+    rejected: str | None = None,
 ) -> StreamingQuery:
     """Load the warehouse whenever a batch lands.
 
     A batch is a JSON file directly in ``landing``, or a folder of such files that is moved there
     when it is complete. Batches that are waiting together count in the order of their names, so
     the result does not depend on how far behind the stream is.
+
+    With ``archive`` and ``rejected``, two folders on the landing folder's file system, a file moves to the first
+    once all its facts are stored, or to the second if it is unreadable. A restart finishes loads and moves.
     """
+    if (archive is None) != (rejected is None):
+        raise ValueError("moving files needs both an archive and a folder for rejected ones")
     spark = warehouse.spark
+    for folder in filter(None, (archive, rejected)):
+        StoragePath(spark, folder).make_folder()
+    before, after = (table_sizes(spark, checkpoint, moment) for moment in ("before", "after"))
 
     def load(files: DataFrame, number: int) -> None:
         unreadable = files.where(F.col("outcome") == BAD_PAYLOAD).select("file")
         if example := unreadable.first():
             log.warning("passing over unreadable files, among them %s", example.file)
             unreadable_files(spark, checkpoint).record(number, lambda: unreadable)
-        records = files.select(F.substring_index("file", "/", 1).alias("batch"), F.inline("records"))
+        batch = F.substring_index("file", "/", 1).alias("batch")
+        last_batch = F.lit(files.agg(F.max(batch)).first()[0]).cast("string")
         with warehouse.lock(), Scratch(spark) as scratch:
-            plan = plan_backlog(warehouse, records, "batch", scratch, options)
-            # Journalled before anything is written: a second attempt plans only what the first left undone.
+            # Both are noted before anything is written: a second attempt plans only what the first left undone.
+            before.record(number, lambda: warehouse.sizes().withColumn("batch", last_batch))
+            plan = plan_backlog(warehouse, files.select(batch, F.inline("records")), "batch", scratch, options)
             load_journal(spark, checkpoint).record(number, plan.summary)
             apply_backlog(warehouse, plan)
+            after.record(number, lambda: warehouse.sizes().withColumn("batch", last_batch))
+
+    def handle(files: DataFrame, number: int) -> None:
+        if not after.has(number):
+            load(files, number)
+        if archive:
+            _put_away(files, landing, archive, rejected)
+
+    files = _parsed_files(spark, landing, options.json_keys, ignoreMissingFiles=archive is not None)
+    return start_batches(files, handle, StoragePath(spark, checkpoint), every)
 
-    return start_batches(_parsed_files(spark, landing, options.json_keys), load, StoragePath(spark, checkpoint), every)
+
+def stored_per_load(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``batch, table_name, inserted, total_rows``: by how much each load made each table grow, over all attempts."""
+    before, after = (table_sizes(spark, checkpoint, moment).read() for moment in ("before", "after"))
+    sizes = after.join(before.withColumnRenamed("total_rows", "earlier"), ["batch", "table_name"])
+    return sizes.select("batch", "table_name", (F.col("total_rows") - F.col("earlier")).alias("inserted"), "total_rows")
+
+
+def moved_files(spark: SparkSession, archive: str, rejected: str) -> DataFrame:
+    """Every ``file`` that has been put away, the ``folder`` where it lies, and its ``size_bytes``."""
+    archived, refused = (
+        read_documents(spark, path).select("file", F.lit(name).alias("folder"), "size_bytes")
+        for name, path in ((_ARCHIVE, archive), (_REJECTED, rejected))
+    )
+    return archived.union(refused)
+
+
+def loaded_files(spark: SparkSession, checkpoint: str, archive: str, rejected: str) -> DataFrame:
+    """The ``moved_files``, each with its ``records``, ``new_members`` and ``new_facts`` if it was a whole batch."""
+    members = sum(F.col(dimension.name) for dimension in DIMENSIONS)
+    journal = load_journal(spark, checkpoint).read().select("batch", "records", members, FACTS.name)
+    counts = journal.toDF("file", "records", "new_members", "new_facts")
+    return moved_files(spark, archive, rejected).join(counts, "file", "left").fillna(0)
 
 
 def archived_records(spark: SparkSession, target: str) -> BatchLog:
@@ -88,9 +148,7 @@ def archive_files(
 
     def archive(files: DataFrame, number: int) -> None:
         archived_records(spark, target).record(number, lambda: files.select("file", F.inline("records")))
-        unreadable = F.col("outcome") == BAD_PAYLOAD
-        move_documents(files.where(~unreadable), landing, (folder / _ARCHIVE).uri)
-        move_documents(files.where(unreadable), landing, (folder / _REJECTED).uri)
+        _put_away(files, landing, (folder / _ARCHIVE).uri, (folder / _REJECTED).uri)
 
     # A batch that is run again lists files which its first attempt has moved.
     files = _parsed_files(spark, landing, json_keys, ignoreMissingFiles=True)
@@ -99,10 +157,6 @@ def archive_files(
 
 def archive_inventory(spark: SparkSession, target: str) -> DataFrame:
     """Every moved ``file``: the ``folder`` where it lies, the ``records`` stored from it, and its ``size_bytes``."""
-    archive, rejected = (
-        read_documents(spark, (StoragePath(spark, target) / name).uri).withColumn("folder", F.lit(name))
-        for name in (_ARCHIVE, _REJECTED)
-    )
-    counts = archived_records(spark, target).read().groupBy("file").count()
-    files = archive.unionByName(rejected).join(counts, "file", "left")
+    moved = moved_files(spark, *((StoragePath(spark, target) / name).uri for name in (_ARCHIVE, _REJECTED)))
+    files = moved.join(archived_records(spark, target).read().groupBy("file").count(), "file", "left")
     return files.select("file", "folder", F.coalesce("count", F.lit(0)).alias("records"), "size_bytes")

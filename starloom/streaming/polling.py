@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.plans.feed import RUN_REPORT, load_responses
+from starloom.operators.timeline import with_running_total
+from starloom.plans.feed import RUN_REPORT, PlannedRuns, plan_runs
 from starloom.plans.steps import STRICT, LoadOptions
-from starloom.sources.feed import Transport, feed_requests, fetch, http_get
+from starloom.schema import FACTS
+from starloom.sources.feed import RESPONSE, Transport, feed_requests, fetch, http_get
 from starloom.storage import Scratch, StoragePath
 from starloom.streaming.runner import start
 from starloom.streaming.sinks import BatchLog
@@ -23,13 +26,12 @@ def same_addresses(spark: SparkSession, addresses: Sequence[str]) -> Callable[[i
 
 def polled_responses(spark: SparkSession, checkpoint: str) -> BatchLog:
     """Everything that the feed has answered."""
-    schema = "response_id bigint, fetched_at timestamp, http_status int, body binary"
-    return BatchLog(StoragePath(spark, checkpoint) / "responses", schema)
+    return BatchLog(StoragePath(spark, checkpoint) / "responses", RESPONSE.toDDL())
 
 
 def poll_reports(spark: SparkSession, checkpoint: str) -> BatchLog:
-    """The status and counts of every answer that has been loaded."""
-    return BatchLog(StoragePath(spark, checkpoint) / "reports", RUN_REPORT)
+    """The status and counts of every answer that has been loaded, with the ``total_facts`` stored after it."""
+    return BatchLog(StoragePath(spark, checkpoint) / "reports", f"{RUN_REPORT}, total_facts bigint")
 
 
 def poll_feed(
@@ -47,11 +49,20 @@ def poll_feed(
     """
     spark = warehouse.spark
     responses, reports = polled_responses(spark, checkpoint), poll_reports(spark, checkpoint)
+    plans = BatchLog(StoragePath(spark, checkpoint) / "plans", reports.schema)
+
+    def report(planned: PlannedRuns, scratch: Scratch) -> DataFrame:
+        counted = with_running_total(planned.report(), ["fetched_at", "response_id"], "new_facts", "added", scratch)
+        return counted.withColumn("total_facts", F.col("added") + warehouse.read(FACTS).count())
 
     def run(tick: DataFrame, poll: int) -> None:
         responses.record(poll, lambda: fetch(requests(poll), transport))
-        with Scratch(spark) as scratch:
-            reports.record(poll, lambda: load_responses(warehouse, responses.read(poll), scratch, options))
+        with warehouse.lock(), Scratch(spark) as scratch:
+            planned = plan_runs(warehouse, responses.read(poll), scratch, options)
+            # Kept from before anything is written: a second attempt plans only what the first left undone.
+            plans.record(poll, lambda: report(planned, scratch))
+            planned.apply(warehouse)
+        reports.record(poll, lambda: plans.read(poll))
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start(ticks.writeStream.foreachBatch(run), StoragePath(spark, checkpoint), every)

@@ -1,89 +1,60 @@
 """User sessions kept current by a stream of facts.
 
 Spark's session windows need a watermark, which would drop late events, or else emit every session
-at every trigger. Here a micro-batch logs only its changes: the sessions it opens or extends, and
-the ones that those supersede.
+at every trigger. Here the table holds each UTC day's sessions, so a micro-batch reads and rewrites only
+the days of its arrivals, however long a session lasts. Those that cross midnight are joined on reading.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
-from itertools import groupby
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.times import micros, micros_between, time_slot
+from starloom.functions.times import shifted, utc_day
 from starloom.operators.timeline import number_sessions, slot_spans
 from starloom.reports.journeys import SESSION_GAP
+from starloom.schema import EVENT_DATE
 from starloom.storage import StoragePath
-from starloom.streaming.runner import start_batches, without_repeats
-from starloom.streaming.sinks import BatchLog
-
-_SESSION = ["user_sk", "session_start", "session_end", "events"]
-_DAY = timedelta(days=1)
-# Arrivals that are scattered over more runs of days than this are covered by one range instead.
-_MOST_RANGES = 64
-
-
-def _change_log(spark: SparkSession, target: str) -> BatchLog:
-    schema = "user_sk bigint, session_start timestamp, session_end timestamp, events bigint, change bigint"
-    return BatchLog(StoragePath(spark, target), schema)
-
-
-def _net(changes: DataFrame) -> DataFrame:
-    """Cancel the rows that open a session (change 1) against those that supersede it (change -1)."""
-    return changes.groupBy(*_SESSION).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
-
-
-def _around_days_of(arrived: DataFrame, gap: timedelta) -> Column:
-    """Whether a session comes within ``gap`` of a day with arrivals. Parquet statistics skip the rest of the log."""
-    days = arrived.agg(F.sort_array(F.collect_set(time_slot(F.col("event_timestamp"), _DAY)))).first()[0]
-    runs = [[day for _, day in run] for _, run in groupby(enumerate(days), key=lambda pair: pair[1] - pair[0])]
-    overlaps = (
-        (F.col("session_end") >= F.timestamp_micros(F.lit(run[0] * micros(_DAY) - micros(gap))))
-        & (F.col("session_start") < F.timestamp_micros(F.lit((run[-1] + 1) * micros(_DAY) + micros(gap))))
-        for run in (runs if len(runs) <= _MOST_RANGES else [days])
-    )
-    return reduce(or_, overlaps, F.lit(False))
-
-
-def _changes(arrived: DataFrame, logged: DataFrame, gap: timedelta) -> DataFrame:
-    moment = F.col("event_timestamp")
-    reach = arrived.groupBy("user_sk").agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
-    distance = F.greatest(
-        micros_between(F.col("session_end"), F.col("first")), micros_between(F.col("last"), F.col("session_start"))
-    )
-    nearby = _net(logged.join(reach, "user_sk").where(distance <= micros(gap))).select(*_SESSION)
-    merged = (
-        number_sessions(slot_spans(arrived, "user_sk", gap).select(*_SESSION).unionByName(nearby), "user_sk", gap)
-        .groupBy("user_sk", "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("events").alias("events"),
-        )
-    )
-    return _net(merged.select(*_SESSION, F.lit(1).alias("change")).unionByName(nearby.withColumn("change", F.lit(-1))))
-
-
-def current_sessions(spark: SparkSession, target: str) -> DataFrame:
+from starloom.streaming.runner import start_batches
+from starloom.streaming.sinks import DayTable, SeenRows
+
+_SPAN = ["session_start", "session_end", "events"]
+
+
+def _daily_sessions(spark: SparkSession, target: str) -> DayTable:
+    schema = "user_sk bigint, session_start timestamp, session_end timestamp, events bigint"
+    return DayTable(StoragePath(spark, target), schema, ["session_start", "user_sk"])
+
+
+def _merged(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    sessions = number_sessions(spans, key, gap).groupBy(key, "session_no")
+    extents = sessions.agg(F.min("session_start"), F.max("session_end"), F.sum("events"))
+    return extents.drop("session_no").toDF(key, *_SPAN)
+
+
+def current_sessions(spark: SparkSession, target: str, gap: timedelta = SESSION_GAP) -> DataFrame:
     """``user_sk, session_start, session_end, events`` of all sessions so far, open ones included."""
-    return _net(_change_log(spark, target).read()).select(*_SESSION)
+    daily = _daily_sessions(spark, target).read()
+    near_midnight = utc_day(shifted(F.col("session_start"), -gap)) != utc_day(shifted(F.col("session_end"), gap))
+    return daily.where(~near_midnight).unionByName(_merged(daily.where(near_midnight), "user_sk", gap))
 
 
 def track_sessions(
     facts: DataFrame, target: str, gap: timedelta = SESSION_GAP, every: str | None = None
 ) -> StreamingQuery:
     """Keep the sessions under ``target`` current. Identical facts count once, and a late one may join two sessions."""
-    log = _change_log(facts.sparkSession, target)
-    dated = without_repeats(facts.where(F.isnotnull("user_sk") & F.isnotnull("event_timestamp")))
+    table = _daily_sessions(facts.sparkSession, target)
+    seen, visit = SeenRows(table.folder / "_seen", facts.schema), F.struct("user_sk", EVENT_DATE)
+
+    def extend(stored: DataFrame, spans: DataFrame) -> DataFrame:
+        return _merged(stored.unionByName(spans).withColumn("visit", visit), "visit", gap).select("visit.*", *_SPAN)
 
     def update(arrived: DataFrame, number: int) -> None:
-        logged = log.read().where(_around_days_of(arrived, gap))
-        log.record(number, lambda: _changes(arrived, logged, gap).sortWithinPartitions("session_start"))
+        spans = slot_spans(seen.add(arrived, number).withColumn("visit", visit), "visit", gap)
+        table.merge(spans.select("visit.user_sk", *_SPAN), number, extend)
 
-    return start_batches(dated.select("user_sk", "event_timestamp"), update, log.folder / "_checkpoint", every)
+    dated = facts.where(F.isnotnull("user_sk") & F.isnotnull("event_timestamp"))
+    return start_batches(dated, update, table.folder / "_checkpoint", every)

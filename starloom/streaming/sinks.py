@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.times import utc_day
 from starloom.schema import EVENT_DATE
 from starloom.session import PARQUET_SETTINGS, default_settings, listing_settings
+from starloom.sources.tables import read_parquet
 from starloom.storage import OwnPath, StoragePath, no_rows
-from starloom.warehouse.layout import on_days, write_by_day
+from starloom.warehouse.layout import day_folder, distinct_days, write_by_day
 
 _COMPLETE = "/_SUCCESS"
+FIRST_SEEN = "first_seen"
+
+
+def _read_days(folder: StoragePath, schema: StructType | str, days: Collection[date | None]) -> DataFrame:
+    """Some days of a table that is stored by day. The others are not even listed."""
+    spark = folder.spark
+    paths = [path.uri for day in days if (path := folder / day_folder(day)).exists()]
+    with default_settings(spark, listing_settings(spark)):
+        reader = spark.read.schema(schema).option("basePath", folder.uri)
+        return reader.parquet(*paths) if paths else no_rows(spark, schema)
 
 
 class BatchLog:
@@ -24,14 +37,17 @@ class BatchLog:
         self.schema = schema
 
     def _entries(self, number: int | None) -> list[str]:
-        markers = self.folder.matching(f"batch-{'*' if number is None else number}-*{_COMPLETE}")
+        markers = self.folder.matching(f"batch-{'*' if number is None else number}/*{_COMPLETE}")
         return [marker.removesuffix(_COMPLETE) for marker in markers]
 
+    def has(self, number: int) -> bool:
+        return bool(self._entries(number))
+
     def record(self, number: int, rows: Callable[[], DataFrame]) -> OwnPath | None:
         """Write ``rows()`` as a batch's entry and return its path, unless the batch has an entry already."""
-        if self._entries(number):
+        if self.has(number):
             return None
-        entry = self.folder.new_child(f"batch-{number}")
+        entry = (self.folder / f"batch-{number}").new_child("attempt")
         with default_settings(self.folder.spark, PARQUET_SETTINGS):
             rows().write.parquet(entry.uri)
         return entry
@@ -43,6 +59,32 @@ class BatchLog:
             return spark.read.schema(self.schema).parquet(*entries) if entries else no_rows(spark, self.schema)
 
 
+class SeenRows:
+    """The distinct rows that a stream has delivered, stored by the UTC day of ``event_timestamp``.
+
+    Identical rows share a day, so a micro-batch is compared with the days that it touches and with no others.
+    """
+
+    def __init__(self, folder: StoragePath, schema: StructType):
+        self.folder = folder
+        self._columns = schema.names
+        self._schema = StructType(list(schema)).add(EVENT_DATE, "date").add(FIRST_SEEN, "long")
+
+    def read(self, days: Collection[date | None]) -> DataFrame:
+        """The rows of some days, with ``event_date`` and the number of the batch in which they were ``first_seen``."""
+        return _read_days(self.folder, self._schema, days)
+
+    def add(self, arrived: DataFrame, number: int) -> DataFrame:
+        """Store and return the distinct rows of a batch that no earlier batch had."""
+        dated = arrived.withColumn(EVENT_DATE, utc_day(F.col("event_timestamp")))
+        days = distinct_days(dated)
+        earlier = self.read(days).where(F.col(FIRST_SEEN) < number)
+        both = dated.withColumn(FIRST_SEEN, F.lit(number)).unionByName(earlier)
+        firsts = both.groupBy(*self._columns, EVENT_DATE).agg(F.min(FIRST_SEEN).alias(FIRST_SEEN))
+        write_by_day(firsts.where(F.col(FIRST_SEEN) == number), self.folder.uri, mode="overwrite", within=[FIRST_SEEN])
+        return self.read(days).where(F.col(FIRST_SEEN) == number)
+
+
 class DayTable:
     """A plain Parquet table by the UTC day of its first key, of which a micro-batch rewrites only the days it changes.
 
@@ -57,21 +99,17 @@ class DayTable:
         self._pending = BatchLog(folder / "_pending", f"{schema}, {EVENT_DATE} date")
         self._last_entry: OwnPath | None = None
 
-    def _by_day(self) -> DataFrame:
-        spark = self.folder.spark
-        if not self.folder.matching(f"{EVENT_DATE}=*"):
-            return no_rows(spark, self._pending.schema)
-        with default_settings(spark, listing_settings(spark)):
-            return spark.read.schema(self._pending.schema).parquet(self.folder.uri)
-
     def read(self) -> DataFrame:
-        return self._by_day().drop(EVENT_DATE)
+        if not self.folder.exists():
+            return no_rows(self.folder.spark, self.schema)
+        return read_parquet(self.folder.spark, self.folder.uri, self._pending.schema).drop(EVENT_DATE)
+
+    def merge(self, changes: DataFrame, number: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the days of ``changes`` by ``combine(stored, changes)``, whose frames have ``event_date``."""
 
-    def _merge(self, changes: DataFrame, number: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         def merged() -> DataFrame:
             dated = changes.withColumn(EVENT_DATE, utc_day(F.col(self.keys[0])))
-            days = dated.agg(F.collect_set(EVENT_DATE)).first()[0]
-            return combine(self._by_day().where(on_days(days)), dated)
+            return combine(_read_days(self.folder, self._pending.schema, distinct_days(dated)), dated)
 
         # A new batch starts only once the one before is committed, so that one's entry is spent.
         if self._last_entry:
@@ -79,15 +117,6 @@ class DayTable:
         self._last_entry = self._pending.record(number, merged)
         write_by_day(self._pending.read(number), self.folder.uri, self.keys, "overwrite")
 
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Store ``rows`` in place of those with the same keys."""
-
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_keys = [stored[key].eqNullSafe(new[key]) for key in self.keys]
-            return stored.join(new, same_keys, "left_anti").unionByName(new)
-
-        self._merge(rows, number, replace)
-
     def add(self, counts: DataFrame, number: int) -> None:
         """Add ``counts`` to the stored ones with the same keys."""
 
@@ -95,4 +124,4 @@ class DayTable:
             sums = (F.sum(name).alias(name) for name in counts.columns if name not in self.keys)
             return stored.unionByName(new).groupBy(EVENT_DATE, *self.keys).agg(*sums)
 
-        self._merge(counts, number, total)
+        self.merge(counts, number, total)

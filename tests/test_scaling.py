@@ -6,14 +6,18 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import joins, skew
 from starloom.operators.facts import exclude_loaded, stored_ids
 from starloom.operators.joins import balanced_join, hot_keys
-from starloom.operators.timeline import trailing_counts
+from starloom.operators.picking import numbered_copies
+from starloom.operators.timeline import trailing_counts, with_running_total
 from starloom.portable_sql import statement
 from starloom.registry import all_jobs
 from starloom.schema import FACTS, RAW_EVENTS, STAGING
 from starloom.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, at, settings, write_tables
+from starloom.storage import Scratch
+from starloom.streaming.events import matching_pairs
+from tests.support import assert_matches_sql, assert_same_rows, at, facts, settings, write_tables
 
 JOBS = all_jobs()
 ITERATIVE = ("rank_pages_by_journeys", "link_users_by_address")
@@ -59,15 +63,15 @@ def test_top_pages_are_cut_before_the_shuffle(spark, folder):
 
 
 def test_a_small_batch_searches_a_long_history_by_id_range_and_broadcast(spark, data_dir):
-    facts = read_table(spark, str(data_dir / "sf0.1"), FACTS)
+    history = read_table(spark, str(data_dir / "sf0.1"), FACTS)
     staged = read_table(spark, str(data_dir / "sf0.01"), STAGING)
     limits = {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
     with settings(spark, limits):
-        new = exclude_loaded(staged, facts)
+        new = exclude_loaded(staged, history)
         (history_scan,) = [line for line in plan_of(new).splitlines() if "FileScan parquet [event_id" in line]
         assert "ReadSchema: struct<event_id:bigint>" in history_scan and "GreaterThanOrEqual(event_id" in history_scan
         assert "SortMergeJoin" not in plan_of(new)
-    assert_same_rows(new, exclude_loaded(staged, facts))
+    assert_same_rows(new, exclude_loaded(staged, history))
 
 
 def test_stray_ids_do_not_drag_the_whole_history_into_the_search(spark):
@@ -77,6 +81,78 @@ def test_stray_ids_do_not_drag_the_whole_history_into_the_search(spark):
     assert exclude_loaded(staged, history).count() == 101
 
 
+def rows_shuffled_from(plan, column):
+    """The most rows that one shuffle of a finished query wrote, among those above a scan of ``column``."""
+    children = (plan.children().apply(i) for i in range(plan.children().size()))
+    below = max((rows_shuffled_from(child, column) for child in children), default=0)
+    if plan.nodeName() == "Exchange" and f"FileScan parquet [{column}" in plan.toString():
+        return max(below, plan.metrics().apply("shuffleRecordsWritten").value())
+    return below
+
+
+def test_the_history_that_is_shuffled_follows_the_batch(spark, data_dir, as_if_large):
+    history, staged = (read_table(spark, str(data_dir / "sf0.1"), table) for table in (FACTS, STAGING))
+    repeated = history.join(staged, history.event_id == staged.id, "left_semi").count()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        new = exclude_loaded(staged, history).select("id")
+        kept = new.collect()
+        assert 0 < rows_shuffled_from(new._jdf.queryExecution().executedPlan(), "event_id") < repeated + 1500
+    unknown = staged.where("id IS NOT NULL").join(history, history.event_id == staged.id, "left_anti")
+    assert_same_rows(kept, unknown.select("id"))
+
+
+@pytest.mark.parametrize("staged_rows", [1400, 5000])
+def test_a_filter_that_is_full_or_given_up_changes_no_row(spark, as_if_large, monkeypatch, staged_rows):
+    monkeypatch.setattr(joins, "_MOST_FILTER_ROWS", 1)
+    new = joins.absent_from(spark.range(staged_rows), spark.range(0, 20_000, 2), ["id"])
+    assert ("Broadcast" in plan_of(new)) == (staged_rows == 1400)
+    assert_same_rows(new, spark.range(1, staged_rows, 2))
+
+
+@pytest.mark.parametrize("name", ["load_event_batch", "load_batches_in_order", "run_feed_loads"])
+def test_a_load_measures_its_keys_in_one_pass(spark, data_dir, as_if_large, monkeypatch, name):
+    passes, measure = [], skew._measure
+    monkeypatch.setattr(skew, "_measure", lambda rows, keys: passes.append(keys) or measure(rows, keys))
+    JOBS[name](spark, str(data_dir / "sf0.001"))
+    assert len(passes) == 1
+
+
+def test_salts_follow_the_size_of_a_key_however_small_its_share(spark, as_if_large):
+    key = F.expr("CASE WHEN id < 64000 THEN -1 WHEN id < 64150 THEN -2 ELSE id END")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        hot = skew.profile_of(spark.range(200_000).select(key.alias("key")), ["key"]).hot()
+    assert sorted(hot.values()) == [4, 2000]
+
+
+def test_a_frequent_key_that_fits_a_task_is_not_salted(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "120k"}):
+        assert hot_keys(skewed, ["key"]) == []
+
+
+@pytest.mark.parametrize("crowd, single", [("click", "impression"), ("impression", "click")])
+def test_the_matches_of_one_crowded_slot_are_made_by_many_tasks(spark, as_if_large, crowd, single):
+    stuck = {"user_sk": 1, "banner_sk": 1, "event_timestamp": at()}
+    rows = facts(spark, stuck | {"event_name": single}, *[stuck | {"event_name": crowd}] * 2000)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        per_task = matching_pairs(rows, rows, timedelta(minutes=30)).groupBy(F.spark_partition_id()).count()
+        largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert total == 2000 and largest < 500
+
+
+def test_running_totals_and_copies_carry_over_tasks(spark, as_if_large):
+    with Scratch(spark) as scratch:
+        totals = with_running_total(spark.range(1000), ["id"], "id", "total", scratch)
+        assert_same_rows(totals, [(n, n * (n + 1) // 2) for n in range(1000)])
+    copies = numbered_copies(spark.createDataFrame([(0,), (1,), (200_000,)], "times bigint"), "times")
+    counts = copies.groupBy("times").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
+    assert_same_rows(counts, [(1, 1, 1, 0), (200_000, 200_000, 200_000, 199_999)])
+
+
+def test_checked_files_are_read_without_python(spark, folder):
+    plan = plan_of(JOBS["ingest_json_batches"](spark, folder))
+    assert not re.search("Python|Arrow", plan) and plan.count("from_json") == 1
+
+
 def test_small_inputs_are_not_searched_for_hot_keys(skewed):
     assert hot_keys(skewed, ["key"]) == []
 

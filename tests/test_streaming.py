@@ -126,9 +126,71 @@ def test_a_landing_stream_that_is_stopped_anywhere_loses_and_doubles_nothing(spa
         ("02.json", 2, 1, 0, 1),
         ("03.json", 2, 1, 0, 1),
     ]
+    grown = landing.stored_per_load(spark, checkpoint).where("table_name IN ('dim_user', 'fact_events')")
+    assert [row[2:] for row in tuples(grown)] == [(3, 3), (3, 3), (2, 5), (2, 5)]
     assert tuples(landing.unreadable_files(spark, checkpoint).read()) == [("04.json",)]
 
 
+def test_the_growth_of_a_load_is_counted_in_the_tables_and_not_taken_from_its_plan(spark, warehouse, tmp_path):
+    class Doubling(Warehouse):
+        def append(self, table, rows):
+            return super().append(table, rows.union(rows) if table is FACTS else rows)
+
+    land(tmp_path / "landing", "01.json", 1, 2)
+    landing.load_landed_batches(Doubling(spark, warehouse.location), str(tmp_path / "landing"), str(tmp_path / "state"))
+    grown = landing.stored_per_load(spark, str(tmp_path / "state")).where("table_name = 'fact_events'")
+    assert tuples(grown) == [("01.json", "fact_events", 4, 4)]
+
+
+def test_a_file_is_archived_only_after_its_facts_are_stored(spark, warehouse, tmp_path, monkeypatch):
+    inbox, checkpoint, archive, rejected = (str(tmp_path / name) for name in ("in", "state", "archive", "rejected"))
+    land(tmp_path / "in", "01.json", 1, 2)
+    land(tmp_path / "in", "02.json", 2, 3)
+    (tmp_path / "in" / "03.json").write_text("[{")
+    move = landing.move_documents
+
+    def run(target):
+        landing.load_landed_batches(target, inbox, checkpoint, archive=archive, rejected=rejected)
+
+    def move_one_and_fail(files, source, destination):
+        move(files.where("file = '02.json'"), source, destination)
+        raise OSError("power cut")
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        run(stopping_at(warehouse, FACTS))
+    assert len(list((tmp_path / "in").iterdir())) == 3
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+        patched.setattr(landing, "move_documents", move_one_and_fail)
+        run(warehouse)
+    run(warehouse)
+    assert not list((tmp_path / "in").iterdir())
+    assert tuples(warehouse.read(FACTS).select("event_id")) == [(1,), (2,), (3,)]
+    assert tuples(warehouse.read(STAGING).select("id")) == [(2,), (3,)]
+    assert tuples(landing.loaded_files(spark, checkpoint, archive, rejected).drop("size_bytes")) == [
+        ("01.json", "archive", 2, 3, 2),
+        ("02.json", "archive", 2, 1, 1),
+        ("03.json", "rejected", 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_banner_hourly, jobs.stream_user_sessions, jobs.stream_click_matches])
+def test_a_trigger_reads_only_the_days_it_touches_and_keeps_no_other_state(spark, warehouse, tmp_path, job):
+    def run_after(day):
+        viewer = {"user_sk": 1, "banner_sk": 1, "event_timestamp": at(600, days=day)}
+        warehouse.append(FACTS, facts(spark, viewer | {"event_name": "impression"}, viewer | {"event_name": "click"}))
+        return job(spark, warehouse.location, str(tmp_path / "output"))
+
+    run_after(0)
+    stored = {path: path.read_bytes() for path in (tmp_path / "output").rglob("*.parquet")}
+    for path, content in stored.items():
+        # Corrupt on purpose: opening anything from the first day would fail the stream.
+        path.write_bytes(bytes(len(content)))
+    result = run_after(1)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert result.count() == 2 and not (tmp_path / "output" / "_checkpoint" / "stream" / "state").exists()
+
+
 def test_archiving_finishes_pending_moves_after_a_restart(spark, tmp_path, monkeypatch):
     folder, target = tmp_path / "landing", tmp_path / "target"
     repeated = '[{"id": 1}, {"id": 1}]'
@@ -170,7 +232,8 @@ def test_an_interrupted_poll_resumes_from_its_logged_answers(spark, warehouse, t
         polling.poll_feed(warehouse, requests, checkpoint, every=None)
     assert tuples(warehouse.read(FACTS).select("event_id")) == [(1,), (2,), (3,)]
     reports = polling.poll_reports(spark, checkpoint).read()
-    assert tuples(reports.select("response_id", "new_facts"))[:2] == [(1, 2), (2, 1)]
+    counts = tuples(reports.select("response_id", "new_users", "new_facts", "total_facts"))
+    assert counts[:2] == [(1, 2, 2, 2), (2, 1, 1, 3)]
 
 
 def test_polling_carries_on_after_a_failed_fetch(spark, warehouse, tmp_path):
