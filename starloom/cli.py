@@ -13,14 +13,19 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from starloom.maintenance.compaction import FILE_BYTES, compact_days
+from starloom.maintenance.corrections import correct_facts
 from starloom.maintenance.recovery import recover_quarantined
+from starloom.maintenance.retention import expire_before
 from starloom.plans.batch import load_json_folder, load_staged
+from starloom.plans.failures import failed_runs
 from starloom.plans.feed import load_feed
 from starloom.plans.steps import LoadError, LoadOptions
 from starloom.registry import all_jobs
 from starloom.schema import FEED_FIELDS
 from starloom.session import build_session
 from starloom.sources.feed import feed_requests
+from starloom.sources.landing import read_json_batches
 from starloom.streaming.landing import archive_files, load_landed_batches
 from starloom.streaming.polling import poll_feed, same_addresses
 from starloom.warehouse import catalog
@@ -30,6 +35,7 @@ _SHOWN_ROWS = 50
 _JOB_PARAMETERS = {
     "target": (str, "where a repair, model or stream keeps what it writes"),
     "held_out_from": (date.fromisoformat, "the first day that a model does not learn from"),
+    "first_day": (date.fromisoformat, "the first day that a retention period keeps"),
     "start": (datetime.fromisoformat, "start of a time range, such as 2025-07-07T12:00+00:00"),
     "end": (datetime.fromisoformat, "end of a time range, not included"),
 }
@@ -78,9 +84,9 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the batches that land in a folder."""
-    warehouse = Warehouse(spark, args.warehouse)
-    load_landed_batches(warehouse, args.landing, args.checkpoint, _options(args), args.every).awaitTermination()
+    """Load the batches that land in a folder, and perhaps move their files away afterwards."""
+    warehouse, moves = Warehouse(spark, args.warehouse), args.move_to or ()
+    load_landed_batches(warehouse, args.landing, args.checkpoint, _options(args), args.every, *moves).awaitTermination()
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,6 +94,30 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     archive_files(spark, args.landing, args.target, dict(args.json_key), args.every).awaitTermination()
 
 
+def _failures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the latest feed runs that failed, and why."""
+    runs = failed_runs(Warehouse(spark, args.warehouse)).drop("body", "event_ids")
+    runs.orderBy(F.desc("fetched_at")).show(_SHOWN_ROWS, truncate=False)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite days of the fact table as few, clustered files; by default all that several loads have written to."""
+    days = compact_days(Warehouse(spark, args.warehouse), args.days or None, args.file_bytes)
+    print(json.dumps(sorted(map(str, days))))
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct stored facts by the records in a folder of JSON files."""
+    staged = LoadOptions().clean(read_json_batches(spark, args.folder, dict(args.json_key)))
+    changed = correct_facts(Warehouse(spark, args.warehouse), staged)
+    print(json.dumps(dict(changed.groupBy("action").count().collect())))
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take out the facts before a day, and the users and addresses that are left without any."""
+    print(json.dumps(expire_before(Warehouse(spark, args.warehouse), args.first_day), default=str))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a warehouse or another folder of tables."""
     job = all_jobs()[args.job]
@@ -137,7 +167,13 @@ def _parser() -> argparse.ArgumentParser:
         )
         each.add_argument("--unique-keys", action="store_true", help="add one row per new member and event")
         each.add_argument("--delimited-keys", action="store_true", help="give new banners keys that cannot collide")
-    for each in (*loads, archive):
+    command(_failures, "warehouse")
+    command(_expire, "warehouse").add_argument("first_day", type=date.fromisoformat, help="the first day to keep")
+    compact = command(_compact, "warehouse")
+    compact.add_argument("days", nargs="*", type=date.fromisoformat)
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="size to aim for (default: %(default)s)")
+    watch.add_argument("--move-to", nargs=2, metavar=("ARCHIVE", "REJECTED"), help="for loaded and unreadable files")
+    for each in (*loads, archive, command(_correct, "warehouse", "folder")):
         each.add_argument(
             "--json-key",
             type=_json_key,

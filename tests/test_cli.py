@@ -44,10 +44,12 @@ def test_from_an_empty_folder_to_a_report(spark, tmp_path, capsys):
     assert pq.read_table(tmp_path / "sessions")["events"].to_pylist() == [1]
 
 
-def test_fetch_loads_what_it_can_and_reports_failure_in_its_exit_code(warehouse, tmp_path):
+def test_fetch_loads_what_it_can_and_reports_failure_in_its_exit_code(warehouse, tmp_path, capsys):
     (tmp_path / "feed").write_text('[{"id": 1}]')
     assert main(["fetch", warehouse.location, (tmp_path / "feed").as_uri(), (tmp_path / "gone").as_uri()]) == 1
     assert warehouse.read(FACTS).count() == 1
+    assert main(["failures", warehouse.location]) == 0
+    assert "FileNotFoundError" in capsys.readouterr().out
 
 
 def test_a_job_takes_its_parameters_and_no_others(spark, warehouse, tmp_path):
@@ -57,3 +59,17 @@ def test_a_job_takes_its_parameters_and_no_others(spark, warehouse, tmp_path):
     assert pq.read_table(tmp_path / "range")["event_id"].to_pylist() == [1]
     with pytest.raises(SystemExit, match="takes no start, end"):
         main(["run", "banner_funnel", warehouse.location, *first_hour])
+
+
+def test_a_warehouse_is_fed_corrected_compacted_and_expired(warehouse, tmp_path, capsys):
+    inbox, state, archive, rejected = (str(tmp_path / name) for name in ("in", "state", "archive", "rejected"))
+    for folder, day in (("in", 1), ("fixes", 2)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "batch.json").write_text(json.dumps([{"id": 1, "issue_date": f"2025-08-0{day} 10:00:00"}]))
+    assert main(["watch", warehouse.location, inbox, state, "--move-to", archive, rejected]) == 0
+    assert (tmp_path / "archive" / "batch.json").exists()
+    commands = {"correct": str(tmp_path / "fixes"), "compact": "2025-08-02", "expire": "2025-09-01"}
+    for command, argument in commands.items():
+        assert main([command, warehouse.location, argument]) == 0
+    assert capsys.readouterr().out.splitlines() == ['{"moved": 1}', '["2025-08-02"]', '["2025-08-02"]']
+    assert warehouse.read(FACTS).isEmpty()
