@@ -169,7 +169,7 @@ def periods(states: DataFrame, key: str, state: str, *, like: DataFrame | None =
 def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name: str, scratch: Scratch) -> DataFrame:
     """Add the sum of an integer column up to and including each row, over all rows in an ``order`` without ties.
 
-    Rows are cut into ranges, and only the total of each range passes through the driver. The ranges are saved,
+    Rows are cut into ranges, and only the total of each range is collected. The ranges are saved,
     because their bounds come from a sample.
     """
     ranged = scratch.save(rows.repartitionByRange(*order).withColumn(_PIECE, F.spark_partition_id())).rows

@@ -55,7 +55,7 @@ def matching_pairs(with_clicks: DataFrame, with_impressions: DataFrame, window:
     """Each click in one set of facts with the impressions of its user and banner in another, up to ``window`` before.
 
     The join is on a time slot as well, and a click looks in its own and the one before. Where one slot is still
-    crowded with clicks, they are divided by id and the impressions repeated; and the same the other way round.
+    crowded with clicks, they are divided by id and the impressions repeated; and the reverse.
     """
     keys, click_slot = [*_VIEWER, "slot"], time_slot(F.col("click_timestamp"), window)
     clicks = _side(with_clicks, "click").withColumn("slot", F.explode(F.array(click_slot, click_slot - 1)))
