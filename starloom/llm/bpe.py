@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 from pathlib import Path
 from typing import NamedTuple
 from unicodedata import category
@@ -28,6 +29,7 @@ from starloom.llm.words import WHITE_SPACE, find_words, plain, slices
 _IDS = pa.list_(pa.int32())
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
+_WORD_END = " \x01 "
 # Larger slices than usual, because each one is compared with all remembered words.
 ENCODING_SLICE_BYTES = 4 << 20
 _FIRST_WINDOW = 128
@@ -37,11 +39,18 @@ _AGREEING_TOKENS = 32
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer's JSON file, of a few megabytes, to the executors. They need no access to its path."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+
+def encoder_of(tokenizer: Broadcast) -> Encoder:
+    """This process's encoder. It is kept with the broadcast, so its words are remembered from task to task."""
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+    return tokenizer.value["encoder"]
 
 
 class Encoder:
-    """A tokenizer for one task. If it drops white space, each distinct word is encoded only once."""
+    """A tokenizer for batches of texts. If it drops white space, the ids of words are remembered."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -51,21 +60,20 @@ class Encoder:
         self.size = self._tokenizer.get_vocab_size()
         self._tokens = None
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-        apart = sum(self._encode_each(["a", "b"]), [])
-        self._by_word = all(ids == apart for ids in self._encode_each([f"a{space}b" for space in WHITE_SPACE]))
-        if self._by_word:
-            # No word holds a line feed, so one can mark where a word's ids end.
-            self._tokenizer.add_special_tokens(["\n"])
+        apart = sum(self.encode_each(["a", "b"]), [])
+        self._by_word = all(ids == apart for ids in self.encode_each([f"a{space}b" for space in WHITE_SPACE]))
+        (self._word_end,) = self.encode_each([_WORD_END])
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+    def encode_each(self, texts: list[str]) -> list[list[int]]:
+        """The ids of a few texts, straight from the tokenizer."""
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        ids = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            ids += self._encode_each(["\n".join(words[start : start + _WORDS_PER_CALL]) + "\n"])[0]
-        ids = np.array(ids, np.int32)
-        marks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        """Encode words as one text, with a rare token after each. If they hold that token too, encode them singly."""
+        ids = np.array(self.encode_each([_WORD_END.join(words) + _WORD_END])[0], np.int32)
+        marks = np.flatnonzero(np.isin(ids, self._word_end))
+        if len(marks) != len(words):
+            return pa.array(self.encode_each(words), _IDS)
         return to_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
 
     def _remember(self, words: pa.Array) -> np.ndarray:
@@ -78,13 +86,14 @@ class Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.take(new).to_pylist())])
+        calls = (words.take(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *(self._encode_words(call.to_pylist()) for call in calls)])
         return places
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, without special tokens added. A null text is empty."""
         if not self._by_word:
-            return pa.array(self._encode_each(plain(texts).to_pylist()), _IDS)
+            return pa.array(self.encode_each(plain(texts).to_pylist()), _IDS)
         words = find_words(texts)
         encoded = words.strings().dictionary_encode()
         places = self._remember(encoded.dictionary)
@@ -138,7 +147,7 @@ def _join(encoder: Encoder, left: Piece, right: Piece) -> Piece:
     width = _FIRST_WINDOW
     while True:
         before, after = left.text[-width:], right.text[:width]
-        tail, head, both = (ids.values.to_numpy() for ids in encoder.encode(pa.array([before, after, before + after])))
+        tail, head, both = (np.array(ids, np.int32) for ids in encoder.encode_each([before, after, before + after]))
         same_start = _common_start(tail, both)
         same_end = _common_start(head[::-1], both[same_start:][::-1])
         lost_left, lost_right = len(tail) - same_start, len(head) - same_end
@@ -158,16 +167,6 @@ def concatenate(encoder: Encoder, pieces: Sequence[Piece]) -> Piece:
     return _join(encoder, concatenate(encoder, pieces[:middle]), concatenate(encoder, pieces[middle:]))
 
 
-def with_encoder(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast
-) -> Iterator[tuple[pa.RecordBatch, Encoder]]:
-    """Pair a task's batches with one encoder, which a task without rows never builds."""
-    encoder = None
-    for batch in batches:
-        encoder = encoder or Encoder(tokenizer.value)
-        yield batch, encoder
-
-
 def encode_documents(
     docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 << 16, decode: bool = False
 ) -> DataFrame:
@@ -183,12 +182,13 @@ def encode_documents(
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
 
-    def finished(doc_ids: pa.Array, ids: pa.Array, encoder: Encoder) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": doc_ids, "ids": ids} | ({"decoded": encoder.decode(ids)} if decode else {}))
+    def finished(doc_ids: pa.Array, ids: pa.Array) -> pa.RecordBatch:
+        decoded = {"decoded": encoder_of(tokenizer).decode(ids)} if decode else {}
+        return pa.record_batch({"doc_id": doc_ids, "ids": ids, **decoded})
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, encoder in with_encoder(slices(batches, ENCODING_SLICE_BYTES), tokenizer):
-            yield finished(batch["doc_id"], encoder.encode(batch["text"]), encoder)
+        for batch in slices(batches, ENCODING_SLICE_BYTES):
+            yield finished(batch["doc_id"], encoder_of(tokenizer).encode(batch["text"]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -196,15 +196,15 @@ def encode_documents(
             yield pa.record_batch({"key": batch["key"], "leaves": leaves})
 
     def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, encoder in with_encoder(slices(batches, ENCODING_SLICE_BYTES), tokenizer):
-            yield batch.append_column("ids", encoder.encode(batch["text"]))
+        for batch in slices(batches, ENCODING_SLICE_BYTES):
+            yield batch.append_column("ids", encoder_of(tokenizer).encode(batch["text"]))
 
     def join_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, encoder in with_encoder(batches, tokenizer):
+        for batch in batches:
             for row, (leaves, copies) in enumerate(zip(batch["leaves"], batch["copies"].to_pylist())):
                 pieces = [Piece(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in leaves]
-                whole = finished(batch["doc_id"][row : row + 1], pa.array([concatenate(encoder, pieces).ids]), encoder)
-                yield from (whole for _ in range(copies))
+                ids = concatenate(encoder_of(tokenizer), pieces).ids
+                yield from repeat(finished(batch["doc_id"][row : row + 1], pa.array([ids], _IDS)), copies)
 
     rows, is_long = id_and_text(docs), (F.length("text") > leaf_chars).eqNullSafe(True)
     key = "key struct<doc_id: long, text_hash: long>"
@@ -227,7 +227,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = share_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, encoder in with_encoder(batches, tokenizer):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": encoder.decode(batch["ids"])})
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": encoder_of(tokenizer).decode(batch["ids"])})
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, text string")

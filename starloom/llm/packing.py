@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import GOLDEN, bounds_of, list_bounds, mix, ranges, row_numbers, row_sums
-from starloom.llm.bpe import ENCODING_SLICE_BYTES, Encoder, share_tokenizer, with_encoder
+from starloom.llm.bpe import ENCODING_SLICE_BYTES, encoder_of, share_tokenizer
 from starloom.llm.frames import Steps, id_and_text
 from starloom.llm.words import slices
 
@@ -83,14 +83,14 @@ def pack_documents(
     if sequence_length < 1 or not 1 <= dimensions <= _KEY_BITS:
         raise ValueError(f"sequences need room for a token, and the curve 1 to {_KEY_BITS} dimensions")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    vocabulary_size = Encoder(tokenizer.value).size
+    vocabulary_size = encoder_of(tokenizer).size
     stored = np.min_scalar_type(max(vocabulary_size - 1, end_id))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = mix(np.arange(1, dimensions * vocabulary_size + 1, dtype=np.uint64) * GOLDEN)
         directions = (hashes.view(np.int64) >> 48).reshape(dimensions, vocabulary_size)
-        for batch, encoder in with_encoder(slices(batches, ENCODING_SLICE_BYTES), tokenizer):
-            lists = encoder.encode(batch["text"])
+        for batch in slices(batches, ENCODING_SLICE_BYTES):
+            lists = encoder_of(tokenizer).encode(batch["text"])
             ids, bounds = lists.flatten().to_numpy(), list_bounds(lists)
             sizes = np.diff(bounds) + 1
             yield pa.record_batch(

@@ -13,8 +13,8 @@ from tests.support import assert_same_rows
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 AWKWARD = (
-    *("a", "the", "ing", "Σ", "İ", "7", "!", "'", "'s", "'ll", " ", "\n", " ", "\x1c", "日本", "😀"),
-    *("́", "̖", "̸", "ᄀ", "ᅡ", "ᆨ", "<|", "<|endoftext|>", "<|ENDOFTEXT|>"),
+    *("a", "the", "ing", "Σ", "İ", "7", "!", "'", "'s", "'ll", " ", "\n", "\u00a0", "\x1c", "\x01", "日本", "😀"),
+    *("\u0301", "\u0316", "\u0338", "\u1100", "\u1161", "\u11a8", "<|", "<|endoftext|>", "<|ENDOFTEXT|>"),
 )
 
 
@@ -39,7 +39,7 @@ def leaves(encoder, text, leaf_chars):
 @pytest.mark.parametrize("name", FILES)
 def test_joins_are_mended_wherever_they_fall(name):
     encoder, choice = new_encoder(name), random.Random(4)
-    texts = ["a" * 3001, "a" + "̖" * 2000 + "́", "x" + " " * 3000 + "y", "!" + "'s" * 900]
+    texts = ["a" * 3001, "a" + "\u0316" * 2000 + "\u0301", "x" + " " * 3000 + "y", "!" + "'s" * 900]
     for _ in range(150):
         texts.append("".join(choice.choice(AWKWARD) * choice.choice((1, 1, 1, 2, 3, 150)) for _ in range(40)))
     for text in texts:
@@ -49,8 +49,8 @@ def test_joins_are_mended_wherever_they_fall(name):
 
 def test_unspaced_text_is_encoded_again_only_near_the_joins(monkeypatch):
     encoder, text = new_encoder(FILES[0]), prose("unspaced", 10_000).replace(" ", "")
-    pieces, encode, again = leaves(encoder, text, 8000), encoder.encode, []
-    monkeypatch.setattr(encoder, "encode", lambda texts: again.extend(texts.to_pylist()) or encode(texts))
+    pieces, encode, again = leaves(encoder, text, 8000), encoder.encode_each, []
+    monkeypatch.setattr(encoder, "encode_each", lambda texts: again.extend(texts) or encode(texts))
     assert concatenate(encoder, pieces).ids.tolist() == library_ids(FILES[0], text)
     assert max(map(len, again)) <= 1024
 
