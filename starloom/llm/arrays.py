@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_SEPTET_LIMITS = np.array([128**count for count in range(1, 10)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -65,6 +66,41 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each row."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def pack_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each non-empty row of 64-bit values as bytes, which are few if neighbours are close.
+
+    Each difference is written with its sign in the lowest bit, seven bits to a byte, and the last byte marked.
+    """
+    steps = np.diff(values.view(np.int64), prepend=0)
+    steps[bounds[:-1]] = values.view(np.int64)[bounds[:-1]]
+    steps = ((steps << 1) ^ (steps >> 63)).view(np.uint64)
+    sizes = 1 + np.searchsorted(_SEPTET_LIMITS, steps, "right")
+    septets = (np.repeat(steps, sizes) >> _septet_shifts(sizes)).astype(np.uint8) & 127
+    ends = bounds_of(sizes)
+    septets[ends[1:] - 1] |= 128
+    return to_binary(septets, ends[bounds])
+
+
+def unpack_rows(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned values and the bounds that ``pack_rows`` was given."""
+    septets = np.frombuffer(b"".join(packed.to_numpy()), np.uint8)
+    ends = np.append(0, np.flatnonzero(septets > 127) + 1)
+    steps = np.add.reduceat((septets & 127) << _septet_shifts(np.diff(ends)), ends[:-1])
+    sums = bounds_of((steps >> np.uint64(1)).view(np.int64) ^ -(steps.view(np.int64) & 1))
+    bounds = np.searchsorted(ends, bounds_of(pc.binary_length(packed).to_numpy()))
+    return (sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))).view(np.uint64), bounds
+
+
+def _septet_shifts(sizes: np.ndarray) -> np.ndarray:
+    return (7 * ranges(np.zeros_like(sizes), sizes)).view(np.uint64)
+
+
 def list_bounds(lists: pa.Array) -> np.ndarray:
     """The bounds of ``lists.flatten()``. A null list is empty."""
     return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
@@ -94,3 +130,9 @@ class SortedHashes:
 
     def contains(self, wanted: np.ndarray) -> np.ndarray:
         return self.find(wanted) < self.size
+
+
+def is_repeated(hashes: np.ndarray) -> np.ndarray:
+    """Which of some evenly spread hashes occur more than once."""
+    ordered = np.sort(hashes)
+    return SortedHashes(distinct(ordered[1:][ordered[1:] == ordered[:-1]])).contains(hashes)

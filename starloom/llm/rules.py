@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, SortedHashes, distinct, mix, row_numbers, row_sums
+from starloom.llm.arrays import GOLDEN, is_repeated, mix, row_numbers, row_sums
 from starloom.llm.frames import Steps, id_and_text
 from starloom.llm.perplexity import NgramModel, measure_perplexity
 from starloom.llm.words import Words, covered_by, hash_spans, text_bytes, window_hashes
@@ -53,9 +53,7 @@ def _duplicate_lines(words: Words, edges: np.ndarray) -> np.ndarray:
 
 def _repeated_words(words: Words) -> np.ndarray:
     starts, bounds = words.windows(_REPEAT_WINDOW)
-    windows = _within_rows(window_hashes(words.hashes(), _REPEAT_WINDOW)[starts], bounds)
-    ordered = np.sort(windows)
-    repeated = SortedHashes(distinct(ordered[1:][ordered[1:] == ordered[:-1]])).contains(windows)
+    repeated = is_repeated(_within_rows(window_hashes(words.hashes(), _REPEAT_WINDOW)[starts], bounds))
     return row_sums(covered_by(starts[repeated], _REPEAT_WINDOW, len(words.starts)), words.bounds)
 
 

@@ -5,7 +5,8 @@ survived the level before, and the candidates shrink as the windows grow.
 
 Documents are dealt into blocks of a few megabytes. At each level a block sends the keys of its candidates
 to buckets, as one compressed array per bucket, and a bucket answers with the keys it has seen twice. A block
-sends a key at most twice, so a passage that is in every document makes no hot key.
+sends a key at most twice, so a passage that is in every document makes no hot key. Rows are at most one
+per candidate, and far fewer for as long as a block has more candidates than there are buckets.
 """
 
 from __future__ import annotations
@@ -16,66 +17,60 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.llm.arrays import SortedHashes, bounds_of, mix, ranges, row_numbers, row_sums, run_starts, to_lists
+from starloom.llm.arrays import (
+    SortedHashes,
+    bounds_of,
+    is_repeated,
+    mix,
+    pack_rows,
+    ranges,
+    row_numbers,
+    row_sums,
+    run_starts,
+    to_lists,
+    unpack_rows,
+)
 from starloom.llm.frames import Steps, bring_back, id_and_text, part_count, row_key, set_aside
 from starloom.llm.words import Words, as_texts, covered_by, find_words, window_hashes
 
 _BLOCK_BYTES = 4 << 20
 _BUCKET_BYTES = 12 << 20
 _ROW_BYTES = 64
-# Candidates need only be a superset. Keys this short let about one unrepeated window in a hundred through.
-_FILTER_BITS = 28
+# Candidates need only be a superset. Keys this short let about three unrepeated windows in a hundred through.
+_FILTER_BITS = 26
 _MESSAGES = "block long, bucket long, keys binary, owners binary"
 _ANSWERS = "block long, keys binary"
 _RESULTS = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit values as differences, one byte position after the other."""
-    steps = np.diff(values.view(np.uint64), prepend=np.uint64(0))
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a column of packed arrays, and each row's bounds."""
-    planes = (np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(8, -1) for blob in packed.to_pylist())
-    rows = [np.cumsum(plane.T.copy().view(np.uint64)) for plane in planes]
-    return np.concatenate([np.empty(0, np.uint64), *rows]), bounds_of([len(row) for row in rows])
-
-
 def _messages(block: pa.Table, buckets: np.ndarray, keys: np.ndarray, owners: np.ndarray | None = None) -> pa.Table:
     """One row for each bucket. The arrays come in order of bucket."""
     starts = run_starts(buckets)
-    parts = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(keys)])]
+    bounds = np.append(starts, len(keys))
     return pa.table(
         {
-            "block": np.full(len(parts), block["block"][0].as_py()),
+            "block": np.full(len(starts), block["block"][0].as_py()),
             "bucket": buckets[starts].astype(np.int64),
-            "keys": pa.array([_pack(keys[part]) for part in parts], pa.binary()),
-            "owners": pa.array([None if owners is None else _pack(owners[part]) for part in parts], pa.binary()),
+            "keys": pack_rows(keys, bounds),
+            "owners": pa.nulls(len(starts), pa.binary()) if owners is None else pack_rows(owners, bounds),
         }
     )
 
 
 def _answers(messages: pa.Table, keys: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> pa.Table:
     """Return the chosen keys to the blocks that sent them."""
-    senders = np.flatnonzero(row_sums(chosen, bounds))
-    parts = (slice(bounds[sender], bounds[sender + 1]) for sender in senders)
-    packed = pa.array([_pack(keys[part][chosen[part]]) for part in parts], pa.binary())
-    return pa.table({"block": messages["block"].take(senders), "keys": packed})
+    counts = row_sums(chosen, bounds)
+    packed = pack_rows(keys[chosen], bounds_of(counts[counts > 0]))
+    return pa.table({"block": messages["block"].filter(counts > 0), "keys": packed})
 
 
 def _answer_repeated(messages: pa.Table) -> pa.Table:
-    keys, bounds = _unpack(messages["keys"])
-    spread = mix(keys)
-    ordered = np.sort(spread)
-    twice = ordered[1:][ordered[1:] == ordered[:-1]]
-    return _answers(messages, keys, bounds, SortedHashes(twice[run_starts(twice)]).contains(spread))
+    keys, bounds = unpack_rows(messages["keys"])
+    return _answers(messages, keys, bounds, is_repeated(mix(keys)))
 
 
 def _least_owners(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -88,13 +83,13 @@ def _least_owners(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 def _answer_owned_elsewhere(messages: pa.Table) -> pa.Table:
-    keys, bounds = _unpack(messages["keys"])
-    owners = _unpack(messages["owners"])[0].view(np.int64)
+    keys, bounds = unpack_rows(messages["keys"])
+    owners = unpack_rows(messages["owners"])[0].view(np.int64)
     return _answers(messages, keys, bounds, owners > _least_owners(keys, owners))
 
 
 def _is_answered(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    return SortedHashes(np.sort(mix(_unpack(answers["keys"])[0]))).contains(mix(keys))
+    return SortedHashes(np.sort(mix(unpack_rows(answers["keys"])[0]))).contains(mix(keys))
 
 
 def _word_owners(block: pa.Table, words: Words) -> np.ndarray:

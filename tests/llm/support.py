@@ -74,7 +74,7 @@ def odd_rows():
         (8, long),
         (9, f"{prose('lead', 7)} {long}"),
         (10, "x" * 70_000),
-        (11, "no break space \x00 \x1f İÉ 日本語 😀 é <|endoftext|> it's #*$%&|<>"),
+        (11, "no\u00a0break\u2003space \x00 \x1f İÉ 日本語 😀 e\u0301 <|endoftext|> it's #*$%&|<>"),
     ]
 
 

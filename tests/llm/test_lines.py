@@ -26,7 +26,7 @@ def test_dropping_equals_brute_force(spark, as_if_large):
     rows = [
         *((100 + n, f"{prose(n, 9)}\n{footer}\n\n{short}\n{short}É") for n in range(30)),
         (20, f"\x0b{footer.upper()} \r\n{twice}\n{twice}\n{short}é"),
-        (21, f"{twice}\n{footer} "),
+        (21, f"{twice}\n{footer}\u00a0"),
         (22, footer),
         (200, f"{footer}\n{footer}\n"),
         (23, f"{footer}\nx\n" * 20_000),

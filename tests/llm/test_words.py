@@ -3,11 +3,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm.arrays import SortedHashes
+from starloom.llm.arrays import SortedHashes, bounds_of, pack_rows, unpack_rows
 from starloom.llm.words import find_words, lowered, slices, window_hashes
 from tests.llm.support import lower, words_of
 
-TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x00 aAZé😀", max_size=40), max_size=8)
+TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x00\u00a0aAZé😀", max_size=40), max_size=8)
 HASHES = st.lists(st.integers(0, 2**64 - 1) | st.sampled_from([0, 1, 2**64 - 1]))
 
 
@@ -39,6 +39,14 @@ def test_sorted_hashes_find_what_they_hold(held, others):
     assert found.tolist() == [held.index(value) if value in held else len(held) for value in held + others]
 
 
+@given(st.lists(HASHES.filter(len), max_size=5))
+@settings(deadline=None)
+def test_packed_rows_make_an_exact_round_trip(rows):
+    values, bounds = np.array(sum(rows, []), np.uint64), bounds_of([len(row) for row in rows])
+    unpacked = unpack_rows(pa.chunked_array([pack_rows(values, bounds)]))
+    assert [part.tolist() for part in unpacked] == [values.tolist(), bounds.tolist()]
+
+
 def test_slices_keep_every_row_whole():
     texts = ["abc", None, "x" * 50, "", "de", "f"]
     parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], size=10)]
