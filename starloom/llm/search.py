@@ -9,16 +9,18 @@ Each block of queries meets each shard in a task of bounded size, and the shards
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, list_bounds, ranges, row_numbers
 
-_SHARD_VALUES = 1 << 20
-_QUERY_BLOCK = 512
+# A shard and a block of queries each hold this many values. The larger a block, the fewer copies of each shard.
+_SHARD_VALUES = _BLOCK_VALUES = 1 << 20
+_QUERIES_AT_ONCE = 512
 _FIRST_STRETCH, _LONGEST_STRETCH = 128, 2048
 # Probing costs more per value than traversing, so non-essential bounds may add up to only this part of the threshold.
 _NON_ESSENTIAL_PART = 2
@@ -53,28 +55,33 @@ def _keep_best(best: np.ndarray, found: np.ndarray, queries: np.ndarray, rows: n
     return scores[chosen], rows[chosen]
 
 
+def _traverse(weights: np.ndarray, essential: Iterable[np.ndarray], postings: np.ndarray) -> np.ndarray:
+    """For each query, every vector's score on the query's essential terms. No other postings are read."""
+    return np.array([own[terms] @ postings[terms] for own, terms in zip(weights, essential)]).astype(np.int64)
+
+
 def max_score(
     weights: np.ndarray, own_ids: np.ndarray, postings: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """Each query's ``k`` best scores and their rows (-1 if there are fewer), and how many postings were used.
+    """Each query's ``k`` best scores and their rows (-1 if there are fewer), and how many postings were read.
 
     ``weights`` has a row per query and ``postings`` one per term. All queries advance together, a stretch at a time.
     """
     bounds = np.maximum(np.maximum(weights * postings.max(axis=1), weights * postings.min(axis=1)), 0)
     by_bound = np.argsort(bounds, axis=1)
-    ranks = np.argsort(by_bound, axis=1)
     reach = np.pad(np.cumsum(np.sort(bounds, axis=1), axis=1), ((0, 0), (1, 0)))
-    # Doubles are multiplied much faster, and are exact up to 2^53.
-    kind = float if (np.abs(weights) @ np.abs(postings).max(axis=1)).max() < 2**53 else np.int64
+    # Floats are multiplied much faster, and are exact as long as every sum fits in their mantissa.
+    largest = (np.abs(weights) @ np.abs(postings).max(axis=1)).max()
+    kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
     best, found = np.full((len(weights), k), _NO_SCORE), np.full((len(weights), k), -1)
-    start = used = 0
+    start = read = 0
     while start < len(ids):
         stretch = postings[:, start : start + min(max(start, _FIRST_STRETCH), _LONGEST_STRETCH)]
         threshold = best[:, -1]
         skipped = (reach[:, 1:] <= threshold[:, None] // _NON_ESSENTIAL_PART).sum(axis=1)
-        essential = np.where(ranks >= skipped[:, None], weights, 0)
-        partial = (essential.astype(kind) @ stretch.astype(kind)).astype(np.int64)
-        used += np.count_nonzero(essential) * stretch.shape[1]
+        essential = (terms[count:] for terms, count in zip(by_bound, skipped))
+        partial = _traverse(weights.astype(kind), essential, stretch.astype(kind, order="C"))
+        read += (weights.size - skipped.sum()) * stretch.shape[1]
 
         queries, rows = np.nonzero(partial > (threshold - reach[np.arange(len(weights)), skipped])[:, None])
         scores, left = partial[queries, rows], skipped[queries]
@@ -84,13 +91,13 @@ def max_score(
             asking, remaining = queries[probing], left[probing]
             terms = by_bound[asking, remaining]
             scores[probing] += weights[asking, terms] * stretch[terms, rows[probing]]
-            used += len(probing)
+            read += len(probing)
             probing = probing[(remaining > 0) & (scores[probing] + reach[asking, remaining] > threshold[asking])]
 
         won = (left == 0) & (scores > threshold[queries]) & (ids[start + rows] != own_ids[queries])
         best, found = _keep_best(best, found, queries[won], start + rows[won], scores[won])
         start += stretch.shape[1]
-    return best, found, used
+    return best, found, read
 
 
 def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -106,12 +113,12 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     queries, vectors = queries.select("vec_id", "terms").distinct(), vectors.select("vec_id", "terms")
     size, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("terms")), F.lit(1))).first()
     shards = max(math.ceil(size * width / _SHARD_VALUES), 1)
-    blocks = max(math.ceil(queries.count() / _QUERY_BLOCK), 1)
+    blocks = max(math.ceil(queries.count() * width / _BLOCK_VALUES), 1)
 
-    def each_of(count: int):
+    def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    # Rows are dealt to shards in turn, which also spreads identical ones. Sorting keeps that repeatable.
+    # Dealing rows by their position also spreads identical ones. Sorting keeps that repeatable.
     turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), shards)
     sharded = vectors.sortWithinPartitions("vec_id", "terms").withColumn("shard", turn)
     asked = queries.select(
@@ -124,11 +131,12 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
-        ids, best = shard["vec_id"].to_numpy(), np.empty((0, k), np.int64)
-        found = best
-        if len(block) and len(shard):
-            weights, postings = _matrix(block["weights"], width), _matrix(shard["terms"], width).T
-            best, found, _ = max_score(weights, block["query_id"].to_numpy(), postings, ids, min(k, len(ids)))
+        ids, postings = shard["vec_id"].to_numpy(), _matrix(shard["terms"], width).T
+        own_ids, weights = block["query_id"].to_numpy(), _matrix(block["weights"], width)
+        best, found = np.full((2, len(block), min(k, len(ids))), -1)
+        for first in range(0, len(block) if len(ids) else 0, _QUERIES_AT_ONCE):
+            part = slice(first, first + _QUERIES_AT_ONCE)
+            best[part], found[part], _ = max_score(weights[part], own_ids[part], postings, ids, best.shape[1])
         real = found >= 0
         answered = block.select(["query_id", "query_hash"]).take(np.nonzero(real)[0])
         return answered.append_column("vec_id", [ids[found[real]]]).append_column("score", [best[real]])

@@ -26,7 +26,8 @@ def matches(spark, rows, k):
 
 def test_merged_shards_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(search, "_SHARD_VALUES", 2000)
-    monkeypatch.setattr(search, "_QUERY_BLOCK", 30)
+    monkeypatch.setattr(search, "_BLOCK_VALUES", 240)
+    monkeypatch.setattr(search, "_QUERIES_AT_ONCE", 16)
     rows = list(enumerate(np.random.default_rng(5).normal(0, 0.3, (400, 8)).tolist()))
     rows += [*((600 + n, rows[3][1]) for n in range(200)), rows[10], rows[11], (15, [0.5] * 8)]
     rows += [(-5, []), (-10, [0.0] * 8), (-15, [-1.0, 2.0]), (-20, [1e7 + 1 / 64, 3.0]), (-25, [1e7 + 3 / 64, -1.0])]
