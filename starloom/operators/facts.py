@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import is_malformed_time, parse_event_time
 from starloom.operators.calendar import with_time_key
 from starloom.operators.dimensions import match_columns, with_dimension_key
-from starloom.operators.joins import absent_from, possibly_among
+from starloom.operators.joins import absent_from, narrowed_to
 from starloom.operators.picking import first_delivery, least_row
 from starloom.operators.sizing import fits_one_task
 from starloom.operators.skew import KeyProfile, profile_keys, profile_of
@@ -46,8 +46,7 @@ def _ids_in_range(facts: DataFrame, staged: KeyProfile) -> DataFrame:
 def stored_ids(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """The ``id`` of every stored fact that ``staged`` repeats and, from a long history, of hardly any other."""
     ids = profile_of(staged, ["id"])
-    in_range = _ids_in_range(facts, ids)
-    return in_range if fits_one_task(facts) else possibly_among(in_range, ids)
+    return narrowed_to(_ids_in_range(facts, ids), ids, ["id"])
 
 
 def exclude_loaded(staged: DataFrame, facts: DataFrame, like: KeyProfile | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.sizing import broadcast_bytes, fits_broadcast, input_bytes
+from starloom.operators.sizing import broadcast_bytes, fits_broadcast, fits_one_task, input_bytes
 from starloom.operators.skew import KeyProfile, profile_of
 
 Like = DataFrame | KeyProfile | None
@@ -94,6 +94,11 @@ def possibly_among(stored: DataFrame, profile: KeyProfile) -> DataFrame:
     return stored.join(bloom, (row == F.col("_row")) & (F.get("_words", word).bitwiseAND(mask) == mask), "left_semi")
 
 
+def narrowed_to(stored: DataFrame, rows: DataFrame | KeyProfile, keys: Sequence[str]) -> DataFrame:
+    """``possibly_among`` the keys of ``rows``, if ``stored`` is large enough for that to pay."""
+    return stored if fits_one_task(stored) else possibly_among(stored, profile_of(rows, keys))
+
+
 def _has_few_keys(profile: KeyProfile) -> bool:
     """Whether a set of the keys is measured to be small enough to broadcast."""
     limit = _KEY_BROADCAST_FACTOR * broadcast_bytes(profile.keys)

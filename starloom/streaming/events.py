@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.measures import is_event
 from starloom.functions.times import micros, micros_between, shifted, time_slot, utc_day
 from starloom.operators.facts import exclude_loaded
-from starloom.operators.joins import with_salt
+from starloom.operators.joins import narrowed_to, with_salt
 from starloom.operators.skew import profile_of
 from starloom.reports.journeys import ATTRIBUTION_WINDOW
 from starloom.schema import EVENT_DATE
@@ -83,7 +83,8 @@ def match_clicks(
 
     def new_pairs(arrived: DataFrame, number: int) -> DataFrame:
         new = seen.add(arrived, number)
-        nearby = seen.read(distinct_days(new.select(F.explode(reach).alias(EVENT_DATE))))
+        days = distinct_days(new.select(F.explode(reach).alias(EVENT_DATE)))
+        nearby = narrowed_to(seen.read(days), new, _VIEWER)
         earlier = nearby.where(F.col(FIRST_SEEN) < number)
         return matching_pairs(new, nearby, window).union(matching_pairs(earlier, new, window))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.times import utc_day
+from starloom.operators.joins import narrowed_to
 from starloom.schema import EVENT_DATE
 from starloom.session import PARQUET_SETTINGS, default_settings, listing_settings
 from starloom.sources.tables import read_parquet
@@ -60,9 +61,10 @@ class BatchLog:
 
 
 class SeenRows:
-    """The distinct rows that a stream has delivered, stored by the UTC day of ``event_timestamp``.
+    """The distinct facts that a stream has delivered, stored by the UTC day of ``event_timestamp``.
 
     Identical rows share a day, so a micro-batch is compared with the days that it touches and with no others.
+    Of those days, only rows that may have one of its event ids are shuffled.
     """
 
     def __init__(self, folder: StoragePath, schema: StructType):
@@ -78,7 +80,7 @@ class SeenRows:
         """Store and return the distinct rows of a batch that no earlier batch had."""
         dated = arrived.withColumn(EVENT_DATE, utc_day(F.col("event_timestamp")))
         days = distinct_days(dated)
-        earlier = self.read(days).where(F.col(FIRST_SEEN) < number)
+        earlier = narrowed_to(self.read(days).where(F.col(FIRST_SEEN) < number), arrived, ["event_id"])
         both = dated.withColumn(FIRST_SEEN, F.lit(number)).unionByName(earlier)
         firsts = both.groupBy(*self._columns, EVENT_DATE).agg(F.min(FIRST_SEEN).alias(FIRST_SEEN))
         write_by_day(firsts.where(F.col(FIRST_SEEN) == number), self.folder.uri, mode="overwrite", within=[FIRST_SEEN])

@@ -62,7 +62,7 @@ def land(folder, name, *ids, **fields):
     "job",
     [jobs.stream_banner_hourly, jobs.stream_category_activity, jobs.stream_user_sessions, jobs.stream_click_matches],
 )
-def test_portions_lateness_and_restarts_do_not_change_the_result(spark, tmp_path, job):
+def test_portions_lateness_and_restarts_do_not_change_the_result(spark, tmp_path, as_if_large, job):
     tables = awkward.tables(seed=3)
     result = run_in_portions(spark, tmp_path, job, FACTS, tables)
     assert_matches_sql(spark, write_tables(tmp_path / "whole", tables), result, statement(job.__name__))
