@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -97,15 +100,21 @@ class OwnPath(StoragePath):
         system.delete(path, True)
 
 
+@cache
+def _local_folder() -> str:
+    """Stands in for the shared folder on a single machine, and is removed when the process ends."""
+    folder = tempfile.mkdtemp(prefix="starloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder for working files that every executor can reach and that outlives any of them."""
-    context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
+    folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-        folder = context.getCheckpointDir()
+        folder = _local_folder()
     return StoragePath(spark, folder) / "starloom"
 
 
