@@ -153,5 +153,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 
 def keep_likely(docs: DataFrame, classifier: Classifier, threshold: float) -> DataFrame:
-    """The rows, unchanged, whose text has label 1 with a probability of ``threshold`` or more."""
+    """The rows, unchanged, whose text has label 1 with a probability of ``threshold`` or more.
+
+    Each row is judged by its whole text alone, so repeated rows fare alike and no other column matters.
+    """
     return docs.where(classifier.probability(docs.sparkSession) >= threshold)

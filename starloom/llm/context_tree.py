@@ -137,7 +137,7 @@ def score_texts(
 
     Every row gives one row with its ``doc_id`` and ``held_out``, and counts on its own, whatever its id. A null
     text is empty, and a row is learnt from if ``held_out`` is null. Without training texts a byte costs eight
-    bits. Texts of any length are handled whole. Other columns are ignored.
+    bits. Texts of any length are handled whole. Other columns are ignored. An empty table gives no rows.
     """
     if not _SHARED_LEVELS <= depth <= 6:
         raise ValueError("depth must be 2 to 6")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.classifier import Classifier, fit_classifier
 from starloom.llm.frames import in_fold
+from starloom.llm.packing import pack_documents
 from starloom.operators.sizing import spread_if_small
 from starloom.storage import StoragePath
 
@@ -44,7 +45,7 @@ def quality_classifier(spark: SparkSession, folder: str) -> Classifier:
     return fit_classifier(_read(spark, folder, "documents"), labels)
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
+def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The pieces that fill sequences of 2,048 tokens, each with its ids and their checksum."""
+    pieces = pack_documents(docs, tokenizer or tokenizer_path(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")

@@ -16,7 +16,6 @@ from starloom.llm.license_templates import PHRASES, TEMPLATES
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.lines import drop_shared_lines
 from starloom.llm.near_duplicates import find_near_duplicates
-from starloom.llm.packing import pack_documents
 from starloom.llm.rules import judge_quality
 from starloom.llm.search import quantize, top_matches
 from starloom.llm.substrings import remove_repeated_passages
@@ -89,8 +88,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_path: str | None =
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(corpus.documents(spark, folder), tokenizer_path or corpus.tokenizer_path(), corpus.END_ID)
-    return corpus.piece_manifest(pieces)
+    return corpus.packed(corpus.documents(spark, folder), tokenizer_path).drop("ids")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

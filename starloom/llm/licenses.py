@@ -128,7 +128,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     in order of start, then of template, and may overlap. The scan is one pass without a shuffle.
 
     Every row gives one row, whatever its id. A null or empty text has no words and no matches. Texts of any
-    length are scanned whole. Other columns are ignored.
+    length are scanned whole. Other columns are ignored. An empty table gives no rows.
     """
     if not templates:
         raise ValueError("no templates to scan for")

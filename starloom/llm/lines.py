@@ -34,6 +34,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
     Every row gives one row. A null or empty text is one empty line and stays as it is. Rows with the same id
     count as one document. A row without an id is not counted, but loses the shared lines like any other.
     Texts of any length are handled whole. Other columns are carried along, unless a result column replaces them.
+    An empty table gives no rows.
     """
     rows = set_aside(docs).withColumn("key", row_key())
     with Steps(docs.sparkSession) as steps:

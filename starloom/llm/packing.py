@@ -8,17 +8,17 @@ length. So only the very last sequence is not full.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, bounds_of, list_bounds, mix, ranges, row_numbers, row_sums
+from starloom.llm.arrays import GOLDEN, bounds_of, list_bounds, mix, ranges, row_numbers, row_sums, to_binary
 from starloom.llm.bpe import ENCODING_SLICE_BYTES, encoder_of, share_tokenizer
 from starloom.llm.frames import Steps, id_and_text
 from starloom.llm.words import slices
+from starloom.operators.timeline import with_running_total
 
 _KEY_BITS = 60
 _ORDER = ("curve_key", "doc_id", "text_hash", "row")
@@ -51,22 +51,6 @@ def _curve_keys(ids: np.ndarray, bounds: np.ndarray, directions: np.ndarray) ->
     return hilbert_keys(np.rint((vectors + 1) / 2 * ((1 << bits) - 1)), bits)
 
 
-def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.array(bounds * values.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
-
-
-def _positions(encoded: DataFrame, steps: Steps) -> DataFrame:
-    """``row, position``: the number of tokens before each document on the curve, summed range by range."""
-    ranged = encoded.select(*_ORDER, "doc_tokens").repartitionByRange(*_ORDER)
-    ranged = steps.table(ranged.withColumn("range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())
-    earlier = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    within = F.sum("doc_tokens").over(Window.partitionBy("range").orderBy(*_ORDER)) - F.col("doc_tokens")
-    position = F.get(F.lit(np.fromiter(earlier, np.int64)), F.col("range")) + within
-    return ranged.select("row", position.alias("position"))
-
-
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = 2048, dimensions: int = 4
 ) -> DataFrame:
@@ -78,7 +62,7 @@ def pack_documents(
 
     Every row is a document, whatever its id. A null or empty text is the end id alone. A long text goes on
     through as many sequences as it needs. Ties on the curve go by id, null first, so the result does not
-    depend on the partitioning. Other columns are ignored.
+    depend on the partitioning. Other columns are ignored. An empty table gives no pieces.
     """
     if sequence_length < 1 or not 1 <= dimensions <= _KEY_BITS:
         raise ValueError(f"sequences need room for a token, and the curve 1 to {_KEY_BITS} dimensions")
@@ -99,7 +83,7 @@ def pack_documents(
                     "text_hash": batch["text_hash"],
                     "doc_tokens": sizes,
                     "curve_key": _curve_keys(ids.astype(np.int64), bounds, directions),
-                    "ids": _as_binary(np.insert(ids.astype(stored), bounds[1:], end_id), bounds_of(sizes)),
+                    "ids": to_binary(np.insert(ids.astype(stored), bounds[1:], end_id), bounds_of(sizes)),
                 }
             )
 
@@ -120,7 +104,7 @@ def pack_documents(
                     "sequence_id": sequences,
                     "offset": begins % sequence_length,
                     "curve_key": batch["curve_key"].take(owners),
-                    "ids": _as_binary(ids, bounds_of(lengths)),
+                    "ids": to_binary(ids, bounds_of(lengths)),
                 }
             )
 
@@ -128,7 +112,8 @@ def pack_documents(
     encoded = rows.mapInArrow(encode, "doc_id long, text_hash long, doc_tokens long, curve_key long, ids binary")
     with Steps(docs.sparkSession) as steps:
         encoded = steps.result(encoded.withColumn("row", F.monotonically_increasing_id()))
-        positions = steps.result(_positions(encoded, steps))
+        ends = with_running_total(encoded.select(*_ORDER, "doc_tokens"), _ORDER, "doc_tokens", "end", steps)
+        positions = steps.result(ends.select("row", (F.col("end") - F.col("doc_tokens")).alias("position")))
     return encoded.join(positions, "row").mapInArrow(cut, f"{_PIECES}, ids binary")
 
 

@@ -104,6 +104,10 @@ def judge_quality(
 
     Every row gives one row and counts on its own, whatever its id. A null text is empty and fails as too short.
     A null language is a language. Texts of any length are handled whole. Other columns are ignored.
+    An empty table gives no rows.
+
+    The model learns a text by heart if its copies make up a large share of the corpus, and they then fall below
+    the band. Remove duplicates first, or leave them out of ``learn_from``.
     """
     learn = F.lit(True) if learn_from is None else learn_from
     rows = id_and_text(docs, F.col("lang").cast("string"), learn.alias("learn"))

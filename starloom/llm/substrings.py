@@ -202,7 +202,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first_length: in
 
     Every row gives one row. Null and empty texts stay so and have no words. Rows with the same id do not take
     from each other, and a null id comes after all others. A text of any length is handled whole, by one task.
-    Other columns are carried along, unless a result column replaces them.
+    Other columns are carried along, unless a result column replaces them. An empty table gives no rows.
     """
     if min(window, first_length) < 1:
         raise ValueError("windows must hold at least one word")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from starloom.llm.corpus import piece_manifest
+from starloom.llm import corpus
 from starloom.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from tests.llm.support import documents, odd_rows, prose, tokenizer_file, with_clashing_columns
 from tests.support import assert_same_rows, dicts
@@ -44,7 +44,11 @@ def test_pieces_fill_the_sequences_with_every_id_once(spark, as_if_large):
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows]
     assert_same_rows(rebuilt, [(doc_id, len(ids), ids) for doc_id, ids in encoded])
     assert [piece["curve_key"] for piece in pieces] == sorted(piece["curve_key"] for piece in pieces)
-    assert [row["ids_crc32"] for row in in_order(piece_manifest(packed))] == [zlib.crc32(p["ids"]) for p in pieces]
+
+
+def test_a_checksum_is_that_of_the_little_endian_ids(spark):
+    (piece,) = dicts(corpus.packed(documents(spark, [(1, "A a")])))
+    assert piece["ids_crc32"] == zlib.crc32(np.array([320, 320, 1], "<u4").tobytes())
 
 
 def test_similar_documents_are_neighbours_whatever_the_partitioning(spark):
