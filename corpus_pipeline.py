@@ -2,6 +2,9 @@
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns of ``documents``. Each result is written as Parquet and read back, so a failure costs one stage.
+
+A stage treats nulls, very long texts and repeated rows as its operator describes. All but the last carry further
+columns along unchanged, whatever their names. An empty table passes through every stage and gives no pieces.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from starloom.llm.classifier import keep_likely
 from starloom.llm.frames import Steps, bring_back, set_aside
 from starloom.llm.lines import drop_shared_lines
 from starloom.llm.near_duplicates import drop_near_duplicates
-from starloom.llm.packing import pack_documents
 from starloom.llm.substrings import remove_repeated_passages
 
 
@@ -47,8 +49,8 @@ def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the pieces that fill sequences of 2,048 tokens. A null or empty text is the end id alone."""
-    return corpus.piece_manifest(pack_documents(docs, corpus.tokenizer_path(), corpus.END_ID))
+    """Return the pieces, with their ids, that fill the sequences. A null or empty text is the end id alone."""
+    return corpus.packed(docs)
 
 
 STAGES = [
@@ -61,9 +63,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. The tables between them are removed at the end."""
+    """Apply all stages to the folder's documents. The tables between them are removed once the last is encoded."""
     docs = corpus.documents(spark, sf_dir)
     with Steps(spark, "pipeline") as steps:
         for _, stage in STAGES[:-1]:
             docs = steps.table(stage(spark, docs, sf_dir))
-        return steps.result(STAGES[-1][1](spark, docs, sf_dir))
+        return pack_sequences(spark, docs, sf_dir)
