@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm.arrays import list_bounds, to_lists
-from starloom.llm.frames import id_and_text, row_key
+from starloom.llm.frames import ROW_KEY, id_and_text, row_key
 from starloom.llm.words import WHITE_SPACE, find_words, plain, slices
 
 _IDS = pa.list_(pa.int32())
@@ -168,7 +168,7 @@ def concatenate(encoder: Encoder, pieces: Sequence[Piece]) -> Piece:
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 << 16, decode: bool = False
+    docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 << 15, decode: bool = False
 ) -> DataFrame:
     """``doc_id, ids`` for every text, and with ``decode`` the text that they decode to, as ``decoded``.
 
@@ -176,6 +176,7 @@ def encode_documents(
     over the cluster, so it holds up no task, and only its joins are mended in one place. Nothing is truncated.
 
     Every row gives one row, whatever its id. A null or empty text has no ids. Other columns are ignored.
+    An empty table gives no rows.
     """
     if leaf_chars < 1:
         raise ValueError("a leaf must hold at least one character")
@@ -207,7 +208,7 @@ def encode_documents(
                 yield from repeat(finished(batch["doc_id"][row : row + 1], pa.array([ids], _IDS)), copies)
 
     rows, is_long = id_and_text(docs), (F.length("text") > leaf_chars).eqNullSafe(True)
-    key = "key struct<doc_id: long, text_hash: long>"
+    key = f"key {ROW_KEY}"
     leaves = (
         rows.where(is_long)
         .select(row_key().alias("key"), "text")

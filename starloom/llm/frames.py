@@ -15,6 +15,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# Keys have this type when made and when read back, so that a join on them needs no cast and can reuse a shuffle.
+ROW_KEY = "struct<doc_id: long, text_hash: long>"
 # A small input is still cut into parts for idle cores, down to this share of a full part.
 _LEAST_PART = 1 / 16
 
@@ -50,7 +52,7 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
 
 def row_key() -> Column:
     """Tells rows apart even if their ids repeat or are null. Rows with equal keys are interchangeable."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY)
 
 
 def set_aside(docs: DataFrame) -> DataFrame:

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import mix, row_sums, to_lists
-from starloom.llm.frames import Steps, bring_back, id_and_text, row_key, set_aside
+from starloom.llm.frames import ROW_KEY, Steps, bring_back, id_and_text, row_key, set_aside
 from starloom.llm.minhash import MinHash, bit_sets
 from starloom.llm.words import slices
 from starloom.operators.graph import connected_components
@@ -49,7 +49,7 @@ def _sketch(rows: DataFrame, minhash: MinHash) -> DataFrame:
                 }
             )
 
-    schema = "key struct<doc_id: long, text_hash: long>, n_shingles long, high long, low long, buckets array<long>"
+    schema = f"key {ROW_KEY}, n_shingles long, high long, low long, buckets array<long>"
     return rows.mapInArrow(sketch, schema)
 
 
@@ -100,7 +100,8 @@ def _connect(minhash: MinHash, tile: pa.Table) -> pa.Table:
 
 
 def _links_within(tiles: DataFrame, minhash: MinHash, *keys: str) -> DataFrame:
-    grouped = tiles.withColumn("leading", F.col("node") == F.col("leader")).groupBy(*keys)
+    # Spark would be content with rows that a join has dealt by leader alone, and give one task a whole neighbourhood.
+    grouped = tiles.withColumn("leading", F.col("node") == F.col("leader")).repartition(*keys).groupBy(*keys)
     schema = "leader long, chunk long, node long, source long, target long, reached boolean"
     return grouped.applyInArrow(lambda tile: _connect(minhash, tile), schema)
 
@@ -112,10 +113,10 @@ def _chunk_counts(members: DataFrame, name: str) -> DataFrame:
 def _near_links(rows: DataFrame, originals: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
     """``source, target``: enough confirmed links between different sets to connect all that are similar."""
 
-    def one_of(count: str):
+    def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("node", F.lit(count)), F.col(count))
 
-    def all_of(count: str):
+    def all_of(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
     members = _neighbourhoods(originals, steps)
@@ -123,7 +124,8 @@ def _near_links(rows: DataFrame, originals: DataFrame, minhash: MinHash, steps:
     chunks = F.when(F.col("node") == F.col("leader"), all_of("chunks")).otherwise(F.array(one_of("chunks")))
     seats = members.join(crowded.rows, "leader", "left").fillna({"chunks": 1}).withColumn("chunk", F.explode(chunks))
     texts = rows.select(F.xxhash64("key").alias("node"), "key.doc_id", "text")
-    seated = steps.table(seats.join(texts, "node").distinct().withColumn("visiting", F.lit(False)))
+    with_texts = steps.table(seats.join(texts, "node"))
+    seated = steps.table(with_texts.distinct().withColumn("visiting", F.lit(False)))
     links = steps.table(_links_within(seated, minhash, "leader", "chunk"))
     if crowded.size:
         outliers = steps.table(seated.where("chunks > 1").join(links.where("NOT reached"), list(_SEAT), "left_semi"))
@@ -131,7 +133,7 @@ def _near_links(rows: DataFrame, originals: DataFrame, minhash: MinHash, steps:
         visitors = outliers.join(parties, "leader").withColumns({"party": one_of("parties"), "visiting": F.lit(True)})
         hosts = seated.join(parties, "leader").withColumn("party", F.explode(all_of("parties")))
         visits = visitors.withColumn("chunk", F.explode(all_of("chunks"))).unionByName(hosts)
-        links = links.union(_links_within(visits, minhash, "leader", "chunk", "party"))
+        links = links.union(steps.table(_links_within(visits, minhash, "leader", "chunk", "party")))
     return links.select("source", "target")
 
 
@@ -162,7 +164,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> Dat
 
     Every row gives one row. A null or wordless text has no shingles and no links. Rows with the same id are one
     document with the links of them all. A row without an id has no links and no component, and is kept. Texts of
-    any length are compared whole. Other columns are ignored.
+    any length are compared whole. Other columns are ignored. An empty table gives no rows.
     """
     return _components(docs, minhash or MinHash()).select("key.doc_id", "n_shingles", "component_id", "kept")
 

@@ -53,7 +53,9 @@ def test_one_row_of_each_group_stays_unchanged(spark, as_if_large):
     text = prose("copied", 200)
     staying = [(1, text), (4, None), (5, None), (6, prose("own")), (None, text)]
     docs = with_clashing_columns(documents(spark, [*staying, (1, text), (2, edited(text, 0, 1)), *[(3, text)] * 50]))
-    assert_same_rows(drop_near_duplicates(docs), with_clashing_columns(documents(spark, staying)))
+    kept = drop_near_duplicates(docs)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert_same_rows(kept, with_clashing_columns(documents(spark, staying)))
 
 
 def test_pruning_spares_links_and_ends_unlike_pairs():
