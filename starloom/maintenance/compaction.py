@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.schema import EVENT_DATE, FACTS
-from starloom.sources.tables import read_committed
 from starloom.warehouse.layout import day_folder, distinct_days, on_days
 from starloom.warehouse.store import Warehouse
 
 FILE_BYTES = 256 << 20
+# Spark names all files of one write by the same identifier.
+_DAY_AND_WRITE = rf"{EVENT_DATE}=([^/]*)/(?:[^/]*part-\d+-([\da-f-]{{36}}))?[^/]*$"
 
 
 def day_files(warehouse: Warehouse) -> DataFrame:
-    """``event_date, files, writes``: each stored day's files, and from how many writes they come."""
-    name = F.col("_metadata.file_name")
-    rows = read_committed(warehouse.path(FACTS), FACTS.schema.add(FACTS.partition)).select(EVENT_DATE, name).distinct()
-    write = F.substring_index("file_name", "part-", 1)
-    return rows.groupBy(EVENT_DATE).agg(F.count("*").alias("files"), F.count_distinct(write).alias("writes"))
+    """``event_date, files, writes``: each stored day's files, and from how many writes they come. None is opened."""
+    listing = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = warehouse.commits(FACTS).read(lambda: listing.load(warehouse.path(FACTS).uri))
+    day, write = (F.regexp_extract("path", _DAY_AND_WRITE, part) for part in (1, 2))
+    days = files.groupBy(day.try_cast("date").alias(EVENT_DATE))
+    return days.agg(F.count("*").alias("files"), F.count_distinct(write).alias("writes"))
 
 
 def compact_days(

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.session import cores, default_settings, listing_settings
@@ -38,11 +37,7 @@ def start(writer: DataStreamWriter, checkpoint: StoragePath, every: str | None)
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: StoragePath,
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: StoragePath, every: str | None
 ) -> StreamingQuery:
     """Start a stream that calls ``handle`` with each micro-batch and its number, again after a failure.
 
@@ -55,16 +50,16 @@ def start_batches(
         with Scratch(spark) as scratch:
             handle(scratch.save(batch).rows, number)
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, every)
+    return start(stream.writeStream.foreachBatch(run), checkpoint, every)
 
 
-def without_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Pass on one row per key, by default the whole row, however far apart its repeats arrive.
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key, however far apart its repeats arrive.
 
     Spark would send all copies of a key to one task. Thinning each Arrow batch where it is read
     leaves one copy in thousands to shuffle.
     """
-    keys = list(keys or stream.columns)
+    keys = list(keys)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,6 +67,4 @@ def without_repeats(stream: DataFrame, keys: Sequence[str] | None = None) -> Dat
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    # State keys are compared as bytes, so -0.0 is turned into 0.0 as a batch query would.
-    zeros_alike = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double" and name in keys}
-    return stream.mapInArrow(thin, stream.schema).withColumns(zeros_alike).dropDuplicates(keys)
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
