@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from starloom.llm import jobs
+from starloom.llm.__main__ import main
 from starloom.portable_sql import has_statement, statement
 from starloom.registry import jobs_of
 from tests.llm.support import odd_rows, write_corpus
@@ -37,3 +38,8 @@ def test_tables_without_any_word_give_whole_rows(spark, tmp_path, name):
     result = JOBS[name](spark, folder).toArrow()
     assert len(result) == len(rows)
     assert {column for column in result.schema.names if result[column].null_count} <= MAY_BE_NULL
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    main(["license_findings", write_corpus(tmp_path, [(1, "All rights reserved.")]), str(tmp_path / "found")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "found")).select("doc_id", "labels"), [(1, "reserved")])
