@@ -27,8 +27,9 @@ from starloom.llm.frames import ROW_KEY, id_and_text, row_key
 from starloom.llm.words import WHITE_SPACE, find_words, plain, slices
 
 _IDS = pa.list_(pa.int32())
-_REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 256
+# Both are in bytes, because in a script without spaces a word is a whole paragraph.
+_REMEMBERED_BYTES = 48 << 20
+_BYTES_PER_CALL = 8 << 10
 _WORD_END = " \x01 "
 # Larger slices than usual, because each one is compared with all remembered words.
 ENCODING_SLICE_BYTES = 4 << 20
@@ -78,16 +79,17 @@ class Encoder:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words among the remembered ones, to which the new ones are added."""
-        if len(self._words) > _REMEMBERED_WORDS:
+        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             # The words met first are, on the whole, the frequent ones.
-            self._words, self._word_ids = (held[: _REMEMBERED_WORDS // 2] for held in (self._words, self._word_ids))
+            self._words, self._word_ids = (held[: len(held) // 2] for held in (self._words, self._word_ids))
         places, wanted = np.full(len(words), -1), pc.index_in(self._words, words)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        calls = (words.take(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *(self._encode_words(call.to_pylist()) for call in calls)])
+        unknown = pa.record_batch({"word": words.take(new)})
+        ids = [self._encode_words(call["word"].to_pylist()) for call in slices([unknown], _BYTES_PER_CALL)]
+        self._words = pa.concat_arrays([self._words, unknown["word"]])
+        self._word_ids = pa.concat_arrays([self._word_ids, *ids])
         return places
 
     def encode(self, texts: pa.Array) -> pa.Array:

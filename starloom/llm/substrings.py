@@ -38,10 +38,10 @@ from starloom.llm.frames import Steps, bring_back, id_and_text, part_count, row_
 from starloom.llm.words import Words, as_texts, covered_by, find_words, window_hashes
 
 _BLOCK_BYTES = 4 << 20
-_BUCKET_BYTES = 12 << 20
+_BUCKET_BYTES = 6 << 20
 _ROW_BYTES = 64
 # Candidates need only be a superset. Keys this short let about three unrepeated windows in a hundred through.
-_FILTER_BITS = 26
+_FILTER_BITS = 25
 _MESSAGES = "block long, bucket long, keys binary, owners binary"
 _ANSWERS = "block long, keys binary"
 _RESULTS = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"

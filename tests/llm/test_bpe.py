@@ -56,10 +56,11 @@ def test_unspaced_text_is_encoded_again_only_near_the_joins(monkeypatch):
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 2000)
     encoder = new_encoder(FILES[0])
     for seed in range(6):
         assert encoder.encode(pa.array([prose(seed)])).to_pylist() == [library_ids(FILES[0], prose(seed))]
+    assert encoder._words.nbytes < 2000
 
 
 @pytest.mark.parametrize("name", FILES)
