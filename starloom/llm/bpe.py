@@ -24,15 +24,15 @@ from tokenizers import Tokenizer
 
 from starloom.llm.arrays import list_bounds, to_lists
 from starloom.llm.frames import ROW_KEY, id_and_text, row_key
-from starloom.llm.words import WHITE_SPACE, find_words, plain, slices
+from starloom.llm.words import WHITE_SPACE, Words, find_words, plain, slices
 
 _IDS = pa.list_(pa.int32())
 # Both are in bytes, because in a script without spaces a word is a whole paragraph.
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 _BYTES_PER_CALL = 8 << 10
 _WORD_END = " \x01 "
 # Larger slices than usual, because each one is compared with all remembered words.
-ENCODING_SLICE_BYTES = 4 << 20
+ENCODING_SLICE_BYTES = 2 << 20
 _FIRST_WINDOW = 128
 # More tokens than a special token has characters, which is as far as pre-tokenization looks ahead.
 _AGREEING_TOKENS = 32
@@ -50,8 +50,17 @@ def encoder_of(tokenizer: Broadcast) -> Encoder:
     return tokenizer.value["encoder"]
 
 
+def _with_stops_apart(words: Words) -> Words:
+    """Make a word of each final full stop or comma that follows a letter from a to z, so that fewer words differ."""
+    last, before = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
+    cut = np.flatnonzero(((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z")))
+    stops = words.ends[cut] - 1
+    bounds = words.bounds + np.searchsorted(cut, words.bounds)
+    return Words(words.data, np.insert(words.starts, cut + 1, stops), np.insert(words.ends, cut, stops), bounds)
+
+
 class Encoder:
-    """A tokenizer for batches of texts. If it drops white space, the ids of words are remembered."""
+    """A tokenizer for batches of texts. If it encodes words apart from spaces and stops, their ids are remembered."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -61,8 +70,8 @@ class Encoder:
         self.size = self._tokenizer.get_vocab_size()
         self._tokens = None
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-        apart = sum(self.encode_each(["a", "b"]), [])
-        self._by_word = all(ids == apart for ids in self.encode_each([f"a{space}b" for space in WHITE_SPACE]))
+        apart = sum(self.encode_each(["a", ",", "b", "."]), [])
+        self._by_word = all(ids == apart for ids in self.encode_each([f"a,{space}b." for space in WHITE_SPACE]))
         (self._word_end,) = self.encode_each([_WORD_END])
 
     def encode_each(self, texts: list[str]) -> list[list[int]]:
@@ -90,13 +99,14 @@ class Encoder:
         ids = [self._encode_words(call["word"].to_pylist()) for call in slices([unknown], _BYTES_PER_CALL)]
         self._words = pa.concat_arrays([self._words, unknown["word"]])
         self._word_ids = pa.concat_arrays([self._word_ids, *ids])
+        pa.default_memory_pool().release_unused()
         return places
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, without special tokens added. A null text is empty."""
         if not self._by_word:
             return pa.array(self.encode_each(plain(texts).to_pylist()), _IDS)
-        words = find_words(texts)
+        words = _with_stops_apart(find_words(texts))
         encoded = words.strings().dictionary_encode()
         places = self._remember(encoded.dictionary)
         per_word = self._word_ids.take(places).take(encoded.indices)

@@ -14,6 +14,7 @@ from starloom.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums, run_st
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Working arrays are tens of times larger than their text, so tasks take this much text at a time.
 SLICE_BYTES = 1 << 20
+_VARIABLE_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -45,10 +46,10 @@ def as_texts(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text. A longer text stays whole."""
+    """The same rows in batches of about ``size`` bytes of text or binary. A longer value stays whole."""
     for batch in batches:
-        texts = (column for column in batch.columns if column.type in (pa.string(), pa.large_string()))
-        lengths = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in texts)
+        sized = (column for column in batch.columns if column.type in _VARIABLE_TYPES)
+        lengths = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in sized)
         starts = run_starts(bounds_of(lengths)[:-1] // size)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)

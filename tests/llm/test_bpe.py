@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 AWKWARD = (
+    *("a.", "s,", ".", ","),
     *("a", "the", "ing", "Σ", "İ", "7", "!", "'", "'s", "'ll", " ", "\n", "\u00a0", "\x1c", "\x01", "日本", "😀"),
     *("\u0301", "\u0316", "\u0338", "\u1100", "\u1161", "\u11a8", "<|", "<|endoftext|>", "<|ENDOFTEXT|>"),
 )
