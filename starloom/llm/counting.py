@@ -30,8 +30,13 @@ def _merge(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
-def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], Keys]) -> DataFrame:
-    """``key, uses, count``: how often each key of the texts occurs in all ``docs``, and in those marked ``learn``."""
+def count_keys(
+    docs: DataFrame, keys_of: Callable[[pa.Array], Keys], weights_of: Callable[[pa.Array], np.ndarray] | None = None
+) -> DataFrame:
+    """``key, uses, count``: how often each key of the texts occurs in all ``docs``, and in those marked ``learn``.
+
+    With ``weights_of``, an occurrence adds its text's weight, a whole number, to ``count``.
+    """
 
     def as_batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"key": keys.view(np.int64), "uses": counts[:, 0], "count": counts[:, 1]})
@@ -40,11 +45,13 @@ def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], Keys]) -> DataFram
         held = []
         for batch in slices(batches):
             keys, bounds = keys_of(batch["text"])
-            learnt = np.repeat(batch["learn"].fill_null(False).to_numpy(zero_copy_only=False), np.diff(bounds))
-            for chosen, columns in ((keys[learnt], (1, 1)), (keys[~learnt], (1, 0))):
+            weights = batch["learn"].fill_null(False).cast(pa.int64()).to_numpy()
+            weights = weights * weights_of(batch["text"]) if weights_of else weights
+            for weight in np.unique(weights):
+                chosen = keys[np.repeat(weights == weight, np.diff(bounds))]
                 chosen.sort()
                 starts = run_starts(chosen)
-                held.append((chosen[starts], np.outer(np.diff(starts, append=len(chosen)), columns)))
+                held.append((chosen[starts], np.outer(np.diff(starts, append=len(chosen)), (1, weight))))
             if sum(len(keys) for keys, _ in held) > _HELD_COUNTS:
                 held = [_merge(held)]
                 if len(held[0][0]) > _HELD_COUNTS // 2:

@@ -1,8 +1,8 @@
 """A word n-gram model with modified Kneser-Ney smoothing (Chen and Goodman, 1998), counted and estimated in Spark.
 
 The vocabulary is closed: the most frequent words stand for themselves, and every other word for its shape.
-Every n-gram of every text is counted and none is pruned. The estimates are stored by hash and read from sorted
-arrays, so a token costs one lookup.
+Every n-gram of every text is counted, with that text's weight, and none is pruned. The estimates are stored by hash
+and read from sorted arrays, so a token costs one lookup.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import SortedHashes, bounds_of, mix, ranges
 from starloom.llm.counting import BROADCAST_ENTRIES, Keys, count_keys, sum_weights
 from starloom.llm.frames import Steps
+from starloom.llm.votes import Votes, whole_votes
 from starloom.llm.words import Words, find_words, word_hashes
 
 # A rare word's shape is whether it begins with a capital, and the last of these sets, if any, that it ends in.
@@ -46,8 +47,13 @@ class NgramModel:
         return (_FIRST_WORD + self.vocabulary_size - 1).bit_length()
 
 
-def _frequent_words(docs: DataFrame, size: int, steps: Steps) -> SortedHashes:
-    learnt = count_keys(docs, word_hashes).where("count > 0")
+def _count(docs: DataFrame, keys_of: Callable[[pa.Array], Keys], votes: Votes) -> DataFrame:
+    weighted = count_keys(docs, keys_of, lambda texts: votes.weights(find_words(texts)))
+    return weighted.withColumn("count", whole_votes("count"))
+
+
+def _frequent_words(docs: DataFrame, votes: Votes, size: int, steps: Steps) -> SortedHashes:
+    learnt = _count(docs, word_hashes, votes).where("count > 0")
     keys = steps.table(learnt.orderBy(F.desc("count"), "key").limit(size)).toArrow()["key"]
     return SortedHashes(np.sort(keys.to_numpy().view(np.uint64)))
 
@@ -100,14 +106,19 @@ def _probabilities(counts: DataFrame, order: int, bits: int, outcomes: int, step
 
 
 def measure_perplexity(
-    docs: DataFrame, model: NgramModel, describe: Callable[[pa.RecordBatch, Words], dict], schema: str, steps: Steps
+    docs: DataFrame,
+    votes: Votes,
+    model: NgramModel,
+    describe: Callable[[pa.RecordBatch, Words], dict],
+    schema: str,
+    steps: Steps,
 ) -> DataFrame:
     """Estimate the model on the rows marked ``learn``, and give every row's ``perplexity`` per token.
 
     Tokens are the words and the end of the text. In the same pass, ``describe`` makes the columns of ``schema``.
     """
-    vocabulary = _frequent_words(docs, model.vocabulary_size, steps)
-    counts = steps.table(count_keys(docs, lambda texts: _ngrams(find_words(texts), vocabulary, model)))
+    vocabulary = _frequent_words(docs, votes, model.vocabulary_size, steps)
+    counts = steps.table(_count(docs, lambda texts: _ngrams(find_words(texts), vocabulary, model), votes))
     estimates = _probabilities(counts, model.order, model.token_bits, _FIRST_WORD + vocabulary.size - 1, steps)
 
     @F.arrow_udf("long")

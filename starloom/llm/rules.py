@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import GOLDEN, is_repeated, mix, row_numbers, row_sums
 from starloom.llm.frames import Steps, id_and_text
 from starloom.llm.perplexity import NgramModel, measure_perplexity
+from starloom.llm.votes import Votes
 from starloom.llm.words import Words, covered_by, hash_spans, text_bytes, window_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -57,7 +59,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     return row_sums(covered_by(starts[repeated], _REPEAT_WINDOW, len(words.starts)), words.bounds)
 
 
-def _signals(batch: pa.RecordBatch, words: Words) -> dict:
+def _signals(votes: Votes, batch: pa.RecordBatch, words: Words) -> dict:
     data, edges = text_bytes(batch["text"])
     is_symbol = np.zeros(256, bool)
     is_symbol[list(SYMBOLS.encode())] = True
@@ -68,6 +70,7 @@ def _signals(batch: pa.RecordBatch, words: Words) -> dict:
     return {
         "doc_id": batch["doc_id"],
         "lang": batch["lang"],
+        "weight": votes.weights(words),
         "n_words": words.counts(),
         "word_chars": row_sums(words.ends - words.starts, words.bounds) - count(data & 0xC0 == 0x80),
         "n_symbols": count(is_symbol.take(data)),
@@ -78,7 +81,7 @@ def _signals(batch: pa.RecordBatch, words: Words) -> dict:
 
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
     """``language, lower_band, upper_band``. Rounding bounds the number of values that exact quartiles must hold."""
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75])
+    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75], F.col("weight"))
     spread = scored.where(~F.col("base_failed")).groupBy("language").agg(quartiles.alias("quartiles"))
     low, median, high = (F.col("quartiles")[i] for i in range(3))
 
@@ -102,22 +105,22 @@ def judge_quality(
     language, ends included: below are lists and templates, above is noise. The model learns from the rows where
     ``learn_from`` holds, by default all. The bands come from all documents that pass the base rules.
 
-    Every row gives one row and counts on its own, whatever its id. A null text is empty and fails as too short.
-    A null language is a language. Texts of any length are handled whole. Other columns are ignored.
-    An empty table gives no rows.
+    Every row gives one row, whatever its id. A null text is empty and fails as too short. A null language is
+    a language. Texts of any length are handled whole. Other columns are ignored. An empty table gives no rows.
 
-    The model learns a text by heart if its copies make up a large share of the corpus, and they then fall below
-    the band. Remove duplicates first, or leave them out of ``learn_from``.
+    The exact and near copies of a much-copied text together weigh about as much as one document, in the model and
+    in the bands (see ``votes``). Otherwise the model would learn the text by heart and misjudge all its copies.
     """
     learn = F.lit(True) if learn_from is None else learn_from
     rows = id_and_text(docs, F.col("lang").cast("string"), learn.alias("learn"))
-    schema = "doc_id long, lang string, " + ", ".join(f"{name} long" for name in _SIGNALS)
+    schema = "doc_id long, lang string, weight long, " + ", ".join(f"{name} long" for name in _SIGNALS)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     with Steps(docs.sparkSession) as steps:
-        scored = steps.result(measure_perplexity(rows, model, _signals, schema, steps))
+        votes = Votes(rows, steps)
+        scored = steps.result(measure_perplexity(rows, votes, model, partial(_signals, votes), schema, steps))
         # Structs are equal even where their fields are null.
         scored = scored.withColumns({"base_failed": base_failed, "language": F.struct("lang")})
-        banded = scored.join(steps.result(_bands(scored, rules)), "language", "left").drop("language")
+        banded = scored.join(steps.result(_bands(scored, rules)), "language", "left").drop("language", "weight")
     in_band = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
     return banded.withColumn("kept", ~F.col("base_failed") & in_band)

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,17 +83,27 @@ def test_perplexity_equals_the_textbook_also_beyond_the_broadcast(spark, order):
     assert_same_rows(result.select("doc_id", "perplexity"), [(doc_id, perplexity(text)) for doc_id, text in rows])
 
 
-def test_each_language_has_its_own_band(spark):
-    choice = random.Random(3)
+def random_walk(choice, letter, choices):
+    """A text in which each word has so many possible successors."""
+    word, words = choice.randrange(499), []
+    for _ in range(100):
+        word = (7 * word + choice.randrange(choices)) % 499
+        words.append(f"{letter}{word}")
+    return " ".join(words)
+
 
-    def walk(letter, choices):
-        """A text in which each word has so many possible successors."""
-        word, words = choice.randrange(499), []
-        for _ in range(100):
-            word = (7 * word + choice.randrange(choices)) % 499
-            words.append(f"{letter}{word}")
-        return " ".join(words)
+def test_a_crowd_of_copies_is_judged_like_a_single_text(spark):
+    walk = partial(random_walk, random.Random(4), "a")
+    rows = [(n, walk(12)) for n in range(300)]
+    clean, edited, noise = walk(12), walk(12), walk(499)
+    rows += [(1000 + n, clean) for n in range(300)] + [(2000 + n, f"{edited} a{n}") for n in range(300)]
+    rows += [(-n, noise) for n in range(1, 41)]
+    judged = dicts(judge_quality(documents(spark, rows), model=NgramModel(2, vocabulary_size=999)))
+    assert {row["doc_id"] for row in judged if not row["kept"]} == set(range(-40, 0))
 
+
+def test_each_language_has_its_own_band(spark):
+    walk = partial(random_walk, random.Random(3))
     rows = [*((n, walk("a", 2), "plain") for n in range(300)), *((n, walk("b", 12), None) for n in range(300, 600))]
     listing = " ".join(f"item{n} |" for n in range(50))
     rows += [(-1, walk("a", 499), "plain"), (-2, walk("b", 12), "plain"), (-3, walk("a", 2), None), (-4, listing, None)]
