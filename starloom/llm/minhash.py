@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 
-from starloom.llm.arrays import GOLDEN, bounds_of, distinct, mix, row_numbers
+from starloom.llm.arrays import GOLDEN, SortedHashes, bounds_of, distinct, mix, ranges, row_numbers, row_sums
 from starloom.llm.words import find_words, lowered, window_hashes
 
 # A document's shared bands are kept as the bits of one signed 64-bit number.
@@ -80,6 +80,20 @@ class MinHash:
             buckets = mix(buckets + signatures[:, row * self.bands : (row + 1) * self.bands])
         return buckets
 
+    def probes(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Some shingles of each set, and their bounds, such that linked sets are sure to have one of them in common.
+
+        They are the first in a fixed order, and one more than a linked set can lack (Chaudhuri, Ganti and Kaushik,
+        2006). The order puts the shingles of the first set last, and a single 0 stands for any of those.
+        """
+        sizes, (shared, whole) = np.diff(bounds), self._threshold.as_integer_ratio()
+        needed = sizes * (whole - shared) // whole + 1
+        own = ~SortedHashes(shingles[: bounds[1]]).contains(shingles)
+        counts = row_sums(own, bounds)
+        taken, short = np.minimum(counts, needed), counts < needed
+        chosen = shingles[own][ranges(bounds_of(counts)[:-1], taken)]
+        return np.insert(chosen, bounds_of(taken)[1:][short], 0), bounds_of(taken + short)
+
     def survivors(self, signatures: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Compare pairs a batch of hashes at a time, and give each up as soon as a link has become too unlikely."""
         agreements = np.zeros(len(one), np.int64)

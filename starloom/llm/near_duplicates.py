@@ -6,8 +6,9 @@ per leader and not once per band. Any two candidates meet in some neighbourhood,
 unless it has connected them already, and returns one link per member.
 
 A crowded neighbourhood is cut into chunks, each with a copy of the leader. Members that reach the leader are
-connected through it. Only the others visit the remaining chunks. So a group of any size costs time in proportion
-to its members times its outliers, and no candidate is dropped.
+connected through it. The others visit only those chunks where a member shares one of their probes: shingles,
+if possible not the leader's, chosen so that linked sets always share one. So neither a group of near copies nor
+a passage in many otherwise different documents makes all members meet, and no link is lost.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ from starloom.llm.frames import ROW_KEY, Steps, bring_back, id_and_text, row_key
 from starloom.llm.minhash import MinHash, bit_sets
 from starloom.llm.words import slices
 from starloom.operators.graph import connected_components
+from starloom.storage import Saved
 
 # A chunk is full with this many shingles, this many members, or a mixture.
 _CHUNK_SHINGLES = 600_000
 _CHUNK_MEMBERS = 256
 _MOST_ASKING = 64
-_SEAT = ("leader", "chunk", "node")
+_CHUNK = ["leader", "chunk"]
+_SEAT = (*_CHUNK, "node")
+_LINKS = "leader long, chunk long, node long, load long, source long, target long, reached boolean, probes array<long>"
 
 
 def _sketch(rows: DataFrame, minhash: MinHash) -> DataFrame:
@@ -96,44 +100,64 @@ def _connect(minhash: MinHash, tile: pa.Table) -> pa.Table:
             roots = _unite(roots, one[linked], other[linked])
         first += len(asking)
     links = {"source": tile["doc_id"], "target": tile["doc_id"].take(roots), "reached": roots == 0}
-    return pa.table({name: tile[name] for name in _SEAT} | links)
+    has_other_chunks = not visitors and tile["chunks"][0].as_py() > 1
+    probes, edges = minhash.probes(shingles, bounds) if has_other_chunks else (shingles[:0], np.zeros_like(bounds))
+    seats = {name: tile[name] for name in (*_SEAT, "load")}
+    return pa.table(seats | links | {"probes": to_lists(probes.view(np.int64), edges)})
 
 
 def _links_within(tiles: DataFrame, minhash: MinHash, *keys: str) -> DataFrame:
     # Spark would be content with rows that a join has dealt by leader alone, and give one task a whole neighbourhood.
     grouped = tiles.withColumn("leading", F.col("node") == F.col("leader")).repartition(*keys).groupBy(*keys)
-    schema = "leader long, chunk long, node long, source long, target long, reached boolean"
-    return grouped.applyInArrow(lambda tile: _connect(minhash, tile), schema)
+    return grouped.applyInArrow(lambda tile: _connect(minhash, tile), _LINKS)
 
 
-def _chunk_counts(members: DataFrame, name: str) -> DataFrame:
-    return members.groupBy("leader").agg(F.least(F.ceil(F.sum("load") / _CHUNK_SHINGLES), F.count("*")).alias(name))
+def _chunks_needed() -> Column:
+    return F.least(F.ceil(F.sum("load") / _CHUNK_SHINGLES), F.count("*"))
 
 
-def _near_links(rows: DataFrame, originals: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
-    """``source, target``: enough confirmed links between different sets to connect all that are similar."""
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(count)), F.col(count))
+
+
+def _all_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
 
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("node", F.lit(count)), F.col(count))
+def _visits(links: DataFrame, steps: Steps) -> Saved:
+    """``leader, node, load, chunk``: the other chunks where a member that has not reached its leader may have links."""
+    probes = links.where("node != leader").withColumn("shingle", F.explode("probes"))
+    probes = probes.select(*_SEAT, "load", "reached", F.xxhash64("leader", "shingle").alias("probe"))
+    salts, apart = F.ceil(F.count_if(~F.col("reached")) / _CHUNK_MEMBERS), F.min("chunk") != F.max("chunk")
+    wanted = steps.table(probes.groupBy("probe").agg(F.when(apart, salts).alias("salts")).where("salts > 0"))
+    shared = steps.table(probes.join(wanted, "probe"))
+    asked = shared.where("NOT reached").withColumn("salt", _one_of("salts")).withColumnRenamed("chunk", "home")
+    held = shared.select("probe", "chunk", "salts").distinct().withColumn("salt", F.explode(_all_of("salts")))
+    met = asked.join(held, ["probe", "salt"]).where("chunk != home")
+    return steps.save(met.select("leader", "node", "load", "chunk").distinct())
 
-    def all_of(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
 
+def _links_across(crowd: DataFrame, visits: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
+    """Bring each chunk together with its visitors, in parties no larger than a chunk."""
+    parties = steps.table(visits.groupBy(_CHUNK).agg(_chunks_needed().alias("parties")))
+    invited = visits.join(parties, _CHUNK).select(*_SEAT, _one_of("parties").alias("party"))
+    visitors = crowd.drop("chunk").join(invited, ["leader", "node"]).withColumn("visiting", F.lit(True))
+    hosts = crowd.join(parties, _CHUNK).withColumn("party", F.explode(_all_of("parties"))).drop("parties")
+    return steps.table(_links_within(visitors.unionByName(hosts), minhash, *_CHUNK, "party"))
+
+
+def _near_links(rows: DataFrame, originals: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
+    """``source, target``: enough confirmed links between different sets to connect all that are similar."""
     members = _neighbourhoods(originals, steps)
-    crowded = steps.save(_chunk_counts(members, "chunks").where("chunks > 1"))
-    chunks = F.when(F.col("node") == F.col("leader"), all_of("chunks")).otherwise(F.array(one_of("chunks")))
+    crowded = steps.save(members.groupBy("leader").agg(_chunks_needed().alias("chunks")).where("chunks > 1"))
+    chunks = F.when(F.col("node") == F.col("leader"), _all_of("chunks")).otherwise(F.array(_one_of("chunks")))
     seats = members.join(crowded.rows, "leader", "left").fillna({"chunks": 1}).withColumn("chunk", F.explode(chunks))
     texts = rows.select(F.xxhash64("key").alias("node"), "key.doc_id", "text")
     with_texts = steps.table(seats.join(texts, "node"))
     seated = steps.table(with_texts.distinct().withColumn("visiting", F.lit(False)))
-    links = steps.table(_links_within(seated, minhash, "leader", "chunk"))
-    if crowded.size:
-        outliers = steps.table(seated.where("chunks > 1").join(links.where("NOT reached"), list(_SEAT), "left_semi"))
-        parties = steps.table(_chunk_counts(outliers, "parties"))
-        visitors = outliers.join(parties, "leader").withColumns({"party": one_of("parties"), "visiting": F.lit(True)})
-        hosts = seated.join(parties, "leader").withColumn("party", F.explode(all_of("parties")))
-        visits = visitors.withColumn("chunk", F.explode(all_of("chunks"))).unionByName(hosts)
-        links = links.union(steps.table(_links_within(visits, minhash, "leader", "chunk", "party")))
+    links = steps.table(_links_within(seated, minhash, *_CHUNK))
+    if crowded.size and (visits := _visits(links, steps)).size:
+        links = links.union(_links_across(seated.where("chunks > 1"), visits.rows, minhash, steps))
     return links.select("source", "target")
 
 

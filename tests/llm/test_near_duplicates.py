@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from starloom.llm import near_duplicates
+from starloom.llm.arrays import bounds_of, mix
 from starloom.llm.minhash import MinHash
 from starloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import documents, edited, lower, odd_rows, prose, with_clashing_columns, words_of
@@ -49,6 +50,33 @@ def test_groups_equal_brute_force(spark, monkeypatch, chunk_members):
     assert_same_rows(find_near_duplicates(documents(spark, corpus())), brute_force(corpus()))
 
 
+def test_a_shared_passage_sends_only_near_copies_to_other_chunks(spark, monkeypatch):
+    passage = prose("passage", 100)
+    rows = [(n, f"{passage} {numbered(f'own{n}w', 0, 50)}") for n in range(200)]
+    rows += [(1000 + n, edited(text, n, 2)) for n, text in rows[:5]]
+    visitors, links_across = set(), near_duplicates._links_across
+
+    def note_visitors(crowd, visits, *rest):
+        visitors.update(row.doc_id for row in crowd.join(visits, "node", "left_semi").select("doc_id").collect())
+        return links_across(crowd, visits, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_CHUNK_MEMBERS", 6)
+    monkeypatch.setattr(near_duplicates, "_links_across", note_visitors)
+    assert_same_rows(find_near_duplicates(documents(spark, rows)), brute_force(rows))
+    assert visitors and visitors <= {*range(5), *range(1000, 1005)}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.75, 0.8])
+@pytest.mark.parametrize("first", [(1,), (2, 3, 5, 8), tuple(range(1, 10))])
+def test_linked_sets_always_share_a_probe(threshold, first):
+    sets = [first, *(own for size in range(1, 10) for own in itertools.combinations(range(1, 10), size))]
+    shingles = np.concatenate([np.sort(mix(np.array(own, np.uint64))) for own in sets])
+    probes, bounds = MinHash(threshold).probes(shingles, bounds_of([len(own) for own in sets]))
+    probed = [(set(own), set(part.tolist())) for own, part in zip(sets, np.split(probes, bounds[1:-1]))]
+    for (one, own), (other, theirs) in itertools.combinations(probed, 2):
+        assert own & theirs or len(one & other) / len(one | other) < threshold
+
+
 def test_one_row_of_each_group_stays_unchanged(spark, as_if_large):
     text = prose("copied", 200)
     staying = [(1, text), (4, None), (5, None), (6, prose("own")), (None, text)]
