@@ -4,9 +4,7 @@ A window can only be repeated if both its halves are. So each level asks about t
 survived the level before, and the candidates shrink as the windows grow.
 
 Documents are dealt into blocks of a few megabytes. At each level a block sends the keys of its candidates
-to buckets, as one compressed array per bucket, and a bucket answers with the keys it has seen twice. A block
-sends a key at most twice, so a passage that is in every document makes no hot key. Rows are at most one
-per candidate, and far fewer for as long as a block has more candidates than there are buckets.
+through an ``Exchange``, and gets back those that survive. The text is shuffled once, and windows never become rows.
 """
 
 from __future__ import annotations
@@ -21,19 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.llm.arrays import (
-    SortedHashes,
-    bounds_of,
-    is_repeated,
-    mix,
-    pack_rows,
-    ranges,
-    row_numbers,
-    row_sums,
-    run_starts,
-    to_lists,
-    unpack_rows,
-)
+from starloom.llm.arrays import bounds_of, mix, ranges, row_numbers, row_sums, run_starts, to_lists
+from starloom.llm.exchange import MESSAGES, Exchange, is_answered, least_owners
 from starloom.llm.frames import Steps, bring_back, id_and_text, part_count, row_key, set_aside
 from starloom.llm.words import Words, as_texts, covered_by, find_words, window_hashes
 
@@ -42,96 +29,40 @@ _BUCKET_BYTES = 6 << 20
 _ROW_BYTES = 64
 # Candidates need only be a superset. Keys this short let about three unrepeated windows in a hundred through.
 _FILTER_BITS = 25
-_MESSAGES = "block long, bucket long, keys binary, owners binary"
-_ANSWERS = "block long, keys binary"
 _RESULTS = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
-def _messages(block: pa.Table, buckets: np.ndarray, keys: np.ndarray, owners: np.ndarray | None = None) -> pa.Table:
-    """One row for each bucket. The arrays come in order of bucket."""
-    starts = run_starts(buckets)
-    bounds = np.append(starts, len(keys))
-    return pa.table(
-        {
-            "block": np.full(len(starts), block["block"][0].as_py()),
-            "bucket": buckets[starts].astype(np.int64),
-            "keys": pack_rows(keys, bounds),
-            "owners": pa.nulls(len(starts), pa.binary()) if owners is None else pack_rows(owners, bounds),
-        }
-    )
-
-
-def _answers(messages: pa.Table, keys: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> pa.Table:
-    """Return the chosen keys to the blocks that sent them."""
-    counts = row_sums(chosen, bounds)
-    packed = pack_rows(keys[chosen], bounds_of(counts[counts > 0]))
-    return pa.table({"block": messages["block"].filter(counts > 0), "keys": packed})
-
-
-def _answer_repeated(messages: pa.Table) -> pa.Table:
-    keys, bounds = unpack_rows(messages["keys"])
-    return _answers(messages, keys, bounds, is_repeated(mix(keys)))
-
-
-def _least_owners(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For each key, the least owner among the keys equal to it."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    least = np.empty_like(owners)
-    least[order] = np.repeat(np.minimum.reduceat(owners[order], starts), np.diff(starts, append=len(keys)))
-    return least
-
-
-def _answer_owned_elsewhere(messages: pa.Table) -> pa.Table:
-    keys, bounds = unpack_rows(messages["keys"])
-    owners = unpack_rows(messages["owners"])[0].view(np.int64)
-    return _answers(messages, keys, bounds, owners > _least_owners(keys, owners))
-
-
-def _is_answered(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    return SortedHashes(np.sort(mix(unpack_rows(answers["keys"])[0]))).contains(mix(keys))
-
-
 def _word_owners(block: pa.Table, words: Words) -> np.ndarray:
     return np.repeat(block["doc_id"].cast(pa.int64()).fill_null(2**63 - 1).to_numpy(), words.counts())
 
 
-class _Ladder:
-    """What a block does at each level. A window's key is its bucket followed by ``bits`` more bits of its hash."""
+class _Level:
+    """What a block asks about its windows of ``length`` words whose first and last ``half`` words have survived."""
 
-    def __init__(self, buckets: int, bits: int):
-        self.buckets, self.bits = np.uint64(buckets), np.uint64(bits)
+    def __init__(self, exchange: Exchange, half: int, length: int):
+        self.exchange, self.half, self.length = exchange, half, length
 
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes % (self.buckets << self.bits)
-
-    def candidates(self, words: Words, hashes: np.ndarray, half: int, length: int, survivors: pa.Table | None):
-        """Where the windows of ``length`` begin whose first and last ``half`` words are both among the survivors."""
-        starts, _ = words.windows(length)
+    def _candidates(self, words: Words, hashes: np.ndarray, survivors: pa.Table | None) -> np.ndarray:
+        starts, _ = words.windows(self.length)
         if survivors is None:
             return starts
-        repeated = _is_answered(self.keys(window_hashes(hashes, half)), survivors)
-        return starts[repeated[starts] & repeated[starts + length - half]]
+        repeated = is_answered(self.exchange.short_keys(window_hashes(hashes, self.half)), survivors)
+        return starts[repeated[starts] & repeated[starts + self.length - self.half]]
 
-    def ask_repeated(self, half: int, length: int, block: pa.Table, survivors: pa.Table | None) -> pa.Table:
+    def ask_repeated(self, block: pa.Table, survivors: pa.Table | None) -> pa.Table:
         words = find_words(block["text"])
         hashes = words.hashes()
-        starts = self.candidates(words, hashes, half, length, survivors)
-        keys = np.sort(self.keys(window_hashes(hashes, length)[starts]))
-        keys = np.concatenate((keys[:2], keys[2:][keys[2:] != keys[:-2]]))
-        return _messages(block, keys >> self.bits, keys)
+        keys = window_hashes(hashes, self.length)[self._candidates(words, hashes, survivors)]
+        return self.exchange.ask_repeated(block["block"][0].as_py(), self.exchange.short_keys(keys))
 
-    def ask_owners(self, half: int, length: int, block: pa.Table, survivors: pa.Table | None) -> pa.Table:
-        """Send whole hashes with the block's least id for each. A second hash chooses the bucket."""
+    def ask_owners(self, block: pa.Table, survivors: pa.Table | None) -> pa.Table:
+        """Send whole hashes with their documents' ids. A second hash chooses the bucket."""
         words = find_words(block["text"])
         hashes = words.hashes()
-        starts = self.candidates(words, hashes, half, length, survivors)
-        keys = window_hashes(hashes, length)[starts]
-        owners = _least_owners(keys, _word_owners(block, words)[starts])
-        buckets = window_hashes(mix(hashes), length)[starts] % self.buckets
-        order = np.unique(keys, return_index=True)[1]
-        order = order[np.argsort(buckets[order], kind="stable")]
-        return _messages(block, buckets[order], keys[order], owners[order])
+        starts = self._candidates(words, hashes, survivors)
+        keys, owners = window_hashes(hashes, self.length)[starts], _word_owners(block, words)[starts]
+        buckets = window_hashes(mix(hashes), self.length)[starts] % np.uint64(self.exchange.buckets)
+        return self.exchange.ask_owners(block["block"][0].as_py(), keys, owners, buckets)
 
 
 def _cut(length: int, block: pa.Table, owned_elsewhere: pa.Table) -> pa.Table:
@@ -139,7 +70,7 @@ def _cut(length: int, block: pa.Table, owned_elsewhere: pa.Table) -> pa.Table:
     words = find_words(block["text"])
     starts, _ = words.windows(length)
     keys, owners = window_hashes(words.hashes(), length)[starts], _word_owners(block, words)[starts]
-    copied = _is_answered(keys, owned_elsewhere) | (owners > _least_owners(keys, owners))
+    copied = is_answered(keys, owned_elsewhere) | (owners > least_owners(keys, owners))
     gone = np.flatnonzero(covered_by(starts[copied], length, len(words.starts)))
 
     rows = row_numbers(words.bounds)[gone]
@@ -181,12 +112,7 @@ def _in_blocks(dealt: DataFrame, answers: DataFrame | None, step: Callable, sche
     blocks = dealt.groupBy("block")
     if answers is None:
         return blocks.applyInArrow(lambda block: step(block, None), schema)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(lambda block, got: step(block, got), schema)
-
-
-def _level(dealt: DataFrame, survivors: DataFrame | None, ask: Callable, answer: Callable) -> DataFrame:
-    messages = _in_blocks(dealt, survivors, ask, _MESSAGES)
-    return messages.groupBy("bucket").applyInArrow(lambda bucket: answer(bucket), _ANSWERS)
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(lambda block, got: step(block, got), schema)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, first_length: int = 4) -> DataFrame:
@@ -207,13 +133,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first_length: in
     if min(window, first_length) < 1:
         raise ValueError("windows must hold at least one word")
     dealt, buckets = _deal(set_aside(docs))
-    ladder, survivors, half, length = _Ladder(buckets, _FILTER_BITS), None, 0, first_length
+    exchange, survivors, half, length = Exchange(buckets, _FILTER_BITS), None, 0, first_length
     while length < window:
-        survivors = _level(dealt, survivors, partial(ladder.ask_repeated, half, length), _answer_repeated)
-        half, length = length, 2 * length
-    owned_elsewhere = _level(dealt, survivors, partial(ladder.ask_owners, half, window), _answer_owned_elsewhere)
+        asked = _in_blocks(dealt, survivors, _Level(exchange, half, length).ask_repeated, MESSAGES)
+        survivors, half, length = exchange.answers(asked), length, 2 * length
+    asked = _in_blocks(dealt, survivors, _Level(exchange, half, window).ask_owners, MESSAGES)
     results = StructType.fromDDL(_RESULTS)
-    cut = _in_blocks(dealt, owned_elsewhere, partial(_cut, window), StructType([*dealt.schema, *results]))
+    cut = _in_blocks(dealt, exchange.answers(asked), partial(_cut, window), StructType([*dealt.schema, *results]))
     return bring_back(cut, docs, *results.names)
 
 
@@ -223,23 +149,25 @@ def longest_repeats(docs: DataFrame, first_length: int = 4) -> DataFrame:
     The length is the last level at which a window of the document occurs a second time anywhere, or 0.
     Every row counts as a document of its own, and a null text as empty.
     """
+    if first_length < 1:
+        raise ValueError("windows must hold at least one word")
     dealt, buckets = _deal(id_and_text(docs))
-    ladder = _Ladder(buckets, 64 - buckets.bit_length())
+    exchange = Exchange(buckets, 64 - buckets.bit_length())
 
     def last_level(block: pa.Table, answers: pa.Table) -> pa.Table:
         words = find_words(block["text"])
         hashes, reached = words.hashes(), np.zeros(len(block), np.int64)
         for level in sorted(set(answers["length"].to_pylist())):
             starts, bounds = words.windows(level)
-            keys = ladder.keys(window_hashes(hashes, level)[starts])
-            reached[row_sums(_is_answered(keys, answers.filter(pc.field("length") == level)), bounds) > 0] = level
+            keys = exchange.short_keys(window_hashes(hashes, level)[starts])
+            reached[row_sums(is_answered(keys, answers.filter(pc.field("length") == level)), bounds) > 0] = level
         return pa.table({"doc_id": block["doc_id"], "repeat_length": reached})
 
     with Steps(docs.sparkSession) as steps:
         levels, survivors, alive, length = [], None, True, first_length
         while alive:
-            ask = partial(ladder.ask_repeated, length // 2, length)
-            survivors, alive = steps.save(_level(dealt, survivors, ask, _answer_repeated))
+            asked = _in_blocks(dealt, survivors, _Level(exchange, length // 2, length).ask_repeated, MESSAGES)
+            survivors, alive = steps.save(exchange.answers(asked))
             levels.append(survivors.withColumn("length", F.lit(length)))
             length *= 2
         answers = reduce(DataFrame.union, levels)

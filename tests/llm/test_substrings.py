@@ -1,9 +1,10 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from starloom.llm import substrings
+from starloom.llm import exchange, substrings
 from starloom.llm.substrings import longest_repeats, remove_repeated_passages
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, dicts
@@ -15,6 +16,11 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(substrings, "_BUCKET_BYTES", 20_000)
 
 
+@pytest.fixture
+def relays(monkeypatch, small_blocks):
+    monkeypatch.setattr(exchange, "_MOST_DIRECT_BUCKETS", 1)
+
+
 def windows(text, length):
     words = words_of(text)
     return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
@@ -53,6 +59,21 @@ def test_removal_equals_brute_force(spark, small_blocks, window, first_length):
     assert_same_rows(summary(result), brute_force(rows, window))
 
 
+def test_relays_change_no_result_and_compute_no_level_twice(spark, relays):
+    rows = [*patchwork(), *odd_rows()]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert_same_rows(summary(result), brute_force(rows, 13))
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    by_relay = re.findall(r"(Reused)?Exchange .*hashpartitioning\(relay", final_plan)
+    assert Counter(by_relay) == {"": 3, "Reused": 3}
+
+
+def test_windows_without_words_are_refused(spark):
+    for operator in (remove_repeated_passages, longest_repeats):
+        with pytest.raises(ValueError):
+            operator(documents(spark, []), first_length=0)
+
+
 def test_layout_and_other_columns_survive(spark):
     passage = prose("passage", 13)
     rows = [(1, f" {passage}\n"), (2, f"Title\n\n{passage} and\tmore "), (3, None), (4, " \n")]
