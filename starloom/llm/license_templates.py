@@ -18,13 +18,29 @@ def _version(number: str) -> str:
 
 
 def _gnu(kind: str, version: str) -> str:
+    name = f"{kind} General Public"
+    title = f'<<var;name="title";match="{name} License|{name} Licence|{kind[:1]}GPL">>'
     publisher = _optional(f"as published by the Free Software Foundation, {_optional('either')}")
-    return f"GNU {kind} General Public {_LICENSE} {publisher} {_version(version)}"
+    return f"GNU {title} {publisher} {_version(version)}"
 
 
-def _creative_commons(code: str, name: str) -> str:
+# The Creative Commons licenses by their codes, and the versions that all six were issued in.
+_COMMONS_NAMES = {
+    "by": "Attribution",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-sa": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _creative_commons(code: str, version: str) -> tuple[str, str]:
+    name = _COMMONS_NAMES[code] if version == "4.0" else _COMMONS_NAMES[code].replace("NoDerivatives", "NoDerivs")
     title = f'<<var;name="title";match="CC {code}|Creative Commons {name}">>'
-    return f"{_UNDER} {title} 4.0 {_optional('International')} {_optional(_LICENSE)}"
+    reach = _optional(_COMMONS_VERSIONS[version])
+    return f"cc-{code}-{version}", f"{_UNDER} {title} {version} {reach} {_optional(_LICENSE)}"
 
 
 _MIT = f"""{_optional("MIT License")} {_COPYRIGHT}
@@ -53,17 +69,28 @@ _BSD_THIRD_CLAUSE = f"""{_optional("3.")} Neither the name of <<var;name="holder
     contributors may be used to endorse or promote products derived from this software without specific prior
     written permission."""
 
+_ZLIB = f"""{_COPYRIGHT}
+    This software is provided 'as-is', without any express or implied warranty. In no event will
+    <<var;name="holder";match=".+">> be held liable for any damages arising from the use of this software.
+    Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+    alter it and redistribute it freely, subject to the following restrictions:
+    {_optional("1.")} The origin of this software must not be misrepresented; you must not claim that you wrote the
+    original software. If you use this software in a product, an acknowledgment in the product documentation would be
+    appreciated but is not required.
+    {_optional("2.")} Altered source versions must be plainly marked as such, and must not be misrepresented as being
+    the original software.
+    {_optional("3.")} This notice may not be removed or altered from any source distribution."""
+
 TEMPLATES = (
     ("agpl-3.0", _gnu("Affero", "3")),
     ("apache-2.0", f"{_UNDER} Apache {_optional(_LICENSE)} {_version('2.0')} {_optional('(the License)')}"),
     ("bsd-2-clause", f"{_BSD_TWO_CLAUSES} THIS SOFTWARE IS PROVIDED"),
     ("bsd-3-clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}"),
-    ("cc-by-4.0", _creative_commons("BY", "Attribution")),
-    ("cc-by-nc-4.0", _creative_commons("BY-NC", "Attribution-NonCommercial")),
-    ("cc-by-nc-nd-4.0", _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")),
-    ("cc-by-nc-sa-4.0", _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike")),
-    ("cc-by-nd-4.0", _creative_commons("BY-ND", "Attribution-NoDerivatives")),
-    ("cc-by-sa-4.0", _creative_commons("BY-SA", "Attribution-ShareAlike")),
+    ("bsl-1.0", f"{_UNDER} Boost Software {_LICENSE} {_version('1.0')}"),
+    *(_creative_commons(code, version) for code in _COMMONS_NAMES for version in _COMMONS_VERSIONS),
+    ("cc0-1.0", f"{_UNDER} {_optional('Creative Commons')} CC0 {_optional('1.0')} {_optional('Universal')}"),
+    ("epl-2.0", f"{_UNDER} Eclipse Public {_LICENSE} {_version('2.0')}"),
+    ("gfdl-1.3", f"GNU Free Documentation {_LICENSE} {_version('1.3')}"),
     ("gpl-2.0", _gnu("", "2")),
     ("gpl-3.0", _gnu("", "3")),
     ("isc", _ISC),
@@ -73,4 +100,5 @@ TEMPLATES = (
     ("mit", f"{_UNDER} MIT {_LICENSE}"),
     ("mpl-2.0", f"{_optional('subject to the terms of the')} Mozilla Public {_LICENSE} {_version('2.0')}"),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("zlib", _ZLIB),
 )

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from starloom.llm import licenses
 from starloom.llm.jobs import license_findings
-from starloom.llm.license_templates import PHRASES
+from starloom.llm.license_templates import PHRASES, TEMPLATES
 from starloom.llm.licenses import Automaton, scan_licenses
 from tests.llm.support import documents, lower, odd_rows, prose, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, dicts
@@ -29,6 +29,14 @@ NOTICES = {
     ISC.replace("any purpose", "any peaceful purpose"): [],
     "Released under the Apache License, Version 1.1": [],
     "The MIT License is short.": [],
+    "Text is available under CC BY-SA 3.0.": ["cc-by-sa-3.0"],
+    "licensed under a Creative Commons Attribution-NoDerivs 2.5 Generic License": ["cc-by-nd-2.5"],
+    "Licensed under CC BY 5.0.": [],
+    "Released under CC0.": ["cc0-1.0"],
+    "Distributed under the Boost Software License, Version 1.0.": ["bsl-1.0"],
+    "made available under the terms of the Eclipse Public License 2.0": ["epl-2.0"],
+    "under the terms of the GNU Free Documentation License, Version 1.3": ["gfdl-1.3"],
+    "See the GNU GPL v2, or the GNU AGPL version 3.": ["gpl-2.0", "agpl-3.0"],
 }
 
 
@@ -57,6 +65,13 @@ def test_an_automaton_accepts_what_its_pattern_does(texts):
         assert all(end <= len(text) and pattern.fullmatch(text[start:end]) for start, end in own)
 
 
+@pytest.mark.parametrize("label, markup", TEMPLATES, ids=[label for label, _ in TEMPLATES])
+def test_the_full_wording_of_a_template_is_accepted_under_its_label_alone(label, markup):
+    filled = re.sub(r'<<var;[^>]*match="([^|"]*)[^>]*>>', lambda found: found[1].replace(".+", "Example Club"), markup)
+    words = licenses._words(pa.array([re.sub("<<.*?>>", "", filled)]))
+    assert {own for own, other in TEMPLATES if len(Automaton(other).run(words.hashes(), words.bounds))} == {label}
+
+
 @pytest.mark.parametrize(
     "markup",
     ["", "a <<beginOptional>> b", "a <<endOptional>>", '<<var;match=".+">> a', "<<beginOptional>> a <<endOptional>>"],
