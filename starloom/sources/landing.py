@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
@@ -21,6 +22,8 @@ from starloom.storage import StoragePath
 # Where checked documents land that only Python reads exactly.
 IRREGULAR = "irregular"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The files and folders that Spark takes for markers or for unfinished copies.
+_NOT_DATA = re.compile(r"(^|/)[._]|\._COPYING_$")
 
 
 def _documents(reader, folder: StoragePath) -> DataFrame:
@@ -69,6 +72,15 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
+def empty_documents(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The ``file`` names, if there are any, of the files without a byte, which Spark lists but gives no row for."""
+    system, root = _open_folder(StoragePath(spark, folder).qualified())
+    listed = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
+    names = (posixpath.relpath(entry.path, root) for entry in listed if entry.is_file and not entry.size)
+    rows = [(name,) for name in names if not _NOT_DATA.search(name)]
+    return spark.createDataFrame(rows, "file string") if rows else None
+
+
 def _on_executors(rows: DataFrame, work: Callable[[Iterator[dict]], None]) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work(row for batch in batches for row in batch.to_pylist())

@@ -13,7 +13,7 @@ from starloom.plans.backlog import apply_backlog, plan_backlog
 from starloom.plans.steps import LENIENT, LoadOptions
 from starloom.schema import DIMENSIONS, FACTS, FEED_RECORD, LOADED_TABLES
 from starloom.sources.documents import BAD_PAYLOAD, parse_document
-from starloom.sources.landing import move_documents, read_documents, stream_documents
+from starloom.sources.landing import empty_documents, move_documents, read_documents, stream_documents
 from starloom.storage import Scratch, StoragePath
 from starloom.streaming.runner import start_batches
 from starloom.streaming.sinks import BatchLog
@@ -52,6 +52,8 @@ def _put_away(files: DataFrame, landing: str, archive: str, rejected: str) -> No
     unreadable = F.col("outcome") == BAD_PAYLOAD
     move_documents(files.where(~unreadable), landing, archive)
     move_documents(files.where(unreadable), landing, rejected)
+    if (empty := empty_documents(files.sparkSession, landing)) is not None:
+        move_documents(empty, landing, rejected)
 
 
 def load_landed_batches(
@@ -70,7 +72,8 @@ def load_landed_batches(
     the result does not depend on how far behind the stream is.
 
     With ``archive`` and ``rejected``, two folders on the landing folder's file system, a file moves to the first
-    once all its facts are stored, or to the second if it is unreadable. A restart finishes loads and moves.
+    once all its facts are stored, or to the second if it is unreadable or has no bytes. So a file must be whole
+    when it gets its name. A restart finishes loads and moves.
     """
     if (archive is None) != (rejected is None):
         raise ValueError("moving files needs both an archive and a folder for rejected ones")
@@ -117,6 +120,8 @@ def moved_files(spark: SparkSession, archive: str, rejected: str) -> DataFrame:
         read_documents(spark, path).select("file", F.lit(name).alias("folder"), "size_bytes")
         for name, path in ((_ARCHIVE, archive), (_REJECTED, rejected))
     )
+    if (empty := empty_documents(spark, rejected)) is not None:
+        refused = refused.union(empty.select("file", F.lit(_REJECTED), F.lit(0)))
     return archived.union(refused)
 
 
@@ -140,7 +145,7 @@ def archive_files(
 
     Both folders are under ``target``, on the landing folder's file system. Files keep their names,
     which must not be used twice. Moves that a failure cut short are finished on the next start.
-    Spark does not see files of zero bytes, so those stay where they are.
+    A file must be whole when it gets its name, so one of zero bytes is unreadable too.
     """
     folder = StoragePath(spark, target)
     for name in (_ARCHIVE, _REJECTED):

@@ -221,6 +221,32 @@ def test_archiving_finishes_pending_moves_after_a_restart(spark, tmp_path, monke
     ]
 
 
+def test_files_without_bytes_are_rejected_and_markers_are_left(spark, tmp_path):
+    folder, target = tmp_path / "landing", tmp_path / "target"
+    (folder / "batch").mkdir(parents=True)
+    (folder / "batch" / "full.json").write_text("[]")
+    markers = ["batch/_SUCCESS", ".unfinished", "next.json._COPYING_"]
+    for arrivals in (["batch/no bytes.json", *markers], ["alone.json"]):
+        for name in arrivals:
+            (folder / name).touch()
+        landing.archive_files(spark, str(folder), str(target))
+    assert {path for path in folder.rglob("*") if path.is_file()} == {folder / name for name in markers}
+    assert tuples(landing.archive_inventory(spark, str(target))) == [
+        ("alone.json", "rejected", 0, 0),
+        ("batch/full.json", "archive", 0, 2),
+        ("batch/no bytes.json", "rejected", 0, 0),
+    ]
+
+
+def test_a_file_without_bytes_loads_nothing_and_is_reported(spark, warehouse, tmp_path):
+    inbox, checkpoint, archive, rejected = (str(tmp_path / name) for name in ("in", "state", "archive", "rejected"))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "01.json").touch()
+    landing.load_landed_batches(warehouse, inbox, checkpoint, archive=archive, rejected=rejected)
+    assert not list((tmp_path / "in").iterdir())
+    assert tuples(landing.loaded_files(spark, checkpoint, archive, rejected)) == [("01.json", "rejected", 0, 0, 0, 0)]
+
+
 def test_an_interrupted_poll_resumes_from_its_logged_answers(spark, warehouse, tmp_path):
     checkpoint, requests = str(tmp_path / "checkpoint"), polling.same_addresses(spark, [(tmp_path / "feed").as_uri()])
     land(tmp_path, "feed", 1, 2)
