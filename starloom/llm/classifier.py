@@ -28,7 +28,7 @@ _DITTO = "\N{DITTO MARK}"
 class Training:
     """The shape of the model and how it is fitted.
 
-    The sample, which the driver holds, has at most ``max_examples`` documents and ``max_bytes`` of text.
+    The sample, which is collected, has at most ``max_examples`` documents and ``max_bytes`` of text.
     """
 
     max_examples: int = 4000

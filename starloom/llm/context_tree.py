@@ -5,7 +5,7 @@ bytes before it. A node of that tree holds a Krichevsky-Trofimov estimate, and i
 by how well each would have coded the training texts. So a prediction mixes the contexts of every depth.
 
 Spark counts each byte with its context. The subtrees below the last two context bytes are then weighed in
-tasks, and the two levels above them, which have 65,536 nodes at most, on the driver.
+tasks. The two levels above them, which have 65,536 nodes at most, are weighed once and broadcast.
 
 A node's key is the decision (a 1 followed by the earlier bits) and then its context, newest byte first. So
 ``key >> 8`` is its parent.
