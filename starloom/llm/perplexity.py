@@ -1,108 +1,121 @@
 """A word n-gram model with modified Kneser-Ney smoothing (Chen and Goodman, 1998), counted and estimated in Spark.
 
-The vocabulary is closed: the most frequent words stand for themselves, and every other word for its shape.
-Every n-gram of every text is counted, with that text's weight, and none is pruned. The estimates are stored by hash
-and read from sorted arrays, so a token costs one lookup.
+Every word stands for itself, as its 64-bit hash, however rare it is. Every n-gram of every text is counted, with that
+text's weight, and none is pruned. The most used estimates are read from a sorted array, and the others are joined.
+
+Most n-grams occur once, so the model knows the texts that it has learnt by heart, and gibberish best of all. Each of
+their n-grams is therefore scored with one count of it left out, at the same discounts (Ney, Essen and Kneser, 1995).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import SortedHashes, bounds_of, mix, ranges
-from starloom.llm.counting import BROADCAST_ENTRIES, Keys, count_keys, sum_weights
+from starloom.llm.arrays import GOLDEN, bounds_of, mix, ranges
+from starloom.llm.counting import BROADCAST_ENTRIES, Keys, sum_weights
 from starloom.llm.frames import Steps
 from starloom.llm.votes import Votes, whole_votes
-from starloom.llm.words import Words, find_words, word_hashes
+from starloom.llm.words import Words, find_words, slices
 
-# A rare word's shape is whether it begins with a capital, and the last of these sets, if any, that it ends in.
-ENDINGS = (digits, punctuation, ",;:", ".!?")
-_BEGIN, _END, _FIRST_SHAPE = 0, 1, 2
-_FIRST_WORD = _FIRST_SHAPE + 2 * (len(ENDINGS) + 1)
+_BEGIN, _END = 1, 2
 # The customary discounts for counts of 1, 2 and more, where the counts of counts give no valid estimate.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The order, the number of words that stand for themselves, and how many n-grams may be broadcast."""
+    """The order, how many n-grams may be broadcast, and whether learnt texts are scored leaving one out."""
 
     order: int = 3
-    vocabulary_size: int = 500
     broadcast_entries: int = BROADCAST_ENTRIES
+    leave_one_out: bool = True
 
     def __post_init__(self):
-        if not 0 < self.order * self.token_bits < 64:
-            raise ValueError("an n-gram must fit in 63 bits; lower the order or the vocabulary size")
+        if self.order < 1:
+            raise ValueError("the order must be at least 1")
 
-    @property
-    def token_bits(self) -> int:
-        return (_FIRST_WORD + self.vocabulary_size - 1).bit_length()
 
+def _ngrams(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-grams that end at each word and at each text's end, as one array for each place, and each text's bounds."""
+    counts = words.counts()
+    edges = bounds_of(counts + order)
+    tokens = np.full(edges[-1], _BEGIN, np.int64)
+    tokens[ranges(edges[:-1] + order - 1, counts)] = words.hashes().view(np.int64)
+    tokens[edges[1:] - 1] = _END
+    starts = ranges(edges[:-1], counts + 1)
+    return [tokens[starts + place] for place in range(order)], bounds_of(counts + 1)
 
-def _count(docs: DataFrame, keys_of: Callable[[pa.Array], Keys], votes: Votes) -> DataFrame:
-    weighted = count_keys(docs, keys_of, lambda texts: votes.weights(find_words(texts)))
-    return weighted.withColumn("count", whole_votes("count"))
 
+def _gram_hashes(tokens: Sequence[np.ndarray]) -> np.ndarray:
+    hashes = np.zeros(len(tokens[0]), np.uint64)
+    for token in tokens:
+        hashes = mix(hashes * GOLDEN + token.view(np.uint64))
+    return hashes
 
-def _frequent_words(docs: DataFrame, votes: Votes, size: int, steps: Steps) -> SortedHashes:
-    learnt = _count(docs, word_hashes, votes).where("count > 0")
-    keys = steps.table(learnt.orderBy(F.desc("count"), "key").limit(size)).toArrow()["key"]
-    return SortedHashes(np.sort(keys.to_numpy().view(np.uint64)))
 
+def _count(docs: DataFrame, votes: Votes, places: list[str]) -> DataFrame:
+    """Each n-gram's tokens under the names in ``places``, its ``uses`` in all texts, and the ``count`` to learn."""
 
-def _ngrams(words: Words, vocabulary: SortedHashes, model: NgramModel) -> Keys:
-    """The n-gram that ends at each word and at each text's end, as a number with the last token in its low bits."""
-    endings = np.zeros(256, np.int64)
-    for number, characters in enumerate(ENDINGS, 1):
-        endings[list(characters.encode())] = number
-    initials, places = words.data[words.starts], vocabulary.find(words.hashes())
-    shapes = 2 * endings[words.data[words.ends - 1]] + ((initials >= ord("A")) & (initials <= ord("Z")))
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = find_words(batch["text"])
+            tokens, bounds = _ngrams(words, len(places))
+            weights = batch["learn"].fill_null(False).cast(pa.int64()).to_numpy() * votes.weights(words)
+            yield pa.record_batch([*tokens, np.repeat(weights, np.diff(bounds))], [*places, "weight"])
 
-    counts, lead = words.counts(), model.order - 1
-    edges = bounds_of(counts + model.order)
-    tokens = np.full(edges[-1], _BEGIN, np.uint64)
-    known = places < vocabulary.size
-    tokens[ranges(edges[:-1] + lead, counts)] = np.where(known, _FIRST_WORD + places, _FIRST_SHAPE + shapes)
-    tokens[edges[1:] - 1] = _END
-    grams = tokens[lead:].copy()
-    for back in range(1, model.order):
-        grams |= tokens[lead - back : -back] << np.uint64(back * model.token_bits)
-    return grams[ranges(edges[:-1], counts + 1)], bounds_of(counts + 1)
+    schema = ", ".join(f"{name} long" for name in (*places, "weight"))
+    grams = docs.select("text", "learn").mapInArrow(occurrences, schema)
+    summed = grams.groupBy(*places).agg(F.count("*").alias("uses"), F.sum("weight").alias("count"))
+    return summed.withColumn("count", whole_votes("count"))
 
 
-def _discount(counts: DataFrame) -> Column:
-    """What a row's count gives up, estimated from how many n-grams of its order have the counts 1 to 4."""
+def _discounts(counts: DataFrame) -> Callable[[Column], Column]:
+    """What a count gives up, estimated from how many n-grams of its order have the counts 1 to 4."""
     n = counts.agg(*(F.count_if(F.col("count") == times) for times in (1, 2, 3, 4))).first()
     amounts = _FALLBACK_DISCOUNTS
     if all(n):
         scale = n[0] / (n[0] + 2 * n[1])
         estimated = [times - (times + 1) * scale * n[times] / n[times - 1] for times in (1, 2, 3)]
         amounts = estimated if min(estimated) > 0 else amounts
-    return F.get(F.lit([0.0, *amounts]), F.least("count", F.lit(3)).cast("int"))
+    return lambda count: F.get(F.lit([0.0, *amounts]), F.least(count, F.lit(3)).cast("int"))
 
 
-def _probabilities(counts: DataFrame, order: int, bits: int, outcomes: int, steps: Steps) -> DataFrame:
-    """Add ``probability`` to the counts of one order. No context or suffix has more rows than there are tokens."""
-    rows = counts.withColumns({"context": F.shiftright("key", bits), "discount": _discount(counts)})
-    contexts = rows.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("spare"))
-    rows = rows.join(contexts, "context")
-    if order == 1:
-        rows = rows.withColumn("lower", F.lit(1 / outcomes))
+def _probabilities(counts: DataFrame, places: list[str], steps: Steps) -> DataFrame:
+    """Add ``probability`` to the counts of one order, and as ``left_out`` what it would be with one count less.
+
+    A context or a suffix can have a row for every word, so both are saved before they are joined (see ``Steps``).
+    """
+    count, total, spare, discount = F.col("count"), F.col("total"), F.col("spare"), _discounts(counts)
+    sums, learnt = (F.sum(count).alias("total"), F.sum(discount(count)).alias("spare")), F.count_if(count > 0)
+    if len(places) == 1:
+        # Besides the learnt tokens there is one more outcome: a word that no learnt text has.
+        rows = counts.crossJoin(F.broadcast(counts.agg(*sums, (1 / (learnt + 1)).alias("lower"))))
+        rows = rows.withColumn("lower_left_out", F.col("lower"))
     else:
-        suffix = F.col("key").bitwiseAND((1 << bits * (order - 1)) - 1)
-        continued = steps.table(counts.groupBy(suffix).agg(F.count_if(F.col("count") > 0)).toDF("key", "count"))
-        lower = _probabilities(continued, order - 1, bits, outcomes, steps).select("key", "probability")
-        rows = rows.withColumn("suffix", suffix).join(lower.toDF("suffix", "lower"), "suffix")
-    interpolated = F.expr("try_divide(count - discount + spare * lower, total)")
-    return rows.select(*counts.columns, F.coalesce(interpolated, "lower").alias("probability"))
+        context, suffix = F.xxhash64(*places[:-1]), F.xxhash64(*places[1:])
+        continued = steps.table(counts.groupBy(*places[1:]).agg(learnt.alias("count")))
+        shorter = _probabilities(continued, places[1:], steps).select(suffix, "probability", "left_out")
+        shorter = steps.table(shorter.toDF("suffix", "lower", "lower_left_out"))
+        # Most contexts have a single row, which holds their sums already.
+        contexts = counts.groupBy(context.alias("context")).agg(*sums, F.count("*").alias("followers"))
+        contexts = steps.table(contexts.where("followers > 1").drop("followers"))
+        rows = counts.join(contexts, context == F.col("context"), "left").join(shorter, suffix == F.col("suffix"))
+        rows = rows.withColumns({"total": F.coalesce(total, count), "spare": F.coalesce(spare, discount(count))})
+
+    def interpolated(own: Column, lower: Column) -> Column:
+        freed = spare - discount(count) + discount(own)
+        return F.coalesce(F.try_divide(own - discount(own) + freed * lower, total - count + own), lower)
+
+    # An n-gram that loses its only count no longer continues its suffix either.
+    lower = F.when(count == 1, F.col("lower_left_out")).otherwise(F.col("lower"))
+    whole, left_out = interpolated(count, F.col("lower")), interpolated(F.greatest(count - 1, F.lit(0)), lower)
+    return rows.select(*counts.columns, whole.alias("probability"), left_out.alias("left_out"))
 
 
 def measure_perplexity(
@@ -117,19 +130,24 @@ def measure_perplexity(
 
     Tokens are the words and the end of the text. In the same pass, ``describe`` makes the columns of ``schema``.
     """
-    vocabulary = _frequent_words(docs, votes, model.vocabulary_size, steps)
-    counts = steps.table(_count(docs, lambda texts: _ngrams(find_words(texts), vocabulary, model), votes))
-    estimates = _probabilities(counts, model.order, model.token_bits, _FIRST_WORD + vocabulary.size - 1, steps)
+    places = [f"token_{place}" for place in range(model.order)]
 
     @F.arrow_udf("long")
-    def hashed(grams: pa.Array) -> pa.Array:
-        return pa.array(mix(grams.to_numpy().view(np.uint64)).view(np.int64))
+    def hashed(*tokens: pa.Array) -> pa.Array:
+        return pa.array(_gram_hashes([token.to_numpy() for token in tokens]).view(np.int64))
 
     def measure(batch: pa.RecordBatch) -> tuple[dict, list[Keys]]:
         words = find_words(batch["text"])
-        grams, bounds = _ngrams(words, vocabulary, model)
-        return describe(batch, words) | {"tokens": np.diff(bounds)}, [(mix(grams), bounds)]
-
-    table = steps.table(estimates.select(hashed("key").alias("key"), "uses", F.log("probability").alias("log_p")))
-    scored = sum_weights(docs, measure, f"{schema}, tokens long", [table], steps, model.broadcast_entries)
-    return scored.withColumn("perplexity", F.exp(-F.col("log_p") / F.col("tokens"))).drop("log_p", "tokens")
+        tokens, bounds = _ngrams(words, model.order)
+        own = {"tokens": np.diff(bounds), "learn": batch["learn"]}
+        return describe(batch, words) | own, [(_gram_hashes(tokens), bounds)]
+
+    with Steps(steps.spark) as estimation:
+        estimates = _probabilities(estimation.table(_count(docs, votes, places)), places, estimation)
+        logs = F.log("probability").alias("log_p"), F.log("left_out").alias("log_left_out")
+        table = steps.table(estimates.select(hashed(*places).alias("key"), "uses", *logs))
+    schema += ", tokens long, learn boolean"
+    scored = sum_weights(docs, measure, schema, [table], steps, model.broadcast_entries)
+    log_p = F.when(F.col("learn") & model.leave_one_out, F.col("log_left_out")).otherwise(F.col("log_p"))
+    scored = scored.withColumn("perplexity", F.exp(-log_p / F.col("tokens")))
+    return scored.drop("log_p", "log_left_out", "tokens", "learn")

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import partial
+from statistics import geometric_mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.llm.support import documents, junk, odd_rows, prose, with_clashing_co
 from tests.support import assert_same_rows, dicts
 
 SIGNALS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-SHAPES_AND_END = 11
+UNKNOWN_AND_END = 2
 
 
 def signals(doc_id, text):
@@ -31,12 +32,12 @@ def grams(text, order):
     return [tuple(tokens[i : i + order]) for i in range(len(tokens) - order + 1)]
 
 
-def kneser_ney(counts, outcomes):
-    """The textbook recursion, as a function of an n-gram."""
+def kneser_ney(counts, outcomes, full=None):
+    """The textbook recursion, as a function of an n-gram. The discounts are those of ``full``, if it is given."""
     if () in counts:
         return lambda gram: 1 / outcomes
-    lower = kneser_ney(Counter(gram[1:] for gram in counts), outcomes)
-    n = Counter(counts.values())
+    lower = kneser_ney(Counter(gram[1:] for gram in counts), outcomes, full and Counter(gram[1:] for gram in full))
+    n = Counter((full or counts).values())
     amounts = [0.5, 1, 1.5]
     if all(n[times] for times in (1, 2, 3, 4)):
         estimated = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
@@ -66,15 +67,15 @@ def test_signals_equal_brute_force(spark):
     assert result.where("kept IS NULL OR (kept AND base_failed) OR NOT perplexity >= 1").isEmpty()
 
 
-@pytest.mark.parametrize("order", [1, 3])
+@pytest.mark.parametrize("order", [1, 3, 5])
 def test_perplexity_equals_the_textbook_also_beyond_the_broadcast(spark, order):
     choice, vocabulary = random.Random(2), [f"w{n}" for n in range(60)]
     weights = [1 / rank**1.3 for rank in range(1, 61)]
     rows = [(0, " ".join(vocabulary)), (1, None)]
     rows += [(n, " ".join(choice.choices(vocabulary, weights, k=60))) for n in range(2, 50)]
-    model = NgramModel(order, vocabulary_size=100, broadcast_entries=20)
+    model = NgramModel(order, broadcast_entries=20, leave_one_out=False)
     result = judge_quality(documents(spark, rows), model=model, learn_from=F.col("doc_id") < 40)
-    probability = kneser_ney(Counter(g for _, text in rows[:40] for g in grams(text, order)), 60 + SHAPES_AND_END)
+    probability = kneser_ney(Counter(g for _, text in rows[:40] for g in grams(text, order)), 60 + UNKNOWN_AND_END)
 
     def perplexity(text):
         logs = [math.log(probability(gram)) for gram in grams(text, order)]
@@ -83,6 +84,31 @@ def test_perplexity_equals_the_textbook_also_beyond_the_broadcast(spark, order):
     assert_same_rows(result.select("doc_id", "perplexity"), [(doc_id, perplexity(text)) for doc_id, text in rows])
 
 
+def test_a_learnt_text_is_scored_by_models_that_each_lack_one_of_its_counts(spark):
+    choice = random.Random(7)
+    texts = [None, *(" ".join(f"w{int(choice.paretovariate(0.7))}" for _ in range(30)) for _ in range(24))]
+    counts = Counter(gram for text in texts[:20] for gram in grams(text, 3))
+    outcomes = len({word for text in texts[:20] for word in words_of(text)}) + UNKNOWN_AND_END
+
+    def probability(learnt, gram):
+        return kneser_ney(counts - Counter([gram] * learnt), outcomes, counts)(gram)
+
+    docs, model = documents(spark, list(enumerate(texts))), NgramModel(broadcast_entries=20)
+    result = judge_quality(docs, model=model, learn_from=F.col("doc_id") < 20)
+    expected = [1 / geometric_mean(probability(n < 20, g) for g in grams(text, 3)) for n, text in enumerate(texts)]
+    assert_same_rows(result.select("doc_id", "perplexity"), list(enumerate(expected)))
+
+
+def test_gibberish_is_told_from_the_rare_words_whose_shape_it_has(spark):
+    texts = [prose(n, 200) for n in range(200)]
+    frequent = dict(Counter(words_of(" ".join(texts))).most_common(500))
+    # Deliberately corrupted, made up for the test: every rare word of a clean text becomes gibberish.
+    corrupted = " ".join(word if word in frequent else f"q{n}z" for n, word in enumerate(words_of(texts[0])))
+    result = judge_quality(documents(spark, [*enumerate(texts), (-1, corrupted)]), learn_from=F.col("doc_id") > 0)
+    found = {row["doc_id"]: row["perplexity"] for row in dicts(result)}
+    assert found[-1] > 1.05 * found[0]
+
+
 def random_walk(choice, letter, choices):
     """A text in which each word has so many possible successors."""
     word, words = choice.randrange(499), []
@@ -98,7 +124,7 @@ def test_a_crowd_of_copies_is_judged_like_a_single_text(spark):
     clean, edited, noise = walk(12), walk(12), walk(499)
     rows += [(1000 + n, clean) for n in range(300)] + [(2000 + n, f"{edited} a{n}") for n in range(300)]
     rows += [(-n, noise) for n in range(1, 41)]
-    judged = dicts(judge_quality(documents(spark, rows), model=NgramModel(2, vocabulary_size=999)))
+    judged = dicts(judge_quality(documents(spark, rows), model=NgramModel(2)))
     assert {row["doc_id"] for row in judged if not row["kept"]} == set(range(-40, 0))
 
 
@@ -107,11 +133,13 @@ def test_each_language_has_its_own_band(spark):
     rows = [*((n, walk("a", 2), "plain") for n in range(300)), *((n, walk("b", 12), None) for n in range(300, 600))]
     listing = " ".join(f"item{n} |" for n in range(50))
     rows += [(-1, walk("a", 499), "plain"), (-2, walk("b", 12), "plain"), (-3, walk("a", 2), None), (-4, listing, None)]
-    judged = dicts(judge_quality(documents(spark, rows), model=NgramModel(2, vocabulary_size=999)))
+    judged = dicts(judge_quality(documents(spark, rows), model=NgramModel(2)))
     assert {row["doc_id"] for row in judged if not row["kept"]} == {-1, -2, -3, -4}
-    assert {row["doc_id"] for row in judged if row["perplexity"] < row["lower_band"]} == {-3, -4}
+    assert {row["doc_id"] for row in judged if row["perplexity"] < row["lower_band"]} == {-3}
+    # No other text has the items of the listing, so each of them comes as a surprise.
+    assert {row["doc_id"] for row in judged if row["perplexity"] > row["upper_band"]} == {-1, -2, -4}
 
 
-def test_an_oversized_model_is_refused():
-    with pytest.raises(ValueError, match="63 bits"):
-        NgramModel(order=5, vocabulary_size=100_000)
+def test_a_model_without_an_order_is_refused():
+    with pytest.raises(ValueError, match="at least 1"):
+        NgramModel(order=0)
