@@ -64,13 +64,12 @@ def _count(docs: DataFrame, votes: Votes, places: list[str]) -> DataFrame:
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = find_words(batch["text"])
-            tokens, bounds = _ngrams(words, len(places))
-            weights = batch["learn"].fill_null(False).cast(pa.int64()).to_numpy() * votes.weights(words)
+            tokens, bounds = _ngrams(find_words(batch["text"]), len(places))
+            weights = batch["learn"].fill_null(False).cast(pa.int64()).to_numpy() * batch["weight"].to_numpy()
             yield pa.record_batch([*tokens, np.repeat(weights, np.diff(bounds))], [*places, "weight"])
 
     schema = ", ".join(f"{name} long" for name in (*places, "weight"))
-    grams = docs.select("text", "learn").mapInArrow(occurrences, schema)
+    grams = votes.weigh(docs).select("text", "learn", "weight").mapInArrow(occurrences, schema)
     summed = grams.groupBy(*places).agg(F.count("*").alias("uses"), F.sum("weight").alias("count"))
     return summed.withColumn("count", whole_votes("count"))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import GOLDEN, is_repeated, mix, row_numbers, row_sums
-from starloom.llm.frames import Steps, id_and_text
+from starloom.llm.frames import ROW_KEY, Steps, id_and_text
 from starloom.llm.perplexity import NgramModel, measure_perplexity
-from starloom.llm.votes import Votes
+from starloom.llm.votes import Votes, with_voter
 from starloom.llm.words import Words, covered_by, hash_spans, text_bytes, window_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -59,7 +58,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     return row_sums(covered_by(starts[repeated], _REPEAT_WINDOW, len(words.starts)), words.bounds)
 
 
-def _signals(votes: Votes, batch: pa.RecordBatch, words: Words) -> dict:
+def _signals(batch: pa.RecordBatch, words: Words) -> dict:
     data, edges = text_bytes(batch["text"])
     is_symbol = np.zeros(256, bool)
     is_symbol[list(SYMBOLS.encode())] = True
@@ -70,7 +69,7 @@ def _signals(votes: Votes, batch: pa.RecordBatch, words: Words) -> dict:
     return {
         "doc_id": batch["doc_id"],
         "lang": batch["lang"],
-        "weight": votes.weights(words),
+        "voter": batch["voter"],
         "n_words": words.counts(),
         "word_chars": row_sums(words.ends - words.starts, words.bounds) - count(data & 0xC0 == 0x80),
         "n_symbols": count(is_symbol.take(data)),
@@ -112,13 +111,13 @@ def judge_quality(
     in the bands (see ``votes``). Otherwise the model would learn the text by heart and misjudge all its copies.
     """
     learn = F.lit(True) if learn_from is None else learn_from
-    rows = id_and_text(docs, F.col("lang").cast("string"), learn.alias("learn"))
-    schema = "doc_id long, lang string, weight long, " + ", ".join(f"{name} long" for name in _SIGNALS)
+    rows = with_voter(id_and_text(docs, F.col("lang").cast("string"), learn.alias("learn")))
+    schema = f"doc_id long, lang string, voter {ROW_KEY}, " + ", ".join(f"{name} long" for name in _SIGNALS)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     with Steps(docs.sparkSession) as steps:
         votes = Votes(rows, steps)
-        scored = steps.result(measure_perplexity(rows, votes, model, partial(_signals, votes), schema, steps))
+        scored = steps.result(votes.weigh(measure_perplexity(rows, votes, model, _signals, schema, steps)))
         # Structs are equal even where their fields are null.
         scored = scored.withColumns({"base_failed": base_failed, "language": F.struct("lang")})
         banded = scored.join(steps.result(_bands(scored, rules)), "language", "left").drop("language", "weight")

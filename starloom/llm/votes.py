@@ -1,8 +1,7 @@
 """Weights that keep a much-copied text from bending the statistics of a corpus.
 
 Every document has a vote, but the exact and near copies in a crowd share one. A crowd is a bucket of a short banded
-MinHash signature whose members, the longest aside, hold at least one ``VOTE``-th of all shingles. A band therefore
-has ``VOTE`` crowds at most, however large the corpus, so they can be broadcast and no text has to be shuffled.
+MinHash signature with two members or more, however large the corpus. Weights are a table that is joined to the rows.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import GOLDEN, mix
-from starloom.llm.frames import Steps
+from starloom.llm.frames import ROW_KEY, Steps, row_key
 from starloom.llm.words import Words, find_words, slices, window_hashes
 
 # Weights are whole numbers of this many to a vote, so that their sums do not depend on the order of adding.
@@ -38,29 +37,28 @@ def _buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _memberships(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sizes, buckets = _buckets(find_words(batch["text"]))
-        yield pa.record_batch({"bucket": buckets.ravel(), "size": np.tile(sizes[sizes > 0], _BANDS)})
+        members = batch["voter"].take(np.tile(np.flatnonzero(sizes), _BANDS))
+        yield pa.record_batch({"bucket": buckets.ravel(), "voter": members})
+
+
+def with_voter(docs: DataFrame) -> DataFrame:
+    """Add the key that ``Votes`` knows a row by. It includes the id, so that copies make no hot key."""
+    return docs.withColumn("voter", row_key())
 
 
 class Votes:
-    """The crowds among the texts of ``docs``, for use inside tasks."""
+    """The crowds among the texts of ``docs``, which are as ``with_voter`` returns them."""
 
     def __init__(self, docs: DataFrame, steps: Steps):
-        entries = steps.table(docs.select("text").mapInArrow(_memberships, "bucket long, size long"))
-        shingles = (entries.agg(F.sum("size")).first()[0] or 0) // _BANDS
-        surplus = F.sum("size") - F.max("size")
-        buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), surplus.alias("surplus"))
-        crowds = steps.table(buckets.where(F.col("surplus") * VOTE >= shingles)).toArrow().sort_by("bucket")
-        # A last bucket of one member gives every search a place to end.
-        keys, members = np.append(crowds["bucket"], np.iinfo(np.int64).max), np.append(crowds["members"], 1)
-        self._crowds = steps.spark.sparkContext.broadcast((keys, members))
-
-    def weights(self, words: Words) -> np.ndarray:
-        """Each text's part of the vote of its largest crowd, never 0. Outside crowds, or without shingles, ``VOTE``."""
-        keys, members = self._crowds.value
-        sizes, buckets = _buckets(words)
-        places, sharing = np.searchsorted(keys, buckets), np.ones(len(sizes), np.int64)
-        sharing[sizes > 0] = np.where(keys[places] == buckets, members[places], 1).max(axis=0)
-        return np.maximum(VOTE // sharing, 1)
+        entries = steps.table(docs.select("voter", "text").mapInArrow(_memberships, f"bucket long, voter {ROW_KEY}"))
+        crowds = steps.table(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+        largest = entries.join(crowds, "bucket").groupBy("voter").agg(F.max("members").alias("members"))
+        self._sharing = steps.table(largest)
+
+    def weigh(self, rows: DataFrame) -> DataFrame:
+        """Replace ``voter`` by ``weight``: its part of the vote of its largest crowd, never 0, or else ``VOTE``."""
+        weight = F.expr(f"greatest({VOTE} div coalesce(members, 1), 1)")
+        return rows.join(self._sharing, "voter", "left").withColumn("weight", weight).drop("voter", "members")
 
 
 def whole_votes(weight: str) -> Column:

@@ -1,15 +1,12 @@
-import pyarrow as pa
-
 from starloom.llm.frames import Steps
-from starloom.llm.votes import VOTE, Votes, whole_votes
-from starloom.llm.words import find_words
+from starloom.llm.votes import VOTE, Votes, whole_votes, with_voter
 from tests.llm.support import documents, edited, prose
 
 
 def weights(spark, texts):
+    docs = with_voter(documents(spark, list(enumerate(texts))))
     with Steps(spark) as steps:
-        votes = Votes(documents(spark, list(enumerate(texts))), steps)
-    return votes.weights(find_words(pa.array(texts, pa.string()))).tolist()
+        return [row["weight"] for row in Votes(docs, steps).weigh(docs).orderBy("doc_id").collect()]
 
 
 def test_copies_share_a_vote_and_other_texts_keep_theirs(spark):
@@ -20,6 +17,11 @@ def test_copies_share_a_vote_and_other_texts_keep_theirs(spark):
     assert VOTE / 2 < sum(found[28:]) < 2 * VOTE
 
 
+def test_a_crowd_shares_its_vote_however_large_the_rest_of_the_corpus(spark):
+    copies = [prose("pair", 6)] * 2 + [prose("four", 6)] * 4
+    assert weights(spark, [*copies, prose("rest", 200_000)]) == [VOTE // 2] * 2 + [VOTE // 4] * 4 + [VOTE]
+
+
 def test_a_corpus_without_shingles_has_no_crowds(spark):
     assert weights(spark, []) == []
     assert weights(spark, [None, "a b", "a b"]) == [VOTE] * 3
