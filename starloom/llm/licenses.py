@@ -1,27 +1,28 @@
 """License scans by template. A text is accepted only where it has a template's mandatory wording, word for word.
 
 The markup follows that of the SPDX license list. ``<<beginOptional>> ... <<endOptional>>`` may be left out,
-and may nest. ``<<var;match="one phrase|another">>`` is any of those phrases; with ``match=".+"`` it is one to
-twenty words of any kind, and with ``match=".*"`` also none. Words are runs of ASCII letters, digits and non-ASCII
-characters, with A to Z in lower case, so punctuation and layout do not matter.
+and may nest. ``<<var;match="one phrase|another">>`` is any of those phrases; with ``match=".+"`` it is one or
+more words of any kind, and with ``match=".*"`` also none. Such a wildcard runs to the nearest place, however far, from
+which the text has the rest of the template. Words are runs of ASCII letters, digits and non-ASCII characters, with
+A to Z in lower case, so punctuation and layout do not matter.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import run_starts, to_lists
+from starloom.llm.arrays import distinct, ranges, run_starts, to_lists
 from starloom.llm.frames import id_and_text
 from starloom.llm.license_templates import TEMPLATES
 from starloom.llm.words import Words, find_words, lowered, slices
 
-_MOST_REPLACED_WORDS = 20
-_WILDCARDS = {".+": range(1, _MOST_REPLACED_WORDS + 1), ".*": range(_MOST_REPLACED_WORDS + 1)}
+_WILDCARDS = {".+": range(1, sys.maxsize), ".*": range(sys.maxsize)}
 _NO_WORDS = range(1)
 _MATCHES = "array<struct<label: string, start: long, end: long, score: double>>"
 
@@ -34,6 +35,10 @@ def _words(texts: pa.Array) -> Words:
     return find_words(lowered(texts), _in_word)
 
 
+def _is_wildcard(step: np.uint64 | range) -> bool:
+    return isinstance(step, range) and step != _NO_WORDS
+
+
 class Automaton:
     """A template as states in reading order, of which the last accepts.
 
@@ -88,6 +93,24 @@ class Automaton:
             raise ValueError("a template needs mandatory wording")
         return openers, most[-1]
 
+    def _viable(self, hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """For each state, the places from which a text has the rest of the template, in ascending order.
+
+        A place is a position plus the number of its text, so that the end of every text has one of its own.
+        """
+        words, firsts = np.insert(hashes, bounds[1:], 0), bounds + np.arange(len(bounds))
+        viable = [np.empty(0, np.int64)] * (len(self.edges) - 1) + [np.arange(len(words))]
+        for state in reversed(range(len(self.edges))):
+            for source, step in self.edges[state] if len(viable[state]) else ():
+                places = viable[state]
+                if _is_wildcard(step):
+                    last = np.append(-1, places)[np.searchsorted(places, firsts[1:])]
+                    places = ranges(firsts[:-1], np.maximum(last - step.start + 1 - firsts[:-1], 0))
+                elif not isinstance(step, range):
+                    places = places[words[places - 1] == step] - 1
+                viable[source] = distinct(np.concatenate((viable[source], places)))
+        return viable
+
     def run(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Rows of ``start, end, fixed words``: the fullest match from each start, for all texts at once.
 
@@ -96,8 +119,15 @@ class Automaton:
         starts = np.flatnonzero(np.logical_or.reduce([hashes == word for word in self.openers]))
         limits = bounds[np.searchsorted(bounds, starts, "right")]
         threads = {0: np.column_stack((starts, starts, np.zeros_like(starts), limits))}
+        viable = None
         for state, edges in enumerate(self.edges):
-            arriving = [_follow(threads[source], step, hashes) for source, step in edges if source in threads]
+            arriving = []
+            for source, step in (edge for edge in edges if edge[0] in threads):
+                if _is_wildcard(step):
+                    viable = viable or self._viable(hashes, bounds)
+                    arriving.append(_skip(threads[source], step.start, viable[state], bounds))
+                else:
+                    arriving.append(_follow(threads[source], step, hashes))
             if any(map(len, arriving)):
                 met = np.concatenate(arriving)
                 # The end of one text is the start of the next, so a place is told by position and limit together.
@@ -108,9 +138,15 @@ class Automaton:
 
 def _follow(threads: np.ndarray, step: np.uint64 | range, hashes: np.ndarray) -> np.ndarray:
     if isinstance(step, range):
-        moved = np.concatenate([threads + (0, skipped, 0, 0) for skipped in step])
-    else:
-        moved = threads[hashes.take(threads[:, 1], mode="clip") == step] + (0, 1, 1, 0)
+        return threads
+    moved = threads[hashes.take(threads[:, 1], mode="clip") == step] + (0, 1, 1, 0)
+    return moved[moved[:, 1] <= moved[:, 3]]
+
+
+def _skip(threads: np.ndarray, least: int, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Move each thread over ``least`` words or more, to the nearest of ``places`` in its own text."""
+    texts, moved = np.searchsorted(bounds, threads[:, 0], "right") - 1, threads.copy()
+    moved[:, 1] = np.append(places, sys.maxsize)[np.searchsorted(places, threads[:, 1] + texts + least)] - texts
     return moved[moved[:, 1] <= moved[:, 3]]
 
 

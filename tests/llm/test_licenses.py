@@ -56,7 +56,7 @@ def test_an_automaton_accepts_what_its_pattern_does(texts):
         '<<beginOptional>> d <<endOptional>> a <<beginOptional>> b <<beginOptional>> b <<endOptional>> <<endOptional>>'
         '<<var;match="c|d a">> <<var;name="any";match=".+">> c'
     )
-    pattern = re.compile("d?a(bb?)?(c|da).{1,20}c")
+    pattern = re.compile("d?a(bb?)?(c|da).+c")
     words = licenses._words(pa.array([" ".join(text) for text in texts], pa.string()))
     matches = automaton.run(words.hashes(), words.bounds)
     for text, first, last in zip(texts, words.bounds, words.bounds[1:]):
@@ -65,10 +65,37 @@ def test_an_automaton_accepts_what_its_pattern_does(texts):
         assert all(end <= len(text) and pattern.fullmatch(text[start:end]) for start, end in own)
 
 
+def written_out(markup, holder):
+    filled = re.sub(r'<<var;[^>]*match="([^|"]*)[^>]*>>', lambda found: found[1].replace(".+", holder), markup)
+    return re.sub("<<.*?>>", "", filled)
+
+
+@pytest.mark.parametrize("size", [21, 5000])
+@pytest.mark.parametrize("label", ["bsd-3-clause", "zlib"])
+def test_a_replaceable_region_may_have_any_length(label, size):
+    markup = dict(TEMPLATES)[label]
+    automaton, words = Automaton(markup), licenses._words(pa.array([written_out(markup, "member, " * size)]))
+    assert automaton.run(words.hashes(), words.bounds).tolist() == [[0, words.bounds[1], automaton.most_words]]
+
+
+@pytest.mark.parametrize(
+    "wildcard, texts, spans",
+    [
+        (".+", ["a x b c a x b d"], [[0, 4], [4, 8]]),
+        (".+", ["a x b e" + " x" * 30 + " b c"], [[0, 36]]),
+        (".+", ["a x", "", "x b c", "a b c", "a x b", "c"], []),
+        (".*", ["a", "b c", "a b c"], [[3, 6]]),
+    ],
+)
+def test_a_wildcard_ends_where_the_rest_first_matches_in_its_own_text(wildcard, texts, spans):
+    automaton = Automaton(f'a <<var;match="{wildcard}">> b <<var;match="c|d">>')
+    words = licenses._words(pa.array(texts))
+    assert automaton.run(words.hashes(), words.bounds)[:, :2].tolist() == spans
+
+
 @pytest.mark.parametrize("label, markup", TEMPLATES, ids=[label for label, _ in TEMPLATES])
 def test_the_full_wording_of_a_template_is_accepted_under_its_label_alone(label, markup):
-    filled = re.sub(r'<<var;[^>]*match="([^|"]*)[^>]*>>', lambda found: found[1].replace(".+", "Example Club"), markup)
-    words = licenses._words(pa.array([re.sub("<<.*?>>", "", filled)]))
+    words = licenses._words(pa.array([written_out(markup, "Example Club")]))
     assert {own for own, other in TEMPLATES if len(Automaton(other).run(words.hashes(), words.bounds))} == {label}
 
 
