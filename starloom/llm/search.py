@@ -4,12 +4,13 @@ A dimension is a term, and its values in a shard, in order of id, are that term'
 to a score than its bound. Once a query has k results, the terms whose bounds together cannot beat the last of them
 are non-essential: only the others are traversed, and these are probed for as long as a vector can still win.
 Each block of queries meets each shard in a task of bounded size, and the shards' results are merged.
+Vectors so large that these bounds could overflow are scored in full, in integers of unlimited size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +26,31 @@ _FIRST_STRETCH, _LONGEST_STRETCH = 128, 2048
 # Probing costs more per value than traversing, so non-essential bounds may add up to only this part of the threshold.
 _NON_ESSENTIAL_PART = 2
 _NO_SCORE = np.iinfo(np.int64).min
+_OVERFLOW = "a score among the best does not fit in 64 bits"
+
+# Rows of queries, rows of vectors, and their scores.
+_Hits = tuple[np.ndarray, np.ndarray, pa.Array]
 
 
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
-    """``vec_id, terms``: each component ``x`` of ``embedding`` as ``floor(scale * x)``.
+    """``vec_id, terms``: each component ``x`` of ``embedding`` as ``floor(scale * x)``, a whole number in a double.
 
-    Left out are rows without an id or a vector, vectors with a null or non-finite component, and those so
-    large (terms of about a billion) that a score might not fit in 64 bits.
+    Left out are rows without an id or a vector, and vectors with a null or non-finite component.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    fits = F.forall(scaled, lambda x: x * x * F.size("embedding") <= 2.0**60)
-    usable = vectors.where(F.col("vec_id").isNotNull() & fits)
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("terms"))
+
+    def term(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        # Larger doubles are whole already, and may not fit in the long that ``floor`` returns.
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite)
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", term).alias("terms"))
 
 
 def _matrix(terms: pa.ChunkedArray, width: int) -> np.ndarray:
     lists = terms.combine_chunks()
-    bounds, matrix = list_bounds(lists), np.zeros((len(lists), width), np.int64)
+    bounds, matrix = list_bounds(lists), np.zeros((len(lists), width))
     matrix[row_numbers(bounds), ranges(np.zeros(len(lists), int), np.diff(bounds))] = lists.flatten().to_numpy()
     return matrix
 
@@ -100,6 +109,46 @@ def max_score(
     return best, found, read
 
 
+def _wide_hits(
+    weights: np.ndarray, own_ids: np.ndarray, terms: np.ndarray, ids: np.ndarray, k: int
+) -> Iterator[_Hits]:
+    """Each query's ``k`` best in unlimited integers. A score below 64 bits is null, as other shards may beat it."""
+    exact = np.frompyfunc(int, 1, 1)
+    terms = exact(terms)
+    for query, (own, own_id) in enumerate(zip(weights, own_ids)):
+        scores, others = terms @ exact(own), np.flatnonzero(ids != own_id)
+        rows = others[np.argsort(-scores[others], kind="stable")[:k]]
+        if len(rows) and scores[rows[0]] >= 2**63:
+            raise OverflowError(_OVERFLOW)
+        best = [score if score >= -(2**63) else None for score in scores[rows]]
+        yield np.full(len(rows), query), rows, pa.array(best, pa.int64())
+
+
+def _narrow_hits(
+    weights: np.ndarray, own_ids: np.ndarray, terms: np.ndarray, ids: np.ndarray, k: int
+) -> Iterator[_Hits]:
+    weights, postings = weights.astype(np.int64), terms.astype(np.int64).T
+    for first in range(0, len(weights), _QUERIES_AT_ONCE):
+        part = slice(first, first + _QUERIES_AT_ONCE)
+        best, found, _ = max_score(weights[part], own_ids[part], postings, ids, min(k, len(ids)))
+        real = found >= 0
+        yield first + np.nonzero(real)[0], found[real], pa.array(best[real])
+
+
+def _hits(weights: np.ndarray, own_ids: np.ndarray, terms: np.ndarray, ids: np.ndarray, k: int) -> Iterator[_Hits]:
+    """Results that include each query's ``k`` best. Every pair is scored in arithmetic that is wide enough for it."""
+    limit = math.sqrt(2**62 / terms.shape[1])
+    small_queries, small_vectors = (np.abs(matrix).max(axis=1) <= limit for matrix in (weights, terms))
+    for method, asking, offered in (
+        (_narrow_hits, np.flatnonzero(small_queries), np.flatnonzero(small_vectors)),
+        (_wide_hits, np.flatnonzero(small_queries), np.flatnonzero(~small_vectors)),
+        (_wide_hits, np.flatnonzero(~small_queries), np.arange(len(ids))),
+    ):
+        if len(asking) and len(offered):
+            for queries, rows, scores in method(weights[asking], own_ids[asking], terms[offered], ids[offered], k):
+                yield asking[queries], offered[rows], scores
+
+
 def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, ties to the smaller id.
 
@@ -107,6 +156,8 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     fewer candidates gets them all, and empty input gives no rows. Components beyond a vector's end are 0.
     Repeated vectors each take a rank. A repeated query is answered once, and different queries with one id each
     get their own ranks. Other columns are ignored. Nothing is broadcast, so both sides may have any size.
+
+    Scores are exact. The search fails if one that it would return does not fit in a long, or a term not in a double.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -131,18 +182,17 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
-        ids, postings = shard["vec_id"].to_numpy(), _matrix(shard["terms"], width).T
+        ids, terms = shard["vec_id"].to_numpy(), _matrix(shard["terms"], width)
         own_ids, weights = block["query_id"].to_numpy(), _matrix(block["weights"], width)
-        best, found = np.full((2, len(block), min(k, len(ids))), -1)
-        for first in range(0, len(block) if len(ids) else 0, _QUERIES_AT_ONCE):
-            part = slice(first, first + _QUERIES_AT_ONCE)
-            best[part], found[part], _ = max_score(weights[part], own_ids[part], postings, ids, best.shape[1])
-        real = found >= 0
-        answered = block.select(["query_id", "query_hash"]).take(np.nonzero(real)[0])
-        return answered.append_column("vec_id", [ids[found[real]]]).append_column("score", [best[real]])
+        none = np.empty(0, np.int64)
+        asking, rows, scores = zip((none, none, pa.array(none)), *_hits(weights, own_ids, terms, ids, k))
+        answered = block.select(["query_id", "query_hash"]).take(np.concatenate(asking))
+        answered = answered.append_column("vec_id", [ids[np.concatenate(rows)]])
+        return answered.append_column("score", pa.concat_arrays(scores))
 
     offered = sharded.withColumn("block", each_of(blocks))
     tiles = asked.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
     hits = tiles.applyInArrow(search, "query_id long, query_hash long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best.withColumn("score", F.coalesce("score", F.raise_error(_OVERFLOW)))

@@ -8,7 +8,7 @@ from starloom.llm.search import max_score, quantize, top_matches
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows
 
-UNUSABLE = [(None, [1.0]), (500, None), (505, [1.0, None]), (510, [math.nan]), (515, [-math.inf]), (520, [1e30])]
+UNUSABLE = [(None, [1.0]), (500, None), (505, [1.0, None]), (510, [math.nan]), (515, [-math.inf]), (520, [math.inf])]
 
 
 def brute_force(rows, k):
@@ -39,6 +39,19 @@ def test_few_candidates_are_all_returned(spark, rows):
     assert_same_rows(matches(spark, rows, 20), brute_force(rows, 20))
 
 
+def test_very_large_vectors_are_queries_and_candidates(spark, monkeypatch):
+    monkeypatch.setattr(search, "_SHARD_VALUES", 8)
+    rows = [(n, [n / 64, 1.0]) for n in range(1, 12)]
+    rows += [(15, [2.0**46 + 1 / 64, 1 / 64]), (16, [3.0, 4e7]), (20, [0.0, 1.0, 1e30]), (21, [-1e30, -1e30])]
+    assert_same_rows(matches(spark, rows, 4), brute_force(rows, 4))
+
+
+@pytest.mark.parametrize("component", [1e30, 2.0**51, -1e30])
+def test_a_result_that_does_not_fit_is_an_error(spark, component):
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        matches(spark, [(0, [1.0]), (1, [component])], 2).collect()
+
+
 def test_bounds_spare_postings_and_change_no_result():
     postings = np.floor(np.random.default_rng(6).normal(0, 8, (64, 8000))).astype(np.int64)
     weights, ids = postings.T[:50], np.arange(8000)
