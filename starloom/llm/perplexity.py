@@ -1,7 +1,9 @@
 """A word n-gram model with modified Kneser-Ney smoothing (Chen and Goodman, 1998), counted and estimated in Spark.
 
 Every word stands for itself, as its 64-bit hash, however rare it is. Every n-gram of every text is counted, with that
-text's weight, and none is pruned. The most used estimates are read from a sorted array, and the others are joined.
+text's weight, and none is pruned. Such a model is many times larger than its corpus, so it is never stored. Instead
+the n-grams visit their cells twice (see ``ngram_cells``). The first visit gathers the sums that span cells: those of
+single words, of the contexts of divided cells, and for the discounts. The second scores the n-grams where they meet.
 
 Most n-grams occur once, so the model knows the texts that it has learnt by heart, and gibberish best of all. Each of
 their n-grams is therefore scored with one count of it left out, at the same discounts (Ney, Essen and Kneser, 1995).
@@ -9,112 +11,246 @@ their n-grams is therefore scored with one count of it left out, at the same dis
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.llm.arrays import GOLDEN, bounds_of, mix, ranges
-from starloom.llm.counting import BROADCAST_ENTRIES, Keys, sum_weights
+from starloom.llm.arrays import GOLDEN, bounds_of, distinct, mix, pack_rows, run_starts, to_binary, unpack_rows
 from starloom.llm.frames import Steps
-from starloom.llm.votes import Votes, whole_votes
+from starloom.llm.ngram_cells import Cells, part_of, unpack
+from starloom.llm.votes import BROADCAST_WEIGHTS, VOTE, Votes
 from starloom.llm.words import Words, find_words, slices
 
-_BEGIN, _END = 1, 2
 # The customary discounts for counts of 1, 2 and more, where the counts of counts give no valid estimate.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# Between a cell and a bucket, for n-grams of one length: keys, and ``sums`` in their order. Or else a ``_Tally``.
+_SHARES = pa.schema(
+    dict.fromkeys(("length", "cell", "bucket"), pa.int64())
+    | {"keys": pa.binary(), "sums": pa.binary(), "tally": pa.list_(pa.int64())}
+)
+_SCORES = "sender long, rows binary, log_p binary"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The order, how many n-grams may be broadcast, and whether learnt texts are scored leaving one out."""
+    """The order, and whether learnt texts are scored leaving one out.
+
+    The others change no result: how many weights of texts may be broadcast, and how many n-grams a cell should hold.
+    """
 
     order: int = 3
-    broadcast_entries: int = BROADCAST_ENTRIES
+    broadcast_entries: int = BROADCAST_WEIGHTS
     leave_one_out: bool = True
+    cell_ngrams: int = 1 << 20
 
     def __post_init__(self):
         if self.order < 1:
             raise ValueError("the order must be at least 1")
+        if self.cell_ngrams < 1:
+            raise ValueError("a cell must hold at least 1 n-gram")
 
 
-def _ngrams(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The n-grams that end at each word and at each text's end, as one array for each place, and each text's bounds."""
-    counts = words.counts()
-    edges = bounds_of(counts + order)
-    tokens = np.full(edges[-1], _BEGIN, np.int64)
-    tokens[ranges(edges[:-1] + order - 1, counts)] = words.hashes().view(np.int64)
-    tokens[edges[1:] - 1] = _END
-    starts = ranges(edges[:-1], counts + 1)
-    return [tokens[starts + place] for place in range(order)], bounds_of(counts + 1)
+class _Tally(NamedTuple):
+    """For n-grams of one length: the sum of their counts, how many have any, and how many have the counts 1 to 4."""
 
+    total: int
+    learnt: int
+    n1: int
+    n2: int
+    n3: int
+    n4: int
 
-def _gram_hashes(tokens: Sequence[np.ndarray]) -> np.ndarray:
-    hashes = np.zeros(len(tokens[0]), np.uint64)
-    for token in tokens:
-        hashes = mix(hashes * GOLDEN + token.view(np.uint64))
-    return hashes
-
+    def discounts(self) -> np.ndarray:
+        """What a count of 0, 1, 2 and more gives up."""
+        n, amounts = self[2:], _FALLBACK_DISCOUNTS
+        if all(n):
+            scale = n[0] / (n[0] + 2 * n[1])
+            estimated = [times - (times + 1) * scale * n[times] / n[times - 1] for times in (1, 2, 3)]
+            amounts = estimated if min(estimated) > 0 else amounts
+        return np.array([0.0, *amounts])
 
-def _count(docs: DataFrame, votes: Votes, places: list[str]) -> DataFrame:
-    """Each n-gram's tokens under the names in ``places``, its ``uses`` in all texts, and the ``count`` to learn."""
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens, bounds = _ngrams(find_words(batch["text"]), len(places))
-            weights = batch["learn"].fill_null(False).cast(pa.int64()).to_numpy() * batch["weight"].to_numpy()
-            yield pa.record_batch([*tokens, np.repeat(weights, np.diff(bounds))], [*places, "weight"])
+class _Level(NamedTuple):
+    """A cell's distinct n-grams of one length. ``above`` finds the one that each longer n-gram or each use ends in.
 
-    schema = ", ".join(f"{name} long" for name in (*places, "weight"))
-    grams = votes.weigh(docs).select("text", "learn", "weight").mapInArrow(occurrences, schema)
-    summed = grams.groupBy(*places).agg(F.count("*").alias("uses"), F.sum("weight").alias("count"))
-    return summed.withColumn("count", whole_votes("count"))
+    ``keys`` are the ascending hashes of their contexts, and ``contexts`` finds each n-gram's. A row of ``sums`` has a
+    context's total and its followers with the counts 1, 2 and more. For single words, they are the words and counts.
+    """
 
+    length: int
+    counts: np.ndarray
+    above: np.ndarray
+    keys: np.ndarray
+    sums: np.ndarray
+    contexts: np.ndarray | None = None
 
-def _discounts(counts: DataFrame) -> Callable[[Column], Column]:
-    """What a count gives up, estimated from how many n-grams of its order have the counts 1 to 4."""
-    n = counts.agg(*(F.count_if(F.col("count") == times) for times in (1, 2, 3, 4))).first()
-    amounts = _FALLBACK_DISCOUNTS
-    if all(n):
-        scale = n[0] / (n[0] + 2 * n[1])
-        estimated = [times - (times + 1) * scale * n[times] / n[times - 1] for times in (1, 2, 3)]
-        amounts = estimated if min(estimated) > 0 else amounts
-    return lambda count: F.get(F.lit([0.0, *amounts]), F.least(count, F.lit(3)).cast("int"))
 
+def _gram_hashes(tokens: Sequence[np.ndarray]) -> np.ndarray:
+    hashes = np.zeros(len(tokens[0]), np.uint64)
+    for token in tokens:
+        hashes = mix(hashes * GOLDEN + token)
+    return hashes
 
-def _probabilities(counts: DataFrame, places: list[str], steps: Steps) -> DataFrame:
-    """Add ``probability`` to the counts of one order, and as ``left_out`` what it would be with one count less.
 
-    A context or a suffix can have a row for every word, so both are saved before they are joined (see ``Steps``).
-    """
-    count, total, spare, discount = F.col("count"), F.col("total"), F.col("spare"), _discounts(counts)
-    sums, learnt = (F.sum(count).alias("total"), F.sum(discount(count)).alias("spare")), F.count_if(count > 0)
-    if len(places) == 1:
-        # Besides the learnt tokens there is one more outcome: a word that no learnt text has.
-        rows = counts.crossJoin(F.broadcast(counts.agg(*sums, (1 / (learnt + 1)).alias("lower"))))
-        rows = rows.withColumn("lower_left_out", F.col("lower"))
+def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, a place of each, and the number of every key among them."""
+    order = np.argsort(keys)
+    starts = run_starts(keys.take(order))
+    numbers, places = np.empty(len(keys), np.int32), order.take(starts)
+    numbers[order] = np.arange(len(starts), dtype=np.int32).repeat(np.diff(starts, append=len(keys)))
+    return keys.take(places), places, numbers
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy()), kind)
+
+
+def _levels(tokens: np.ndarray, weights: np.ndarray) -> Iterator[_Level]:
+    """Count a cell's n-grams in whole votes, rounded up, then each suffix by the learnt n-grams that it continues."""
+    unit = VOTE
+    for length in range(len(tokens), 0, -1):
+        keys, places, above = _group(_gram_hashes(tokens))
+        counts, tokens = -(-np.bincount(above, weights).astype(np.int64) // unit), tokens.take(places, axis=1)
+        if length == 1:
+            yield _Level(length, counts, above, keys, counts[:, None])
+        else:
+            keys, _, contexts = _group(_gram_hashes(tokens[:-1]))
+            parts = (counts, counts == 1, counts == 2, counts > 2)
+            sums = np.column_stack([np.bincount(contexts, part).astype(np.int64) for part in parts])
+            yield _Level(length, counts, above, keys, sums, contexts)
+        tokens, weights, unit = tokens[1:], counts > 0, 1
+
+
+def _shares(length: int, rows: int, **columns) -> pa.Table:
+    absent = {field.name: pa.nulls(rows, field.type) for field in _SHARES}
+    return pa.table(absent | columns | {"length": np.full(rows, length)}, _SHARES)
+
+
+def _tally(length: int, counts: np.ndarray) -> pa.Table:
+    few = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
+    return _shares(length, 1, tally=[[counts.sum(), np.count_nonzero(counts), *few]])
+
+
+def _report(parcels: pa.Table, cells: Cells, buckets: int) -> pa.Table:
+    """A cell's shares of the sums that span cells."""
+    cell, grams, shares = parcels["cell"][0].as_py(), unpack(parcels), []
+    for level in _levels(grams[:-1], grams[-1].view(np.int64)):
+        if level.length > 1:
+            shares.append(_tally(level.length, level.counts))
+        if level.length == 1 or cell < cells.divided:
+            homes = part_of(level.keys, buckets)
+            starts = run_starts(homes)
+            bounds, own = np.append(starts, len(homes)), np.full(len(starts), cell)
+            keys, sums = to_binary(level.keys, bounds), pack_rows(level.sums.ravel(), bounds * level.sums.shape[1])
+            shares.append(_shares(level.length, len(starts), cell=own, bucket=homes[starts], keys=keys, sums=sums))
+    return pa.concat_tables(shares)
+
+
+def _add_up(shares: pa.Table) -> pa.Table:
+    """Replace the shares in a bucket by the whole sums. A cell names a key once, so no key is hot."""
+    length, numbers = shares["length"][0].as_py(), _group(_joined(shares["keys"], np.uint64))[2]
+    values, bounds = unpack_rows(shares["sums"])
+    parts = values.view(np.int64).reshape(len(numbers), -1).T
+    sums = np.column_stack([np.bincount(numbers, part).astype(np.int64) for part in parts])
+    packed = pack_rows(sums[numbers].ravel(), bounds)
+    whole = _shares(length, len(shares), cell=shares["cell"], bucket=shares["bucket"], sums=packed)
+    return pa.concat_tables([whole, _tally(length, sums[:, 0])]) if length == 1 else whole
+
+
+def _estimates(
+    level: _Level, sums: np.ndarray, tally: _Tally, lower: np.ndarray, lower_left_out: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each n-gram of a level, and what it would be with one count less."""
+    discounts = tally.discounts()
+    if level.length == 1:
+        counts, total = sums[:, 0], tally.total
+        spare = discounts[1:] @ (tally.n1, tally.n2, tally.learnt - tally.n1 - tally.n2)
     else:
-        context, suffix = F.xxhash64(*places[:-1]), F.xxhash64(*places[1:])
-        continued = steps.table(counts.groupBy(*places[1:]).agg(learnt.alias("count")))
-        shorter = _probabilities(continued, places[1:], steps).select(suffix, "probability", "left_out")
-        shorter = steps.table(shorter.toDF("suffix", "lower", "lower_left_out"))
-        # Most contexts have a single row, which holds their sums already.
-        contexts = counts.groupBy(context.alias("context")).agg(*sums, F.count("*").alias("followers"))
-        contexts = steps.table(contexts.where("followers > 1").drop("followers"))
-        rows = counts.join(contexts, context == F.col("context"), "left").join(shorter, suffix == F.col("suffix"))
-        rows = rows.withColumns({"total": F.coalesce(total, count), "spare": F.coalesce(spare, discount(count))})
-
-    def interpolated(own: Column, lower: Column) -> Column:
-        freed = spare - discount(count) + discount(own)
-        return F.coalesce(F.try_divide(own - discount(own) + freed * lower, total - count + own), lower)
+        counts, total = level.counts, sums[:, 0].take(level.contexts)
+        spare = sum(sums[:, times] * discounts[times] for times in (1, 2, 3)).take(level.contexts)
+    others, spared_by_others = total - counts, spare - discounts.take(counts, mode="clip")
+
+    def interpolated(own: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        given_up, seen = discounts.take(own, mode="clip"), others + own
+        return np.where(seen, (own - given_up + (spared_by_others + given_up) * lower) / np.maximum(seen, 1), lower)
 
     # An n-gram that loses its only count no longer continues its suffix either.
-    lower = F.when(count == 1, F.col("lower_left_out")).otherwise(F.col("lower"))
-    whole, left_out = interpolated(count, F.col("lower")), interpolated(F.greatest(count - 1, F.lit(0)), lower)
-    return rows.select(*counts.columns, whole.alias("probability"), left_out.alias("left_out"))
+    left_out = interpolated(np.maximum(counts - 1, 0), np.where(counts == 1, lower_left_out, lower))
+    return interpolated(counts, lower), left_out
+
+
+def _score(parcels: pa.Table, spanning: pa.Table, tallies: Mapping[int, _Tally], leave_one_out: bool) -> pa.Table:
+    """For each parcel of a cell, the keys of its ``rows`` and the log probability of their n-grams in it."""
+    grams = unpack(parcels)
+    weights, rows = grams[-2].view(np.int64), grams[-1]
+    # Besides the learnt tokens there is one more outcome: a word that no learnt text has.
+    whole = left_out = np.array(1 / (tallies[1].learnt + 1))
+    levels = list(_levels(grams[:-2], weights))
+    while levels:
+        level = levels.pop()
+        sums, shared = level.sums, spanning.filter(pc.equal(spanning["length"], level.length)).sort_by("bucket")
+        if len(shared):
+            sums = unpack_rows(shared["sums"])[0].view(np.int64).reshape(sums.shape)
+        whole, left_out = (p.take(level.above) for p in _estimates(level, sums, tallies[level.length], whole, left_out))
+    logs = np.log(np.where((weights > 0) & leave_one_out, left_out, whole))
+    edges = bounds_of(parcels["ngrams"].to_numpy())
+    starts = distinct(np.append(run_starts(rows), edges[:-1]))
+    bounds = np.searchsorted(starts, edges)
+    scores = {"rows": to_binary(rows[starts], bounds), "log_p": to_binary(np.add.reduceat(logs, starts), bounds)}
+    return pa.table({"sender": parcels["sender"], **scores})
+
+
+def _sum_by_row(scores: pa.Table) -> pa.Table:
+    rows, _, numbers = _group(_joined(scores["rows"], np.int64))
+    return pa.table({"row": rows, "log_p": np.bincount(numbers, _joined(scores["log_p"], np.float64))})
+
+
+def _grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """Hashing is uneven, so there are more tasks than groups."""
+    return rows.repartition(2 * groups, *keys).groupBy(*keys)
+
+
+def _spanning_sums(docs: DataFrame, cells: Cells, steps: Steps) -> DataFrame:
+    """For every cell, the sums that it cannot work out alone. The rows with a ``tally`` are for all cells."""
+    schema, rounds, per_round = from_arrow_schema(_SHARES), len(cells.rounds), len(cells.rounds[0])
+
+    def report(chosen: range) -> DataFrame:
+        parcels = _grouped(cells.parcels(docs, chosen, "weight"), len(chosen), "cell")
+        return parcels.applyInArrow(lambda held: _report(held, cells, rounds * per_round), schema)
+
+    with Steps(steps.spark) as counting:
+        shares = reduce(DataFrame.union, (counting.table(report(chosen)) for chosen in cells.rounds))
+        parts = [shares.where(F.isnotnull("tally"))]
+        for number in range(rounds):
+            buckets = _grouped(shares.where(F.col("bucket") % rounds == number), per_round, "length", "bucket")
+            parts.append(buckets.applyInArrow(lambda held: _add_up(held), schema))
+        return reduce(DataFrame.union, (steps.table(part.drop("keys")) for part in parts))
+
+
+def _log_probabilities(docs: DataFrame, model: NgramModel, steps: Steps) -> DataFrame:
+    """``row, log_p``: parts that add up to the log probability of the texts with each key."""
+    cells = Cells(docs, model.order, model.cell_ngrams, steps)
+    spanning = _spanning_sums(docs, cells, steps)
+    totals = (F.sum(F.col("tally")[place]) for place in range(len(_Tally._fields)))
+    summed = spanning.where(F.isnotnull("tally")).groupBy("length").agg(*totals).collect()
+    tallies = {length: _Tally(*tally) for length, *tally in summed}
+
+    def score(chosen: range) -> DataFrame:
+        parcels = _grouped(cells.parcels(docs, chosen, "weight", "row"), len(chosen), "cell")
+        sums = _grouped(spanning.where(F.col("cell") % chosen.step == chosen.start).drop("tally"), len(chosen), "cell")
+        met = parcels.cogroup(sums)
+        scores = met.applyInArrow(lambda held, known: _score(held, known, tallies, model.leave_one_out), _SCORES)
+        return scores.groupBy("sender").applyInArrow(lambda held: _sum_by_row(held), "row long, log_p double")
+
+    return reduce(DataFrame.union, (steps.table(score(chosen)) for chosen in cells.rounds))
 
 
 def measure_perplexity(
@@ -127,26 +263,21 @@ def measure_perplexity(
 ) -> DataFrame:
     """Estimate the model on the rows marked ``learn``, and give every row's ``perplexity`` per token.
 
-    Tokens are the words and the end of the text. In the same pass, ``describe`` makes the columns of ``schema``.
+    Tokens are the words and the end of the text. ``describe`` makes the columns of ``schema``.
     """
-    places = [f"token_{place}" for place in range(model.order)]
-
-    @F.arrow_udf("long")
-    def hashed(*tokens: pa.Array) -> pa.Array:
-        return pa.array(_gram_hashes([token.to_numpy() for token in tokens]).view(np.int64))
-
-    def measure(batch: pa.RecordBatch) -> tuple[dict, list[Keys]]:
-        words = find_words(batch["text"])
-        tokens, bounds = _ngrams(words, model.order)
-        own = {"tokens": np.diff(bounds), "learn": batch["learn"]}
-        return describe(batch, words) | own, [(_gram_hashes(tokens), bounds)]
-
-    with Steps(steps.spark) as estimation:
-        estimates = _probabilities(estimation.table(_count(docs, votes, places)), places, estimation)
-        logs = F.log("probability").alias("log_p"), F.log("left_out").alias("log_left_out")
-        table = steps.table(estimates.select(hashed(*places).alias("key"), "uses", *logs))
-    schema += ", tokens long, learn boolean"
-    scored = sum_weights(docs, measure, schema, [table], steps, model.broadcast_entries)
-    log_p = F.when(F.col("learn") & model.leave_one_out, F.col("log_left_out")).otherwise(F.col("log_p"))
-    scored = scored.withColumn("perplexity", F.exp(-log_p / F.col("tokens")))
-    return scored.drop("log_p", "log_left_out", "tokens", "learn")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = find_words(batch["text"])
+            yield pa.record_batch(describe(batch, words) | {"row": batch["row"], "tokens": words.counts() + 1})
+
+    learn = F.coalesce("learn", F.lit(False))
+    keyed = docs.withColumn("row", F.xxhash64("voter", learn))
+    weighed = votes.weigh(keyed).select("text", "row", F.when(learn, F.col("weight")).otherwise(0).alias("weight"))
+    # Weights that are too many to broadcast are joined to the texts once, not in every round.
+    logs = _log_probabilities(weighed if votes.are_broadcast else steps.table(weighed), model, steps)
+    described = steps.table(keyed.mapInArrow(measure, f"{schema}, row long, tokens long"))
+    # Equal rows have one key, under which both their tokens and their logarithms add up.
+    parts = logs.unionByName(described.select("row", "tokens"), allowMissingColumns=True)
+    scores = steps.table(parts.groupBy("row").agg(F.exp(-F.sum("log_p") / F.sum("tokens")).alias("perplexity")))
+    return described.join(scores, "row").drop("row", "tokens")

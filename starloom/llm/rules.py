@@ -116,7 +116,7 @@ def judge_quality(
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     with Steps(docs.sparkSession) as steps:
-        votes = Votes(rows, steps)
+        votes = Votes(rows, steps, model.broadcast_entries)
         scored = steps.result(votes.weigh(measure_perplexity(rows, votes, model, _signals, schema, steps)))
         # Structs are equal even where their fields are null.
         scored = scored.withColumns({"base_failed": base_failed, "language": F.struct("lang")})

@@ -19,6 +19,8 @@ from starloom.llm.words import Words, find_words, slices, window_hashes
 
 # Weights are whole numbers of this many to a vote, so that their sums do not depend on the order of adding.
 VOTE = 1 << 14
+# Up to this many weights are broadcast, which spares the texts a shuffle.
+BROADCAST_WEIGHTS = 1 << 20
 _SHINGLE_WORDS, _BANDS, _BAND_ROWS = 5, 8, 4
 _MULTIPLIERS = mix(np.arange(1, _BANDS * _BAND_ROWS + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
 
@@ -49,11 +51,13 @@ def with_voter(docs: DataFrame) -> DataFrame:
 class Votes:
     """The crowds among the texts of ``docs``, which are as ``with_voter`` returns them."""
 
-    def __init__(self, docs: DataFrame, steps: Steps):
-        entries = steps.table(docs.select("voter", "text").mapInArrow(_memberships, f"bucket long, voter {ROW_KEY}"))
-        crowds = steps.table(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
-        largest = entries.join(crowds, "bucket").groupBy("voter").agg(F.max("members").alias("members"))
-        self._sharing = steps.table(largest)
+    def __init__(self, docs: DataFrame, steps: Steps, broadcast_entries: int = BROADCAST_WEIGHTS):
+        with Steps(steps.spark) as own:
+            entries = own.table(docs.select("voter", "text").mapInArrow(_memberships, f"bucket long, voter {ROW_KEY}"))
+            crowds = own.table(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+            largest = steps.save(entries.join(crowds, "bucket").groupBy("voter").agg(F.max("members").alias("members")))
+        self.are_broadcast = largest.size <= broadcast_entries
+        self._sharing = F.broadcast(largest.rows) if self.are_broadcast else largest.rows
 
     def weigh(self, rows: DataFrame) -> DataFrame:
         """Replace ``voter`` by ``weight``: its part of the vote of its largest crowd, never 0, or else ``VOTE``."""

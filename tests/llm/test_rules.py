@@ -7,8 +7,10 @@ from statistics import geometric_mean
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm.frames import Steps
 from starloom.llm.perplexity import NgramModel
 from starloom.llm.rules import judge_quality
+from starloom.operators.sizing import input_bytes
 from tests.llm.support import documents, junk, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, dicts
 
@@ -99,6 +101,33 @@ def test_a_learnt_text_is_scored_by_models_that_each_lack_one_of_its_counts(spar
     assert_same_rows(result.select("doc_id", "perplexity"), list(enumerate(expected)))
 
 
+def test_a_word_too_frequent_for_one_cell_is_scored_like_any_other(spark):
+    choice = random.Random(5)
+    texts = [" ".join(f"w{int(choice.paretovariate(0.7))}" for _ in range(30)) for _ in range(20)]
+    counts = Counter(gram for text in texts for gram in grams(text, 3))
+    outcomes = len({word for text in texts for word in words_of(text)}) + UNKNOWN_AND_END
+
+    def probability(gram):
+        return kneser_ney(counts - Counter([gram]), outcomes, counts)(gram)
+
+    result = judge_quality(documents(spark, list(enumerate(texts))), model=NgramModel(cell_ngrams=100))
+    expected = [1 / geometric_mean(map(probability, grams(text, 3))) for text in texts]
+    assert_same_rows(result.select("doc_id", "perplexity"), list(enumerate(expected)))
+
+
+def test_no_table_of_all_ngrams_is_stored(spark, monkeypatch):
+    stored, save, texts = [], Steps.save, [prose(n, 4000) for n in range(25)]
+
+    def measured(steps, rows):
+        saved = save(steps, rows)
+        stored.append(input_bytes(saved.rows))
+        return saved
+
+    monkeypatch.setattr(Steps, "save", measured)
+    assert judge_quality(documents(spark, list(enumerate(texts)))).count() == len(texts)
+    assert sum(stored) < sum(map(len, texts))
+
+
 def test_gibberish_is_told_from_the_rare_words_whose_shape_it_has(spark):
     texts = [prose(n, 200) for n in range(200)]
     frequent = dict(Counter(words_of(" ".join(texts))).most_common(500))
