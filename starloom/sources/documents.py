@@ -11,18 +11,22 @@ import json
 import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from starloom.schema import FEED_FIELDS, FEED_RECORD
+from starloom.session import default_settings
 
 OK, EMPTY, BAD_PAYLOAD = "ok", "empty", "bad_payload"
+# Python holds a batch of documents several times over, so it gets about this much at a time.
+BATCH_BYTES = 2 << 20
 
 _OBJECT_OR_KEY = re.compile(r'[{"]')
 _COLON = re.compile(r"\s*:\s*")
@@ -58,6 +62,14 @@ _JSON_TYPES = {
 }
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For actions that pass whole documents to Python, where Spark's usual batch would hold thousands of them.
+
+    A larger document still arrives whole.
+    """
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def _struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 

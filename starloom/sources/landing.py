@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.sizing import input_bytes, task_bytes
 from starloom.session import cores, default_settings, listing_settings
-from starloom.sources.documents import BAD_PAYLOAD, parse_document, regular_records
+from starloom.sources.documents import BAD_PAYLOAD, in_small_batches, parse_document, regular_records
 from starloom.sources.tables import ANY_FILE_AGE
 from starloom.storage import StoragePath
 
@@ -86,7 +86,8 @@ def _on_executors(rows: DataFrame, work: Callable[[Iterator[dict]], None]) -> No
         work(row for batch in batches for row in batch.to_pylist())
         yield from ()
 
-    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+    with in_small_batches(rows.sparkSession):
+        rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
 def _write_files(folder: str, documents: Iterator[dict]) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.plans.backlog import apply_backlog, plan_backlog
 from starloom.plans.steps import LENIENT, LoadOptions
 from starloom.schema import DIMENSIONS, FACTS, FEED_RECORD, LOADED_TABLES
-from starloom.sources.documents import BAD_PAYLOAD, parse_document
+from starloom.sources.documents import BAD_PAYLOAD, in_small_batches, parse_document
 from starloom.sources.landing import empty_documents, move_documents, read_documents, stream_documents
 from starloom.storage import Scratch, StoragePath
 from starloom.streaming.runner import start_batches
@@ -104,7 +104,8 @@ def load_landed_batches(
             _put_away(files, landing, archive, rejected)
 
     files = _parsed_files(spark, landing, options.json_keys, ignoreMissingFiles=archive is not None)
-    return start_batches(files, handle, StoragePath(spark, checkpoint), every)
+    with in_small_batches(spark):
+        return start_batches(files, handle, StoragePath(spark, checkpoint), every)
 
 
 def stored_per_load(spark: SparkSession, checkpoint: str) -> DataFrame:
