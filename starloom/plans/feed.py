@@ -12,7 +12,7 @@ from starloom.plans.backlog import BacklogPlan, apply_backlog, plan_backlog
 from starloom.plans.failures import TRANSFORM_ERROR, log_failures
 from starloom.plans.steps import STRICT, LoadOptions, step
 from starloom.schema import DIM_BANNER, DIM_CONTENT, DIM_LOCATION, DIM_USER, FACTS, FAILED_RUNS
-from starloom.sources.documents import OK, parse_document
+from starloom.sources.documents import OK, in_small_batches, parse_document
 from starloom.sources.feed import Transport, fetch, http_get, with_outcome
 from starloom.storage import Scratch
 from starloom.warehouse.store import Warehouse
@@ -59,7 +59,8 @@ class PlannedRuns:
 def plan_runs(warehouse: Warehouse, responses: DataFrame, scratch: Scratch, options: LoadOptions) -> PlannedRuns:
     """Plan answers of the feed as successive runs, in order of ``fetched_at`` and then ``response_id``."""
     parsed = with_outcome(responses, partial(parse_document, json_keys=options.json_keys))
-    runs = scratch.save(parsed.withColumn("run", F.struct("fetched_at", "response_id"))).rows
+    with in_small_batches(warehouse.spark):
+        runs = scratch.save(parsed.withColumn("run", F.struct("fetched_at", "response_id"))).rows
     return PlannedRuns(runs, plan_backlog(warehouse, runs.select("run", F.inline("records")), "run", scratch, options))
 
 

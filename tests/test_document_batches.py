@@ -73,3 +73,11 @@ def test_a_document_larger_than_a_batch_arrives_whole(spark, tmp_path):
 def test_a_stream_decodes_landed_files_a_few_at_a_time(warehouse, landed, tmp_path):
     load_landed_batches(warehouse, landed, str(tmp_path / "checkpoint"))
     assert warehouse.read(FACTS).count() == ANSWERS
+
+
+def test_runs_are_judged_a_few_at_a_time(spark, warehouse, folder):
+    no_text = F.lit(None).cast("string")
+    responses = read_table(spark, folder, FEED_RESPONSES).withColumns({"cause": no_text, "error": no_text})
+    with Scratch(spark) as scratch:
+        runs = plan_runs(warehouse, responses, scratch, STRICT).runs
+        assert tuples(runs.where("cause IS NOT NULL").select("response_id", "cause")) == [(-1, "invalid_json")]
