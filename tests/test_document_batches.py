@@ -64,6 +64,10 @@ def refuse_large_batches(spark, monkeypatch):
         yield
 
 
+def test_answers_are_checked_and_landed_a_few_at_a_time(spark, folder):
+    assert ingest_json_batches(spark, folder).count() == ANSWERS
+
+
 def test_a_document_larger_than_a_batch_arrives_whole(spark, tmp_path):
     large = b" " * (3 * documents.BATCH_BYTES) + b"[{}]"
     landing.write_documents(spark.createDataFrame([("a.json", large)], "file string, body binary"), str(tmp_path))
