@@ -23,6 +23,7 @@ from starloom.plans.steps import (
     step,
 )
 from starloom.schema import FACTS, LOADED_TABLES, QUARANTINE, STAGING, Dimension
+from starloom.sources.documents import in_small_batches
 from starloom.sources.landing import read_json_batches
 from starloom.storage import Scratch
 from starloom.warehouse.layout import Written
@@ -80,7 +81,8 @@ def load_staged(warehouse: Warehouse, staged: DataFrame | None = None, options:
 
 def stage_batch(warehouse: Warehouse, records: DataFrame, options: LoadOptions = LENIENT) -> int:
     """Make the cleaned records the whole staging table, and count them. An empty batch leaves it as it is."""
-    with step(STAGING.name):
+    # Records that come from JSON files are decoded by this write.
+    with step(STAGING.name), in_small_batches(warehouse.spark):
         return warehouse.replace_staging(options.clean(records))
 
 

@@ -85,3 +85,7 @@ def test_runs_are_judged_a_few_at_a_time(spark, warehouse, folder):
     with Scratch(spark) as scratch:
         runs = plan_runs(warehouse, responses, scratch, STRICT).runs
         assert tuples(runs.where("cause IS NOT NULL").select("response_id", "cause")) == [(-1, "invalid_json")]
+
+
+def test_a_folder_of_files_is_loaded_a_few_at_a_time(warehouse, landed):
+    assert load_json_folder(warehouse, landed).written[FACTS.name] == ANSWERS
