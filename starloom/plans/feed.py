@@ -69,7 +69,7 @@ def load_feed(
 ) -> DataFrame:
     """Fetch every request, load the answers, log those that fail, and return the report of each run."""
     with Scratch(warehouse.spark) as scratch:
-        with step("fetch"):
+        with step("fetch"), in_small_batches(warehouse.spark):
             responses = scratch.save(fetch(requests, transport)).rows
         with warehouse.lock():
             planned = plan_runs(warehouse, responses, scratch, options)

@@ -89,3 +89,8 @@ def test_runs_are_judged_a_few_at_a_time(spark, warehouse, folder):
 
 def test_a_folder_of_files_is_loaded_a_few_at_a_time(warehouse, landed):
     assert load_json_folder(warehouse, landed).written[FACTS.name] == ANSWERS
+
+
+def test_a_feed_load_fetches_a_few_answers_at_a_time(spark, warehouse, folder):
+    report = load_feed(warehouse, read_table(spark, folder, FEED_RESPONSES), transport=feed.replay)
+    assert report.where("status = 'loaded' AND new_facts = 1").count() == ANSWERS
