@@ -12,7 +12,7 @@ from starloom.operators.calendar import with_time_key
 from starloom.operators.dimensions import match_columns, with_dimension_key
 from starloom.operators.joins import absent_from, narrowed_to
 from starloom.operators.picking import first_delivery, least_row
-from starloom.operators.sizing import fits_one_task
+from starloom.operators.sizing import fits_broadcast, fits_one_task
 from starloom.operators.skew import KeyProfile, profile_keys, profile_of
 from starloom.schema import BANNER, CONTENT, DIM_TIME, DIMENSIONS, FACTS, LOCATION, USER, Table
 
@@ -26,6 +26,11 @@ class BatchProfile:
         self.ids, self.batches, *members = profile_keys(staged, keys)
         self.members = dict(zip(DIMENSIONS, members))
 
+    def is_one_large_batch(self) -> bool:
+        """Whether all rows come from one delivery. Rows that are few enough to broadcast are not looked at."""
+        labels = self.batches.keys
+        return not fits_broadcast(labels) and labels.distinct().count() == 1
+
 
 def fails_strict_load() -> Column:
     """Whether a staged row has an id but an unreadable time."""
@@ -89,7 +94,9 @@ def new_facts(
     just one with ``unique_keys``. The result keeps the ``batch`` column.
     """
     label, profile = [batch] if batch else [], profile or BatchProfile(staged)
-    events = loadable_events(staged, tables[FACTS], unique_keys=unique_keys, batch=batch, like=profile.ids)
+    # A lone batch is the first delivery of all its ids. Finding that out id by id would shuffle its whole rows.
+    order = batch if batch and not profile.is_one_large_batch() else None
+    events = loadable_events(staged, tables[FACTS], unique_keys=unique_keys, batch=order, like=profile.ids)
     renamed = events.withColumnsRenamed({"id": "event_id", "event": "event_name"})
     timed = renamed.withColumn("event_timestamp", parse_event_time(F.col("issue_date")))
     events = with_time_key(timed, tables[DIM_TIME])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import joins, skew
-from starloom.operators.facts import exclude_loaded, stored_ids
+from starloom.operators.facts import exclude_loaded, new_facts, stored_ids
 from starloom.operators.joins import balanced_join, hot_keys
 from starloom.operators.picking import numbered_copies
 from starloom.operators.timeline import trailing_counts, with_running_total
@@ -17,7 +17,7 @@ from starloom.schema import FACTS, RAW_EVENTS, STAGING
 from starloom.sources.tables import read_table
 from starloom.storage import Scratch
 from starloom.streaming.events import matching_pairs
-from tests.support import assert_matches_sql, assert_same_rows, at, facts, settings, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, facts, frame, settings, write_tables
 
 JOBS = all_jobs()
 ITERATIVE = ("rank_pages_by_journeys", "link_users_by_address")
@@ -196,3 +196,10 @@ def test_trailing_counts_carry_over_slots_and_pieces(spark, as_if_large):
     clicks = spark.createDataFrame([(1, at(seconds=each)) for each in seconds], "key int, event_timestamp timestamp")
     expected = [(1, at(seconds=now), sum(now - 60 <= then <= now for then in seconds)) for now in set(seconds)]
     assert_same_rows(trailing_counts(clicks, "key", timedelta(seconds=60)), expected)
+
+
+def test_a_lone_batch_is_not_searched_for_first_deliveries(spark, warehouse, as_if_large):
+    staged = frame(spark, STAGING, [{"id": number} for number in (1, 2, 2, None)]).withColumn("batch", F.lit(7))
+    loaded = new_facts(staged, warehouse.lookup_tables() | {FACTS: facts(spark, {"event_id": 1})}, batch="batch")
+    assert "min(" not in plan_of(loaded)
+    assert_same_rows(loaded.select("batch", "event_id"), [(7, 2), (7, 2)])
