@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.schema import EVENT_DATE, FACTS
-from starloom.warehouse.layout import day_folder, distinct_days, on_days
+from starloom.warehouse.layout import Writers, day_folder, distinct_days, on_days
 from starloom.warehouse.store import Warehouse
 
 FILE_BYTES = 256 << 20
@@ -37,8 +37,11 @@ def compact_days(
     """
     with warehouse.lock():
         days = distinct_days(day_files(warehouse).where("writes > 1")) if days is None else days
-        size = sum((warehouse.path(FACTS) / day_folder(day)).size() for day in days)
-        if not size:
+        sizes = {day: (warehouse.path(FACTS) / day_folder(day)).size() for day in days}
+        if not any(sizes.values()):
             return frozenset()
+        # No file spans days, so a task that sorted many small days together would only need more memory.
+        whole_days = [day for day, size in sizes.items() if size <= file_bytes]
+        ranges = math.ceil(sum(size for size in sizes.values() if size > file_bytes) / file_bytes)
         rows = warehouse.facts_by_day().where(on_days(days))
-        return warehouse.replace(FACTS, rows, days, writers=math.ceil(size / file_bytes)).days
+        return warehouse.replace(FACTS, rows, days, Writers(ranges, whole_days)).days

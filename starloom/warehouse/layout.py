@@ -30,6 +30,13 @@ class Written(NamedTuple):
     days: frozenset[date | None] = frozenset()
 
 
+class Writers(NamedTuple):
+    """The tasks of a clustered write: about one for each of ``whole_days``, and so many key ``ranges`` for the rest."""
+
+    ranges: int
+    whole_days: Collection[date | None] = ()
+
+
 def require_keys(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in its order and types. A null in a required column fails the job that reads them."""
     if missing := [name for name in table.columns if name not in rows.columns]:
@@ -65,7 +72,7 @@ def _write(rows: DataFrame, path: str, mode: str, *partition: str) -> None:
         rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
 
 
-def _divide(rows: DataFrame, clustering: Sequence[str], writers: int | None) -> DataFrame:
+def _divide(rows: DataFrame, clustering: Sequence[str], writers: Writers | None) -> DataFrame:
     """Give a busy day many tasks and a quiet day one.
 
     With ``clustering``, a day's tasks get disjoint ranges of keys. The last range key is the
@@ -74,7 +81,11 @@ def _divide(rows: DataFrame, clustering: Sequence[str], writers: int | None) ->
     small = fits_one_task(rows)
     if not clustering:
         return rows.repartition(_WRITERS_FOR_SMALL_INPUT, EVENT_DATE) if small else rows.hint("rebalance", EVENT_DATE)
-    tasks = [writers or _WRITERS_FOR_SMALL_INPUT] if writers or small else []
+    if writers and writers.whole_days:
+        is_whole = on_days(writers.whole_days)
+        whole = rows.where(is_whole).repartitionByRange(len(writers.whole_days), EVENT_DATE)
+        return whole.union(_divide(rows.where(~is_whole), clustering, Writers(writers.ranges)))
+    tasks = [max(writers.ranges, 1)] if writers else [_WRITERS_FOR_SMALL_INPUT] if small else []
     traced = rows.withColumn("_origin", F.spark_partition_id())
     return traced.repartitionByRange(*tasks, EVENT_DATE, *clustering, "_origin").drop("_origin")
 
@@ -84,12 +95,12 @@ def write_by_day(
     path: str,
     clustering: Sequence[str] = (),
     mode: str = "error",
-    writers: int | None = None,
+    writers: Writers | None = None,
     within: Sequence[str] = (),
 ) -> Written:
     """Write one folder per ``event_date``, by default the UTC day of ``event_timestamp``, ordered by ``clustering``.
 
-    The mode ``overwrite`` replaces only the folders that ``rows`` has. ``writers`` fixes the number of key ranges,
+    The mode ``overwrite`` replaces only the folders that ``rows`` has. ``writers`` fixes the tasks,
     and the columns ``within`` divide each day's folder further.
     """
     if EVENT_DATE not in rows.columns:
@@ -114,7 +125,9 @@ def write_table(rows: DataFrame, folder: str, table: Table, mode: str = "error")
     return write_rows(rows, table_path(rows.sparkSession, folder, table).uri, table, mode)
 
 
-def write_rows(rows: DataFrame, path: str, table: Table, mode: str = "error", writers: int | None = None) -> Written:
+def write_rows(
+    rows: DataFrame, path: str, table: Table, mode: str = "error", writers: Writers | None = None
+) -> Written:
     """Write rows to any path, in a table's layout."""
     checked = require_keys(rows, table)
     if table.clustering:

@@ -30,7 +30,7 @@ from starloom.schema import (
 )
 from starloom.sources.tables import read_by_day, read_table, table_path
 from starloom.storage import OwnPath, StoragePath, no_rows, shared_folder
-from starloom.warehouse.layout import LATEST_DELIVERY, Written, day_folder, write_rows, write_table
+from starloom.warehouse.layout import LATEST_DELIVERY, Writers, Written, day_folder, write_rows, write_table
 from starloom.warehouse.lock import check_held, exclusive
 from starloom.warehouse.namespaces import publish
 
@@ -142,7 +142,7 @@ class Warehouse:
         counts = (self.read(table).agg(F.lit(table.name), F.count("*")) for table in LOADED_TABLES)
         return reduce(DataFrame.union, counts).toDF("table_name", "total_rows")
 
-    def _commit(self, table: Table, rows: DataFrame, replaced: Collection[str], writers: int | None) -> Written:
+    def _commit(self, table: Table, rows: DataFrame, replaced: Collection[str], writers: Writers | None) -> Written:
         def write(path: str) -> Written:
             written = write_rows(rows, path, table, writers=writers)
             check_held()
@@ -156,7 +156,7 @@ class Warehouse:
         return self._commit(table, rows, (), None)
 
     def replace(
-        self, table: Table, rows: DataFrame, days: Collection[date | None] = (), writers: int | None = None
+        self, table: Table, rows: DataFrame, days: Collection[date | None] = (), writers: Writers | None = None
     ) -> Written:
         """Put ``rows`` in place of a whole dimension, or of some ``days`` of the fact table, in one step."""
         if self.base:

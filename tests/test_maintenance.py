@@ -1,5 +1,6 @@
 """What repairs write, and that a second repair finds nothing to do."""
 
+from collections import Counter
 from datetime import date
 from itertools import pairwise
 
@@ -102,6 +103,21 @@ def test_compaction_clusters_the_days_with_several_writes_and_touches_no_other(s
     assert compact_days(warehouse) == set() and fact_files(tmp_path) == after
 
 
+def test_compaction_spreads_small_days_over_tasks_and_divides_only_large_ones(spark, warehouse, tmp_path):
+    for start in range(2):
+        small = ({"event_timestamp": at(days=day), "user_sk": start} for day in range(1, 13))
+        large = ({"event_timestamp": at(), "user_sk": n} for n in range(start, 20_000, 2))
+        warehouse.append(FACTS, facts(spark, *small, *large, {"event_timestamp": None}))
+    stored, size = tuples(warehouse.read(FACTS)), sum(f.stat().st_size for f in fact_files(tmp_path)["2025-07-01"])
+
+    assert len(compact_days(warehouse, file_bytes=size // 2 + 1)) == 14
+    after = dict(fact_files(tmp_path))
+    assert tuples(warehouse.read(FACTS)) == stored
+    assert len(after.pop("2025-07-01")) == 2 and [len(paths) for paths in after.values()] == [1] * 13
+    days_per_task = Counter(path.name.split("part-")[1][:5] for paths in after.values() for path in paths)
+    assert max(days_per_task.values()) <= 2
+
+
 def test_the_compaction_report_matches_its_sql(spark, folder, as_if_large):
     report = jobs.compact_fact_days(spark, folder)
     assert_matches_sql(spark, folder, report.drop("files_before", "files_after"), statement("writes_per_fact_day"))
