@@ -94,3 +94,9 @@ def test_a_folder_of_files_is_loaded_a_few_at_a_time(warehouse, landed):
 def test_a_feed_load_fetches_a_few_answers_at_a_time(spark, warehouse, folder):
     report = load_feed(warehouse, read_table(spark, folder, FEED_RESPONSES), transport=feed.replay)
     assert report.where("status = 'loaded' AND new_facts = 1").count() == ANSWERS
+
+
+def test_a_poll_fetches_a_few_answers_at_a_time(spark, warehouse, folder, tmp_path):
+    recorded, checkpoint = read_table(spark, folder, FEED_RESPONSES), str(tmp_path / "checkpoint")
+    poll_feed(warehouse, lambda poll: recorded, checkpoint, transport=feed.replay, every=None)
+    assert poll_reports(spark, checkpoint).read().where("status = 'loaded'").count() == ANSWERS
