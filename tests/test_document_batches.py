@@ -100,3 +100,8 @@ def test_a_poll_fetches_a_few_answers_at_a_time(spark, warehouse, folder, tmp_pa
     recorded, checkpoint = read_table(spark, folder, FEED_RESPONSES), str(tmp_path / "checkpoint")
     poll_feed(warehouse, lambda poll: recorded, checkpoint, transport=feed.replay, every=None)
     assert poll_reports(spark, checkpoint).read().where("status = 'loaded'").count() == ANSWERS
+
+
+def test_files_are_archived_a_few_at_a_time(spark, landed, tmp_path):
+    archive_files(spark, landed, str(tmp_path / "target"))
+    assert archive_inventory(spark, str(tmp_path / "target")).where("records = 1").count() == ANSWERS
