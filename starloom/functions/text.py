@@ -18,11 +18,18 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Start every run of cased letters in title case and lower the rest, as in ``Guinea-Bissau``.
 
-    ``initcap`` starts a word only after a space, so text with other separators is cased run by run.
+    ``initcap`` starts a word only after a space, so other separators get one for the time being, and real spaces are
+    doubled to tell them apart. It is also slow, so ASCII text that is cased already or is one word does without it.
     """
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++[^{_CASED}]*+|[^{_CASED}]++"), 0)
-    general = F.array_join(F.transform(runs, F.initcap), "")
-    return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(general)
+    doubled = F.replace(text, F.lit(" "), F.lit("  "))
+    spaced = F.regexp_replace(doubled, f"[^{_CASED} ](?=[{_CASED}])", "$0 ")
+    one_word = F.overlay(F.lower(text), F.upper(F.substring(text, 1, 1)), 1)
+    return (
+        F.when(text.rlike(r"\A(?:[A-Z][a-z]*+(?:[ -]|\z))*+\z"), text)
+        .when(text.rlike(r"\A[A-Za-z]++\z"), one_word)
+        .when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text))
+        .otherwise(F.regexp_replace(F.initcap(spaced), " ( ?)", "$1"))
+    )
 
 
 def _decompose(texts: pa.Array) -> pa.Array:

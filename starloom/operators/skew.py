@@ -22,7 +22,7 @@ _TRACKED_PER_HOT_KEY, _MOST_TRACKED = 64, 1_000_000
 
 
 class KeyMeasures(NamedTuple):
-    """``lowest`` and ``highest`` are those of the first key column. ``salts`` has the hashes of the hot keys."""
+    """``lowest`` and ``highest`` are those of the first key column, unless it is text. ``salts`` is by hot hash."""
 
     rows: int = 0
     key_bytes: int = 0
@@ -62,10 +62,15 @@ def _measure(rows: DataFrame, keys: Sequence[Sequence[Column]]) -> list[KeyMeasu
     most = min(2 * partitions, _MOST_TRACKED)
     tracked = F.lit(min(_TRACKED_PER_HOT_KEY * most, _MOST_TRACKED))
 
-    def gathered(key: Sequence[Column]) -> Column:
+    def digest(name: str, key: Sequence[Column]) -> list[Column]:
         size = sum(F.coalesce(F.octet_length(part.cast("string")), F.lit(0)) for part in key) + _BYTES_PER_ENTRY
-        sketch = F.call_function("approx_top_k_accumulate", F.xxhash64(*key), tracked).alias("sketch")
-        return F.struct(F.sum(size).alias("bytes"), F.min(key[0]).alias("low"), F.max(key[0]).alias("high"), sketch)
+        first = F.lit(None).cast("int") if rows.select(key[0]).dtypes[0][1] == "string" else key[0]
+        return [size.alias(f"{name}_bytes"), first.alias(name), F.xxhash64(*key).alias(f"{name}_hash")]
+
+    def gathered(name: str) -> Column:
+        sketch = F.call_function("approx_top_k_accumulate", f"{name}_hash", tracked).alias("sketch")
+        size = F.sum(f"{name}_bytes").alias("bytes")
+        return F.struct(size, F.min(name).alias("low"), F.max(name).alias("high"), sketch)
 
     def merged(part: Column) -> Column:
         sketch = F.call_function("approx_top_k_combine", part["sketch"], tracked)
@@ -73,7 +78,9 @@ def _measure(rows: DataFrame, keys: Sequence[Sequence[Column]]) -> list[KeyMeasu
         return F.struct(F.sum("rows"), F.sum(part["bytes"]), F.min(part["low"]), F.max(part["high"]), frequent)
 
     names = [f"key_{number}" for number in range(len(keys))]
-    groups = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(F.count("*"), *map(gathered, keys))
+    # Spark does not compile an aggregation that has sketches, so it is given finished numbers.
+    digests = rows.select(*(column for name, key in zip(names, keys) for column in digest(name, key)))
+    groups = digests.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(F.count("*"), *map(gathered, names))
     whole = groups.toDF("group", "rows", *names).groupBy(F.lit("all")).agg(*(merged(F.col(name)) for name in names))
     measures = []
     for count, size, lowest, highest, frequent in (found for row in whole.collect() for found in row[1:]):

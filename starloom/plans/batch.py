@@ -7,10 +7,12 @@ them. So a load that stopped anywhere is finished by running it again, and a rep
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.facts import BatchProfile, fails_strict_load, new_facts
 from starloom.plans.steps import (
@@ -23,14 +25,19 @@ from starloom.plans.steps import (
     step,
 )
 from starloom.schema import FACTS, LOADED_TABLES, QUARANTINE, STAGING, Dimension
+from starloom.session import LOOKUP_SETTINGS, default_settings
 from starloom.sources.documents import in_small_batches
 from starloom.sources.landing import read_json_batches
+from starloom.sources.tables import read_parquet
 from starloom.storage import Scratch
 from starloom.warehouse.layout import Written
 from starloom.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Filing records by batch costs about as much as this many scans of them.
+_MOST_SCANS = 8
+
 
 @dataclass
 class LoadReport:
@@ -59,7 +66,8 @@ def load_facts(
     tables = warehouse.lookup_tables()
     # Saved first, because dividing rows by range reads them twice.
     with Scratch(warehouse.spark) as scratch:
-        facts = scratch.save(new_facts(staged, tables, unique_keys=options.unique_keys, profile=profile))
+        with default_settings(warehouse.spark, LOOKUP_SETTINGS):
+            facts = scratch.save(new_facts(staged, tables, unique_keys=options.unique_keys, profile=profile))
         return warehouse.append(FACTS, facts.rows) if facts.size else Written(0)
 
 
@@ -97,6 +105,20 @@ def load_batch(warehouse: Warehouse, records: DataFrame, options: LoadOptions =
         return _load_star(warehouse, warehouse.read(STAGING), options, report) if report.read else report
 
 
+def batches_in_order(records: DataFrame, batch: str, scratch: Scratch) -> Iterator[tuple[int, DataFrame]]:
+    """Each number in the column ``batch``, ascending, with its records.
+
+    Many batches are first filed apart in ``scratch``, so that they do not each scan the records of all the others.
+    """
+    numbers = records.select(batch).distinct()
+    if numbers.count() > _MOST_SCANS:
+        path = scratch.folder.new_child("batches").uri
+        records.hint("rebalance", batch).write.partitionBy(batch).parquet(path)
+        records = read_parquet(scratch.spark, path, records.schema).select(*records.columns)
+    for (number,) in numbers.orderBy(batch).toLocalIterator():
+        yield number, records.where(F.col(batch) == number)
+
+
 def load_json_folder(warehouse: Warehouse, folder: str, options: LoadOptions = LENIENT) -> LoadReport:
     """Load all JSON files in a folder as one batch. How records are divided among files does not matter."""
     return load_batch(warehouse, read_json_batches(warehouse.spark, folder, options.json_keys), options)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators.facts import loadable_events
 from starloom.operators.joins import balanced_join
 from starloom.plans.backlog import latest_batch, load_backlog
-from starloom.plans.batch import load_batch, load_dimension, load_facts, load_staged, stage_batch
+from starloom.plans.batch import batches_in_order, load_batch, load_dimension, load_facts, load_staged, stage_batch
 from starloom.plans.failures import failed_runs
 from starloom.plans.feed import load_feed
 from starloom.plans.steps import LENIENT, STRICT, LoadError, LoadOptions, MalformedTime, rows_to_quarantine
@@ -101,10 +101,11 @@ def publish_loads_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
     catalog.import_tables(warehouse, folder)
     catalog.declare(warehouse, namespace)
     StoragePath(spark, reports).make_folder()
-    for (batch,) in records.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
-        load_batch(warehouse, records.where(F.col("batch_id") == batch))
-        seen = catalog.visible_rows(spark, namespace).withColumn("batch_id", F.lit(batch).cast("bigint"))
-        seen.write.mode("append").parquet(reports)
+    with Scratch(spark) as scratch:
+        for batch, delivered in batches_in_order(records, "batch_id", scratch):
+            load_batch(warehouse, delivered)
+            seen = catalog.visible_rows(spark, namespace).withColumn("batch_id", F.lit(batch).cast("bigint"))
+            seen.write.mode("append").parquet(reports)
     schema = "batch_id bigint, table_name string, event_date date, visible_rows bigint, distinct_keys bigint"
     return spark.read.schema(schema).parquet(reports)
 

@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 
 # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Lets Spark hash a dimension whose partitions are small, where it would sort all events by a text for each lookup.
+LOOKUP_SETTINGS = {"spark.sql.join.preferSortMergeJoin": "false"}
 
 # A cluster that allocates executors on demand starts with hardly any.
 _LEAST_CLUSTER_CORES = 200

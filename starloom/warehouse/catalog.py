@@ -93,13 +93,24 @@ def describe(spark: SparkSession, namespace: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (_describe_table(spark, namespace, table) for table in STAR_SCHEMA))
 
 
+def _rows_and_keys(rows: DataFrame, key: str, groups: Sequence[str]) -> DataFrame:
+    """Count rows and the distinct non-null values of a whole-number ``key``, exactly.
+
+    Keys are gathered as bits, 64 neighbours to a word, so serial numbers are not shuffled one by one.
+    """
+    word = F.shiftright(key, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(key).bitwiseAND(63).cast("int"))
+    words = rows.groupBy(*groups, word).agg(F.count("*").alias("_rows"), F.bit_or(bit).alias("_bits"))
+    totals = {"visible_rows": F.sum("_rows"), "distinct_keys": F.sum(F.bit_count("_bits"))}
+    return words.groupBy(*groups).agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()))
+
+
 def visible_rows(spark: SparkSession, namespace: str) -> DataFrame:
     """What SQL finds under the seven names: rows and distinct keys per table, and for the facts per day."""
 
     def count(table: Table) -> DataFrame:
-        groups = spark.table(quoted_name(namespace, table.name)).groupBy(*([EVENT_DATE] if table is FACTS else []))
-        keys = F.count_distinct(table.columns[0])
-        counts = groups.agg(F.count("*").alias("visible_rows"), keys.alias("distinct_keys"))
+        rows = spark.table(quoted_name(namespace, table.name))
+        counts = _rows_and_keys(rows, table.columns[0], [EVENT_DATE] if table is FACTS else [])
         return counts.withColumn("table_name", F.lit(table.name))
 
     counted = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), map(count, STAR_SCHEMA))
