@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import Like, absent_from, balanced_join
 from starloom.operators.keys import key_parts, surrogate_key
 from starloom.operators.picking import first_delivery, least_row
+from starloom.operators.sizing import is_larger
 from starloom.operators.skew import KeyProfile
 from starloom.schema import Dimension
 
@@ -56,8 +57,11 @@ def new_members(
     known = _with_match(stored, dimension.natural_key)
     if batch and not unique_keys:
         members = first_delivery(candidates, known, match, batch, like=like or seen)
-    else:
+    elif is_larger(stored, staged):
         members = absent_from(candidates, known, match, like=like or seen)
+    else:
+        # Narrowing the dimension to the keys of a larger batch would cost more than joining all of it.
+        members = balanced_join(candidates, known.select(*match), match, "left_anti", like=like or seen)
     key = surrogate_key(dimension.natural_key, delimited=delimited_keys)
     return members.select(*label, key.alias(dimension.surrogate_key), *dimension.member_columns)
 

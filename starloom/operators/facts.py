@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import is_malformed_time, parse_event_time
 from starloom.operators.calendar import with_time_key
 from starloom.operators.dimensions import match_columns, with_dimension_key
-from starloom.operators.joins import absent_from, narrowed_to
+from starloom.operators.joins import absent_from, matching_keys, narrowed_to
 from starloom.operators.picking import first_delivery, least_row
 from starloom.operators.sizing import fits_broadcast, fits_one_task
 from starloom.operators.skew import KeyProfile, profile_keys, profile_of
@@ -54,6 +54,11 @@ def stored_ids(facts: DataFrame, staged: DataFrame) -> DataFrame:
     return narrowed_to(_ids_in_range(facts, ids), ids, ["id"])
 
 
+def repeated_ids(facts: DataFrame, staged: KeyProfile) -> DataFrame:
+    """The ``event_id`` of every stored fact that is staged again, and of some others. Each comes once."""
+    return matching_keys(_ids_in_range(facts, staged), staged).toDF("event_id")
+
+
 def exclude_loaded(staged: DataFrame, facts: DataFrame, like: KeyProfile | None = None) -> DataFrame:
     """The staged rows that have an id which no stored fact has."""
     ids = like or profile_of(staged, ["id"])

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.sizing import broadcast_bytes, fits_broadcast, fits_one_task, input_bytes
+from starloom.operators.sizing import broadcast_bytes, fits_broadcast, fits_one_task, input_bytes, is_larger
 from starloom.operators.skew import KeyProfile, profile_of
 
 Like = DataFrame | KeyProfile | None
@@ -105,6 +105,16 @@ def _has_few_keys(profile: KeyProfile) -> bool:
     return input_bytes(profile.keys) * _LEAST_KEY_SHARE <= limit and profile.measures().key_bytes <= limit
 
 
+def matching_keys(known: DataFrame, profile: KeyProfile) -> DataFrame:
+    """The distinct ``known`` keys that are among the profiled ones. Unless those are few, some others come along."""
+    if _has_few_keys(profile):
+        known = known.join(F.broadcast(profile.keys.distinct()), profile.keys.columns, "left_semi")
+    # Hashes are equal only for equal types, and a filter pays only if it is made from less than it is applied to.
+    elif set(profile.keys.dtypes) <= set(known.dtypes) and is_larger(known, profile.keys):
+        known = possibly_among(known, profile)
+    return known.distinct()
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, like: Like = None) -> DataFrame:
     """The rows whose key ``stored`` lacks: what an insert-only merge would insert.
 
@@ -115,10 +125,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, like
     if fits_broadcast(stored):
         return rows.join(known, keys, "left_anti").to(rows.schema)
     profile = profile_of(rows if like is None else like, keys)
+    found = matching_keys(known, profile)
     if _has_few_keys(profile):
-        found = known.join(F.broadcast(profile.keys.distinct()), profile.keys.columns, "left_semi").distinct()
         return rows.join(F.broadcast(found), keys, "left_anti").to(rows.schema)
-    # Hashes are equal only for equal types.
-    if set(profile.keys.dtypes) <= set(known.dtypes):
-        known = possibly_among(known, profile)
-    return salted_join(rows, known.distinct(), keys, "left_anti", profile).to(rows.schema)
+    return salted_join(rows, found, keys, "left_anti", profile).to(rows.schema)

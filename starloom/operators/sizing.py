@@ -44,6 +44,10 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) <= task_bytes(rows)
 
 
+def is_larger(rows: DataFrame, other: DataFrame) -> bool:
+    return input_bytes(rows) > input_bytes(other)
+
+
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Deal a small input out to more cores before costly work. Spark would read it in a task or two.
 

@@ -14,7 +14,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.facts import BatchProfile, fails_strict_load, new_facts
+from starloom.operators.facts import BatchProfile, fails_strict_load, new_facts, repeated_ids
+from starloom.operators.sizing import fits_broadcast, fits_one_task, is_larger
 from starloom.plans.steps import (
     LENIENT,
     LoadOptions,
@@ -25,7 +26,7 @@ from starloom.plans.steps import (
     step,
 )
 from starloom.schema import FACTS, LOADED_TABLES, QUARANTINE, STAGING, Dimension
-from starloom.session import LOOKUP_SETTINGS, default_settings
+from starloom.session import LOOKUP_SETTINGS, default_settings, meanwhile
 from starloom.sources.documents import in_small_batches
 from starloom.sources.landing import read_json_batches
 from starloom.sources.tables import read_parquet
@@ -37,6 +38,10 @@ log = logging.getLogger(__name__)
 
 # Filing records by batch costs about as much as this many scans of them.
 _MOST_SCANS = 8
+# It also pays if cleaning the batches where they lie would keep less than this share of the cores busy.
+_LEAST_BUSY_SHARE = 0.5
+# A row group is read by one task, so only small ones let all cores share a filed batch.
+_FILED_ROW_GROUP_BYTES = 2 << 20
 
 
 @dataclass
@@ -58,12 +63,19 @@ def load_dimension(
 
 
 def load_facts(
-    warehouse: Warehouse, staged: DataFrame, options: LoadOptions = LENIENT, profile: BatchProfile | None = None
+    warehouse: Warehouse,
+    staged: DataFrame,
+    options: LoadOptions = LENIENT,
+    profile: BatchProfile | None = None,
+    loaded: DataFrame | None = None,
 ) -> Written:
-    """Append the staged events that the fact table lacks, with keys from the dimensions as they are."""
+    """Append the staged events that the fact table lacks, with keys from the dimensions as they are.
+
+    ``loaded`` spares the search of the fact table. It has loaded ids only, and all of them that are staged.
+    """
     if options.strict and (offender := staged.where(fails_strict_load()).select("id", "issue_date").first()):
         raise MalformedTime(f"event {offender.id} has the malformed time {offender.issue_date!r}")
-    tables = warehouse.lookup_tables()
+    tables = warehouse.lookup_tables(loaded)
     # Saved first, because dividing rows by range reads them twice.
     with Scratch(warehouse.spark) as scratch:
         with default_settings(warehouse.spark, LOOKUP_SETTINGS):
@@ -71,12 +83,23 @@ def load_facts(
         return warehouse.append(FACTS, facts.rows) if facts.size else Written(0)
 
 
+def _search_history(warehouse: Warehouse, profile: BatchProfile, scratch: Scratch) -> DataFrame:
+    """Loaded ids that include all those which a batch repeats.
+
+    From a long history they are saved. Spark then knows if they are few, and need not shuffle the batch to meet them.
+    """
+    loaded = warehouse.loaded_ids()
+    if fits_broadcast(loaded) or not is_larger(loaded, profile.ids.keys):
+        return loaded
+    return scratch.save(repeated_ids(loaded, profile.ids)).rows
+
+
 def _load_star(warehouse: Warehouse, staged: DataFrame, options: LoadOptions, report: LoadReport) -> LoadReport:
-    profile = BatchProfile(staged)
-    with Scratch(warehouse.spark) as scratch:
+    spark, profile = warehouse.spark, BatchProfile(staged)
+    with Scratch(spark) as scratch, meanwhile(spark, lambda: _search_history(warehouse, profile, scratch)) as search:
         append_in_order(warehouse, plan_members(warehouse, staged, profile, scratch, options), report.written)
-    with step(FACTS.name, report.written):
-        report.written[FACTS.name], report.days = load_facts(warehouse, staged, options, profile)
+        with step(FACTS.name, report.written):
+            report.written[FACTS.name], report.days = load_facts(warehouse, staged, options, profile, search.result())
     log.info("loaded %s: %s", warehouse.location, report.written)
     return report
 
@@ -105,15 +128,26 @@ def load_batch(warehouse: Warehouse, records: DataFrame, options: LoadOptions =
         return _load_star(warehouse, warehouse.read(STAGING), options, report) if report.read else report
 
 
+def _count_and_spread(records: DataFrame, batch: str) -> tuple[int, float]:
+    """The number of batches, and how many tasks are busy on average while one after another is read where it lies."""
+    portions = records.groupBy(batch, F.spark_partition_id()).agg(F.count("*").alias("_rows"))
+    batches = portions.groupBy(batch).agg(F.sum("_rows").alias("_all"), F.max("_rows").alias("_most"))
+    count, spread = batches.agg(F.count("*"), F.sum("_all") / F.sum("_most")).first()
+    return count, spread or float("inf")
+
+
 def batches_in_order(records: DataFrame, batch: str, scratch: Scratch) -> Iterator[tuple[int, DataFrame]]:
     """Each number in the column ``batch``, ascending, with its records.
 
     Many batches are first filed apart in ``scratch``, so that they do not each scan the records of all the others.
+    So are large ones that each lie in a few tasks' share of the input, as when it is stored in order of arrival.
     """
-    numbers = records.select(batch).distinct()
-    if numbers.count() > _MOST_SCANS:
+    numbers, (count, spread) = records.select(batch).distinct(), _count_and_spread(records, batch)
+    is_bunched = spread < _LEAST_BUSY_SHARE * scratch.spark.sparkContext.defaultParallelism
+    if count > _MOST_SCANS or (count > 1 and is_bunched and not fits_one_task(records)):
         path = scratch.folder.new_child("batches").uri
-        records.hint("rebalance", batch).write.partitionBy(batch).parquet(path)
+        filed = records.hint("rebalance", batch) if count > _MOST_SCANS else records
+        filed.write.option("parquet.block.size", _FILED_ROW_GROUP_BYTES).partitionBy(batch).parquet(path)
         records = read_parquet(scratch.spark, path, records.schema).select(*records.columns)
     for (number,) in numbers.orderBy(batch).toLocalIterator():
         yield number, records.where(F.col(batch) == number)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
@@ -90,3 +90,10 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: S
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [running.result() for running in started]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a Spark action beside a block. The block does not end before the action has."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

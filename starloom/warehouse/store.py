@@ -132,10 +132,11 @@ class Warehouse:
                 ids = ids.union(read_table(self.spark, folder, EXPIRED_EVENTS))
         return ids
 
-    def lookup_tables(self) -> dict[Table, DataFrame]:
-        """What new facts are made with: the five dimensions, and for the fact table the loaded ids."""
+    def lookup_tables(self, loaded: DataFrame | None = None) -> dict[Table, DataFrame]:
+        """What new facts are made with: the five dimensions, and for the fact table the ``loaded`` ids, or else all."""
         dimensions = (DIM_TIME, *(dimension.table for dimension in DIMENSIONS))
-        return {table: self.read(table) for table in dimensions} | {FACTS: self.loaded_ids()}
+        ids = self.loaded_ids() if loaded is None else loaded
+        return {table: self.read(table) for table in dimensions} | {FACTS: ids}
 
     def sizes(self) -> DataFrame:
         """``table_name, total_rows`` of the dimensions that loads extend and of the fact table, as they are now."""

@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import joins, skew
+from starloom.operators.dimensions import new_members
 from starloom.operators.facts import exclude_loaded, new_facts, stored_ids
 from starloom.operators.joins import balanced_join, hot_keys
 from starloom.operators.picking import numbered_copies
 from starloom.operators.timeline import trailing_counts, with_running_total
+from starloom.plans import batch
 from starloom.portable_sql import statement
 from starloom.registry import all_jobs
-from starloom.schema import FACTS, RAW_EVENTS, STAGING
+from starloom.schema import FACTS, RAW_EVENTS, STAGING, USER
 from starloom.sources.tables import read_table
 from starloom.storage import Scratch
 from starloom.streaming.events import matching_pairs
@@ -203,3 +205,53 @@ def test_a_lone_batch_is_not_searched_for_first_deliveries(spark, warehouse, as_
     loaded = new_facts(staged, warehouse.lookup_tables() | {FACTS: facts(spark, {"event_id": 1})}, batch="batch")
     assert "min(" not in plan_of(loaded)
     assert_same_rows(loaded.select("batch", "event_id"), [(7, 2), (7, 2)])
+
+
+def test_batches_that_are_stored_in_order_of_arrival_are_each_read_by_several_tasks(spark, as_if_large):
+    arrived = spark.range(0, 400_000, numPartitions=2).selectExpr("id DIV 200000 AS batch_id", "id")
+    with Scratch(spark) as scratch:
+        records = scratch.save(arrived.withColumn("url", F.sha2(F.col("id").cast("string"), 256))).rows
+        found = dict(batch.batches_in_order(records, "batch_id", scratch))
+        assert list(found) == [0, 1]
+        for number, rows in found.items():
+            digest = [F.count("*"), F.bit_xor(F.xxhash64("*"))]
+            assert_same_rows(rows.agg(*digest), records.where(F.col("batch_id") == number).agg(*digest))
+            tasks = rows.select(F.spark_partition_id()).distinct().count()
+            assert tasks >= min(3, spark.sparkContext.defaultParallelism // 2)
+
+
+def test_batches_that_are_spread_already_are_not_copied(spark, as_if_large):
+    mixed = spark.range(10_000).withColumn("batch_id", F.col("id") % 2)
+    with Scratch(spark) as scratch:
+        sizes = [(number, rows.count()) for number, rows in batch.batches_in_order(mixed, "batch_id", scratch)]
+        assert sizes == [(0, 5000), (1, 5000)] and not scratch.folder.exists()
+
+
+def test_a_batch_is_read_once_to_extend_a_smaller_dimension(spark, as_if_large):
+    staged = spark.range(9000).selectExpr("id", "string(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END) user_guid")
+    stored = spark.range(100).selectExpr("string(nullif(id % 40, 0)) AS user_id")
+    members = new_members(staged, stored, USER)
+    assert plan_of(members).count("Range (0, 9000") == 1
+    assert_same_rows(members.select("user_id"), [(str(number),) for number in (0, *range(40, 50))])
+
+
+def test_no_filter_is_built_for_fewer_stored_keys_than_it_is_made_from(spark, as_if_large):
+    new = joins.absent_from(spark.range(5000), spark.range(0, 5000, 2), ["id"])
+    assert "Broadcast" not in plan_of(new)
+    assert_same_rows(new, spark.range(1, 5000, 2))
+
+
+def test_a_load_meets_only_the_repeated_ids_of_a_long_history(spark, warehouse, as_if_large, monkeypatch):
+    warehouse.append(FACTS, spark.range(0, 40_000, 2).toDF("event_id").to(FACTS.schema))
+    met = []
+
+    def counting(staged, tables, **choices):
+        met.append(tables[FACTS].count())
+        return new_facts(staged, tables, **choices)
+
+    monkeypatch.setattr(batch, "new_facts", counting)
+    records = frame(spark, RAW_EVENTS, [{"id": text} for text in ("0", "0", "7", "7", "39998", "40000", None)])
+    assert batch.load_batch(warehouse, records.coalesce(1)).written[FACTS.name] == 3
+    assert 2 <= met[0] < 100
+    added = warehouse.read(FACTS).where("event_id % 2 = 1 OR event_id >= 40000")
+    assert_same_rows(added.select("event_id"), [(7,), (7,), (40_000,)])
